@@ -35,7 +35,7 @@ Pairing = Callable[[pa.Table, pa.Table], Iterable[tuple[pa.Table, pa.Table]]]
 
 def finite_vectors(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The rows whose ``embedding`` is wholly finite, and those embeddings as a matrix."""
-    values = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64)
+    values = pc.list_flatten(rows["embedding"]).to_numpy(zero_copy_only=False).astype(np.float64)
     matrix = values.reshape(len(rows), values.size // max(len(rows), 1))
     is_finite = np.isfinite(matrix).all(axis=1)
     return (rows, matrix) if is_finite.all() else (rows.filter(is_finite), matrix[is_finite])

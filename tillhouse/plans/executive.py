@@ -210,11 +210,13 @@ def _rounded_total(name: str) -> Column:
 
 
 def _entry(rows: DataFrame, *names: str) -> Column:
-    """Some columns of a row as a payload object, with its doubles rounded for display."""
+    """Some columns of a row as a payload object, with its doubles rounded for display.
+
+    The cast makes the fields nullable, without which a null object cannot be converted to Arrow.
+    """
     types = dict(rows.dtypes)
-    return F.struct(
-        *[exact.rounded(name).alias(name) if types[name] == "double" else name for name in names]
-    )
+    fields = [exact.rounded(name) if types[name] == "double" else name for name in names]
+    return F.struct(*fields).cast(f"struct<{', '.join(f'{name}: {types[name]}' for name in names)}>")
 
 
 def _in_order(entry: Column, order: Sequence[Column | str], where: str = "true") -> Column:

@@ -19,6 +19,9 @@ from tillhouse.sources.feeds import FEEDS, LINEAGE, data_columns, with_columns
 
 _VENDOR_ID_PATTERN = r"r'\AVEN[0-9]{2}\z'"
 
+# Columns that this layer adds, and that a passed-through attribute therefore cannot be called.
+_OWN_COLUMNS = ("raw_record", "failure_reasons", "loaded_at", "evaluated_at")
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -175,7 +178,11 @@ def stage(entity: Entity, bronze: DataFrame) -> DataFrame:
     cleaned = entity.columns()
     raw = with_columns(bronze, tuple(cleaned) if entity.open_schema else FEEDS[entity.name].columns)
     sent = data_columns(raw)
-    further = [quoted(name) for name in sent if entity.open_schema and name not in cleaned]
+    further = [
+        F.col(quoted(name)).alias(f"{name}_as_sent" if name in _OWN_COLUMNS else name)
+        for name in sent
+        if entity.open_schema and name not in cleaned
+    ]
     parsed = {f"_parsed_{name}": cleaned[name] for name in entity.parsed}
     values = {**cleaned, **{name: F.col(f"_parsed_{name}") for name in entity.parsed}}
     staged = with_computed_once(raw, parsed).select(

@@ -59,9 +59,9 @@ def import_history(history: Tables, warehouse: Warehouse) -> None:
 
 def stream_bronze(warehouse: Warehouse, feed: Feed, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """A feed's stored rows as a stream. Read it between ingest runs that have finished."""
-    schema = with_columns(warehouse.read(feed.bronze_table), feed.columns).schema
+    schema = with_columns(Bronze(warehouse).read(feed.bronze_table), feed.columns).schema
     return (
         warehouse.spark.readStream.schema(schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-        .parquet(paths.literal(warehouse.folder(feed.bronze_table)))
+        .parquet(paths.literal(warehouse.folder(feed.bronze_table)) + "/batch=*")
     )
