@@ -1,6 +1,8 @@
 """Canonical spellings of the codes that each regional system writes in its own way."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,9 +59,7 @@ def ship_mode(text: Column, fragments: Spellings = SHIP_MODES) -> Column:
     trimmed = F.trim(text)
     upper = F.upper(trimmed)
     recognised = [
-        F.when(upper.contains(fragment), mode)
-        for mode, known in fragments.items()
-        for fragment in known
+        F.when(reduce(or_, map(upper.contains, known)), mode) for mode, known in fragments.items()
     ]
     return F.coalesce(*recognised, F.when(trimmed == "", "Unknown"), F.initcap(trimmed))
 

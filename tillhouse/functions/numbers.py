@@ -10,7 +10,7 @@ WHOLE_NUMBER_PATTERN = r"\A\s*+[+-]?+\d++\s*+\z"
 
 def number(text: Column) -> Column:
     """A finite number: optional sign, digits with an optional point, optional exponent."""
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    value = F.when(_is_safe_to_cast(text) | text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     zero_if_finite = value - value
     return F.nanvl(value + zero_if_finite, F.lit(None))
 
@@ -37,3 +37,12 @@ def rate(text: Column) -> Column:
     is_percentage = F.trim(text).endswith("%")
     digits = F.when(is_percentage, F.replace(text, F.lit("%"))).otherwise(text)
     return number(digits) / F.when(is_percentage, 100.0).otherwise(1.0)
+
+
+def _is_safe_to_cast(text: Column) -> Column:
+    """Whether the text is unpadded, ends in a digit and is not hexadecimal.
+
+    Nearly every value is, and these tests cost a tenth of the pattern that they then spare it.
+    """
+    ends_in_digit = F.substring(text.cast("binary"), -1, 1).between(b"0", b"9")
+    return (text >= "+") & ends_in_digit & ~text.contains("x") & ~text.contains("X")

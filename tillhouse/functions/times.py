@@ -14,11 +14,11 @@ TIME_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd H:mm", "yyyy-MM-dd H:mm:ss")
 DATE_FORMATS = ("yyyy-MM-dd", "MM-dd-yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
 _FIELD_PATTERNS = {
-    "yyyy": r"(?!0000)\d{4}",
-    "MM": r"(?:0[1-9]|1[0-2])",
-    "M": r"\d\d?",
-    "dd": r"\d\d",
-    "d": r"\d\d?",
+    "yyyy": r"(?<year>(?!0000)\d{4})",
+    "MM": r"(?<month>0[1-9]|1[0-2])",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
     "HH": r"\d\d",
     "H": r"\d\d?",
     "mm": r"\d\d",
@@ -30,29 +30,33 @@ _FIRST_MICROSECOND_OF_YEAR_1 = -62_135_596_800_000_000
 _LAST_MICROSECOND_OF_YEAR_9999 = 253_402_300_799_999_999
 
 
-def _has_shape(text: Column, time_format: str) -> Column:
-    """Whether the text has the format's digits and separators.
+def _as_iso(text: Column, time_format: str) -> Column:
+    """The text with its date written year first; null unless all of it has the format's shape.
 
-    Spark's parsers report a mismatch by an exception, which is slow, and they allow surplus
-    digits, so they only get to see text of the right shape.
+    Casting the result is about twice as fast as Spark's pattern parser, which would also allow
+    surplus digits and pay for an exception on every text in another format.
     """
-    pattern = re.sub(r"([A-Za-z])\1*", lambda field: _FIELD_PATTERNS[field[0]], time_format)
-    return text.rlike(rf"\A{pattern}\z")
+
+    def pattern(fields: str) -> str:
+        return re.sub(r"([A-Za-z])\1*", lambda field: _FIELD_PATTERNS[field[0]], fields)
+
+    date_format = time_format.partition(" ")[0]
+    year_first = text
+    if date_format != "yyyy-MM-dd":
+        year_first = F.regexp_replace(text, rf"\A{pattern(date_format)}", "${year}-${month}-${day}")
+    return F.when(text.rlike(rf"\A{pattern(time_format)}\z"), year_first)
 
 
 def timestamp(text: Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
     """The UTC time that the whole, untrimmed text gives in the first format that fits."""
-    in_utc = F.concat(text, F.lit("Z"))
-    readings = [
-        F.when(_has_shape(text, time_format), F.try_to_timestamp(in_utc, F.lit(f"{time_format}X")))
-        for time_format in formats
-    ]
-    return F.coalesce(*readings)
+    readings = [_as_iso(text, time_format).try_cast("timestamp_ntz") for time_format in formats]
+    since_1970 = F.coalesce(*readings) - F.expr("timestamp_ntz'1970-01-01'")
+    return F.timestamp_seconds(since_1970.cast("bigint"))
 
 
 def date_in_format(text: Column, date_format: str) -> Column:
     """The date that the whole text gives in one format."""
-    return F.when(_has_shape(text, date_format), F.try_to_date(text, date_format))
+    return _as_iso(text, date_format).try_cast("date")
 
 
 def date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -73,7 +77,8 @@ def date_key(day: Column | str) -> Column:
 
 def year_month(day: Column) -> Column:
     """A date's month as ``yyyy-MM``."""
-    return F.substring(day.cast("string"), 1, 7)
+    year, month = F.year(day).cast("string"), F.month(day).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
 
 
 def month_number(day: Column) -> Column:

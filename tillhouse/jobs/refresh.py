@@ -127,7 +127,8 @@ def refresh_gold(silver_tables: Tables, warehouse: Warehouse) -> DataFrame:
     def rebuild(name: str) -> Stored:
         control_total = exact.total(CONTROL_COLUMNS.get(name, "double(NULL)"))
         figures = [F.count("*").alias("row_count"), control_total.alias("control_total")]
-        table = _store(warehouse, name, gold.build(name, read), figures)
+        plan, *inputs = gold.GOLD_TABLES[name]
+        table = _store(warehouse, name, plan(*map(read, inputs)), figures)
         table.rows.createOrReplaceTempView(name)
         return table
 

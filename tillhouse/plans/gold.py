@@ -1,6 +1,7 @@
 """The eleven gold tables by name, and a way to query them without storing them first."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -28,12 +29,6 @@ KPI_TABLES = {
 GOLD_TABLES = {**STAR_TABLES, **KPI_TABLES}
 
 
-def build(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
-    """A gold table's rows, from the input tables that ``read`` supplies."""
-    plan, *inputs = GOLD_TABLES[name]
-    return plan(*map(read, inputs))
-
-
 class LiveTables:
     """Silver, quarantine and gold tables as lazy plans over bronze.
 
@@ -47,6 +42,7 @@ class LiveTables:
         self._accepted = {entity.silver_table: entity for entity in entities}
         self._rejected = {entity.quarantine_table: entity for entity in entities}
         self._plans: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def exists(self, name: str) -> bool:
         if name in GOLD_TABLES:
@@ -55,9 +51,14 @@ class LiveTables:
         return self._bronze.exists(entity.bronze_table if entity else name)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._plans:
-            self._plans[name] = self._plan(name)
-        return self._plans[name]
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._plans:
+                self._plans[name] = self._plan(name)
+            return self._plans[name]
+
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose input files are listed and inspected side by side."""
+        return list(run_together(self.spark, self.read, names).values())
 
     def staged(self, entity: Entity) -> DataFrame:
         """All of an entity's rows, cleaned and judged but not yet split."""
@@ -71,7 +72,8 @@ class LiveTables:
 
     def _plan(self, name: str) -> DataFrame:
         if name in GOLD_TABLES:
-            return build(name, self.read)
+            plan, *inputs = GOLD_TABLES[name]
+            return plan(*self.read_all(*inputs))
         if entity := self._accepted.get(name):
             return silver.accepted(entity, self.staged(entity))
         if entity := self._rejected.get(name):

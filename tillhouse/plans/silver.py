@@ -83,7 +83,7 @@ ORDERS = Entity(
         "valid_purchase_date": "order_purchase_date IS NOT NULL",
         "valid_vendor_id": f"vendor_id RLIKE {_VENDOR_ID_PATTERN}",
     },
-    parsed=("order_purchase_date",),
+    parsed=("order_purchase_date", "ship_mode"),
 )
 
 TRANSACTIONS = Entity(

@@ -12,16 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# What the jobs rely on. One customer, order or product may hold a large share of the rows, so
-# skewed join partitions are split even where that costs another shuffle afterwards. Model
-# replies may repeat a JSON key, which is valid JSON.
+# What the jobs are tuned for. A session that names its own value for any of these keeps it.
 JOB_SETTINGS = {
+    # One customer, order or product may hold a large share of the rows, so skewed join
+    # partitions are split even where that costs another shuffle afterwards.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feed text compresses some twentyfold in Parquet, so a file's size understates both the
+    # memory that broadcasting it takes and the work of parsing it.
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Ids share long prefixes and sort slowly. Partitions measured as small are hashed instead.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A model's reply may repeat a key, which is valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# With a single machine, listing files in a Spark job only adds the cost of scheduling it.
+LOCAL_JOB_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
 # What is merely convenient or faster, for sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,7 +59,7 @@ def build_session(
 
 def apply_job_settings(spark: SparkSession) -> None:
     """Give the session those of ``JOB_SETTINGS`` for which it names no value of its own."""
-    for key, value in JOB_SETTINGS.items():
+    for key, value in (JOB_SETTINGS | (LOCAL_JOB_SETTINGS if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -63,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -94,3 +104,7 @@ def run_together(
             item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -36,7 +36,9 @@ def ingest(
 
         def store_feed(feed: Feed) -> None:
             records = landing.read(feed, files[feed]).withColumn("ingested_at", ingested_at)
-            warehouse.batches(feed.bronze_table).append(records, batch_id)
+            # Deliveries vary wildly in size, and bronze is written once but read on every refresh.
+            evenly_sized = records.hint("rebalance", "source_file")
+            warehouse.batches(feed.bronze_table).append(evenly_sized, batch_id)
             if after_write:
                 after_write(feed, batch_id)
 
