@@ -12,7 +12,7 @@ from tillhouse.operators import ranking, rules
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.forecasting import forecast, predict
 from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.joins import KeySet
 from tillhouse.operators.rules import Rule
 
 
@@ -37,7 +37,7 @@ def test_rules_name_every_failure_and_let_null_conditions_pass(spark):
 def test_keys_are_broadcast_only_within_their_bound(spark, bound, is_broadcast):
     keys = literal_rows(spark, [(3,), (3,), (5,), (None,), (500,)], "id bigint")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        kept = rows_with_keys(spark.range(100), keys, bound)
+        kept = KeySet(keys, bound).rows_of(spark.range(100))
         assert ("Broadcast" in final_plan(kept)) == is_broadcast
     assert tuples(kept) == [(3,), (5,)]
 

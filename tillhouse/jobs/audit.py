@@ -12,6 +12,7 @@ from tillhouse.models.generation import Sampling, TextModel, with_replies
 from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import quality, silver
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Tables, Warehouse
 
 REPORT = "dq_audit_report"
@@ -41,11 +42,12 @@ _FIELD_OF_TOKEN = {
 
 def quarantine_issues(tables: Tables) -> DataFrame:
     """Rejected rows per entity, issue and field, over the quarantine tables that can be used."""
-    present = {
-        entity.name: tables.read(entity.quarantine_table)
+    names = {
+        entity.name: entity.quarantine_table
         for entity in silver.ENTITIES
         if tables.exists(entity.quarantine_table)
     }
+    present = run_together(tables.spark, lambda entity_name: tables.read(names[entity_name]), names)
     usable = {name: rows for name, rows in present.items() if "failure_reasons" in rows.columns}
     nothing = {"": literal_rows(tables.spark, [], "failure_reasons string")}
     field = F.coalesce(lookup(F.col("issue_type"), _FIELD_OF_TOKEN), F.lit(MISSING))

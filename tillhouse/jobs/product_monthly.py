@@ -1,6 +1,6 @@
 """Maintaining the product, region and month table run by run, without rebuilding it.
 
-Rows are only ever added to silver, so facts are only ever added too: each from the moment when
+Rows are only ever added to bronze, so facts are only ever added too: each from the moment when
 its line, its order and its customer have all been ingested. A run works out the facts that came
 into being since the last one, and adds them to the groups that they fall in.
 """
@@ -10,10 +10,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import rows_with_keys
-from tillhouse.plans import kpis, star
-from tillhouse.session import checkpoint
+from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.joins import KeySet
+from tillhouse.plans import kpis, silver, star
+from tillhouse.session import checkpoint, run_together
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.warehouse import Tables, Warehouse
 
@@ -23,33 +23,39 @@ _KEYS = ("year_month", "region_key", "product_id")
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def update_product_monthly(silver: Tables, warehouse: Warehouse, up_to: datetime) -> None:
+def update_product_monthly(bronze: Tables, warehouse: Warehouse, up_to: datetime) -> None:
     """Bring the table up to date with all rows ingested at or before ``up_to``.
 
     That time is the id of the batch that the run stores, so the figures and the progress are
     committed together. Repeating a run changes nothing, and a stopped one leaves no trace.
+    Earlier lines and orders are scanned for their order id, but only touched ones are parsed.
     """
     table = _table(warehouse)
     done, run_id = table.last_batch_id(), (up_to - _EPOCH) // timedelta(microseconds=1)
     if done is not None and run_id <= done:
         return
     is_new = F.lit(True) if done is None else F.col("ingested_at") > F.timestamp_micros(F.lit(done))
-    lines, orders, customers = (
-        silver.read(name).where(F.col("ingested_at") <= up_to).withColumn("is_new", is_new)
-        for name in ("silver_transactions", "silver_orders", "silver_customers")
+    lines, orders, registrations = (
+        bronze.read(name).where(F.col("ingested_at") <= up_to)
+        for name in ("bronze_transactions", "bronze_orders", "bronze_customers")
     )
-    regions = checkpoint(star.dim_region(customers))
-    is_renamed = False
+    customers = silver.conform(silver.CUSTOMERS, registrations).withColumn("is_new", is_new)
     if done is not None:
-        touched = _touched_orders(lines, orders, customers)
-        lines, orders = rows_with_keys(lines, touched), rows_with_keys(orders, touched)
-        earlier_regions = star.dim_region(customers.where("NOT is_new"))
-        is_renamed = set(regions.collect()) != set(earlier_regions.collect())
+        new_customers = KeySet(customers.where(is_new).select("customer_id"))
+        touching = (lines.where(is_new), orders.where(is_new), new_customers.rows_of(orders))
+        touched = KeySet(checkpoint(stack(rows.select("order_id") for rows in touching).distinct()))
+        lines, orders = touched.rows_of(lines), touched.rows_of(orders)
+    increments = _increments(
+        silver.conform(silver.TRANSACTIONS, lines).withColumn("is_new", is_new),
+        silver.conform(silver.ORDERS, orders).withColumn("is_new", is_new),
+        customers,
+    )
+    regions, is_renamed = _current_regions(customers)
 
     def combine(rows: DataFrame) -> DataFrame:
         return star.with_region_name(rows.groupBy(*_KEYS).agg(*kpis.summed_totals()), regions)
 
-    table.merge(_increments(lines, orders, customers), run_id, combine, rewrite_all=is_renamed)
+    table.merge(increments, run_id, combine, rewrite_all=is_renamed)
 
 
 def product_monthly(warehouse: Warehouse) -> DataFrame:
@@ -57,15 +63,12 @@ def product_monthly(warehouse: Warehouse) -> DataFrame:
     return _table(warehouse).read().select(*kpis.PRODUCT_MONTHLY_COLUMNS)
 
 
-def _touched_orders(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ids of the orders that got a new line, a new order row or a new customer row."""
-    new_customers = customers.where("is_new").select("customer_id")
-    parts = (
-        lines.where("is_new"),
-        orders.where("is_new"),
-        rows_with_keys(orders.where("NOT is_new"), new_customers),
-    )
-    return checkpoint(stack(part.select("order_id") for part in parts).distinct())
+def _current_regions(customers: DataFrame) -> tuple[DataFrame, bool]:
+    """The region dimension, and whether new customers have changed any of its six rows."""
+    versions = (star.dim_region(customers), star.dim_region(customers.where("NOT is_new")))
+    now, before = run_together(customers.sparkSession, lambda rows: rows.collect(), versions).values()
+    regions = literal_rows(customers.sparkSession, now, "region_key int, region_name string")
+    return regions, set(now) != set(before)
 
 
 def _increments(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -20,16 +20,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return rows.join(lookup.coalesce(_NO_PARTITION_LIMIT), list(on), how)
 
 
-def rows_with_keys(
-    rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """The rows of a large table whose values in the columns of ``keys`` occur in ``keys``.
+class KeySet:
+    """Some keys, by which to pick the matching rows out of large tables.
 
-    The keys are measured first, so they should be cheap to read twice. If they fit the bound
-    they are broadcast, and the table is scanned but not shuffled. Otherwise both are shuffled.
+    The keys are measured first, so they should be cheap to read again. If they fit the bound
+    they are broadcast, and a table is scanned but not shuffled. Otherwise both are shuffled.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+
+    def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
+        self._keys = keys
+        self._is_small = (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows whose values in the key columns are among the keys."""
+        if self._is_small:
+            return table.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
+        return lookup_join(table, self._keys.distinct(), self._keys.columns, "left_semi")

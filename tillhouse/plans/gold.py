@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plans import kpis, silver, star
 from tillhouse.plans.silver import Entity
-from tillhouse.session import checkpoint, run_together
-from tillhouse.sources.warehouse import Tables
+from tillhouse.session import run_together
+from tillhouse.sources.warehouse import Tables, Warehouse
 
 # Each table's plan, followed by the tables that the plan takes as arguments.
 STAR_TABLES = {
@@ -64,12 +64,17 @@ class LiveTables:
         """All of an entity's rows, cleaned and judged but not yet split."""
         return silver.stage(entity, self.read(entity.bronze_table))
 
-    def pin(self, columns: Mapping[str, Sequence[str]]) -> "LiveTables":
-        """Compute the given columns of some tables now, because several plans will read them."""
-        narrow = {name: self.read(name).select(*names) for name, names in columns.items()}
-        self._plans.update(run_together(self.spark, lambda name: checkpoint(narrow[name]), narrow))
+    def substitute(self, **tables: DataFrame) -> "LiveTables":
+        """Read the given rows in place of some tables, for plans that need no more than those."""
+        self._plans.update(tables)
         return self
 
+    def pin(self, **tables: DataFrame) -> "LiveTables":
+        """As ``substitute``, but compute the rows now, because several plans will read them."""
+        scratch = Warehouse.scratch(self.spark)
+        stored = run_together(self.spark, lambda name: scratch.replace(name, tables[name]), tables)
+        return self.substitute(**stored)
+
     def _plan(self, name: str) -> DataFrame:
         if name in GOLD_TABLES:
             plan, *inputs = GOLD_TABLES[name]

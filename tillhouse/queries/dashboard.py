@@ -3,35 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.dashboard import refresh_dashboard
-from tillhouse.plans import dashboard
+from tillhouse.plans import dashboard, kpis
 from tillhouse.plans.dashboard import EVERYTHING, Selection, StarSlice
 from tillhouse.queries.inputs import open_tables
 from tillhouse.sources.warehouse import Warehouse
 
 MAIN_MARKETS = Selection(regions=("East", "West", "Central"), segments=("Consumer", "Corporate"))
 
-_FACTS_FOR_PANELS = {
-    "fact_sales": (
-        "order_id",
-        "year_month",
-        "customer_segment",
-        "vendor_id",
-        "region_key",
-        "sales_amount",
-        "quantity",
-        "profit",
-    ),
-    "fact_return": (
-        "order_id",
-        "return_reason",
-        "refund_amount",
-        "return_status",
-        "customer_id",
-        "region_key",
-    ),
-    "dim_region": ("region_key", "region_name"),
-}
-
 
 def dashboard_refresh(
     spark: SparkSession,
@@ -40,7 +18,13 @@ def dashboard_refresh(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the headline and all panels for a selection, and return the headline."""
-    gold = open_tables(spark, data_dir).pin(_FACTS_FOR_PANELS)
+    gold = open_tables(spark, data_dir)
+    sales, returns, regions = gold.read_all("fact_sales", "fact_return", "dim_region")
+    gold.pin(
+        fact_sales=kpis.sales_by_order(sales).drop("customer_id"),
+        fact_return=returns.drop("return_key"),
+        dim_region=regions,
+    )
     return refresh_dashboard(gold, warehouse or Warehouse.scratch(spark), selection)["headline"]
 
 

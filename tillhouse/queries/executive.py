@@ -86,7 +86,8 @@ def executive_insight_log(
     model: TextModel = RESTATE_FACTS,
 ) -> DataFrame:
     """Append the three payloads and their summaries to the insight log, and return those rows."""
-    gold = open_tables(spark, data_dir).pin({"fact_sales": _SALES_FOR_KPI_TABLES})
+    gold = open_tables(spark, data_dir)
+    gold.pin(fact_sales=gold.read("fact_sales").select(*_SALES_FOR_KPI_TABLES))
     logged = insights.log_insights(gold, warehouse or Warehouse.scratch(spark), model)
     return logged.drop("run_id", "generated_at")
 

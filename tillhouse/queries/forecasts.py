@@ -4,20 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import forecasts
+from tillhouse.plans import forecasts, kpis
 from tillhouse.plans.forecasts import SCENARIOS, Scenario, last_complete_month
 from tillhouse.queries.inputs import open_tables
 
-_SALES_FOR_SCENARIOS = (
-    "order_date",
-    "customer_id",
-    "customer_segment",
-    "vendor_id",
-    "region_key",
-    "sales_amount",
-    "profit",
-)
-
 
 def regional_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's sales for the next six months, with a backtest on the last six."""
@@ -36,7 +26,8 @@ def forecast_scenarios(
     spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS
 ) -> DataFrame:
     """Next year's segment margins, vendor sales and buying customers under each scenario."""
-    read = open_tables(spark, data_dir).pin({"fact_sales": _SALES_FOR_SCENARIOS}).read
+    gold = open_tables(spark, data_dir)
+    read = gold.pin(fact_sales=kpis.sales_by_order(gold.read("fact_sales")).drop("order_id")).read
     return forecasts.scenario_projections(
         read("fact_sales"),
         read("fact_return"),

@@ -8,6 +8,7 @@ from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.operators.frames import stack
 from tillhouse.plans import quality, reconciliation, silver
 from tillhouse.queries.inputs import open_tables
+from tillhouse.sources.bronze import BRONZE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -26,10 +27,9 @@ def return_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes and failures of the twelve expectations on the accepted rows."""
-    read = open_tables(spark, data_dir).read
-    return stack(
-        quality.expectation_metrics(entity, read(entity.silver_table)) for entity in silver.ENTITIES
-    )
+    names = [entity.silver_table for entity in silver.ENTITIES]
+    accepted = open_tables(spark, data_dir).read_all(*names)
+    return stack(map(quality.expectation_metrics, silver.ENTITIES, accepted))
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,5 @@ def strict_quantity_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
+    tables.read_all(*BRONZE_TABLES)
     return stack(quality.verdicts(entity, tables.staged(entity)) for entity in silver.ENTITIES)

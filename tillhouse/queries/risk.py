@@ -7,6 +7,7 @@ from tillhouse.jobs import investigations
 from tillhouse.models.generation import TextModel
 from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.plans import risk
+from tillhouse.plans.gold import LiveTables
 from tillhouse.queries.inputs import open_tables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def render_brief_prompts(
     spark: SparkSession, data_dir: str, template: str = REVIEW_TEMPLATE
 ) -> DataFrame:
     """A prompt template filled from every flagged customer's profile, without calling a model."""
-    flagged = investigations.flagged_customers(open_tables(spark, data_dir))
+    flagged = investigations.flagged_customers(_tables_for_scoring(spark, data_dir))
     return flagged.select(*risk.IDENTITY, render(template).alias("prompt"))
 
 
@@ -52,7 +53,7 @@ def flagged_return_customers(
 ) -> DataFrame:
     """Store and return the investigation queue, with a brief for each flagged customer."""
     queue = investigations.publish_investigation_queue(
-        open_tables(spark, data_dir), warehouse or Warehouse.scratch(spark), model
+        _tables_for_scoring(spark, data_dir), warehouse or Warehouse.scratch(spark), model
     )
     return queue.drop("generated_at")
 
@@ -63,6 +64,17 @@ def linked_return_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.linked_accounts(read("dim_customer"), read("fact_return"))
 
 
+def _tables_for_scoring(spark: SparkSession, data_dir: str) -> LiveTables:
+    """Scoring only asks the sales fact whether a returned order is in it.
+
+    Such an order has an accepted order row and customer already, so it is in the fact exactly if
+    it has an accepted line. The lines can therefore answer without being joined first.
+    """
+    tables = open_tables(spark, data_dir)
+    lines, _ = tables.read_all("silver_transactions", "fact_return")
+    return tables.substitute(fact_sales=lines.select("order_id"))
+
+
 def _returns_customers_and_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    read = open_tables(spark, data_dir).read
-    return [read("fact_return"), read("dim_customer"), read("fact_sales")]
+    tables = _tables_for_scoring(spark, data_dir)
+    return tables.read_all("fact_return", "dim_customer", "fact_sales")

@@ -18,6 +18,7 @@ JOB_SETTINGS = {
     # partitions are split even where that costs another shuffle afterwards.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feed text compresses some twentyfold in Parquet, so a file's size understates both the
     # memory that broadcasting it takes and the work of parsing it.
@@ -25,17 +26,23 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Ids share long prefixes and sort slowly. Partitions measured as small are hashed instead.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Only this encoding has the statistics that let a filter on ingest time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A model's reply may repeat a key, which is valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# With a single machine, listing files in a Spark job only adds the cost of scheduling it.
-LOCAL_JOB_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+# A single machine has smaller partitions than Spark's defaults expect, so a hot one must be
+# split sooner. And listing its files in a Spark job only adds the cost of scheduling.
+LOCAL_JOB_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
 
 # What is merely convenient or faster, for sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.joins import KeySet
 from tillhouse.session import checkpoint
 from tillhouse.sources import parquet, paths
 
@@ -104,7 +104,7 @@ class UpsertTable:
         target = self._snapshots
         if not rewrite_all and len(batches) <= self.max_changes:
             arrivals = checkpoint(arrivals)
-            versions = rows_with_keys(versions, arrivals.select(*self.keys))
+            versions = KeySet(arrivals.select(*self.keys)).rows_of(versions)
             target = self._changes
         stored = self._newest(versions, batches)
         target.append(stamped(combine(arrivals.unionByName(stored))), batch_id)

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.session import apply_job_settings, scratch_folder
+from tillhouse.session import apply_job_settings, run_together, scratch_folder
 from tillhouse.sources import parquet, paths
 from tillhouse.sources.batches import AppendTable
 
@@ -113,5 +113,4 @@ def read_first(tables: Tables, candidates: Sequence[str]) -> DataFrame:
 
 def publish(tables: Tables, names: Iterable[str]) -> None:
     """Make tables available to this session's SQL statements under their own names."""
-    for name in names:
-        tables.read(name).createOrReplaceTempView(name)
+    run_together(tables.spark, lambda name: tables.read(name).createOrReplaceTempView(name), names)

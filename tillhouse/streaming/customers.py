@@ -30,7 +30,7 @@ def upsert_customers(bronze_customers: DataFrame, warehouse: Warehouse) -> None:
     """Insert new customers and overwrite changed ones. A late, older row changes nothing."""
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
-        _table(warehouse).merge(latest_registrations(rows), batch_id, latest_registrations)
+        _table(warehouse).merge(rows, batch_id, latest_registrations)
 
     accepted = silver.conform(silver.CUSTOMERS, bronze_customers)
     run_available(star.dim_customer(accepted, *_RECENCY), warehouse, NAME, store_batch)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, times
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.joins import KeySet
 from tillhouse.plans import silver, star
 from tillhouse.plans.dashboard import HIGH_RISK_RETURNS
 from tillhouse.session import checkpoint
@@ -40,7 +40,7 @@ def match_returns_with_orders(
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         new = log.append(rows, batch_id)
-        earlier = rows_with_keys(log.read_before(batch_id, new), new.select("order_id"))
+        earlier = KeySet(new.select("order_id")).rows_of(log.read_before(batch_id, like=new))
         completed = pairs(new, new.unionByName(earlier)).union(pairs(earlier, new))
         warehouse.batches(MATCHES).append(completed, batch_id)
 
@@ -78,7 +78,8 @@ def track_returners(
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         returns = checkpoint(rows)
-        matched = returns.join(rows_with_keys(context, returns.select("order_id")), "order_id")
+        their_orders = KeySet(returns.select("order_id")).rows_of(context)
+        matched = checkpoint(returns.join(their_orders, "order_id").drop("order_id"))
         totals = matched.groupBy(*_RETURNER_KEYS).agg(
             F.count("*").alias("return_count"),
             exact.total("refund_amount").alias("total_refund_amount"),

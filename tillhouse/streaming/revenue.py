@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, times
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.joins import KeySet
 from tillhouse.plans import kpis, silver, star
 from tillhouse.session import checkpoint
 from tillhouse.sources.batches import UpsertTable
@@ -40,11 +40,12 @@ def track_monthly_revenue(
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
         per_order = ledger.append(lines.groupBy("order_id").agg(*kpis.sales_totals()), batch_id)
-        order_ids = per_order.select("order_id")
-        seen = rows_with_keys(ledger.read_before(batch_id, order_ids), order_ids).distinct()
+        order_ids = KeySet(per_order.select("order_id"))
+        earlier = order_ids.rows_of(ledger.read_before(batch_id, like=per_order))
+        seen = earlier.select("order_id").distinct()
         arrivals = (
             per_order.join(seen.withColumn("was_seen", F.lit(True)), "order_id", "left")
-            .join(rows_with_keys(placements, order_ids), "order_id")
+            .join(order_ids.rows_of(placements), "order_id")
             .select(
                 *_KEYS,
                 F.expr("string(NULL) AS region_name"),
