@@ -22,7 +22,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feed text compresses some twentyfold in Parquet, so a file's size understates both the
     # memory that broadcasting it takes and the work of parsing it.
-    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.autoBroadcastJoinThreshold": "256k",
     "spark.sql.files.openCostInBytes": "512k",
     # Ids share long prefixes and sort slowly. Partitions measured as small are hashed instead.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -43,6 +43,8 @@ LOCAL_JOB_SETTINGS = {
 # What is merely convenient or faster, for sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
