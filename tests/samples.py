@@ -111,8 +111,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick(usual, odd + ["001/2/2024 3:04", "2024-2-03 1:00", "2024-02-29 1:00"])
 
     def date_text():
-        month, day = rng.randint(1, 12), pick([2, 7, 25])
-        usual = [f"2023-{month:02}-{day:02}", f"{day:02}-{month:02}-2024", f"{day:02}/{month:02}/2024"]
+        month, day = f"{rng.randint(1, 12):02}", pick(["02", "07", "25"])
+        usual = [f"2023-{month}-{day}", f"{day}-{month}-2024", f"{day}/{month}/2024"]
         return pick(usual, [None, "", "3/4/2024", "2023-02-30", " 04/13/2024 ", "0000-01-01"])
 
     def money_text():
@@ -127,12 +127,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     names = ["Ada Ørn", 'Bo "B", Jr', "{name} 100%", "Čeněk", " ", None, "Eli", "Fay", "Gus"]
     emails = [f"user{number}@mail.test" for number in range(60)]
+    odd_emails = [None, " ", "USER1@mail.test "]
+    vendor_ids = [f"VEN0{number}" for number in range(8)]
+    milestones = [name for name in FEEDS["orders"].columns if name.endswith(("_date", "_at"))]
     reasons = ["Broken", " broken ", "ÉTROIT", "étroit", "Late", "", 'Said "no",\r\nthen left\\']
     reasons += [f"Reason {number}" for number in range(6)]
     customers = [customer("C0"), customer("C0", region="w"), customer("C0", region="N")] + [
         {
             pick(["customer_id", "customerid", "cust_id", "customer_identifier"]): key("C", 45),
-            pick(["customer_email", "email_address"]): pick(emails, [None, " ", "USER1@mail.test "]),
+            pick(["customer_email", "email_address"]): pick(emails, odd_emails),
             pick(["customer_name", "full_name"]): pick(names),
             "segment": pick(["cons", "CORP", " ho ", "Cosumer"], [None, "", "non-profit CLUB"]),
             "country": pick(["United States", " United States ", None], ["Elsewhere", ""], 0.05),
@@ -148,10 +151,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {
             "order_id": key("O", 150),
             "customer_id": key("C", 48, hot_share=1 / 3),
-            "vendor_id": pick([f"VEN0{n}" for n in range(8)], [None, "", "VEN01 ", "ven02", "VEN1"]),
+            "vendor_id": pick(vendor_ids, [None, "", "VEN01 ", "ven02", "VEN1"]),
             "ship_mode": pick(["1st", "std (2nd try)", "same-day", "by MULE"], [None, " "]),
             "order_status": pick(["delivered", None]),
-            **{name: time_text() for name in FEEDS["orders"].columns if name[-3:] in ("ate", "_at")},
+            **{name: time_text() for name in milestones},
             **lineage("orders_1.csv", "orders_2.csv"),
         }
         for _ in range(220)
@@ -186,7 +189,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         product(
             key("P", 28),
             pick(["Kettle", " Lamp {x} ", "Säge"], [None, " "]),
-            **{name: pick([None, "Tools", "Home,Light"], [""]) for name in ("categories", "category")},
+            categories=pick([None, "Tools", "Home,Light"], [""]),
+            category=pick([None, "Tools", "Home,Light"], [""]),
         )
         for _ in range(35)
     ]
@@ -220,8 +224,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number, text in enumerate(["How did the kettle do in East?", "", "{x} 靴'"] * 3)
         ],
         "indexed_notes": [
-            {"doc_id": 100 - number, "doc_text": pick(["", " Note ", "𝄞 é"]), "embedding": vector()}
-            for number in range(60)
+            {"doc_id": number, "doc_text": pick(["", " Note ", "𝄞 é"]), "embedding": vector()}
+            for number in range(100, 40, -1)
         ],
         "adhoc_extract": extract,
     }

@@ -50,7 +50,8 @@ def test_a_customer_registered_in_three_regions_returns_across_regions(run):
         raw_transactions=[line()],
         raw_returns=[refund()],
     )
-    assert tuples(scores, "rules_violated", "top_reason_share") == [("R5_cross_region_returns", 3.0)] * 3
+    expected = [("R5_cross_region_returns", 3.0)] * 3
+    assert tuples(scores, "rules_violated", "top_reason_share") == expected
 
 
 def test_a_refund_ratio_of_exactly_a_fifth_is_high_risk(run):
@@ -68,7 +69,8 @@ def test_a_refund_ratio_of_exactly_a_fifth_is_high_risk(run):
 
 
 def test_products_with_equal_decimal_sales_share_a_rank(run):
-    sales = {"A": ["0.1", "0.2"], "B": ["0.3", "0"], "C": ["0.05"], "D": ["4"], "E": ["5"], "F": ["6"]}
+    sales = {"A": ["0.1", "0.2"], "B": ["0.3", "0"], "C": ["0.05"]}
+    sales |= {"D": ["4"], "E": ["5"], "F": ["6"]}
     lines = [line(sales=amount, product_id=name) for name in sales for amount in sales[name]]
     slow = run(executive.slow_moving_products, raw_transactions=lines).where("slow_moving_flag")
     assert tuples(slow, "product_id", "sales_pct_rank_low") == [("A", 0.2), ("B", 0.2), ("C", 0.0)]
@@ -109,10 +111,11 @@ def test_epoch_units_are_told_apart_without_losing_digits(spark):
         "100000000000": ("s", datetime(5138, 11, 16, 9, 46, 40, tzinfo=UTC), "Nov 5138"),
         "253402300799999999999": ("ns", datetime.max.replace(tzinfo=UTC), "Dec 9999"),
     }
-    unusable = ["100000000", "-99999999999", "253402300800000000000", "1e30", "1e-400", "x", "", None]
-    cases |= dict.fromkeys(unusable, (None, None, None))
+    unusable = ["100000000", "-99999999999", "253402300800000000000", "1e30", "1e-99999999"]
+    cases |= dict.fromkeys([*unusable, "1e-400", "x", "", None], (None, None, None))
     table = literal_rows(spark, [(text,) for text in cases], "sent string").repartition(2)
-    rows = tuples(profiling.with_epoch_times(table, "sent"), "sent", "epoch_unit", "period_ts", "period_label")
+    periods = profiling.with_epoch_times(table, "sent")
+    rows = tuples(periods, "sent", "epoch_unit", "period_ts", "period_label")
     assert {text: tuple(reading) for text, *reading in rows} == cases
 
 
@@ -123,7 +126,8 @@ def test_a_column_is_promoted_only_if_every_value_converts(spark):
         "whole string, `frac.tion` string, mixed string, text string, missing string",
     )
     typed = profiling.promote(table, profiling.column_statistics(table).collect())
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "decimal(38,17)", "string", "double"]
+    kinds = [kind for _, kind in typed.dtypes]
+    assert kinds == ["bigint", "double", "decimal(38,17)", "string", "double"]
     assert tuples(typed) == [
         (None, 2.0, Decimal("0.5"), "$2", None),
         (9007199254740993, 1.5, Decimal(9007199254740993), "1", None),
@@ -134,7 +138,10 @@ def test_a_column_is_promoted_only_if_every_value_converts(spark):
     "rows, expected",
     [
         ([(1, "a", "5")], [("units", "name", "a", 5.0, None, None, 5.0, 5.0)]),
-        ([(2, "b", "5"), (1, None, "5"), (3, "c", "")], [("units", "name", None, 5.0, None, 5.0, 10.0, 5.0)]),
+        (
+            [(2, "b", "5"), (1, None, "5"), (3, "c", "")],
+            [("units", "name", None, 5.0, None, 5.0, 10.0, 5.0)],
+        ),
         ([(1, "1", "5"), (2, "3", "6")], [("name", None, None, 3.0, None, 1.0, 4.0, 2.0)]),
         ([(1, "a", "b")], []),
         ([(1, "a", None)], []),

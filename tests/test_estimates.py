@@ -82,7 +82,11 @@ def test_backtests_beat_the_mean(spark, data_dirs, query, measure, horizon, erro
 
 @pytest.mark.parametrize(
     "query",
-    [forecasts.regional_sales_forecast, forecasts.return_volume_forecast, forecasts.forecast_scenarios],
+    [
+        forecasts.regional_sales_forecast,
+        forecasts.return_volume_forecast,
+        forecasts.forecast_scenarios,
+    ],
 )
 def test_nothing_is_forecast_from_nothing(spark, data_dirs, query):
     assert query(spark, data_dirs["empty"]).count() == 0

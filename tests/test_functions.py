@@ -85,8 +85,8 @@ def test_codes(check):
 
 
 def test_ship_modes(check):
-    cases = {"1st class": "First Class", "std (2nd attempt)": "Second Class", "same-day": "Same Day"}
-    check(codes.ship_mode, cases | {" ": "Unknown", "by MULE": "By Mule", None: None})
+    cases = {"1st class": "First Class", "std (2nd attempt)": "Second Class", None: None}
+    check(codes.ship_mode, cases | {"same-day": "Same Day", " ": "Unknown", "by MULE": "By Mule"})
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None)

@@ -66,7 +66,8 @@ def test_stored_replies_are_read_as_pythons_parser_reads_them(spark, data_dirs):
     for response in records(Dataset(spark, data_dirs["medium"]).read("model_responses")):
         raw, text = (response["raw_content"] or "").strip(), extracted[response["response_id"]]
         if (texts := texts_of(raw)) is None:
-            assert text == raw or json.dumps(text) in raw or json.dumps(text, ensure_ascii=False) in raw
+            spellings = (json.dumps(text), json.dumps(text, ensure_ascii=False))
+            assert text == raw or any(spelling in raw for spelling in spellings)
         else:
             kept = [part.strip() for part in texts if isinstance(part, str) and part.strip()]
             assert text == ("\n\n".join(kept) or raw)
@@ -79,8 +80,9 @@ def test_each_prompt_is_sent_once_however_often_the_result_is_read(spark, data_d
         requests.add(1)
         return {"content": f"{temperature}/{max_tokens}"}
 
+    model = TextModel(complete, pause_seconds=0)
     replies = assistant.batch_text_generation(
-        spark, data_dirs["awkward"], model=TextModel(complete, pause_seconds=0), sampling=Sampling(0.5, 9)
+        spark, data_dirs["awkward"], model=model, sampling=Sampling(0.5, 9)
     )
     assert set(tuples(replies, "response_text")) == {("0.5/9",)}
     assert replies.count() == requests.value == 60

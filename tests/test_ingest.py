@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import settings, tuples
@@ -15,6 +16,7 @@ from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.json_records import parse_records
+from tillhouse.sources.landing import LandedFile, LandingFolder
 from tillhouse.streaming.ingest import ingest
 
 ORDER_HEADER = "order_id,customer_id,vendor_id,ship_mode,order_purchase_date\n"
@@ -38,7 +40,8 @@ def land(tmp_path):
 def test_each_csv_file_is_read_by_its_own_header(warehouse, land):
     odd_path = "R 1/a+b 100% {é} [x]*/vendors.csv"
     files = {
-        odd_path: '\ufeffVendor_ID,vendor_name\r\n V1 ,"A, ""B"" \\"\r\n\r\n  \r\nV2\r\nV3,"",surplus',
+        odd_path: "\ufeffVendor_ID,vendor_name\r\n"
+        ' V1 ,"A, ""B"" \\"\r\n\r\n  \r\nV2\r\nV3,"",surplus',
         "b/vendors.csv": "\nvendor_name,VENDOR_ID,a.b c\nN,#4,x\nvendor_name,VENDOR_ID,a.b c\n,,\n",
         "c/vendors.csv": "vendor_id,Vendor_Id,source_file\n,V5,forged\n",
         "only header/vendors.csv": "vendor_id,vendor_name\n",
@@ -63,16 +66,19 @@ def test_a_large_csv_file_is_split_among_tasks(spark, warehouse, land):
     root = land({"vendors.csv": "vendor_id\n" + "".join(f"A{number}\n" for number in range(5000))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         ingest(root, warehouse)
+        file = LandedFile(f"{root}/vendors.csv", header="vendor_id")
+        rows = LandingFolder(spark, root).read(FEEDS["vendors"], [file])
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
     stored = warehouse.read("bronze_vendors")
-    assert len(stored.inputFiles()) > 4
     assert tuples(stored, "vendor_id") == sorted((f"A{number}",) for number in range(5000))
 
 
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ('{"A": 12.50, "b": -1E3, "c": "", "d": null}', [{"a": "12.50", "b": "-1E3", "c": "", "d": None}]),
-        ('\ufeff[{"a": true}, {"a": {"x": [1.0, "é"]}}]', [{"a": "true"}, {"a": '{"x":[1.0,"é"]}'}]),
+        ('{"A": 12.50, "b": -1E3}', [{"a": "12.50", "b": "-1E3"}]),
+        ('\ufeff{"c": "", "d": null}', [{"c": "", "d": None}]),
+        ('[{"a": true}, {"a": {"x": [1.0, "é"]}}]', [{"a": "true"}, {"a": '{"x":[1.0,"é"]}'}]),
         ('{"ID": null, "id": "\\ud83d\\ude00 \\ud83d"}', [{"id": "😀 ?"}]),
         ("[]", []),
         (" \n", []),
@@ -92,7 +98,8 @@ def test_broken_json_gives_one_empty_row_and_does_not_stop_the_run(warehouse, la
     sizes = quality.delivered_files("returns", warehouse.read("bronze_returns"))
     assert tuples(sizes) == [("returns_1.json", "returns", 1, 0)]
 
-    ingest(land({"returns_2.json": '[\n{"Amount": 1.10},\n{"amount": ""}]', "returns_3.json": "[]"}), warehouse)
+    files = {"returns_2.json": '[\n{"Amount": 1.10},\n{"amount": ""}]', "returns_3.json": "[]"}
+    ingest(land(files), warehouse)
     assert tuples(warehouse.read("bronze_returns"), "source_file", "amount") == [
         ("returns_1.json", None),
         ("returns_2.json", ""),
@@ -118,7 +125,8 @@ def test_later_runs_add_only_new_files_however_old_they_look(warehouse, land):
 
 @pytest.mark.parametrize("stopped_batch", [0, 1])
 def test_a_stopped_run_resumes_without_lost_or_doubled_rows(warehouse, land, stopped_batch):
-    root = land({f"{n}/{name}": "id\n1\n2\n" for n in range(3) for name in ("vendors.csv", "orders_1.csv")})
+    names = ("vendors.csv", "orders_1.csv")
+    root = land({f"{drop}/{name}": "id\n1\n2\n" for drop in range(3) for name in names})
 
     def stop(feed, batch_id):
         if batch_id == stopped_batch:
@@ -146,7 +154,8 @@ def history(spark, tmp_path):
 
 LATE_FILES = {
     "orders_2.csv": ORDER_HEADER + "O2,C1,VEN01,std,3/9/2024 1:00\nO3,C1,VEN01,std,4/1/2024 1:00\n",
-    "transactions_2.csv": "Order_ID,Product_ID,Sales,Quantity,payment_type,Gift,Unused\nO3,P1,$2,0,card,yes,\n",
+    "transactions_2.csv": "Order_ID,Product_ID,Sales,Quantity,payment_type,Gift,Unused\n"
+    "O3,P1,$2,0,card,yes,\n",
 }
 
 

@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark import AccumulatorParam
@@ -18,6 +19,7 @@ from tillhouse.plans.dashboard import Selection, StarSlice
 from tillhouse.queries import assistant as assistant_queries
 from tillhouse.queries.inputs import open_tables
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.feeds import LINEAGE
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 NOW = datetime(2025, 8, 1, tzinfo=UTC)
@@ -56,14 +58,14 @@ def recording_model(spark):
 
 
 def test_every_bronze_row_is_stored_once_with_its_lineage(spark, stored, data_dirs):
-    summary = {row["entity"]: row for row in records(stored.read("quality_run_summary"))}
+    summary = {name: rest for name, *rest in tuples(stored.read("quality_run_summary"))}
     for entity in silver.ENTITIES:
         bronze = Dataset(spark, data_dirs["awkward"]).read(entity.bronze_table)
-        accepted = tuples(stored.read(entity.silver_table), "source_file", "ingested_at", "loaded_at")
-        rejected = tuples(stored.read(entity.quarantine_table), "source_file", "ingested_at", "evaluated_at")
-        lineage = tuples(bronze, "source_file", "ingested_at")
+        accepted = tuples(stored.read(entity.silver_table), *LINEAGE, "loaded_at")
+        rejected = tuples(stored.read(entity.quarantine_table), *LINEAGE, "evaluated_at")
+        lineage = tuples(bronze, *LINEAGE)
         assert sorted(accepted + rejected) == [(*origin, NOW) for origin in lineage]
-        assert list(summary[entity.name].values()) == [entity.name, len(accepted), len(rejected), NOW]
+        assert summary[entity.name] == [len(accepted), len(rejected), NOW]
 
 
 def test_quarantine_keeps_what_was_sent(stored):
@@ -79,6 +81,17 @@ def test_observed_expectations_equal_counted_ones(stored):
     assert tuples(stored.read("expectation_metrics").drop("evaluated_at")) == tuples(counted)
 
 
+@pytest.mark.parametrize("inputs", ["awkward", "empty"])
+def test_partitioning_by_month_keeps_all_rows_and_columns(spark, data_dirs, warehouse, inputs):
+    live = open_tables(spark, data_dirs[inputs])
+    counts = dict(tuples(refresh_gold(live, warehouse, True), "table_name", "row_count"))
+    expected = live.read("fact_sales")
+    assert tuples(warehouse.read("fact_sales"), *expected.columns) == tuples(expected)
+    assert counts["fact_sales"] == expected.count()
+    months = Path(warehouse.folder("fact_sales")).glob("year_month=*")
+    assert len(list(months)) == expected.select("year_month").distinct().count()
+
+
 def test_any_product_attribute_passes_through(spark):
     bronze = literal_rows(
         spark,
@@ -98,7 +111,8 @@ def test_the_audit_explains_each_issue_with_one_request(stored, warehouse, recor
 
     model, requests = recording_model([{"type": "reasoning"}, {"type": "text", "text": "Noted."}])
     report = audit.publish_audit_report(stored, warehouse, model, NOW)
-    assert set(tuples(report, "ai_business_impact_explanation", "generated_at")) == {("Noted.", NOW)}
+    explanations = tuples(report, "ai_business_impact_explanation", "generated_at")
+    assert set(explanations) == {("Noted.", NOW)}
     assert requests.value == [(0.2, 600)] * report.count()
 
 
@@ -158,7 +172,8 @@ def test_without_documents_no_model_is_asked(spark, data_dirs, warehouse, record
     corpus = assistant.gold_corpus(open_tables(spark, data_dirs["empty"]))
     model, requests = recording_model("A guess.")
     logged = assistant.answer_and_log(questions, corpus, warehouse, model)
-    assert tuples(logged, "hit_count", "retrieved_documents", "answer") == [(0, "[]", assistant.NO_ANSWER)]
+    expected = [(0, "[]", assistant.NO_ANSWER)]
+    assert tuples(logged, "hit_count", "retrieved_documents", "answer") == expected
     assert requests.value == []
 
 
@@ -172,10 +187,13 @@ def test_insights_carry_their_payloads_and_quote_nothing_else(stored, warehouse)
         assert figures and all(figure in insight["kpi_payload_json"] for figure in figures)
 
 
-def test_every_run_appends_three_insights_even_without_sales(spark, data_dirs, warehouse, recording_model):
+def test_every_run_appends_three_insights_even_without_sales(
+    spark, data_dirs, warehouse, recording_model
+):
+    gold = open_tables(spark, data_dirs["empty"])
     model, requests = recording_model("Quiet.")
     for _ in range(2):
-        logged = insights.log_insights(open_tables(spark, data_dirs["empty"]), warehouse, model, NOW)
+        logged = insights.log_insights(gold, warehouse, model, NOW)
         assert tuples(logged, "headline_value", "generated_at") == [(0.0, NOW)] * 3
     assert warehouse.read(insights.LOG).count() == 6
     assert requests.value == [(0.25, 650)] * 6
@@ -203,7 +221,8 @@ def test_an_analysts_statement_takes_parameters(stored):
 def test_a_models_statements_run_apart_and_only_on_gold(spark, stored, warehouse):
     # The stand-in model echoes each question, so these made-up statements are its replies.
     outcomes = {
-        "```sql\nWITH r AS (SELECT * FROM dim_region) SELECT region_key FROM r ORDER BY 1 DESC;\n```": "answered",
+        "```sql\nWITH r AS (SELECT * FROM dim_region)\n"
+        "SELECT region_key FROM r ORDER BY 1 DESC;\n```": "answered",
         "SELECT * FROM dim_region WHERE false": "no_rows",
         "": "no_statement",
         "DROP VIEW dim_region": "failed",

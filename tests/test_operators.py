@@ -96,7 +96,9 @@ def test_prediction_recovers_trend_and_season():
     assert predict(series[:30], 12) == pytest.approx(series[30:], rel=0.05)
 
 
-@pytest.mark.parametrize("history", [[0] * 12, [900, 500, 100, 0, 0, 0], [5], [0] * 11 + [7], [-4] * 12])
+@pytest.mark.parametrize(
+    "history", [[0] * 12, [900, 500, 100, 0, 0, 0], [5], [0] * 11 + [7], [-4] * 12]
+)
 def test_predictions_are_finite_and_never_negative(history):
     predicted = predict(np.array(history, float), 6)
     assert len(predicted) == 6 and np.isfinite(predicted).all() and (predicted >= 0).all()

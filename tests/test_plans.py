@@ -33,7 +33,10 @@ def hot_key(prefix, count):
 
 def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_a_kpi(spark, as_if_large):
     customers = spark.range(500).selectExpr(
-        "concat('C', id) AS customer_id", "'Consumer' AS segment", "'East' AS region", "now() AS ingested_at"
+        "concat('C', id) AS customer_id",
+        "'Consumer' AS segment",
+        "'East' AS region",
+        "now() AS ingested_at",
     )
     orders = spark.range(0, 60_000, 1, 8).selectExpr(
         "concat('O', id) AS order_id",
@@ -62,9 +65,11 @@ def test_returns_of_a_hot_order_are_split_when_checked_against_sales(spark, as_i
         "'Approved' AS return_status",
         "'Late' AS return_reason",
     )
-    customers = spark.range(100).selectExpr(*[f"concat('C', id) AS {name}" for name in risk.IDENTITY])
+    identity = [f"concat('C', id) AS {name}" for name in risk.IDENTITY]
+    customers = spark.range(100).selectExpr(*identity)
     sales = spark.range(20_000).selectExpr("concat('O', id % 5000) AS order_id")
-    assert "Join(skew=true) [order_id" in final_plan(risk.return_profiles(returns, customers, sales))
+    plan = final_plan(risk.return_profiles(returns, customers, sales))
+    assert "Join(skew=true) [order_id" in plan
 
 
 def test_a_kpi_reads_only_its_columns_and_parses_each_once(spark, data_dirs):

@@ -30,7 +30,8 @@ def brute_force(asked, stored, k):
 
 
 def share_of_good_hits(approximate, exact):
-    last_scores = {hit["question_id"]: hit["score"] for hit in sorted(exact, key=lambda hit: hit["hit_rank"])}
+    by_rank = sorted(exact, key=lambda hit: hit["hit_rank"])
+    last_scores = {hit["question_id"]: hit["score"] for hit in by_rank}
     assert len(approximate) == len(exact)
     return np.mean([hit["score"] >= last_scores[hit["question_id"]] - 1e-9 for hit in approximate])
 
@@ -65,7 +66,9 @@ def test_documents_can_be_encoded_while_they_are_searched(spark, questions_per_b
     assert tuples(hits, "question_id", "text") == [(0, "blue lamp"), (1, "green saw")]
 
 
-@pytest.mark.parametrize("spread, most_visited", [(0.2, 0.2), (50.0, 1.0)], ids=["clusters", "noise"])
+@pytest.mark.parametrize(
+    "spread, most_visited", [(0.2, 0.2), (50.0, 1.0)], ids=["clusters", "noise"]
+)
 def test_the_index_visits_as_many_cells_as_recall_needs(spark, spread, most_visited):
     rng = np.random.default_rng(1)
     topics = rng.normal(size=(40, 32))
@@ -102,8 +105,8 @@ def test_every_text_gets_a_unit_vector_that_depends_on_it_alone(spark):
 
 
 def test_a_callers_encoder_is_scaled_to_unit_length(spark):
-    vectors = evaluate(spark, embedding("value", lambda texts: [[3, len(text)] for text in texts]), ["four"])
-    assert vectors[0] == pytest.approx([0.6, 0.8])
+    encoded = embedding("value", lambda texts: [[3, len(text)] for text in texts])
+    assert evaluate(spark, encoded, ["four"])[0] == pytest.approx([0.6, 0.8])
 
 
 @pytest.mark.parametrize("result", [[[1.0]], [[np.nan], [1.0]], [1.0, 2.0]])
@@ -113,7 +116,8 @@ def test_a_faulty_encoder_is_reported(result):
 
 
 def test_documents_of_one_product_lie_closer_together(spark, data_dirs):
-    rows = records(assistant.embed_documents(spark, data_dirs["small"]).where("doc_type = 'product'"))
+    corpus = assistant.embed_documents(spark, data_dirs["small"])
+    rows = records(corpus.where("doc_type = 'product'"))
     vectors = np.array([row["embedding"] for row in rows])
     keys = np.array([row["entity_key"] for row in rows])
     scores, same = vectors @ vectors.T, keys[:, None] == keys

@@ -1,7 +1,6 @@
 """Warehouse tables, batch tables, exports and scratch space."""
 
 import csv
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -50,8 +49,8 @@ def test_a_batch_counts_once_and_only_when_complete(spark, warehouse):
     table = warehouse.batches("events")
     table.append(spark.range(1), 0)
     table.append(spark.range(1), 0)
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.folder}/batch=1")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(5).write.options(**unmarked).parquet(f"{table.folder}/batch=1")
     assert tuples(warehouse.read("events")) == [(0,)]
 
     table.append(spark.range(1, 2).withColumn("added", F.lit("x")), 1)
@@ -59,20 +58,24 @@ def test_a_batch_counts_once_and_only_when_complete(spark, warehouse):
 
 
 def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("seen").alias("seen"))
+
     table = UpsertTable(spark, str(tmp_path), ["key"], max_changes=2)
     expected = {}
     for batch_id, keys in enumerate(["ab", "bc", "", "aad", "b"]):
         arrivals = literal_rows(spark, [(key, 1) for key in keys], "key string, seen bigint")
         for _ in range(2):
-            table.merge(arrivals, batch_id, lambda rows: rows.groupBy("key").agg(F.sum("seen").alias("seen")))
+            table.merge(arrivals, batch_id, add_up)
         expected |= {key: expected.get(key, 0) + keys.count(key) for key in keys}
         assert tuples(table.read()) == sorted(expected.items())
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch=0", "batch=3"]
+    assert sorted(path.name for path in tmp_path.glob("snapshots/*")) == ["batch=0", "batch=3"]
     assert spark.read.parquet(str(tmp_path / "changes" / "batch=4")).count() == 1
 
 
 def test_an_export_is_read_back_without_loss_by_spark_and_by_other_tools(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', '"', " padded ", "l1\nl2", "l1\r\nl2", "cr\r", "back\\", '\\"', "#靴"]
+    texts = ["a,b", 'say "hi"', '"', " padded ", "l1\nl2", "l1\r\nl2", "cr\r"]
+    texts += ["back\\", '\\"', "#靴"]
     rows = literal_rows(spark, [(text, 0.1 + 0.2) for text in texts], "text string, value double")
     export_csv(spark.range(50), str(tmp_path))
     export_csv(rows.repartition(2), str(tmp_path))
@@ -89,7 +92,7 @@ def test_an_export_does_not_destroy_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         export_csv(spark.range(1), str(tmp_path))
-    assert Path(tmp_path / "notes.txt").exists()
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -81,15 +81,19 @@ def test_daily_reject_rates_include_late_rows(tables, warehouse, stream, run_wit
 
 
 @pytest.mark.parametrize("after_write", [3, 4])
-def test_monthly_revenue_counts_an_order_once(tables, warehouse, stream, run_with_stop, after_write):
-    lines, known = stream("transactions"), (tables.read("silver_orders"), tables.read("silver_customers"))
+def test_monthly_revenue_counts_an_order_once(
+    tables, warehouse, stream, run_with_stop, after_write
+):
+    lines, known = stream("transactions"), tables.read_all("silver_orders", "silver_customers")
     run_with_stop(lambda: revenue.track_monthly_revenue(lines, *known, warehouse), after_write)
     expected = tables.read("agg_monthly_revenue_by_region")
     assert tuples(revenue.monthly_revenue(warehouse)) == tuples(expected)
 
 
 @pytest.mark.parametrize("after_write", [3, 4])
-def test_returns_meet_orders_whichever_is_first(tables, warehouse, stream, run_with_stop, after_write):
+def test_returns_meet_orders_whichever_is_first(
+    tables, warehouse, stream, run_with_stop, after_write
+):
     sides = stream("returns"), stream("orders")
     run_with_stop(lambda: returns.match_returns_with_orders(*sides, warehouse), after_write)
     expected = tables.read("silver_returns").join(tables.read("silver_orders"), "order_id")
@@ -97,12 +101,13 @@ def test_returns_meet_orders_whichever_is_first(tables, warehouse, stream, run_w
     assert tuples(warehouse.read(returns.MATCHES), *columns) == tuples(expected, *columns)
 
 
-def test_high_risk_is_reached_at_the_fifth_earliest_return(tables, warehouse, stream, run_with_stop):
-    arrivals, known = stream("returns"), (tables.read("silver_orders"), tables.read("silver_customers"))
+def test_high_risk_begins_at_the_fifth_earliest_return(tables, warehouse, stream, run_with_stop):
+    arrivals, known = stream("returns"), tables.read_all("silver_orders", "silver_customers")
     run_with_stop(lambda: returns.track_returners(arrivals, *known, warehouse), after_write=2)
 
     by_customer = defaultdict(list)
-    for row in records(tables.read("silver_returns").join(star.customer_orders(*known), "order_id")):
+    matched = tables.read("silver_returns").join(star.customer_orders(*known), "order_id")
+    for row in records(matched):
         by_customer[row["customer_id"], row["region_key"]].append(row)
     expected = [
         {
@@ -130,7 +135,9 @@ def test_a_late_older_registration_does_not_win(tables, warehouse, stream, run_w
     assert tuples(customers.current_customers(warehouse)) == sorted(latest.values())
 
 
-def test_the_product_table_is_right_after_every_run(spark, tables, warehouse, tmp_path, run_with_stop):
+def test_the_product_table_is_right_after_each_run(
+    spark, tables, warehouse, tmp_path, run_with_stop
+):
     for days in (-1, 120, 250, 400):
         up_to = samples.START + timedelta(days=days)
         run_with_stop(lambda: product_monthly.update_product_monthly(tables, warehouse, up_to), 1)

@@ -44,7 +44,13 @@ def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """ingest, then rebuild silver and gold"""
     history = Dataset(warehouse.spark, arguments.history) if arguments.history else None
-    return refresh(arguments.landing, warehouse, history, arguments.strict_quantity)
+    return refresh(
+        arguments.landing,
+        warehouse,
+        history,
+        arguments.strict_quantity,
+        arguments.partition_by_month,
+    )
 
 
 def _update(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
@@ -145,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_refresh, landing)
     options.add_argument("--history", help="a folder of earlier raw_FEED.parquet tables")
     options.add_argument("--strict-quantity", action="store_true", help="reject quantities <= 0")
+    options.add_argument("--partition-by-month", action="store_true", help="for ad-hoc SQL")
     command(_update, landing)
     for job in (_audit, _investigate, _insights):
         command(job, model)

@@ -21,8 +21,13 @@ def whole_number(text: Column) -> Column:
 
 
 def decimal(text: Column) -> Column:
-    """A number of up to 21 digits before the point and 17 after it, with all of those kept."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,17)"))
+    """A number of up to 21 digits before the point and 17 after it, with all of those kept.
+
+    A value like ``1e-99999999`` is zero at once; rounding it as a decimal would take minutes.
+    """
+    value = number(text)
+    digits = F.when(value == 0, "0").when(value.isNotNull(), text)
+    return digits.try_cast("decimal(38,17)")
 
 
 def money(text: Column) -> Column:

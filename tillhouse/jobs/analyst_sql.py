@@ -84,8 +84,8 @@ def answer_with_sql(
             )
             outcomes.append(result, number)
         except (ValueError, PySparkException, Py4JJavaError) as error:
-            reason = str(error).strip().partition("\n")[0]
-            outcomes.append(literal_rows(spark, [(statement_id, reason, None, None)], _OUTCOME), number)
+            failure = (statement_id, str(error).strip().partition("\n")[0], None, None)
+            outcomes.append(literal_rows(spark, [failure], _OUTCOME), number)
 
     statements = drafts.select("statement_id", "statement").dropna().distinct()
     for chunk in batched(enumerate(statements.toLocalIterator()), _STATEMENTS_IN_FLIGHT):

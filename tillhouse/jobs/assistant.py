@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.templates import as_json, render
-from tillhouse.functions.text import null_if_empty
 from tillhouse.models import prompts
 from tillhouse.models.encoding import Encoder, embedding, hashed_words, unit_vectors
 from tillhouse.models.generation import Sampling, TextModel, with_replies
@@ -70,9 +69,7 @@ def grounded_answers(questions: DataFrame, hits: DataFrame, model: TextModel) ->
         .withColumn("context", F.array_join("hits.text", "\n\n"))
     )
     prompt = F.when(F.array_size("hits") > 0, render(PROMPT))
-    return with_replies(contexts, prompt, model, SAMPLING, "answer").withColumn(
-        "answer", F.coalesce(null_if_empty("answer"), F.lit(NO_ANSWER))
-    )
+    return with_replies(contexts, prompt, model, SAMPLING, "answer", if_empty=NO_ANSWER)
 
 
 def answer_and_log(

@@ -29,6 +29,6 @@ def widen_bronze(landing_root: str, history: Tables, warehouse: Warehouse) -> Da
 
 def restate_sales(landing_root: str, history: Tables, warehouse: Warehouse) -> DataFrame:
     """Ingest the feeds behind the sales, and return the monthly figures that differ from before."""
-    ingest(landing_root, warehouse, [FEEDS[name] for name in ("transactions", "orders", "customers")])
+    ingest(landing_root, warehouse, [FEEDS["transactions"], FEEDS["orders"], FEEDS["customers"]])
     landed = Bronze(warehouse, landed_only=True)
     return reconciliation.restatement(LiveTables(history), LiveTables(landed))

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.templates import as_json, render
+from tillhouse.functions.templates import render
 from tillhouse.models import prompts
 from tillhouse.models.generation import Sampling, TextModel, with_raw_replies, with_replies
 from tillhouse.models.stand_ins import RESTATE_FACTS
@@ -44,6 +44,7 @@ INSIGHTS = {
     ),
 }
 
+NO_SUMMARY = "The model wrote no summary. The figures are in the payload."
 SAMPLING = Sampling(temperature=0.25, max_tokens=650)
 SUMMARY_PROMPT = prompts.template(
     "The board meets tomorrow and the topic is {insight_type}. In four to six sentences, say what "
@@ -64,11 +65,12 @@ def log_insights(
     """Append the three insights to the log and return the appended rows."""
 
     def payload_row(insight_type: str) -> DataFrame:
-        payload, table, headline = INSIGHTS[insight_type]
+        plan, table, headline = INSIGHTS[insight_type]
+        payload = plan(gold.read(table))
         return checkpoint(
-            payload(gold.read(table)).select(
+            payload.select(
                 F.lit(insight_type).alias("insight_type"),
-                as_json(F.struct("*")).alias("kpi_payload_json"),
+                executive.payload_json(payload).alias("kpi_payload_json"),
                 F.col(headline).alias("headline_value"),
             )
         )
@@ -76,7 +78,7 @@ def log_insights(
     payloads = stack(run_together(gold.spark, payload_row, INSIGHTS).values())
     run_id = uuid.uuid4().hex
     insights = with_replies(
-        payloads, render(SUMMARY_PROMPT), model, SAMPLING, "executive_summary"
+        payloads, render(SUMMARY_PROMPT), model, SAMPLING, "executive_summary", NO_SUMMARY
     ).withColumns({"run_id": F.lit(run_id), "generated_at": F.lit(now or datetime.now(UTC))})
     return warehouse.append(LOG, insights, LOG_SCHEMA).where(F.col("run_id") == run_id)
 

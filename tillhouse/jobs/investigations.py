@@ -54,6 +54,7 @@ PROFILE_LINES = prompts.fact_lines(
     },
 )
 
+NO_BRIEF = "The model wrote no brief. Start from the rules that this customer broke."
 SAMPLING = Sampling(temperature=0.1, max_tokens=700)
 PROMPT = prompts.template(
     "An investigator is about to open this customer's case and has two minutes to prepare. Point "
@@ -77,7 +78,7 @@ def publish_investigation_queue(
 ) -> DataFrame:
     """Replace the queue, with one paced model request per flagged row, and return it as stored."""
     briefed = with_replies(
-        flagged_customers(gold), render(PROMPT), model, SAMPLING, "ai_investigation_brief"
+        flagged_customers(gold), render(PROMPT), model, SAMPLING, "ai_investigation_brief", NO_BRIEF
     )
     queue = briefed.withColumn("generated_at", F.lit(now or datetime.now(UTC)))
     return warehouse.replace(QUEUE, queue, QUEUE_SCHEMA)

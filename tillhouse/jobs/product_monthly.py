@@ -65,9 +65,10 @@ def product_monthly(warehouse: Warehouse) -> DataFrame:
 
 def _current_regions(customers: DataFrame) -> tuple[DataFrame, bool]:
     """The region dimension, and whether new customers have changed any of its six rows."""
+    spark = customers.sparkSession
     versions = (star.dim_region(customers), star.dim_region(customers.where("NOT is_new")))
-    now, before = run_together(customers.sparkSession, lambda rows: rows.collect(), versions).values()
-    regions = literal_rows(customers.sparkSession, now, "region_key int, region_name string")
+    now, before = run_together(spark, lambda rows: rows.collect(), versions).values()
+    regions = literal_rows(spark, now, "region_key int, region_name string")
     return regions, set(now) != set(before)
 
 

@@ -24,6 +24,8 @@ from tillhouse.streaming.ingest import ingest
 RUN_SUMMARY = "quality_run_summary"
 EXPECTATION_METRICS = "expectation_metrics"
 
+MONTHLY_TABLES = ("fact_sales", "agg_product_region_monthly")
+
 # The money column by which each gold table is reconciled with the others.
 CONTROL_COLUMNS = {
     "fact_sales": "sales_amount",
@@ -48,6 +50,7 @@ def refresh(
     warehouse: Warehouse,
     history: Tables | None = None,
     strict_quantity: bool = False,
+    partition_by_month: bool = False,
 ) -> DataFrame:
     """Ingest new files, rebuild silver and gold, and return the gold tables' control totals.
 
@@ -55,7 +58,7 @@ def refresh(
     """
     ingest(landing_root, warehouse)
     refresh_silver(Bronze(warehouse, history), warehouse, silver.entities(strict_quantity))
-    return refresh_gold(warehouse, warehouse)
+    return refresh_gold(warehouse, warehouse, partition_by_month)
 
 
 def conform_entity(
@@ -113,11 +116,14 @@ def refresh_silver(
     return run_together(spark, store_report, reports)[RUN_SUMMARY]
 
 
-def refresh_gold(silver_tables: Tables, warehouse: Warehouse) -> DataFrame:
+def refresh_gold(
+    silver_tables: Tables, warehouse: Warehouse, partition_by_month: bool = False
+) -> DataFrame:
     """Replace the eleven gold tables and publish them to the session's SQL under their names.
 
     Returns each table's row count and control total. The KPI tables are built from the stored
-    facts, so the joins run once.
+    facts, so the joins run once. ``partition_by_month`` lets analysts' queries on the two large
+    tables skip months. The jobs here read all months, so they would only pay for its shuffle.
     """
     stored: dict[str, Stored] = {}
 
@@ -128,7 +134,8 @@ def refresh_gold(silver_tables: Tables, warehouse: Warehouse) -> DataFrame:
         control_total = exact.total(CONTROL_COLUMNS.get(name, "double(NULL)"))
         figures = [F.count("*").alias("row_count"), control_total.alias("control_total")]
         plan, *inputs = gold.GOLD_TABLES[name]
-        table = _store(warehouse, name, plan(*map(read, inputs)), figures)
+        partition_by = "year_month" if partition_by_month and name in MONTHLY_TABLES else None
+        table = _store(warehouse, name, plan(*map(read, inputs)), figures, partition_by)
         table.rows.createOrReplaceTempView(name)
         return table
 
@@ -136,12 +143,24 @@ def refresh_gold(silver_tables: Tables, warehouse: Warehouse) -> DataFrame:
         stored.update(run_together(warehouse.spark, rebuild, layer))
     return literal_rows(
         warehouse.spark,
-        [(name, *table.figures.values()) for name, table in stored.items()],
+        [
+            (name, table.figures["row_count"], table.figures["control_total"])
+            for name, table in stored.items()
+        ],
         "table_name string, row_count bigint, control_total double",
     )
 
 
-def _store(warehouse: Warehouse, name: str, rows: DataFrame, figures: Sequence[Column]) -> Stored:
+def _store(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    figures: Sequence[Column],
+    partition_by: str | None = None,
+) -> Stored:
+    """Figures are observed in the writing stage itself, where a retried task counts only once."""
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
     observation = Observation()
-    stored = warehouse.replace(name, rows.observe(observation, *figures))
+    stored = warehouse.replace(name, rows.observe(observation, *figures), partition_by=partition_by)
     return Stored(stored, observation.get)

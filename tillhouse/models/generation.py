@@ -74,11 +74,17 @@ def with_raw_replies(
 
 
 def with_replies(
-    rows: DataFrame, prompt: Column, model: TextModel, sampling: Sampling, name: str
+    rows: DataFrame,
+    prompt: Column,
+    model: TextModel,
+    sampling: Sampling,
+    name: str,
+    if_empty: str = "",
 ) -> DataFrame:
-    """As ``with_raw_replies``, but keeping only each reply's plain text."""
+    """As ``with_raw_replies``, but with each reply's plain text, or ``if_empty`` if it has none."""
     replied = with_raw_replies(rows, prompt, model, sampling, "_raw_reply")
-    return with_reply_text(replied, "_raw_reply", name).drop("_raw_reply")
+    texts = with_reply_text(replied, "_raw_reply", name).drop("_raw_reply")
+    return texts.replace("", if_empty, subset=name) if if_empty else texts
 
 
 def register_model(spark: SparkSession, name: str, model: TextModel, sampling: Sampling) -> None:

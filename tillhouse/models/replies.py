@@ -16,41 +16,41 @@ def with_reply_text(rows: DataFrame, raw_reply: str, name: str) -> DataFrame:
     A JSON object gives its ``text`` or else its ``content``. Broken JSON gives its first complete
     text block. Whatever yields nothing that way is returned as it is, stripped.
     """
-    content, parsed = F.col("_content"), F.col("_parsed")
-    text = F.coalesce(
-        null_if_empty(_joined_blocks(parsed)),
-        _string_at(parsed, "$.text"),
+    content, parsed, found = F.col("_content"), F.col("_parsed"), F.col("_found")
+    readings = (
+        _joined_blocks(parsed),
+        null_if_empty(_string_at(parsed, "$.text")),
         _string_at(parsed, "$.content"),
-        F.when(parsed.isNull(), null_if_empty(_first_complete_block(content))),
-        content,
+        F.when(parsed.isNull(), _first_complete_block(content)),
     )
     return (
         rows.withColumn("_content", F.coalesce(strip(raw_reply), F.lit("")))
-        .withColumn("_parsed", _json_container(content))
-        .withColumn(name, text)
-        .drop("_content", "_parsed")
+        .transform(_with_parsed_content)
+        .withColumn("_found", F.coalesce(*readings))
+        .withColumn(name, F.when(found != "", found).otherwise(content))
+        .drop("_content", "_parsed", "_found")
     )
 
 
-def _json_container(content: Column) -> Column:
-    """The content as a variant if all of it is one JSON array or object, otherwise null.
+def _with_parsed_content(rows: DataFrame) -> DataFrame:
+    """Add ``_parsed``: a variant if all of ``_content`` is one JSON array or object, else null.
 
     Spark's parser ignores whatever follows the first value. So the content is parsed inside an
     array, followed by its own checksum, which is only reached if nothing else comes between.
     """
-    checksum = F.md5(content)
+    content = F.col("_content")
+    checksum = F.xxhash64(content).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(',"'), checksum, F.lit('"]')))
-    is_whole = F.try_variant_get(pair, "$[1]", "string") == checksum
-    return F.when(
-        F.substring(content, 1, 1).isin("[", "{") & is_whole,
-        F.try_variant_get(pair, "$[0]", "variant"),
-    )
+    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == checksum
+    return rows.withColumn(
+        "_parsed", F.when(F.substring(content, 1, 1).isin("[", "{"), pair)
+    ).withColumn("_parsed", F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant")))
 
 
 def _string_at(parsed: Column, path: str) -> Column:
-    """The stripped JSON string at a path; null if it is empty, absent or not a string."""
+    """The stripped JSON string at a path; null if there is none, or something else."""
     value = F.try_variant_get(parsed, path, "variant")
-    return null_if_empty(F.when(F.schema_of_variant(value) == "STRING", strip(value.cast("string"))))
+    return F.when(F.schema_of_variant(value) == "STRING", strip(value.cast("string")))
 
 
 def _joined_blocks(parsed: Column) -> Column:
@@ -58,9 +58,9 @@ def _joined_blocks(parsed: Column) -> Column:
         F.try_variant_get(parsed, "$", "array<variant>"),
         lambda block: F.coalesce(_string_at(block, "$.text"), _string_at(block, "$")),
     )
-    return F.array_join(texts, "\n\n")
+    return F.array_join(F.array_remove(texts, ""), "\n\n")
 
 
 def _first_complete_block(content: Column) -> Column:
-    block = F.regexp_substr(content, F.lit(_TEXT_BLOCK))
+    block = F.regexp_extract(content, _TEXT_BLOCK, 0)
     return F.from_json(block, "text string", {"allowUnquotedControlChars": "true"})["text"]

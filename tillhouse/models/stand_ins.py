@@ -51,6 +51,11 @@ def _facts(prompt: str) -> str:
     return prompt.partition(FACTS_HEADING)[2] or prompt
 
 
+def _in_words(column_name: str) -> str:
+    """Without the parts that hold digits, which a reader would take for figures."""
+    return " ".join(filter(str.isalpha, column_name.split("_")))
+
+
 def _restate(prompt: str, temperature: float, max_tokens: int) -> list[dict]:
     facts = _facts(prompt)
     if facts.startswith("{"):
@@ -58,7 +63,7 @@ def _restate(prompt: str, temperature: float, max_tokens: int) -> list[dict]:
         pairs = [(name, value) for name, value in values.items() if isinstance(value, str)]
     else:
         pairs = re.findall(r"^(\w+): (.*)$", facts, re.MULTILINE)
-    sentences = [f"The {name.replace('_', ' ')} is {value}." for name, value in pairs]
+    sentences = [f"The {_in_words(name)} is {value}." for name, value in pairs]
     return _blocks(" ".join(sentences) or "There are no figures to report.")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions import exact
 from tillhouse.session import checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,34 +20,23 @@ MIN_HISTORY_MONTHS = 12
 _HALF_LIFE_MONTHS = 18
 _FITTING_STEPS = 20
 
-# Each calendar month is pulled towards the trend with this share of a typical month's weight.
-_SEASON_SHRINKAGE = 0.05
+# How much a prior yearly pattern weighs, in recent years of the series' own data.
+_FLAT_PATTERN_WEIGHT = 0.05
+_PEER_PATTERN_WEIGHT = 3.0
 
 _RESULT = "month int, row_kind string, actual double, baseline double, predicted double"
 
 
-def predict(history: np.ndarray, horizon: int) -> np.ndarray:
+def predict(history: np.ndarray, horizon: int, peers: np.ndarray | None = None) -> np.ndarray:
     """The next values of a monthly series; never negative.
 
-    The trend and the twelve seasonal factors are fitted in turn, by least squares in which older
-    months weigh less.
+    A few years show each calendar month only a few times, so the yearly pattern leans on that
+    of ``peers``, the total of similar series over the same months.
     """
-    months = np.arange(-len(history), horizon)
-    past, calendar = months[: len(history)], months % 12
-    weights = 0.5 ** (-past / _HALF_LIFE_MONTHS)
-    level = np.average(np.abs(history), weights=weights)
-    if not 0 < level < np.inf:
-        return np.zeros(horizon)
-    observed = history / level
-    season = np.ones(12)
-    for _ in range(_FITTING_STEPS):
-        design = season[past % 12] * np.sqrt(weights) * np.stack([np.ones(len(past)), past])
-        (intercept, slope), *_ = np.linalg.lstsq(design.T, observed * np.sqrt(weights))
-        trend = np.maximum(intercept + slope * months, 0.0)
-        actual = np.bincount(past % 12, weights * observed, 12)
-        expected = np.bincount(past % 12, weights * trend[: len(past)], 12)
-        season = (actual + _SEASON_SHRINKAGE) / (expected + _SEASON_SHRINKAGE)
-    return np.maximum(level * trend * season[calendar], 0.0)[len(history) :]
+    _, shared = _fit(history if peers is None else peers, np.ones(12), _FLAT_PATTERN_WEIGHT)
+    (intercept, slope), pattern = _fit(history, shared, _PEER_PATTERN_WEIGHT)
+    ahead = np.arange(horizon)
+    return np.maximum(intercept + slope * ahead, 0.0) * np.maximum(pattern[ahead % 12], 0.0)
 
 
 def forecast(
@@ -55,42 +45,67 @@ def forecast(
     last_month: int | None,
     horizon: int,
     backtest: bool = True,
+    peers_by: str | None = None,
 ) -> DataFrame:
     """Forecast each series for ``horizon`` months after ``last_month``.
 
     ``monthly`` has one ``value`` per series and ``month``, numbered as by ``month_number``. All
     series share one history, from the first month of any to ``last_month``, in which a missing
-    month counts as 0. A backtest predicts the last ``horizon`` months from those before them.
-    ``baseline`` is the mean that the model could have used instead. Too short a history gives
-    no rows. A task holds one series, whose length the calendar bounds.
+    month counts as 0. Too short a history gives no rows. All series are each other's peers,
+    unless ``peers_by`` names a column that sorts them into a few kinds.
+
+    A backtest predicts the last ``horizon`` months from those before them. ``baseline`` is the
+    mean that the model could have used instead. A task holds one series, whose length the
+    calendar bounds.
     """
-    monthly = checkpoint(monthly)
+    monthly = checkpoint(monthly.withColumn("_kind", F.col(peers_by) if peers_by else F.lit("")))
     schema = StructType([*monthly.select(*series).schema, *StructType.fromDDL(_RESULT)])
-    first_month = monthly.agg(F.min("month")).first()[0]
-    length = 0 if None in (first_month, last_month) else last_month - first_month + 1
-    if length < max(MIN_HISTORY_MONTHS, horizon + 1 if backtest else 0):
+    totals = monthly.groupBy("_kind", "month").agg(exact.total("value").alias("value")).toPandas()
+    months = range(0)
+    if last_month is not None and len(totals):
+        months = range(totals["month"].min(), last_month + 1)
+    if len(months) < max(MIN_HISTORY_MONTHS, horizon + 1 if backtest else 0):
         return monthly.limit(0).to(schema)
+    months_known = {"forecast": len(months)}
+    if backtest:
+        months_known["backtest"] = len(months) - horizon
+
+    def dense(rows: pd.DataFrame) -> np.ndarray:
+        return rows.set_index("month")["value"].reindex(months).fillna(0).to_numpy(float)
 
     def forecast_series(rows: pd.DataFrame) -> pd.DataFrame:
-        months = range(first_month, last_month + 1)
-        history = rows.set_index("month")["value"].reindex(months).fillna(0).to_numpy(float)
-        parts = [_predictions("forecast", first_month, history, np.full(horizon, np.nan))]
-        if backtest:
-            parts.append(
-                _predictions("backtest", first_month, history[:-horizon], history[-horizon:])
-            )
-        return pd.concat(parts).assign(**{name: rows[name].iloc[0] for name in series})
+        history, peers = dense(rows), dense(totals[totals["_kind"] == rows["_kind"].iloc[0]])
+        parts = [
+            {
+                "month": months.start + known + np.arange(horizon),
+                "row_kind": row_kind,
+                "actual": history[known:] if row_kind == "backtest" else np.nan,
+                "baseline": history[:known].mean(),
+                "predicted": predict(history[:known], horizon, peers[:known]),
+                **{name: rows[name].iloc[0] for name in series},
+            }
+            for row_kind, known in months_known.items()
+        ]
+        return pd.concat(map(pd.DataFrame, parts))
 
     return monthly.groupBy(*series).applyInPandas(forecast_series, schema)
 
 
-def _predictions(kind: str, first_month: int, known: np.ndarray, actual: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "month": first_month + len(known) + np.arange(len(actual)),
-            "row_kind": kind,
-            "actual": actual,
-            "baseline": known.mean(),
-            "predicted": predict(known, len(actual)),
-        }
-    )
+def _fit(history: np.ndarray, prior: np.ndarray, prior_weight: float) -> tuple[np.ndarray, ...]:
+    """The trend's intercept and slope, and twelve factors, with the first unknown month as 0.
+
+    Trend and factors are fitted in turn, by least squares in which older months weigh less.
+    """
+    past = np.arange(-len(history), 0)
+    weights = 0.5 ** (-past / _HALF_LIFE_MONTHS)
+    level = np.average(np.abs(history), weights=weights)
+    if not 0 < level < np.inf:
+        return np.zeros(2), prior
+    observed, terms, pattern = history / level, np.stack([np.ones(len(past)), past]), prior
+    for _ in range(_FITTING_STEPS):
+        design = terms * pattern[past % 12] * np.sqrt(weights)
+        line, *_ = np.linalg.lstsq(design.T, observed * np.sqrt(weights))
+        actual = np.bincount(past % 12, weights * observed, 12)
+        expected = np.bincount(past % 12, weights * np.maximum(line @ terms, 0.0), 12)
+        pattern = (actual + prior_weight * prior) / (expected + prior_weight)
+    return level * line, pattern

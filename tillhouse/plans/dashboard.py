@@ -129,12 +129,13 @@ def segment_mix(star: StarSlice) -> DataFrame:
 
 
 def monthly_trend(star: StarSlice) -> DataFrame:
-    """Sales, profit and distinct orders per month."""
-    return star.sales.groupBy("year_month").agg(
+    """Sales, profit and distinct orders per month, in month order."""
+    months = star.sales.groupBy("year_month").agg(
         exact.rounded(exact.total("sales_amount")).alias("total_sales"),
         exact.rounded(exact.total("profit")).alias("total_profit"),
         F.count_distinct("order_id").alias("order_count"),
     )
+    return months.orderBy("year_month")
 
 
 def top_return_reasons(star: StarSlice) -> DataFrame:

@@ -4,6 +4,7 @@ Rows are chosen and ordered on exact figures and only then rounded. Lists within
 bounded: there are at most six regions, and vendors and products are cut to a top few first.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -182,7 +183,7 @@ def revenue_snapshot(monthly_revenue: DataFrame) -> DataFrame:
         F.round(exact.total("total_profit"), 2).alias("total_profit"),
         F.min_by("region_name", best_month_first).alias("top_region"),
     )
-    return figures.withColumn("payload", as_json(F.struct("*")))
+    return figures.withColumn("payload", payload_json(figures))
 
 
 def vendor_snapshot(vendor_rates: DataFrame) -> DataFrame:
@@ -202,7 +203,14 @@ def vendor_snapshot(vendor_rates: DataFrame) -> DataFrame:
         )
         .drop("sales", "refunds")
     )
-    return figures.withColumn("payload", as_json(F.struct("*")))
+    return figures.withColumn("payload", payload_json(figures))
+
+
+def payload_json(payload: DataFrame) -> Column:
+    """A payload's row as JSON. Amounts go in as decimals, which are never written like 2.5E7."""
+    amount = r"(?<!sales_pct_rank_low):double"
+    layout = re.sub(amount, ":decimal(38,2)", payload.schema.simpleString())
+    return as_json(F.struct(*payload.columns).try_cast(layout))
 
 
 def _rounded_total(name: str) -> Column:
@@ -216,7 +224,8 @@ def _entry(rows: DataFrame, *names: str) -> Column:
     """
     types = dict(rows.dtypes)
     fields = [exact.rounded(name) if types[name] == "double" else name for name in names]
-    return F.struct(*fields).cast(f"struct<{', '.join(f'{name}: {types[name]}' for name in names)}>")
+    layout = ", ".join(f"{name}: {types[name]}" for name in names)
+    return F.struct(*fields).cast(f"struct<{layout}>")
 
 
 def _in_order(entry: Column, order: Sequence[Column | str], where: str = "true") -> Column:

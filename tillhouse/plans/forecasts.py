@@ -81,7 +81,7 @@ def scenario_projections(
     series = ["subject", "subject_key", "measure"]
     history = _scenario_history(sales, returns, regions)
     expected = (
-        forecast(history, series, last_month, horizon, backtest=False)
+        forecast(history, series, last_month, horizon, backtest=False, peers_by="measure")
         .groupBy("subject", "subject_key", "month")
         .pivot("measure", ["sales", "cost", "refunds", "buyers"])
         .sum("predicted")

@@ -106,7 +106,8 @@ def natural_language_sql_answers(
     """Store the gold tables, then answer every question by SQL that a model writes over them."""
     tables, warehouse = open_tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     refresh_gold(tables, warehouse)
-    return analyst_sql.answer_with_sql(tables.read("analyst_questions"), warehouse, warehouse, model)
+    questions = tables.read("analyst_questions")
+    return analyst_sql.answer_with_sql(questions, warehouse, warehouse, model)
 
 
 def batch_text_generation(

@@ -26,7 +26,8 @@ def load(*further_folders: Path) -> dict[str, str]:
             current = waiting.pop()
             needed[current] = uses[current]
             waiting += uses[current]
-        steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needed).static_order()]
+        in_order = TopologicalSorter(needed).static_order()
+        steps = [f"{step} AS (\n{texts[step]})" for step in in_order]
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

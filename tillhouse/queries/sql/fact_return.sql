@@ -1,4 +1,5 @@
-SELECT sha256(concat_ws('|', order_id, key_text, return_date::VARCHAR, return_status)) AS return_key,
+SELECT sha256(concat_ws('|', order_id, key_text, return_date::VARCHAR, return_status))
+           AS return_key,
        order_id, return_reason, refund_amount, return_date,
        strftime(return_date, '%Y%m%d')::INTEGER AS return_date_key,
        return_status, vendor_id, customer_id, region_key

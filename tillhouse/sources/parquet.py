@@ -6,9 +6,20 @@ from tillhouse.sources import paths
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Whatever the cluster's defaults, write the marker and let an overwrite replace all partitions.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
 
-def write(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
+
+def write(
+    rows: DataFrame, folder: str, mode: str = "overwrite", partition_by: str | None = None
+) -> DataFrame:
     """Write the rows, mark the folder complete, and return what it now holds."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode(mode).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(folder))
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode, partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(folder))
+    if partition_by and not paths.matching(rows.sparkSession, folder, f"{partition_by}=*"):
+        # No rows means no partitions, and so no file from which to learn the columns.
+        return write(stored.limit(0), folder, mode)
+    return stored

@@ -62,14 +62,16 @@ class Warehouse:
             raise MissingTableError(f"There is no complete table {name} in {self.root}.")
         return table.read(batch_ids)
 
-    def replace(self, name: str, rows: DataFrame, schema: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, schema: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Replace a table's rows and columns, even with no rows, and return the stored table.
 
         With a DDL ``schema``, the rows are stored under its columns, types and comments.
         """
         if schema is not None:
             rows = rows.to(StructType.fromDDL(schema))
-        return parquet.write(rows, self.folder(name))
+        return parquet.write(rows, self.folder(name), partition_by=partition_by)
 
     def append(self, name: str, rows: DataFrame, schema: str) -> DataFrame:
         """Add rows to a log table, creating it under the DDL ``schema`` if it is absent."""
