@@ -1,12 +1,14 @@
-"""One Spark session and the input folders for all tests."""
+"""What all tests share: one Spark session, the input folders, and a way to interrupt a job."""
 
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tillhouse.session import build_session
+from tillhouse.sources import parquet
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -44,3 +46,27 @@ def data_dirs(tmp_path_factory):
         "awkward": samples.write_dataset(built / "awkward", **samples.awkward_tables(seed=1)),
         "empty": samples.write_dataset(built / "empty"),
     }
+
+
+@pytest.fixture
+def run_with_stop(monkeypatch):
+    """Runs a job that is stopped right after one of its writes, restarts it, and runs it again."""
+
+    def run(job, after_write: int):
+        write, written = parquet.write, []
+
+        def write_then_stop(*arguments, **options):
+            written.append(write(*arguments, **options))
+            if len(written) >= after_write:
+                raise InterruptedError
+            return written[-1]
+
+        with monkeypatch.context() as patch:
+            patch.setattr(parquet, "write", write_then_stop)
+            with pytest.raises((StreamingQueryException, InterruptedError)):
+                job()
+        assert len(written) >= after_write
+        job()
+        job()
+
+    return run

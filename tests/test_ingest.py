@@ -174,6 +174,29 @@ def test_a_refresh_joins_old_lines_to_late_orders_and_can_be_repeated(warehouse,
     ]
 
 
+def test_a_refresh_stopped_among_the_gold_tables_is_repaired_by_the_next(
+    warehouse, land, history, run_with_stop
+):
+    root = land(LATE_FILES)
+    run_with_stop(lambda: refresh(root, warehouse, history), after_write=18)
+    revenue = warehouse.read("agg_monthly_revenue_by_region")
+    assert tuples(revenue, "year_month", "total_sales") == [("2024-03", 15.0), ("2024-04", 2.0)]
+
+
+def test_a_batch_whose_files_were_only_partly_committed_is_written_again(warehouse, land):
+    root = land({"vendors.csv": "vendor_id\nV1\nV2\n"})
+
+    def stop_before_the_marker(feed, batch_id):
+        Path(warehouse.folder(feed.bronze_table), f"batch={batch_id}", "_SUCCESS").unlink()
+        raise InterruptedError
+
+    with pytest.raises(StreamingQueryException):
+        ingest(root, warehouse, after_write=stop_before_the_marker)
+    assert not warehouse.exists("bronze_vendors")
+    ingest(root, warehouse)
+    assert tuples(warehouse.read("bronze_vendors"), "vendor_id") == [("V1",), ("V2",)]
+
+
 def test_late_files_restate_old_months_and_add_new_ones(warehouse, land, history):
     assert tuples(deliveries.restate_sales(land(LATE_FILES), history, warehouse)) == [
         ("2024-03", 1, 1, 2, 10.0, 15.0, True),

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.support import assert_same_rows, records, tuples
@@ -13,7 +12,6 @@ from tillhouse.jobs import product_monthly
 from tillhouse.operators.frames import stack
 from tillhouse.plans import quality, silver, star
 from tillhouse.queries.inputs import open_tables
-from tillhouse.sources import parquet
 from tillhouse.streaming import customers, returns, revenue
 from tillhouse.streaming.quality import DAILY_QUALITY, conform_stream, live_tables, monitor_quality
 
@@ -39,30 +37,6 @@ def stream(spark, tables, data_dirs, tmp_path):
     return of_feed
 
 
-@pytest.fixture
-def run_with_stop(monkeypatch):
-    """Runs a job that is stopped right after one of its writes, restarts it, and runs it again."""
-
-    def run(job, after_write: int):
-        write, written = parquet.write, []
-
-        def write_then_stop(*arguments, **options):
-            written.append(write(*arguments, **options))
-            if len(written) >= after_write:
-                raise InterruptedError
-            return written[-1]
-
-        with monkeypatch.context() as patch:
-            patch.setattr(parquet, "write", write_then_stop)
-            with pytest.raises((StreamingQueryException, InterruptedError)):
-                job()
-        assert len(written) >= after_write
-        job()
-        job()
-
-    return run
-
-
 def test_every_line_is_appended_to_exactly_one_table(tables, warehouse, stream, run_with_stop):
     lines = stream("transactions")
     run_with_stop(lambda: conform_stream(silver.TRANSACTIONS, lines, warehouse), after_write=3)

@@ -1,5 +1,7 @@
 """Reading numbers out of feed text. Junk gives null, with or without ANSI mode."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ WHOLE_NUMBER_PATTERN = r"\A\s*+[+-]?+\d++\s*+\z"
 def number(text: Column) -> Column:
     """A finite number: optional sign, digits with an optional point, optional exponent."""
     value = F.when(_is_safe_to_cast(text) | text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    zero_if_finite = value - value
-    return F.nanvl(value + zero_if_finite, F.lit(None))
+    # The remainder turns only an overflow like 1e999 into NaN, and adding zero unsigns -0.
+    return F.nanvl(value % math.inf + 0.0, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:
@@ -47,7 +49,7 @@ def rate(text: Column) -> Column:
 def _is_safe_to_cast(text: Column) -> Column:
     """Whether the text is unpadded, ends in a digit and is not hexadecimal.
 
-    Nearly every value is, and these tests cost a tenth of the pattern that they then spare it.
+    Nearly every value is, and these tests are much cheaper than the pattern that they spare it.
     """
     ends_in_digit = F.substring(text.cast("binary"), -1, 1).between(b"0", b"9")
     return (text >= "+") & ends_in_digit & ~text.contains("x") & ~text.contains("X")

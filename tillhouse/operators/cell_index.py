@@ -72,8 +72,8 @@ def build_index(
 ) -> CellIndex:
     """File every document, with probes set so that the examples reach the target recall.
 
-    The documents come out sorted by cell, a large cell spread over several partitions, so that
-    once they are stored a search skips the files of cells that nobody visits.
+    The documents come out grouped by cell, a large cell spread over several partitions, so that
+    once they are stored a search skips the row groups of cells that nobody visits.
     """
     corpus_size = documents.count()
     cell_count = min(MAX_CELLS, math.isqrt(corpus_size) + 1)
@@ -90,7 +90,7 @@ def build_index(
         cells = Cells(np.zeros((1, dimensions)), np.zeros(1, np.int64), probes=1)
 
     schema = documents.withColumn("cell", F.lit(None).cast("bigint")).schema
-    filed = checkpoint(documents.mapInArrow(cells.file, schema))
+    filed = documents.mapInArrow(cells.file, schema)
     described = {
         "cell": np.arange(len(cells.centres)),
         "centre": list(cells.centres),
@@ -98,7 +98,7 @@ def build_index(
         "probes": np.full(len(cells.centres), cells.probes),
     }
     return CellIndex(
-        filed.repartitionByRange("cell", "doc_id").sortWithinPartitions("cell"),
+        filed.hint("rebalance", "cell").sortWithinPartitions("cell"),
         documents.sparkSession.createDataFrame(pa.table(described)),
     )
 

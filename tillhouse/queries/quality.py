@@ -42,6 +42,11 @@ def issues_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issues_by_source_file(_verdicts(spark, data_dir))
 
 
+def audit_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per entity, issue and affected field, without calling a model."""
+    return audit.quarantine_issues(open_tables(spark, data_dir))
+
+
 def dq_audit_report(
     spark: SparkSession,
     data_dir: str,
