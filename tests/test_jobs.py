@@ -230,7 +230,8 @@ def test_a_models_statements_run_apart_and_only_on_gold(spark, stored, warehouse
         "SELECT raise_error(region_name) FROM dim_region": "failed",
         "SELECT (SELECT max(id) FROM payroll) FROM dim_region": "failed",
         f"SELECT * FROM parquet.`{stored.folder('silver_customers')}`": "failed",
-        "SELECT reflect('java.lang.System', 'nanoTime')": "failed",
+        "SELECT reflect/* hidden */('java.lang.System', 'nanoTime')": "failed",
+        "SELECT TRANSFORM(region_key) USING 'cat' FROM dim_region": "failed",
     }
     spark.range(1).createOrReplaceTempView("payroll")
     questions = literal_rows(spark, enumerate(outcomes), "question_id bigint, question string")

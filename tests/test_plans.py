@@ -31,7 +31,11 @@ def hot_key(prefix, count):
     return f"concat('{prefix}', if(id % 3 = 0, 0, id % {count}))"
 
 
-def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_a_kpi(spark, as_if_large):
+@pytest.mark.parametrize(
+    "build_sales, split_keys",
+    [(star.fact_sales, {"customer_id", "order_id"}), (star.order_sales, {"customer_id"})],
+)
+def test_hot_keys_are_split_unless_added_up_first(spark, as_if_large, build_sales, split_keys):
     customers = spark.range(500).selectExpr(
         "concat('C', id) AS customer_id",
         "'Consumer' AS segment",
@@ -51,9 +55,9 @@ def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_a_kpi(spark, as_
         "false AS profit_missing_flag",
         *[f"sqrt(id) AS {name}" for name in ("sales_amount", "quantity", "profit", "discount")],
     )
-    sales = star.fact_sales(lines, orders, customers)
+    sales = build_sales(lines, orders, customers)
     plan = final_plan(kpis.monthly_revenue_by_region(sales, star.dim_region(customers)))
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)", plan)) == {"customer_id", "order_id"}
+    assert set(re.findall(r"Join\(skew=true\) \[(\w+)", plan)) == split_keys
 
 
 def test_returns_of_a_hot_order_are_split_when_checked_against_sales(spark, as_if_large):

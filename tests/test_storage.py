@@ -75,7 +75,7 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
 
 def test_an_export_is_read_back_without_loss_by_spark_and_by_other_tools(spark, tmp_path):
     texts = ["a,b", 'say "hi"', '"', " padded ", "l1\nl2", "l1\r\nl2", "cr\r"]
-    texts += ["back\\", '\\"', "#靴"]
+    texts += ["back\\", '\\"', "#靴", "\ttab\t", "nul\x00", "\u2028", " ", "\n", "x" * 100_000]
     rows = literal_rows(spark, [(text, 0.1 + 0.2) for text in texts], "text string, value double")
     export_csv(spark.range(50), str(tmp_path))
     export_csv(rows.repartition(2), str(tmp_path))

@@ -45,8 +45,6 @@ def checked_query(spark: SparkSession, statement: str) -> DataFrame:
     It is parsed as a subquery, where no command can stand. This guards against a model's
     mistakes; against a hostile one, run the job with read-only credentials as well.
     """
-    if _RUNS_CODE.search(statement):
-        raise ValueError("The statement calls a function that runs code.")
     query = f"SELECT * FROM (\n{statement}\n)"
     rows = spark.sql(query)
     parsed = spark.sql(f"EXPLAIN EXTENDED {query}").first()[0].partition("== Analyzed")[0]
@@ -54,8 +52,8 @@ def checked_query(spark: SparkSession, statement: str) -> DataFrame:
     for name in re.findall(r"'UnresolvedRelation \[(.*?)\]", parsed):
         if name.lower() not in (*GOLD_TABLES, *own_names):
             raise ValueError(f"The statement reads {name}, which is not a gold table.")
-    if "ScriptTransformation" in parsed:
-        raise ValueError("The statement runs a script.")
+    if _RUNS_CODE.search(statement + parsed) or "ScriptTransformation" in parsed:
+        raise ValueError("The statement runs code of its own.")
     return rows
 
 

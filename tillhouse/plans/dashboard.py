@@ -47,15 +47,21 @@ EVERYTHING = Selection()
 
 
 class StarSlice:
-    """The gold tables as one selection sees them. Segments never restrict returns."""
+    """The gold tables as one selection sees them. Segments never restrict returns.
 
-    def __init__(self, gold: Tables, selection: Selection = EVERYTHING):
+    No panel looks at products, so ``sales_table`` may also be one that holds totals per order.
+    """
+
+    def __init__(
+        self, gold: Tables, selection: Selection = EVERYTHING, sales_table: str = "fact_sales"
+    ):
         self._gold = gold
         self._selection = selection
+        self._sales_table = sales_table
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self._in_segments(self._fact("fact_sales"))
+        return self._in_segments(self._fact(self._sales_table))
 
     @cached_property
     def returns(self) -> DataFrame:

@@ -28,9 +28,17 @@ KPI_TABLES = {
 }
 GOLD_TABLES = {**STAR_TABLES, **KPI_TABLES}
 
+# Where no fact is stored, the tables that ignore products are cheaper to build from order totals.
+_LIVE_TABLES = {
+    **GOLD_TABLES,
+    "order_sales": (star.order_sales, "silver_transactions", "silver_orders", "silver_customers"),
+    "agg_monthly_revenue_by_region": (kpis.monthly_revenue_by_region, "order_sales", "dim_region"),
+    "agg_vendor_return_rate": (kpis.vendor_return_rate, "order_sales", "fact_return", "dim_vendor"),
+}
+
 
 class LiveTables:
-    """Silver, quarantine and gold tables as lazy plans over bronze.
+    """Silver, quarantine and gold tables, and ``order_sales``, as lazy plans over bronze.
 
     A query against them is one Spark plan from bronze to result, so only the columns it needs
     are read, parsed and shuffled. Use a refreshed warehouse instead when many queries follow.
@@ -45,8 +53,8 @@ class LiveTables:
         self._locks: dict[str, Lock] = {}
 
     def exists(self, name: str) -> bool:
-        if name in GOLD_TABLES:
-            return all(map(self.exists, GOLD_TABLES[name][1:]))
+        if name in _LIVE_TABLES:
+            return all(map(self.exists, _LIVE_TABLES[name][1:]))
         entity = self._accepted.get(name) or self._rejected.get(name)
         return self._bronze.exists(entity.bronze_table if entity else name)
 
@@ -76,8 +84,8 @@ class LiveTables:
         return self.substitute(**stored)
 
     def _plan(self, name: str) -> DataFrame:
-        if name in GOLD_TABLES:
-            plan, *inputs = GOLD_TABLES[name]
+        if name in _LIVE_TABLES:
+            plan, *inputs = _LIVE_TABLES[name]
             return plan(*self.read_all(*inputs))
         if entity := self._accepted.get(name):
             return silver.accepted(entity, self.staged(entity))

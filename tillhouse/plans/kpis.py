@@ -58,18 +58,6 @@ def summed_totals() -> list[Column]:
     ]
 
 
-def sales_by_order(sales: DataFrame) -> DataFrame:
-    """The sales fact with each order's lines added up, for plans that ignore products.
-
-    Straight after the fact's join on the order id, this needs no shuffle of its own.
-    """
-    order = ("order_id", "order_date", "year_month", "vendor_id")
-    customer = ("customer_id", "customer_segment", "region_key")
-    return sales.groupBy(*order, *customer).agg(
-        *[exact.total(name).alias(name) for name in ("sales_amount", "quantity", "profit")]
-    )
-
-
 def monthly_revenue_by_region(sales: DataFrame, regions: DataFrame) -> DataFrame:
     """Sales, profit, distinct orders and quantity per month and customer region."""
     totals = sales.groupBy("year_month", "region_key").agg(

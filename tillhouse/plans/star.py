@@ -7,7 +7,8 @@ a key; ``tillhouse.plans.reconciliation`` shows how much that matters.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import codes, times
+from tillhouse.functions import codes, exact, times
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.feeds import LINEAGE
 
 
@@ -126,6 +127,21 @@ def fact_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame)
     )
 
 
+def order_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales fact with each order's lines added up, for plans that ignore products.
+
+    It has the same sums and the same distinct orders. Lines are added up before they are
+    shuffled, so even a huge order crosses the network as one row per task.
+    """
+    totals = transactions.groupBy("order_id").agg(
+        *[exact.total(name).alias(name) for name in ("sales_amount", "quantity", "profit")]
+    )
+    matched = lookup_join(customer_orders(orders, customers), totals, ["order_id"], "inner")
+    return matched.drop("context_arrival").withColumn(
+        "year_month", times.year_month(F.col("order_date"))
+    )
+
+
 def fact_return(returns: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per return that has an accepted order and customer."""
     key = content_key("order_id", "refund_amount", "return_date", "return_status")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.dashboard import refresh_dashboard
-from tillhouse.plans import dashboard, kpis
+from tillhouse.plans import dashboard
 from tillhouse.plans.dashboard import EVERYTHING, Selection, StarSlice
 from tillhouse.queries.inputs import open_tables
 from tillhouse.sources.warehouse import Warehouse
@@ -19,9 +19,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store the headline and all panels for a selection, and return the headline."""
     gold = open_tables(spark, data_dir)
-    sales, returns, regions = gold.read_all("fact_sales", "fact_return", "dim_region")
+    sales, returns, regions = gold.read_all("order_sales", "fact_return", "dim_region")
     gold.pin(
-        fact_sales=kpis.sales_by_order(sales).drop("customer_id"),
+        fact_sales=sales.drop("customer_id", "order_date"),
         fact_return=returns.drop("return_key"),
         dim_region=regions,
     )
@@ -32,7 +32,7 @@ def dashboard_star_slice(
     spark: SparkSession, data_dir: str, selection: Selection = MAIN_MARKETS
 ) -> DataFrame:
     """How many rows and how much money a selection leaves in each frame behind the panels."""
-    return dashboard.slice_sizes(_slice(spark, data_dir, selection))
+    return dashboard.slice_sizes(StarSlice(open_tables(spark, data_dir), selection))
 
 
 def dashboard_all_selections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +90,4 @@ def dashboard_vendor_performance(
 
 
 def _slice(spark: SparkSession, data_dir: str, selection: Selection) -> StarSlice:
-    return StarSlice(open_tables(spark, data_dir), selection)
+    return StarSlice(open_tables(spark, data_dir), selection, sales_table="order_sales")

@@ -88,6 +88,7 @@ def executive_insight_log(
     """Append the three payloads and their summaries to the insight log, and return those rows."""
     gold = open_tables(spark, data_dir)
     gold.pin(fact_sales=gold.read("fact_sales").select(*_SALES_FOR_KPI_TABLES))
+    gold.substitute(order_sales=gold.read("fact_sales"))
     logged = insights.log_insights(gold, warehouse or Warehouse.scratch(spark), model)
     return logged.drop("run_id", "generated_at")
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import forecasts, kpis
+from tillhouse.plans import forecasts
 from tillhouse.plans.forecasts import SCENARIOS, Scenario, last_complete_month
 from tillhouse.queries.inputs import open_tables
 
@@ -13,7 +13,7 @@ def regional_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's sales for the next six months, with a backtest on the last six."""
     read = open_tables(spark, data_dir).read
     last_month = last_complete_month(read("bronze_transactions"))
-    return forecasts.regional_sales(read("fact_sales"), last_month)
+    return forecasts.regional_sales(read("order_sales"), last_month)
 
 
 def return_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,9 @@ def forecast_scenarios(
 ) -> DataFrame:
     """Next year's segment margins, vendor sales and buying customers under each scenario."""
     gold = open_tables(spark, data_dir)
-    read = gold.pin(fact_sales=kpis.sales_by_order(gold.read("fact_sales")).drop("order_id")).read
+    read = gold.pin(order_sales=gold.read("order_sales").drop("order_id")).read
     return forecasts.scenario_projections(
-        read("fact_sales"),
+        read("order_sales"),
         read("fact_return"),
         read("dim_region"),
         read("dim_vendor"),
