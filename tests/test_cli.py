@@ -12,7 +12,6 @@ from tillhouse.streaming.revenue import monthly_revenue
 
 LINE_HEADER = "order_id,product_id,sales,quantity,payment_type\n"
 FILES = {
-    "customers_1.csv": "customer_id,segment,region\nC1,CONS,E\n",
     "orders_1.csv": "order_id,customer_id,vendor_id,ship_mode,order_purchase_date\n"
     "O1,C1,VEN01,std,3/5/2024 1:00\n",
     "transactions_1.csv": LINE_HEADER + "O1,P1,$10,1,card\nO1,P1,?,1,card\n",
@@ -33,6 +32,8 @@ def test_every_job_runs_on_a_new_warehouse(warehouse, tmp_path, capsys):
     question = {"question_id": 1, "question": "How did the kettle do?"}
     pq.write_table(samples.table("analyst_questions", [question]), questions)
 
+    history = samples.write_dataset(tmp_path / "history", raw_customers=[samples.customer()])
+    assert "customers" in run("seed", history)
     assert "transactions" in run("ingest", landing)
     assert "agg_vendor_return_rate" in run("refresh", landing)
     assert "unparseable_sales" in run("audit")

@@ -18,7 +18,7 @@ from tillhouse.plans import quality, silver
 from tillhouse.plans.dashboard import Selection
 from tillhouse.plans.gold import LiveTables
 from tillhouse.session import build_session
-from tillhouse.sources.bronze import Bronze, stream_bronze
+from tillhouse.sources.bronze import Bronze, import_history, stream_bronze
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.export import export_csv
 from tillhouse.sources.feeds import FEEDS
@@ -35,6 +35,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.job(warehouse, arguments).show(truncate=60)
 
 
+def _seed(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    """start a new warehouse from existing bronze tables"""
+    import_history(Dataset(warehouse.spark, arguments.history), warehouse)
+    return quality.bronze_sizes(Bronze(warehouse))
+
+
 def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """append newly landed files to bronze"""
     ingest(arguments.landing, warehouse)
@@ -43,13 +49,11 @@ def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """ingest, then rebuild silver and gold"""
-    history = Dataset(warehouse.spark, arguments.history) if arguments.history else None
     return refresh(
         arguments.landing,
         warehouse,
-        history,
-        arguments.strict_quantity,
-        arguments.partition_by_month,
+        strict_quantity=arguments.strict_quantity,
+        partition_by_month=arguments.partition_by_month,
     )
 
 
@@ -147,9 +151,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
+    command(_seed).add_argument("history", help="a folder of raw_FEED.parquet tables")
     command(_ingest, landing)
     options = command(_refresh, landing)
-    options.add_argument("--history", help="a folder of earlier raw_FEED.parquet tables")
     options.add_argument("--strict-quantity", action="store_true", help="reject quantities <= 0")
     options.add_argument("--partition-by-month", action="store_true", help="for ad-hoc SQL")
     command(_update, landing)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASHED_ROW = 64
 _NO_PARTITION_LIMIT = 1 << 24
 

@@ -6,10 +6,13 @@ from tillhouse.sources import paths
 
 COMPLETE_MARKER = "_SUCCESS"
 
-# Whatever the cluster's defaults, write the marker and let an overwrite replace all partitions.
 _WRITE_OPTIONS = {
+    # Whatever the cluster's defaults, write the marker and let an overwrite replace all partitions.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
+    # About as fast as Snappy, which cannot shrink the facts' hexadecimal keys at all.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 
