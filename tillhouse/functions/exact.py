@@ -1,7 +1,7 @@
 """Decimal-exact sums and quotients of double columns.
 
 A plain sum of doubles depends on the order of the rows, so ties, thresholds and rounding could
-change from run to run. Casting each value to a decimal cures that at about ten times the cost.
+change from run to run. Casting each value to a decimal cures that at several times the cost.
 These functions count in whole millionths instead, which doubles add without error, and return
 the double nearest to the exact result. Such results compare, round and sum again as the
 decimals they stand for. Values with more than six decimals get ordinary double accuracy.
