@@ -10,10 +10,11 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import evaluate, settings, tuples
+from tests.support import evaluate, tuples
 from tillhouse.functions import codes, exact, numbers, times
 from tillhouse.functions.templates import render
 from tillhouse.operators.frames import literal_rows
+from tillhouse.session import settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import settings, tuples
+from tests.support import tuples
 from tillhouse.jobs import deliveries
 from tillhouse.jobs.refresh import refresh
 from tillhouse.plans import quality
+from tillhouse.session import settings
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.feeds import FEEDS

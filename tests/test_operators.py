@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings, tuples
+from tests.support import final_plan, tuples
 from tillhouse.operators import ranking, rules
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.forecasting import forecast, predict
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import KeySet
 from tillhouse.operators.rules import Rule
+from tillhouse.session import settings
 
 
 @pytest.fixture

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tests.support import final_plan, settings
+from tests.support import final_plan
 from tillhouse.plans import dashboard, kpis, risk, star
 from tillhouse.plans.dashboard import Selection, StarSlice
 from tillhouse.queries import assistant, executive, quality
 from tillhouse.queries import dashboard as dashboard_queries
 from tillhouse.queries import risk as risk_queries
 from tillhouse.queries.inputs import open_tables
+from tillhouse.session import settings
 
 
 @pytest.fixture

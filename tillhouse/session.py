@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ JOB_SETTINGS = {
     # memory that broadcasting it takes and the work of parsing it.
     "spark.sql.autoBroadcastJoinThreshold": "256k",
     "spark.sql.files.openCostInBytes": "512k",
+    # A size that adaptive execution has measured can be trusted further.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Ids share long prefixes and sort slowly. Partitions measured as small are hashed instead.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Only this encoding has the statistics that let a filter on ingest time skip row groups.
@@ -32,14 +35,6 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# A single machine has smaller partitions than Spark's defaults expect, so a hot one must be
-# split sooner. And listing its files in a Spark job only adds the cost of scheduling.
-LOCAL_JOB_SETTINGS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-}
-
 # What is merely convenient or faster, for sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,22 +50,36 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to the jobs; ``settings`` override the defaults."""
+    """Start a session suited to the jobs; ``overrides`` replace the default settings.
+
+    This is the only place where a session is tuned. The jobs give the same results on any other.
+    """
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_job_settings(spark)
+    spark = builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Give the session those of ``JOB_SETTINGS`` for which it names no value of its own."""
-    for key, value in (JOB_SETTINGS | (LOCAL_JOB_SETTINGS if _is_local(spark) else {})).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

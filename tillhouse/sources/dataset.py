@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import apply_job_settings
 from tillhouse.sources import paths
 from tillhouse.sources.warehouse import MissingTableError
 
@@ -11,7 +10,6 @@ class Dataset:
     """Tables stored as ``NAME.parquet``, where ``raw_orders.parquet`` holds ``bronze_orders``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_job_settings(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

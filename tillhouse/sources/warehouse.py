@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.session import apply_job_settings, run_together, scratch_folder
+from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources import parquet, paths
 from tillhouse.sources.batches import AppendTable
 
@@ -31,7 +31,6 @@ class Warehouse:
     """Parquet tables under one root folder, with the checkpoints of the streams that fill them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        apply_job_settings(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
@@ -92,7 +91,6 @@ class CatalogTables:
     """Tables and views of the session's catalog, for data that another system maintains."""
 
     def __init__(self, spark: SparkSession, database: str | None = None):
-        apply_job_settings(spark)
         self.spark = spark
         self._prefix = f"{database}." if database else ""
 
