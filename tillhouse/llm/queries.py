@@ -1,21 +1,134 @@
 """Ready-made corpus queries for a folder of tables such as ``documents.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+from itertools import pairwise
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.llm import arrays, quality
+from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.frames import with_computed
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import DocumentSimilarity, near_duplicate_groups
+from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.pieces import decode_pieces, sample_pieces
+from tillhouse.llm.secrets import find_secrets
+from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.url_filter import judge_urls
+from tillhouse.llm.vocabularies import BYTE_BPE, SENTENCEPIECE, vocabulary_file
+from tillhouse.operators.frames import literal_rows
+from tillhouse.session import scratch_folder
 from tillhouse.sources.dataset import Dataset
 
+# The crawl's policy: verdict, host and start of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+_SLICE_IDS = 1 << 22
+
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones, and which those were."""
     return drop_repeated_lines(_documents(spark, data_dir))
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is passages of benchmark items, and of which."""
+    benchmark = Dataset(spark, data_dir).read("benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every embedding whose id is divisible by 50."""
+    embeddings = Dataset(spark, data_dir).read("embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a network that has not seen the held-out fifth of the labels."""
+    docs = _documents(spark, data_dir)
+    labels = Dataset(spark, data_dir).read("labels").where(~quality.is_held_out())
+    return quality.classify(docs, quality.fit_classifier(docs, labels)).select(
+        "doc_id", quality.is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed under ``URL_RULES``, and by which rule."""
+    rules = literal_rows(spark, URL_RULES, "verdict string, host string, path string")
+    pages = Dataset(spark, data_dir).read("pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
+
+
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by shingles of four words."""
     return near_duplicate_groups(_documents(spark, data_dir), DocumentSimilarity(shingle_words=4))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: counts and a digest of the strong spans, and all spans."""
+
+    def count_of(kind: str) -> Column:
+        spans = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    strong = F.filter("secrets", lambda span: ~span["is_weak"])
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count_of, ("assign", "access", "hex")),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's ids lie in newly written token files, and their checksum as read."""
+
+    def checksums(id_lists: pa.Array) -> tuple[list[int]]:
+        ids, bounds = arrays.list_values(id_lists)
+        ids = ids.to_numpy().astype("<i4", copy=False)
+        return ([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())],)
+
+    folder = scratch_folder(spark, "token-files")
+    write_token_files(_documents(spark, data_dir), folder, vocabulary_file(BYTE_BPE))
+    stored = read_token_files(spark, folder)
+    return with_computed(stored, checksums, [F.col("ids")], "ids_crc32 long", _SLICE_IDS).drop("ids")
+
+
+def sampled_sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding it gives the text back."""
+    model = vocabulary_file(SENTENCEPIECE)
+    return decode_pieces(sample_pieces(_documents(spark, data_dir), model), model).select(
+        "doc_id",
+        F.array_size("piece_ids").alias("n_pieces"),
+        "piece_ids",
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, the licence that it is, and those that it states."""
+    return scan_licenses(_documents(spark, data_dir)).drop("text")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("documents").select("doc_id", "text")
