@@ -1,81 +1,89 @@
-"""From band keys to star-shaped candidate edges.
+"""From band keys to the buckets that several texts share.
 
 A corpus has dozens of band keys per text, and nearly all occur once. They are therefore shuffled
-as packed arrays, and only the buckets that several texts share ever become rows.
+as packed arrays, and only shared buckets ever become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.frames import Batches, map_batches, store
-from tillhouse.operators.joins import lookup_join
 
-_ENTRY = np.dtype([("bucket", "<i8"), ("handle", "<i8")])
+# Some texts' 64-bit handles, which are equal for equal texts, and a row of band keys for each.
+Keyed = tuple[np.ndarray, np.ndarray]
+
+_ENTRY_BYTES = 16
 _ENTRIES_PER_SLOT = 1_000_000
 _SLOTS_PER_PARTITION = 4
 
 
-def star_edges(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], key_count: int
+def shared_buckets(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[Keyed]], key_count: int
 ) -> DataFrame:
-    """The distinct edges from the ``centre`` of each shared bucket to every ``handle`` in it.
+    """The ``bucket`` and ``handle`` of every text that shares a bucket with a different one.
 
-    ``rows`` has a 64-bit ``handle`` that is equal for equal texts. ``keys_of`` gives the band keys
-    of a batch, one row each, and there are about ``key_count`` in all. The centre is the smallest
-    handle and has an edge to itself, so a bucket of ``n`` texts gives ``n`` edges.
+    A text that occurs more than once also gets a row whose bucket is its own handle. ``keys_of``
+    describes the texts in a batch of ``rows``, which have about ``key_count`` band keys in all.
     """
-    members = store(_shared_buckets(rows, keys_of, key_count), "buckets")
-    centres = members.groupBy("bucket").agg(F.min("handle").alias("centre"))
-    edges = lookup_join(members, centres, ["bucket"], "inner").select("centre", "handle")
-    return store(edges.distinct(), "stars")
-
-
-def _shared_buckets(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], key_count: int
-) -> DataFrame:
-    """The ``bucket`` and ``handle`` of the members of buckets with several different texts."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = max(key_count // _ENTRIES_PER_SLOT, partitions * _SLOTS_PER_PARTITION)
 
     def deal(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            handles, firsts = np.unique(batch["handle"].to_numpy(), return_index=True)
-            yield _packets(keys_of(batch.take(firsts)), handles, slots)
+            for handles, keys in keys_of(batch):
+                yield _packets(handles, keys, slots)
 
     packets = map_batches(rows, deal, "slot long, entries binary")
-    return packets.groupBy("slot").applyInArrow(_shared_in_slot, "bucket long, handle long")
+    members = packets.groupBy("slot").applyInArrow(_shared_in_slot, "bucket long, handle long")
+    return store(members, "buckets")
 
 
-def _packets(keys: np.ndarray, handles: np.ndarray, slots: int) -> tuple[np.ndarray, pa.Array]:
-    """One batch's entries, packed by the slot that owns their range of keys.
+def _packets(handles: np.ndarray, keys: np.ndarray, slots: int) -> tuple[np.ndarray, pa.Array]:
+    """Entries of a bucket and a handle, packed by the slot that owns their range of buckets.
 
-    The owner gets one entry per bucket and batch, however hot the bucket is. Buckets that the batch
-    itself shows to be shared also go whole to a slot picked at random, which finds them shared too.
+    The owner gets one entry per bucket, however hot that is. Buckets that these texts alone show to
+    be shared also go whole to a slot picked at random, which finds them shared too.
     """
-    order = np.argsort(keys.view(np.uint64), axis=None)
-    entries = np.empty(len(order), _ENTRY)
-    entries["bucket"], entries["handle"] = keys.ravel()[order], handles[order // keys.shape[1]]
-    runs = arrays.run_bounds(entries["bucket"])
-    sizes = np.diff(runs)
-    firsts, shared = entries.take(runs[:-1]), entries.compress(np.repeat(sizes > 1, sizes))
-
-    owners = ((firsts["bucket"].view(np.uint64) >> 32) * np.uint64(slots) >> 32).view(np.int64)
+    handles, firsts, copies = np.unique(handles, return_index=True, return_counts=True)
+    keys = np.column_stack([keys[firsts], handles])
+    order, _ = _rough_order(keys.ravel())
+    entries = np.column_stack([keys.take(order), handles.take(order // keys.shape[1])])
+    repeats = np.flatnonzero(entries[1:, 0] == entries[:-1, 0])
+    copied = np.repeat(handles[copies > 1], 4).reshape(-1, 2)
+    shared = np.concatenate([entries[np.union1d(repeats, repeats + 1)], copied])
+    owned = entries.take(np.delete(np.arange(len(entries)), repeats), axis=0)
+
+    owners = ((owned[:, 0].view(np.uint64) >> 32) * slots >> 32).view(np.int64)
     cuts = arrays.run_bounds(owners)
-    bounds = np.append(cuts, len(firsts) + len(shared)) * _ENTRY.itemsize
-    packed = arrays.binary_array(np.concatenate([firsts, shared]).view(np.uint8), bounds)
+    bounds = np.append(cuts, len(owned) + len(shared)) * _ENTRY_BYTES
+    packed = arrays.binary_array(np.concatenate([owned, shared]).ravel().view(np.uint8), bounds)
     return np.append(owners[cuts[:-1]], np.bitwise_xor.reduce(handles) % slots), packed
 
 
 def _shared_in_slot(packets: pa.Table) -> pa.Table:
-    entries = arrays.text_bytes(packets["entries"].combine_chunks())[0].view(_ENTRY)
-    order = np.argsort(entries["bucket"].copy())
-    buckets, handles = entries["bucket"][order], entries["handle"][order]
+    entries = arrays.text_bytes(packets["entries"].combine_chunks())[0].view("<i8").reshape(-1, 2)
+    order, tops = _rough_order(entries[:, 0])
+    repeats = np.flatnonzero(tops[1:] == tops[:-1])
+    entries = entries[order[np.union1d(repeats, repeats + 1)]]
+    buckets, handles = entries[np.lexsort(entries.T[::-1])].T
     runs = arrays.run_bounds(buckets)
-    differ = np.minimum.reduceat(handles, runs[:-1]) != np.maximum.reduceat(handles, runs[:-1])
-    shared = np.repeat(differ, np.diff(runs))
-    return pa.table({"bucket": buckets[shared], "handle": handles[shared]})
+    sizes = np.diff(runs)
+    is_again = np.append(False, (np.diff(buckets) == 0) & (np.diff(handles) == 0))[: len(buckets)]
+    is_mixed = np.repeat(handles[runs[:-1]] != handles[runs[1:] - 1], sizes)
+    kept = np.where(is_again, buckets == handles, is_mixed)
+    return pa.table({"bucket": buckets[kept], "handle": handles[kept]})
+
+
+def _rough_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys by their upper bits, and those bits in that order.
+
+    Sorting numbers that carry their position in the lower bits is far faster than ``argsort``.
+    """
+    bits = len(keys).bit_length()
+    tagged = keys.view(np.uint64) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return (tagged & (1 << bits) - 1).view(np.int64), tagged >> bits

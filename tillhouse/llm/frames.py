@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: Arrow tasks, stored steps, column names."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,11 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def digest_of(text: bytes) -> bytes:
+    """The same ``digest``, inside a task."""
+    return sha256(text).digest()[:16]
+
+
 def document_key() -> Column:
     """What tells documents apart even where ``doc_id`` is null or repeats: a digest of both."""
     doc_id = F.coalesce(F.concat(F.hex(F.col("doc_id").cast("string")), F.lit(":")), F.lit("-"))

@@ -1,51 +1,66 @@
-"""Exact Jaccard links within one block of candidate sets."""
+"""Exact Jaccard links within one block of candidate sets, each a sorted array of numbers."""
 
 from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
 
+from tillhouse.llm import arrays
+
 _BITS_PER_ELEMENT = 4
+_WORTH_BITMAPS = 6
 
 
-def is_similar(one: set, other: set, threshold: Fraction) -> bool:
+def is_similar(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> bool:
     """Whether intersection over union reaches the threshold, decided in whole numbers."""
-    common = len(one & other)
-    union = len(one) + len(other) - common
-    return common > 0 and common * threshold.denominator >= union * threshold.numerator
+    part, whole = threshold.as_integer_ratio()
+    if min(len(one), len(other)) * whole < max(len(one), len(other), 1) * part:
+        return False
+    merged = np.concatenate((one, other))
+    merged.sort(stable=True)
+    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return common * whole >= (len(merged) - common) * part
 
 
-def linked_groups(sets: Sequence[set], threshold: Fraction) -> np.ndarray:
+def linked_groups(sets: Sequence[np.ndarray], threshold: Fraction) -> list[int]:
     """For each set, the first one that it is linked to, directly or through others.
 
     All are compared with the first, the centre of their star, which mostly settles the block.
     Each set that misses the centre is then the centre for the sets outside its own group.
     """
-    near_centre = np.array([True, *(is_similar(sets[0], other, threshold) for other in sets[1:])])
-    groups = np.where(near_centre, 0, np.arange(len(sets)))
-    if len(sets) < 3 or near_centre.all():
-        return groups
-
-    sizes = np.array([len(elements) for elements in sets])
-    bitmaps = _bitmaps(sets, 64 * (int(sizes.mean()) * _BITS_PER_ELEMENT // 64 + 1))
-    may_differ = (1 - threshold) / (1 + threshold)
+    missing = [at for at in range(1, len(sets)) if not is_similar(sets[0], sets[at], threshold)]
+    groups = np.zeros(len(sets), np.int64)
+    groups[missing] = missing
+    if len(sets) < 3 or not missing:
+        return groups.tolist()
+
+    bitmaps = _Bitmaps(sets, threshold) if len(sets) >= _WORTH_BITMAPS else None
     untried = np.arange(len(sets)) > 0
-    for centre in np.flatnonzero(~near_centre):
+    for centre in missing:
         untried[centre] = False
         others = np.flatnonzero(untried & (groups != groups[centre]))
-        # Each bit that only one side has set proves an element that only that side has.
-        proven = np.bitwise_count(bitmaps[others] ^ bitmaps[centre]).sum(axis=1, dtype=np.int64)
-        differing = np.maximum(proven, np.abs(sizes[others] - sizes[centre]))
-        allowed = np.ceil((sizes[others] + sizes[centre]) * float(may_differ))
-        for other in others[differing <= allowed]:
+        for other in bitmaps.may_be_similar(centre, others) if bitmaps else others:
             low, high = sorted((groups[centre], groups[other]))
             if low != high and is_similar(sets[centre], sets[other], threshold):
                 groups[groups == high] = low
-    return groups
+    return groups.tolist()
+
+
+class _Bitmaps:
+    """Sets hashed to bits. A bit that only one of two has proves an element that only it has."""
 
+    def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction):
+        self._sizes = np.array([len(elements) for elements in sets])
+        self._may_differ = float((1 - threshold) / (1 + threshold))
+        width = 64 * (int(self._sizes.mean()) * _BITS_PER_ELEMENT // 64 + 1)
+        bits = np.zeros((len(sets), width), bool)
+        holders = np.repeat(np.arange(len(sets)), self._sizes)
+        bits[holders, (arrays.mix(np.concatenate(sets)) >> 32) * width >> 32] = True
+        self._words = np.packbits(bits, axis=1).view(np.uint64)
 
-def _bitmaps(sets: Sequence[set], width: int) -> np.ndarray:
-    bits = np.zeros((len(sets), width), bool)
-    for row, elements in zip(bits, sets):
-        row[np.fromiter(map(hash, elements), np.int64, len(elements)) % (width - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    def may_be_similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are not proven too different from ``one``."""
+        sizes, size = self._sizes[others], self._sizes[one]
+        proven = np.bitwise_count(self._words[others] ^ self._words[one]).sum(axis=1, dtype=int)
+        differing = np.maximum(proven, np.abs(sizes - size))
+        return others[differing <= np.ceil((sizes + size) * self._may_differ)]

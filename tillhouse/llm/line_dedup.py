@@ -5,22 +5,26 @@ their full shingle sets, the links are merged by distributed union-find, and the
 each component stays.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm import arrays, minhash
-from tillhouse.llm.buckets import star_edges
-from tillhouse.llm.frames import digest, document_key, pack, store, unpack
-from tillhouse.llm.linking import handle, verified_components
-from tillhouse.llm.shingles import WHITE_SPACE, CharacterShingles
+from tillhouse.llm.bloom import BlockedBloomFilter
+from tillhouse.llm.buckets import Keyed, shared_buckets
+from tillhouse.llm.frames import Batches, digest_of, document_key, map_batches, pack, store, unpack
+from tillhouse.llm.linking import verified_components
+from tillhouse.llm.shingles import CharacterShingles
 from tillhouse.operators.joins import lookup_join
 
-# Small enough for a slice's hashes to stay in the processor's cache through all permutations.
-_SLICE_BYTES = 1 << 16
+_SPLIT_AT_ONCE_BYTES = 4 << 20
+_KEYED_AT_ONCE_LINES = 20_000
+_SIGNED_AT_ONCE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -29,15 +33,15 @@ class LineSimilarity:
 
     Links need a Jaccard similarity of ``threshold`` between the sets of character shingles, which
     ignore case and surrounding white space. Shingles of seven characters span more than a short
-    word, so unrelated prose seldom meets in a bucket. The default bands find 99.93% of the pairs
-    at exactly 0.8 and 99.999% at 0.85. A task compares about ``block_bytes`` of text at a time.
+    word, so unrelated prose seldom meets in a bucket. The default bands find 99.9% of the pairs
+    at exactly 0.8, and more above. A task compares about ``block_bytes`` of text at a time.
     """
 
     shingle_characters: int = 7
     threshold: float = 0.8
     bands: int = 24
     rows_per_band: int = 6
-    block_bytes: int = 1 << 19
+    block_bytes: int = 2 << 20
 
 
 def drop_repeated_lines(
@@ -46,73 +50,110 @@ def drop_repeated_lines(
     """Every row of ``docs``, its ``text`` without the lines that repeat an earlier one.
 
     Lines end at line feeds and are ordered by ``doc_id`` (nulls last), then by position, so repeats
-    within one document go too. Adds ``n_lines``, the count before, and ``removed_lines``, their
-    positions from 0; columns of those names are replaced and all others pass through.
+    within one document go too. Adds ``removed_lines``, their positions from 0; a column of that
+    name is replaced and all others pass through.
 
-    Lines of any length count whole. Blank lines always stay. A null or empty text stays as it is
-    and has no lines, and a text that loses every line becomes empty. Rows that repeat both id and
-    text are one document and get equal results; rows that share only an id are ordered by a hash
-    of their texts. An empty table gives an empty result.
+    Lines of any length count whole. Blank lines always stay. A null or empty text stays as it is,
+    and a text that loses every line becomes empty. Rows that repeat both id and text are one
+    document and get equal results; rows that share only an id are ordered by a hash of their
+    texts. An empty table gives an empty result.
     """
-    lines = _lines(docs)
-    places = store(lines.select("place", digest("text").alias("digest")), "lines")
-    components = _components(lines.select("text"), places.count(), similarity)
-    removals = store(_removals(places, components), "removals")
+    shingling = CharacterShingles(similarity.shingle_characters)
+    buckets = _buckets(docs, shingling, similarity)
+    suspects = store(_suspects(docs, buckets), "lines")
+    components = verified_components(
+        buckets, suspects.dropna(subset="text"), shingling, similarity.threshold, similarity.block_bytes
+    )
+    removals = store(_removals(suspects, components), "removals")
 
     rows = pack(docs, document=document_key()).join(removals, "document", "left")
-    text = F.col("row.text")
+    lines = F.when(F.isnotnull("removed"), F.split("row.text", "\n"))
     return unpack(
-        rows.withColumn("lines", F.split(text, "\n")),
-        text=F.when(F.isnull("removed"), text).otherwise(_without("lines", "removed")),
-        n_lines=F.when(text != "", F.size("lines")).otherwise(0),
+        rows.withColumn("lines", lines),
+        text=F.coalesce(_without("lines", "removed"), "row.text"),
         removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The ``text`` of every line that is not blank, with a ``place`` that sorts in corpus order."""
-    keyed = docs.select("doc_id", "text", document_key().alias("document"))
-    numbered = F.posexplode(F.split("text", "\n")).alias("line", "text")
-    lines = keyed.select("doc_id", "document", numbered)
-    place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "document", "line")
-    filled = lines.where(F.col("text").rlike(f"[^{WHITE_SPACE.decode()}]"))
-    return filled.select(place.alias("place"), "text")
+class _Lines:
+    """The lines of some texts that are not blank, with their handles and where they stand."""
 
+    def __init__(self, texts: pa.Array):
+        split = [text.split(b"\n") for text in texts.cast(pa.large_binary()).to_numpy(False)]
+        lines = [line for text_lines in split for line in text_lines]
+        filled = [number for number, line in enumerate(lines) if line and not line.isspace()]
+        bounds = arrays.bounds_of([*map(len, split)])
+        lines = [lines[number] for number in filled]
+        self.texts = pa.array(lines, pa.large_binary())
+        self.handles = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64)
+        self.rows = arrays.owners(bounds)[filled]
+        self.positions = np.array(filled, np.int64) - bounds[self.rows]
 
-def _components(lines: DataFrame, line_count: int, similarity: LineSimilarity) -> DataFrame:
-    shingling = CharacterShingles(similarity.shingle_characters)
-    size = similarity.bands * similarity.rows_per_band
-
-    def keys_of(batch: pa.RecordBatch) -> np.ndarray:
-        signatures = [
-            minhash.permutation_signatures(*shingling.hashes(batch["text"][rows]), size)
-            for rows in arrays.slices(batch["text"], _SLICE_BYTES)
-        ]
-        return minhash.band_keys(np.concatenate(signatures), similarity.bands)
-
-    keyed = lines.withColumn("handle", handle("text"))
-    stars = star_edges(keyed, keys_of, line_count * similarity.bands)
-    return verified_components(
-        stars, lines, shingling, similarity.threshold, similarity.block_bytes
-    )
 
+def _buckets(docs: DataFrame, shingling: CharacterShingles, similarity: LineSimilarity) -> DataFrame:
+    def band_keys(texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in arrays.slices(texts, _SIGNED_AT_ONCE_BYTES):
+            size = similarity.bands * similarity.rows_per_band
+            signatures = minhash.signatures(*shingling.hashes(texts[part]), size)
+            yield minhash.band_keys(signatures, similarity.bands)
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[Keyed]:
+        for rows in arrays.slices(batch["text"], _SPLIT_AT_ONCE_BYTES):
+            lines = _Lines(batch["text"][rows])
+            for first in range(0, len(lines.texts), _KEYED_AT_ONCE_LINES):
+                part = slice(first, first + _KEYED_AT_ONCE_LINES)
+                yield lines.handles[part], np.concatenate([*band_keys(lines.texts[part])])
 
-def _removals(places: DataFrame, components: DataFrame) -> DataFrame:
+    texts = docs.select("text").dropna()
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    line_count = texts.agg(F.sum(line_feeds + 1)).first()[0] or 0
+    return shared_buckets(texts, keys_of, line_count * similarity.bands)
+
+
+def _suspects(docs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Every occurrence of a line that may repeat, with its ``text`` if that needs verifying.
+
+    Bloom filters of bounded size clear the other lines, which are then never shuffled. A line that
+    passes by mistake turns out to repeat nothing.
+    """
+    context = docs.sparkSession.sparkContext
+    handles = buckets.selectExpr("handle AS hash", "bucket = handle AS is_copy").distinct()
+    handles = store(handles, "handles")
+    copied = context.broadcast(BlockedBloomFilter(handles.where("is_copy")))
+    similar = context.broadcast(BlockedBloomFilter(handles.where("NOT is_copy")))
+
+    def pick(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            for rows in arrays.slices(batch["text"], _SPLIT_AT_ONCE_BYTES):
+                lines = _Lines(batch["text"][rows])
+                is_similar = similar.value.may_contain(lines.handles)
+                picked = np.flatnonzero(is_similar | copied.value.may_contain(lines.handles))
+                yield [
+                    *batch[rows].select(["doc_id", "document"]).take(lines.rows[picked]).columns,
+                    lines.positions[picked],
+                    lines.handles[picked],
+                    lines.texts.take(pa.array(picked, mask=~is_similar[picked])),
+                    [digest_of(text) for text in lines.texts.take(picked).to_numpy(False)],
+                ]
+
+    keyed = docs.select("doc_id", document_key().alias("document"), "text").dropna(subset="text")
+    origin = keyed.drop("text").schema.toDDL()
+    return map_batches(keyed, pick, f"{origin}, line int, handle long, text binary, digest binary")
+
+
+def _removals(suspects: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``document`` that loses lines, their ``removed`` positions."""
-    classed = lookup_join(places, components, ["digest"], "left").select(
-        "place", F.coalesce("component", "digest").alias("component")
-    )
-    repeated = (
-        classed.groupBy("component")
-        .agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+    place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "document", "line")
+    classed = lookup_join(suspects, components, ["digest"], "left").select(
+        place.alias("place"), F.coalesce("component", "digest").alias("component")
     )
-    later = lookup_join(classed, repeated, ["component"], "inner").where("place != first")
+    firsts = classed.groupBy("component").agg(F.min("place").alias("first"))
+    later = lookup_join(classed, firsts, ["component"], "inner").where("place != first")
     return later.groupBy("place.document").agg(
         F.sort_array(F.collect_set("place.line")).alias("removed")
     )
 
 
 def _without(lines: str, removed: str) -> Column:
-    positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    positions = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
     return F.array_join(F.transform(positions, lambda position: F.get(lines, position)), "\n")

@@ -1,50 +1,47 @@
-"""From star-shaped candidate edges to the components of verified links.
+"""From shared buckets, through star-shaped candidate edges, to the components of verified links.
 
-Two texts that share a bucket lie in one star, but both may be unlike its centre. So a star is
-verified as a whole: its texts travel once, in blocks of bounded size, and a task returns one link
-per text, never the pairs. The blocks of a crowded star nearly always end up in one component.
-The strays outside it then visit the other blocks, so that no link is lost.
+A bucket of ``n`` texts gives ``n`` edges, all from its centre. Two texts that share a bucket thus
+lie in one star, but both may be unlike its centre. So a star is verified as a whole: its texts
+travel once, in blocks of bounded size, and a task returns at most one link per text, never the
+pairs. The blocks of a crowded star nearly always end up in one component. The strays outside it
+then visit the other blocks, so that no link is lost.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.frames import Batches, digest, map_batches, store
 from tillhouse.llm.jaccard import linked_groups
-from tillhouse.llm.shingles import Shingling, distinct_hashes
+from tillhouse.llm.shingles import Shingling, as_sets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
 
 # What a text counts for in a block beyond its own bytes, so that tiny texts fill one too.
 _BYTES_PER_TEXT = 200
-_SLICE_BYTES = 1 << 20
-_ROWS_PER_BATCH = 10_000
-
-
-def handle(text: Column | str) -> Column:
-    """What stands for a text in buckets and stars. A collision only adds a candidate."""
-    return F.xxhash64(text)
+_SLICE_BYTES = 1 << 17
+_TILE = ("centre", "block", "lane")
 
 
 def verified_components(
-    stars: DataFrame, texts: DataFrame, shingling: Shingling, threshold: float, block_bytes: int
+    buckets: DataFrame, texts: DataFrame, shingling: Shingling, threshold: float, block_bytes: int
 ) -> DataFrame:
     """The ``digest`` of every text that is linked to a different one, with its ``component``.
 
-    ``stars`` has the edges from each ``centre`` to a ``handle``. ``texts`` has the column ``text``
-    and may repeat. A task holds the shingle sets of about ``block_bytes`` of text, twice that when
-    strays visit.
+    ``buckets`` has the ``bucket`` and ``handle`` of candidates, and ``texts`` any number of rows
+    with their ``handle`` and ``text``. Texts with equal handles merely become candidates together.
+    A task holds the shingle sets of about ``block_bytes`` of text, twice that when strays visit.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold))
+    stars = store(_star_edges(buckets), "stars")
     candidates = store(_candidates(stars, texts), "candidates")
     seats = store(_seats(stars, candidates, block_bytes), "seats")
     links = _links(seats.withColumn("lane", F.lit(0)), candidates, shingling, least)
@@ -63,17 +60,24 @@ def verified_components(
     return connected_components(components.union(links)).toDF("digest", "component")
 
 
+def _star_edges(buckets: DataFrame) -> DataFrame:
+    """The distinct edges from each bucket's smallest handle, its ``centre``, to every ``handle``."""
+    members = buckets.where("bucket != handle")
+    centres = members.groupBy("bucket").agg(F.min("handle").alias("centre"))
+    return lookup_join(members, centres, ["bucket"], "inner").select("centre", "handle").distinct()
+
+
 def _candidates(stars: DataFrame, texts: DataFrame) -> DataFrame:
     """One copy of each text that is in a star. ``tag`` is a second hash beside its handle."""
-    keyed = texts.select(handle("text").alias("handle"), "text")
-    wanted = lookup_join(keyed, stars.select("handle").distinct(), ["handle"], "left_semi")
+    wanted = lookup_join(texts, stars.select("handle").distinct(), ["handle"], "left_semi")
     return (
-        wanted.select("text")
-        .distinct()
+        wanted.groupBy("text")
+        .agg(F.min("handle").alias("handle"))
+        .withColumn("digest", digest("text"))
         .select(
-            handle("text").alias("handle"),
-            digest("text").alias("digest"),
-            F.xxhash64(digest("text")).alias("tag"),
+            "handle",
+            "digest",
+            F.xxhash64("digest").alias("tag"),
             (F.octet_length("text") + _BYTES_PER_TEXT).alias("weight"),
             F.col("text").cast("binary"),
         )
@@ -94,31 +98,45 @@ def _links(
     seats: DataFrame, candidates: DataFrame, shingling: Shingling, threshold: Fraction
 ) -> DataFrame:
     """Each text's link to the ``root`` of its group among the texts seated with it."""
-    tile = ["centre", "block", "lane"]
-
-    def link_tiles(batches: Batches) -> Iterator[tuple[bytes, bytes]]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(column.to_numpy(False).tolist() for column in batch.columns))
-        )
-        for _, seated in groupby(rows, itemgetter(0, 1, 2)):
-            digests, texts = zip(*dict(map(itemgetter(3, 4), seated)).items())
-            roots = linked_groups([*map(shingling.shingles, texts)], threshold)
-            yield from zip(digests, (digests[root] for root in roots))
 
     def verify(batches: Batches) -> Iterator[tuple]:
-        return (tuple(zip(*links)) for links in batched(link_tiles(batches), _ROWS_PER_BATCH))
+        for seated in _whole_tiles(batches):
+            codes, bounds = as_sets(*shingling.codes(seated["text"]))
+            sets = [codes[start:end] for start, end in pairwise(bounds.tolist())]
+            roots = [
+                first + root
+                for first, end in pairwise(_tile_bounds(seated).tolist())
+                for root in linked_groups(sets[first:end], threshold)
+            ]
+            linked = np.flatnonzero(np.arange(len(roots)) != roots)
+            yield seated["digest"].take(linked), seated["digest"].take(roots).take(linked)
 
     seated = (
         seats.join(candidates.select("digest", "text"), "digest")
-        .repartition(*tile)
-        .sortWithinPartitions(*tile, F.desc("is_centre"), "digest")
-        .select(*tile, "digest", "text")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, F.desc("is_centre"), "digest")
+        .select(*_TILE, "digest", "text")
     )
     return map_batches(seated, verify, "digest binary, root binary")
 
 
+def _whole_tiles(batches: Batches) -> Batches:
+    """Rows sorted by tile, in small batches that never cut through one."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = _tile_bounds(rows)[:-1]
+        bytes_before = arrays.text_bytes(rows["text"])[1][starts]
+        cuts = starts[arrays.run_bounds(bytes_before[:-1] // _SLICE_BYTES)].tolist()
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        unfinished = [rows[cuts[-1] :]]
+    yield from unfinished
+
+
+def _tile_bounds(rows: pa.RecordBatch) -> np.ndarray:
+    return np.unique(np.concatenate([arrays.run_bounds(rows[name].to_numpy()) for name in _TILE]))
+
+
 def _strays(seats: DataFrame, components: DataFrame) -> DataFrame:
     """The seats whose texts are outside the largest component of their star."""
     classed = lookup_join(seats, components, ["digest"], "left")
@@ -148,8 +166,8 @@ def _loners(
         for batch in batches:
             for rows in arrays.slices(batch["text"], _SLICE_BYTES):
                 handles, tags, texts = batch[rows].columns
-                hashes, bounds = distinct_hashes(*shingling.hashes(texts))
-                sizes = np.array([len(shingling.shingles(text)) for text in texts.to_numpy(False)])
+                hashes, bounds = as_sets(*shingling.hashes(texts))
+                sizes = np.diff(as_sets(*shingling.codes(texts))[1])
                 holder = arrays.owners(bounds)
                 yield handles.take(holder), tags.take(holder), sizes[holder], hashes.astype(np.int64)
 

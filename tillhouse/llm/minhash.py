@@ -1,7 +1,7 @@
 """MinHash signatures of hashed sets, and the band keys that bring similar sets together.
 
 Two signatures agree in any one place with the Jaccard similarity ``s`` of their sets. With ``b``
-bands of ``r`` places, they share no band key with probability ``(1 - s**r) ** b``.
+bands of ``r`` places, they share no band key with a probability near ``(1 - s**r) ** b``.
 """
 
 from functools import cache
@@ -10,56 +10,42 @@ import numpy as np
 
 from tillhouse.llm import arrays
 
-_EMPTY = np.iinfo(np.uint32).max
 
-
-def permutation_signatures(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """The minimum of each set under ``size`` permutations. No set may be empty.
-
-    Every place sees every element, which suits small sets such as the shingles of a line.
-    """
-    elements = hashes.astype(np.uint32)
-    permuted = np.empty_like(elements)
-    signatures = np.empty((size, len(bounds) - 1), np.uint32)
-    for minima, multiplier in zip(signatures, arrays.fixed_random(size).astype(np.uint32) | 1):
-        np.multiply(elements, multiplier, out=permuted)
-        np.minimum.reduceat(permuted, bounds[:-1], out=minima)
-    return signatures.T
-
-
-def one_permutation_signatures(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """The minimum of each set within each of ``size`` bins, at the cost of a single pass.
+def signatures(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of each set within each of ``size`` bins: one permutation, and one pass.
 
     An empty bin borrows from the first filled bin in a random order of its own, which all sets
     share (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
     The signature of an empty set means nothing.
     """
-    minima = np.full((len(bounds) - 1, size), _EMPTY, np.uint32)
-    bins = ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64)
-    values = hashes.astype(np.uint32) >> 1
-    np.minimum.at(minima.reshape(-1), arrays.owners(bounds) * size + bins, values)
-
-    signatures = minima.copy()
-    sets, empty_bins = np.nonzero((minima == _EMPTY) & (np.diff(bounds) > 0)[:, None])
-    for lenders in _lender_orders(size):
-        if not len(sets):
+    counts = np.diff(bounds)
+    empty, half = np.iinfo(hashes.dtype).max, 4 * hashes.itemsize
+    cells = np.repeat(np.arange(len(counts)) * size, counts)
+    np.add(cells, (hashes >> half) * size >> half, out=cells, dtype=np.int64, casting="unsafe")
+    minima = np.full(len(counts) * size, empty, hashes.dtype)
+    np.minimum.at(minima, cells, hashes >> 1)
+
+    filled = minima.copy()
+    wanting = np.flatnonzero((minima == empty) & np.repeat(counts > 0, size))
+    bins = np.tile(np.arange(size), len(counts)).take(wanting)
+    for steps in _steps_to_lenders(size):
+        if not len(wanting):
             break
-        signatures[sets, empty_bins] = borrowed = minima[sets, lenders[empty_bins]]
-        still_empty = borrowed == _EMPTY
-        sets, empty_bins = sets[still_empty], empty_bins[still_empty]
-    return signatures
+        filled[wanting] = borrowed = minima.take(wanting + steps.take(bins))
+        (refused,) = (borrowed == empty).nonzero()
+        wanting, bins = wanting.take(refused), bins.take(refused)
+    return filled.reshape(-1, size)
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit key per set and band; different bands give unrelated keys."""
     count, size = signatures.shape
-    keys = np.tile(arrays.fixed_random(bands), (count, 1))
-    for places in signatures.reshape(count, bands, size // bands).transpose(2, 0, 1):
-        keys = arrays.mix(keys + places)
-    return keys.view(np.int64)
+    weights = (arrays.fixed_random(size) | 1).reshape(bands, -1)
+    banded = signatures.astype(np.uint64, copy=False).reshape(count, *weights.shape)
+    return arrays.mix(np.einsum("sbr,br->sb", banded, weights)).view(np.int64)
 
 
 @cache
-def _lender_orders(size: int) -> np.ndarray:
-    """Row ``a`` names the bin that each bin tries at attempt ``a``; none is tried twice."""
-    return arrays.fixed_random(size * size).reshape(size, size).argsort(axis=0)
+def _steps_to_lenders(size: int) -> np.ndarray:
+    """Row ``a`` leads from each bin to the one that it tries at attempt ``a``, none twice."""
+    return arrays.fixed_random(size * size).reshape(size, size).argsort(axis=0) - np.arange(size)

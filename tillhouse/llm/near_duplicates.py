@@ -1,5 +1,6 @@
 """Near-duplicate documents by one-permutation MinHash, banded buckets and star-shaped edges."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash
-from tillhouse.llm.buckets import star_edges
+from tillhouse.llm.buckets import Keyed, shared_buckets
 from tillhouse.llm.frames import digest, document_key, pack, store, unpack, with_computed
-from tillhouse.llm.linking import handle, verified_components
-from tillhouse.llm.shingles import WordShingles, distinct_hashes
+from tillhouse.llm.linking import verified_components
+from tillhouse.llm.shingles import WordShingles, as_sets
 from tillhouse.operators.joins import lookup_join
 
 _SLICE_BYTES = 1 << 19
@@ -30,7 +31,7 @@ class DocumentSimilarity:
     threshold: float = 0.8
     bands: int = 32
     rows_per_band: int = 5
-    block_bytes: int = 1 << 20
+    block_bytes: int = 4 << 20
 
 
 def near_duplicate_groups(
@@ -65,13 +66,14 @@ def _grouped(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     signed = store(_signed(docs, shingling, similarity), "signatures")
     worded = signed.where("n_shingles > 0")
 
-    stars = star_edges(
-        worded.select("handle", "keys"),
-        lambda batch: batch["keys"].flatten().to_numpy().reshape(len(batch), -1),
-        signed.count() * similarity.bands,
-    )
+    def keys_of(batch: pa.RecordBatch) -> Iterator[Keyed]:
+        yield batch["handle"].to_numpy(), batch["keys"].flatten().to_numpy().reshape(len(batch), -1)
+
+    key_count = signed.count() * similarity.bands
+    buckets = shared_buckets(worded.select("handle", "keys"), keys_of, key_count)
+    texts = docs.select(F.xxhash64("text").alias("handle"), "text")
     components = verified_components(
-        stars, docs.select("text"), shingling, similarity.threshold, similarity.block_bytes
+        buckets, texts, shingling, similarity.threshold, similarity.block_bytes
     )
 
     copies = worded.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -94,9 +96,9 @@ def _signed(docs: DataFrame, shingling: WordShingles, similarity: DocumentSimila
     """What stands for each document from here on: digests, its set's size and its band keys."""
 
     def sign(texts: pa.Array) -> tuple:
-        hashes, bounds = distinct_hashes(*shingling.hashes(texts))
+        hashes, bounds = as_sets(*shingling.hashes(texts))
         size = similarity.bands * similarity.rows_per_band
-        signatures = minhash.one_permutation_signatures(hashes, bounds, size)
+        signatures = minhash.signatures(hashes, bounds, size)
         keys = minhash.band_keys(signatures, similarity.bands)
         return np.diff(bounds), pa.FixedSizeListArray.from_arrays(keys.ravel(), similarity.bands)
 
@@ -105,7 +107,7 @@ def _signed(docs: DataFrame, shingling: WordShingles, similarity: DocumentSimila
         "text",
         document_key().alias("document"),
         digest("text").alias("digest"),
-        handle("text").alias("handle"),
+        F.xxhash64("text").alias("handle"),
     )
     schema = "n_shingles long, keys array<long>"
     return with_computed(named, sign, [F.col("text")], schema, _SLICE_BYTES).drop("text")

@@ -1,5 +1,6 @@
-"""Shingle sets of texts: hashed for signatures, and as they are for exact comparison."""
+"""Shingles of texts: hashed for signatures, and numbered for exact comparison."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Protocol
@@ -10,18 +11,20 @@ import pyarrow as pa
 from tillhouse.llm import arrays
 from tillhouse.llm.words import Words, folding
 
-WHITE_SPACE = b" \t\n\x0b\x0c\r"
-_BY_WHITE_SPACE = folding(WHITE_SPACE)
+# One number per shingle, repeats included, and the bounds of each text's.
+Shingles = tuple[np.ndarray, np.ndarray]
+
+_BY_WHITE_SPACE = folding(b" \t\n\x0b\x0c\r")
 
 
 class Shingling(Protocol):
     """One way of cutting texts into overlapping pieces."""
 
-    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles, repeats included, and the bounds of each text's."""
+    def hashes(self, texts: pa.Array) -> Shingles:
+        """Numbers that a shingle has in every batch."""
 
-    def shingles(self, text: bytes) -> set:
-        """The distinct shingles of one text."""
+    def codes(self, texts: pa.Array) -> Shingles:
+        """Numbers that hold only within this batch, but are never equal for different shingles."""
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,14 @@ class WordShingles:
 
     width: int
 
-    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def hashes(self, texts: pa.Array) -> Shingles:
         words = Words(texts, _BY_WHITE_SPACE)
-        runs, bounds = _roll(words.hashes(np.arange(len(words)), 1), words.bounds, self.width)
-        return arrays.mix(runs), bounds
+        return _runs(words.hashes(np.arange(len(words)), 1), words.bounds, self.width, _hashed)
 
-    def shingles(self, text: bytes) -> set:
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.width, len(words))))))
+    def codes(self, texts: pa.Array) -> Shingles:
+        words = Words(texts, _BY_WHITE_SPACE)
+        numbers = _numbered(arrays.binary_array(words.data, words.edges)) + 1
+        return _runs(numbers, words.bounds, self.width, _packed)
 
 
 @dataclass(frozen=True)
@@ -49,50 +52,78 @@ class CharacterShingles:
 
     width: int
 
-    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        plain = [self._plain(text) for text in texts.cast(pa.large_binary()).to_numpy(False)]
-        characters = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4")
-        runs, bounds = _roll(characters, arrays.bounds_of([*map(len, plain)]), self.width)
-        # These hashes only feed signatures, for which 32 bits are enough and much faster.
-        runs *= arrays.GOLDEN.astype(np.uint32)
-        return runs ^ (runs >> 15), bounds
+    def hashes(self, texts: pa.Array) -> Shingles:
+        return _runs(*self._characters(texts), self.width, _hashed)
 
-    def shingles(self, text: bytes) -> set:
-        plain, width = self._plain(text), self.width
-        if len(plain) < width:
-            return {plain} - {""}
-        return {plain[start : start + width] for start in range(len(plain) - width + 1)}
+    def codes(self, texts: pa.Array) -> Shingles:
+        characters, bounds = self._characters(texts)
+        numbers = np.cumsum(np.bincount(characters) > 0, dtype=np.uint64)
+        return _runs(numbers.take(characters), bounds, self.width, _packed)
 
     @staticmethod
-    def _plain(text: bytes) -> str:
-        return text.strip().decode(errors="replace").lower()
+    def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = texts.cast(pa.large_binary()).to_numpy(False)
+        plain = [text.strip().decode(errors="replace").lower() for text in encoded]
+        characters = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4")
+        return characters, arrays.bounds_of([*map(len, plain)])
 
 
-def distinct_hashes(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shingle hashes without their repeats, and the new bounds."""
-    ordered = hashes.copy()
+def as_sets(values: np.ndarray, bounds: np.ndarray) -> Shingles:
+    """Each text's numbers sorted and without repeats."""
+    ordered = values.copy()
     for start, end in pairwise(bounds.tolist()):
         ordered[start:end].sort()
     is_new = np.ones(len(ordered) + 1, bool)
     is_new[1:-1] = ordered[1:] != ordered[:-1]
     is_new[bounds] = True
-    kept = np.flatnonzero(is_new[:-1])
-    return ordered[kept], np.searchsorted(kept, bounds)
+    return ordered[is_new[:-1]], bounds - np.searchsorted(np.flatnonzero(~is_new), bounds)
 
 
-def _roll(symbols: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A polynomial of every run of ``width`` symbols; zeros fill up a shorter sequence."""
+def _runs(
+    symbols: np.ndarray,
+    bounds: np.ndarray,
+    width: int,
+    combine: Callable[[list[np.ndarray]], np.ndarray],
+) -> Shingles:
+    """A number for every run of ``width`` symbols; zeros fill up a shorter sequence."""
     lengths = np.diff(bounds)
     if not len(symbols):
-        return symbols.copy(), bounds
+        return symbols, bounds
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
     if missing.any():
         symbols = np.insert(symbols, np.repeat(bounds[1:], missing), 0)
         lengths = lengths + missing
-    rolled = symbols[: len(symbols) - width + 1].copy()
-    for step in range(1, width):
-        rolled *= arrays.GOLDEN.astype(symbols.dtype)
-        rolled += symbols[step : step + len(rolled)]
+    count = len(symbols) - width + 1
+    combined = combine([symbols[step : step + count] for step in range(width)])
     later_starts = np.cumsum(lengths[lengths > 0])[:-1]
     across_texts = (later_starts[:, None] - np.arange(1, width)).ravel()
-    return np.delete(rolled, across_texts), arrays.bounds_of(np.maximum(lengths - width + 1, 0))
+    return np.delete(combined, across_texts), arrays.bounds_of(np.maximum(lengths - width + 1, 0))
+
+
+def _hashed(places: list[np.ndarray]) -> np.ndarray:
+    """A scrambled polynomial of the symbols, as wide as they are."""
+    multiplier = arrays.GOLDEN.astype(places[0].dtype)
+    hashes = places[0] * multiplier
+    for symbols in places[1:]:
+        hashes += symbols
+        hashes *= multiplier
+    hashes ^= hashes >> (4 * hashes.itemsize)
+    hashes *= multiplier
+    return hashes
+
+
+def _packed(places: list[np.ndarray]) -> np.ndarray:
+    """The symbols as digits of one number, renumbered whenever another digit would not fit."""
+    base = int(max(places[0].max(), *(symbols[-1] for symbols in places))) + 1
+    codes, limit = places[0].copy(), base
+    for symbols in places[1:]:
+        if limit * base > 2**64:
+            codes, limit = _numbered(pa.array(codes)), len(codes)
+        codes *= base
+        codes += symbols
+        limit *= base
+    return codes
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.uint64)
