@@ -8,6 +8,7 @@ holds, which settles most small components early.
 
 import sys
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +23,33 @@ from tillhouse.sources import parquet
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_CHUNK = 500_000
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
-    """Each ``node`` that has an edge to another, with the smallest node of its ``component``.
 
-    ``edges`` has two columns of one type; direction and repeats do not matter. A task holds
-    about ``edges_per_chunk`` edges in memory at a time. Every pass is written to the shared
-    folder, which keeps plans short and survives lost executors.
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Each ``node`` that has an edge to another, with the smallest node of its ``component``."""
+    followers = component_followers(edges, edges_per_chunk)
+    return followers.union(followers.selectExpr("component AS node", "component").distinct())
+
+
+def component_followers(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Each ``node`` that is connected to a smaller one, with the smallest, its ``component``.
+
+    ``edges`` has two columns of one type; direction and repeats do not matter. There is one task
+    per ``edges_per_chunk`` edges, and none holds many more in memory. Every pass is written to the
+    shared folder, which keeps plans short and survives lost executors.
     """
     folder = scratch_folder(edges.sparkSession, "components")
     ends = edges.toDF("one", "other").where("one != other")
     links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
-    passes = 0
-    while True:
-        links = parquet.write(_collapse_in_tasks(links, edges_per_chunk), f"{folder}/{passes}")
+    links = parquet.write(links, f"{folder}/edges")
+    tasks = links.count() // edges_per_chunk + 1
+    for number in count():
+        collapsed = _collapse_in_tasks(links, tasks, edges_per_chunk)
+        links = parquet.write(collapsed, f"{folder}/{number}")
         if _is_stars(links):
-            break
+            return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links))
-        passes += 1
-    centres = links.selectExpr("parent AS node", "parent").distinct()
-    return links.union(centres).withColumnRenamed("parent", "component")
 
 
 def _is_stars(links: DataFrame) -> bool:
@@ -69,7 +77,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _collapse_in_tasks(links: DataFrame, edges_per_chunk: int) -> DataFrame:
+def _collapse_in_tasks(links: DataFrame, tasks: int, edges_per_chunk: int) -> DataFrame:
     """Replace each chunk of edges by stars. Rebalancing splits a hub's edges among tasks."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +90,7 @@ def _collapse_in_tasks(links: DataFrame, edges_per_chunk: int) -> DataFrame:
         if chunk:
             yield _stars_of(pa.Table.from_batches(chunk))
 
-    return links.hint("rebalance", "parent").mapInArrow(collapse, links.schema)
+    return links.hint("rebalance", "parent").coalesce(tasks).mapInArrow(collapse, links.schema)
 
 
 def _stars_of(links: pa.Table) -> pa.RecordBatch:
