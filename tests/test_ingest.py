@@ -1,23 +1,22 @@
 """Landed files into bronze, and on to gold. All files are made up, some deliberately broken."""
 
+import io
+import json
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import tuples
 from tillhouse.jobs import deliveries
 from tillhouse.jobs.refresh import refresh
 from tillhouse.plans import quality
-from tillhouse.session import settings
+from tillhouse.sources import json_records, landing
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.json_records import parse_records
-from tillhouse.sources.landing import LandedFile, LandingFolder
 from tillhouse.streaming.ingest import ingest
 
 ORDER_HEADER = "order_id,customer_id,vendor_id,ship_mode,order_purchase_date\n"
@@ -63,15 +62,35 @@ def test_each_csv_file_is_read_by_its_own_header(warehouse, land):
     ]
 
 
-def test_a_large_csv_file_is_split_among_tasks(spark, warehouse, land):
-    root = land({"vendors.csv": "vendor_id\n" + "".join(f"A{number}\n" for number in range(5000))})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        ingest(root, warehouse)
-        file = LandedFile(f"{root}/vendors.csv", header="vendor_id")
-        rows = LandingFolder(spark, root).read(FEEDS["vendors"], [file])
-        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+def test_no_name_or_line_is_too_odd_to_ingest(warehouse, land):
+    names = ["R/_late/orders_1.csv", "R/.x/a/b/orders_1.csv", "R/orders_10:30.csv", "orders_1.csv"]
+    lines = ['"a\rb",c', "\t", "d,e" + ",surplus" * 21_000, '"f",g' + ',""' * 21_000, ',"open']
+    ingest(land(dict.fromkeys(names, "\n".join(["one,two", *lines]))), warehouse)
+    rows = [(None, '"open'), ("\t", None), ("a\rb", "c"), ("d", "e"), ("f", "g")]
+    stored = tuples(warehouse.read("bronze_orders"), "source_file", "one", "two")
+    assert stored == [(name, *row) for name in sorted(names) for row in rows]
+
+
+def test_a_large_csv_file_is_split_among_tasks(warehouse, land, monkeypatch):
+    ids = [f"Ä{number}" for number in range(5000)] + ["long" * 3000]
+    monkeypatch.setattr(landing, "CSV_BYTES_PER_PART", 4096)
+    ingest(land({"vendors.csv": "\r\n".join(["vendor_id", *ids])}), warehouse)
     stored = warehouse.read("bronze_vendors")
-    assert tuples(stored, "vendor_id") == sorted((f"A{number}",) for number in range(5000))
+    assert len(stored.inputFiles()) > 4
+    assert tuples(stored, "vendor_id") == sorted((vendor_id,) for vendor_id in ids)
+
+
+def test_names_beyond_the_commonest_keep_their_values(warehouse, land, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_COLUMNS", 1)
+    files = {
+        "orders_1.csv": "id,rare\n1,é\n2,",
+        "orders_2.csv": "id\n",
+        "products.json": json.dumps([{"id": 1, "rare": "é"}, {"id": 2}]),
+    }
+    ingest(land(files), warehouse)
+    for table in ("bronze_orders", "bronze_products"):
+        stored = tuples(warehouse.read(table), "id", landing.OTHER_FIELDS)
+        assert stored == [("1", '{"rare":"é"}'), ("2", None)]
 
 
 @pytest.mark.parametrize(
@@ -86,21 +105,27 @@ def test_a_large_csv_file_is_split_among_tasks(spark, warehouse, land):
         ('[{"a": "1"}, {"a": "cut o', [{}]),
         ('{"a": "1"} trailing', [{}]),
         ('[{"a": NaN}]', [{}]),
-        ("[1, 2]", [{}]),
+        ('[{"a": "1"}, 12.5e3, {}, null, [{"b": "2"}]]', [{"a": "1"}, {}]),
+        ('[{"a": "1"},]', [{}]),
+        ('[{"a": "1"}', [{}]),
+        ("12", [{}]),
         pytest.param("[" * 100_000, [{}], id="too deep"),
     ],
 )
-def test_json_records(text, expected):
-    assert parse_records(text) == expected
+@pytest.mark.parametrize("window", [1, 1_000])
+def test_json_records(text, expected, window, monkeypatch):
+    monkeypatch.setattr(json_records, "_READ_CHARACTERS", window)
+    found = list(json_records.read_records(io.StringIO(text.removeprefix("\ufeff"))))
+    assert ([{}] if None in found else found) == expected
 
 
 def test_broken_json_gives_one_empty_row_and_does_not_stop_the_run(warehouse, land):
-    ingest(land({"returns_1.json": '[{"amount": 1'}), warehouse)
+    ingest(land({"returns_1.json": '[{"amount": 5}, {"amount": 1'}), warehouse)
     sizes = quality.delivered_files("returns", warehouse.read("bronze_returns"))
     assert tuples(sizes) == [("returns_1.json", "returns", 1, 0)]
 
-    files = {"returns_2.json": '[\n{"Amount": 1.10},\n{"amount": ""}]', "returns_3.json": "[]"}
-    ingest(land(files), warehouse)
+    files = {"returns_2.json": '\ufeff[\n{"Amount": 1.10},\n{"amount": ""}]'}
+    ingest(land(files | {"returns_3.json": "[]"}), warehouse)
     assert tuples(warehouse.read("bronze_returns"), "source_file", "amount") == [
         ("returns_1.json", None),
         ("returns_2.json", ""),

@@ -1,70 +1,104 @@
-"""Turning whole JSON files into records of text, inside Spark tasks.
+"""Reading a JSON file record by record, with all values as text, inside Spark tasks.
 
 Spark's own JSON functions rewrite numbers (``12.50`` becomes ``12.5``) and cannot merge keys
-that differ only in case. Bronze must keep what was sent, so this one step uses Python's parser.
+that differ only in case. Bronze must keep what was sent, so this step uses Python's parser.
 """
 
 import json
-import sys
+import re
 from collections.abc import Iterator
+from typing import TextIO
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+Record = dict[str, str | None]
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_RECORDS_PER_BATCH = 10_000
+_READ_CHARACTERS = 1 << 20
+# This close to the end of what has been read, a value or an error may be due to the cut.
+_NEAR_THE_CUT = 16
+_NOT_WHITE_SPACE = re.compile(r"[^ \t\n\r]")
 
 
 class _NumberText(str):
     """A JSON number exactly as it was written."""
 
 
-def explode_records(files: DataFrame) -> DataFrame:
-    """From ``source_file`` and ``text`` to one ``record`` map per object in the text."""
-    return files.mapInArrow(_explode, "source_file string, record map<string, string>")
-
+def read_records(file: TextIO) -> Iterator[Record | None]:
+    """The objects of a file that holds one or an array, whose other elements are passed over.
 
-def parse_records(text: str) -> list[dict[str, str | None]]:
-    """The records of one file: an object, or an array of objects.
-
-    A blank file has none. A malformed one has a single empty record, which keeps the delivery
-    visible in bronze and sends it to quarantine.
+    A blank file has none. If the file turns out to be malformed, a final None says that the
+    records before it are void.
     """
-    text = text.removeprefix("\N{BYTE ORDER MARK}")
-    if not text.strip():
-        return []
     try:
-        content = json.loads(
-            text, parse_int=_NumberText, parse_float=_NumberText, parse_constant=_refuse
-        )
-        return [_record(item) for item in (content if isinstance(content, list) else [content])]
+        yield from (_record(item) for item in _items(_Scanner(file)) if isinstance(item, dict))
     except (ValueError, RecursionError):
-        return [{}]
+        yield None
 
 
-def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for source_file, text in zip(batch["source_file"], batch["text"], strict=True):
-            records = parse_records(text.as_py())
-            for start in range(0, len(records), _RECORDS_PER_BATCH):
-                chunk = records[start : start + _RECORDS_PER_BATCH]
-                yield pa.record_batch(
-                    {
-                        "source_file": pa.repeat(source_file, len(chunk)),
-                        "record": pa.array(chunk, pa.map_(pa.string(), pa.string())),
-                    }
-                )
+class _Scanner:
+    """A window that slides over a file and grows only for a value that does not fit in it."""
+
+    def __init__(self, file: TextIO):
+        self._file, self._text, self._position = file, "", 0
+        self._decoder = json.JSONDecoder(
+            parse_int=_NumberText, parse_float=_NumberText, parse_constant=_refuse
+        )
+
+    def peek(self) -> str:
+        """The next character that is not white space; empty at the end of the file."""
+        while not (found := _NOT_WHITE_SPACE.search(self._text, self._position)):
+            self._position = len(self._text)
+            if not self._read_more():
+                return ""
+        self._position = found.start()
+        return found[0]
+
+    def skip(self, character: str) -> bool:
+        """Step over the character if it comes next."""
+        is_next = self.peek() == character
+        self._position += is_next
+        return is_next
+
+    def value(self) -> object:
+        """The JSON value that comes next."""
+        self.peek()
+        while True:
+            try:
+                value, end = self._decoder.raw_decode(self._text, self._position)
+            except json.JSONDecodeError as error:
+                may_go_on = self._is_near_cut(error.pos) or error.msg.startswith("Unterminated")
+                if not (may_go_on and self._read_more()):
+                    raise
+            else:
+                if not (self._is_near_cut(end) and self._read_more()):
+                    self._position = end
+                    return value
+
+    def _is_near_cut(self, position: int) -> bool:
+        return position + _NEAR_THE_CUT >= len(self._text)
+
+    def _read_more(self) -> bool:
+        if more := self._file.read(max(_READ_CHARACTERS, len(self._text) - self._position)):
+            self._text, self._position = self._text[self._position :] + more, 0
+        return bool(more)
+
+
+def _items(scanner: _Scanner) -> Iterator[object]:
+    if scanner.peek() == "{":
+        yield scanner.value()
+    elif scanner.skip("[") and not scanner.skip("]"):
+        yield scanner.value()
+        while scanner.skip(","):
+            yield scanner.value()
+        if not scanner.skip("]"):
+            _refuse(scanner.peek())
+    if scanner.peek():
+        _refuse(scanner.peek())
 
 
 def _refuse(found: object) -> None:
     raise ValueError(f"{found!r} has no place in a feed file.")
 
 
-def _record(item: object) -> dict[str, str | None]:
-    if not isinstance(item, dict):
-        _refuse(item)
+def _record(item: dict) -> Record:
     record = {}
     for key, value in item.items():
         name = _encodable(key).lower()

@@ -1,116 +1,215 @@
-"""Reading delivered CSV and JSON files, each by its own header or keys, with all values as text."""
+"""Finding and reading delivered files, each by its own header or keys, with all values as text.
 
-import csv
+Spark's file sources hide whatever starts with ``_`` or ``.``, fail on some names, and keep every
+path in one process. Here the files are rows of a DataFrame, and tasks list and read them.
+"""
+
+import io
+import json
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
-from tillhouse.functions.text import quoted
-from tillhouse.operators.frames import stack
-from tillhouse.sources import paths
+from tillhouse.operators.frames import literal_rows
+from tillhouse.session import checkpoint
+from tillhouse.shipping import ship_package
+from tillhouse.sources import csv_records, paths
 from tillhouse.sources.feeds import LINEAGE, Feed, feed_of
-from tillhouse.sources.json_records import explode_records
+from tillhouse.sources.json_records import read_records
+
+FILES = (
+    StructType()
+    .add("source_file", StringType())
+    .add("feed", StringType())
+    .add("size", LongType())
+    .add("header", ArrayType(StringType()))
+    .add("body_start", LongType())
+)
 
-# By default a file stream skips files a week older than the newest one it has seen. Deliveries
-# can be months late and keep their original modification time, so none is ever too old.
-_MAX_FILE_AGE = "36500d"
+# A batch gives this many names a column each, the commonest. The values under any further names
+# are kept as a JSON object in one more column.
+MAX_COLUMNS = 1_000
+OTHER_FIELDS = "other_fields"
 
+CSV_BYTES_PER_PART = 32 << 20
 
-@dataclass(frozen=True)
-class LandedFile:
-    """A delivered file that is not blank. Only CSV files have a ``header``."""
+_ENTRIES = StructType([FILES["source_file"], FILES["size"]])
+_RECORDS = StructType([FILES["source_file"]]).add("record", MapType(StringType(), StringType()))
+_LEVELS_DEALT_OUT = 2
+_FILES_PER_TASK = 200
+_ROWS_PER_BATCH = 10_000
 
-    path: str
-    header: str | None
+Batches = Iterator[pa.RecordBatch]
 
 
 class LandingFolder:
     """The folder tree into which the regional systems drop their files.
 
-    As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are hidden.
-    Senders can use that, or a suffix such as ``.tmp``, until a file is complete.
+    It may be on any store that PyArrow can open from the executors. Senders should give a file a
+    name of no feed, such as one ending in ``.tmp``, until it is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        ship_package(spark)
         self.spark = spark
-        self.root = root
-        self._prefix_length = len(paths.absolute(spark, root).rstrip("/") + "/")
-
-    def stream_lines(self, feeds: Iterable[Feed], files_per_batch: int) -> DataFrame:
-        """A stream of the lines of new feed files, at any depth, for ``files_in`` to sort out."""
-        return (
-            self.spark.readStream.options(
-                recursiveFileLookup=True,
-                pathGlobFilter="{" + ",".join(feed.file_pattern for feed in feeds) + "}",
-                maxFilesPerTrigger=files_per_batch,
-                maxFileAge=_MAX_FILE_AGE,
-            )
-            .text(paths.literal(self.root))
-            .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        )
-
-    @staticmethod
-    def files_in(lines: DataFrame) -> dict[Feed, list[LandedFile]]:
-        """The files of one batch by feed. Only their paths and headers leave the executors."""
-        headers = (
-            lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
-            .withColumn("position", F.struct("file_block_start", F.monotonically_increasing_id()))
-            .groupBy("file_path")
-            .agg(F.min_by(F.when(F.col("file_path").endswith(".csv"), F.col("value")), "position"))
-        )
-        files = defaultdict(list)
-        for encoded_path, header in headers.collect():
-            path = unquote(encoded_path)
-            files[feed_of(path)].append(LandedFile(path, header))
-        return dict(files)
-
-    def read(self, feed: Feed, files: Sequence[LandedFile]) -> DataFrame:
-        """The records of some of a feed's files, with their ``source_file``."""
-        if feed.is_json:
-            return self._read_json([paths.literal(file.path) for file in files])
-        by_header = defaultdict(list)
-        for file in files:
-            by_header[file.header.lower()].append(paths.literal(file.path))
-        return stack(self._read_csv(header, group) for header, group in by_header.items())
-
-    def _read_csv(self, header: str, file_patterns: list[str]) -> DataFrame:
-        """Spark assigns CSV fields by position, so only files with one header are read together."""
-        names = next(csv.reader([header]))
-        fields = [
-            name if name and names.index(name) == position else f"{name}#{position}"
-            for position, name in enumerate(names)
-        ]
-        schema = StructType([StructField(field, StringType()) for field in fields])
-        rows = self.spark.read.csv(file_patterns, schema, header=True, escape='"')
-        values = [(name, F.col(quoted(field))) for name, field in zip(names, fields, strict=True)]
-        return rows.select(*_bronze_columns(values), self._source_file(rows))
-
-    def _read_json(self, file_patterns: list[str]) -> DataFrame:
-        """A JSON value cannot be split, so each file is parsed by one task."""
-        files = self.spark.read.text(file_patterns, wholetext=True)
-        records = explode_records(
-            files.select(self._source_file(files), F.col("value").alias("text"))
-        )
-        keys = records.select(F.explode(F.map_keys("record"))).distinct().collect()
-        values = [(key, F.try_element_at("record", F.lit(key))) for (key,) in sorted(keys)]
-        return records.select(*_bronze_columns(values), "source_file")
-
-    def _source_file(self, scan: DataFrame) -> Column:
-        """The file's unescaped path relative to the root."""
-        uri = scan.metadataColumn("_metadata")["file_path"]
-        escaped = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-        path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(self._prefix_length + 1)).alias("source_file")
-
-
-def _bronze_columns(values: Iterable[tuple[str, Column]]) -> list[Column]:
-    """One column per name. Of repeated names the first value wins; none may pose as lineage."""
-    by_name = defaultdict(list)
-    for name, value in values:
-        by_name[f"{name}_as_sent" if name in LINEAGE else name or "unnamed"].append(value)
-    return [F.coalesce(*candidates).alias(name) for name, candidates in by_name.items()]
+        self._tree = _Tree(re.sub("^s3a:", "s3:", paths.address(spark, root)))
+
+    def new_files(self, feeds: Collection[Feed], known: DataFrame) -> DataFrame:
+        """The feeds' files at any depth that are not ``known``, under the columns ``FILES``.
+
+        The top levels of folders are dealt out among tasks, which then walk their subtrees.
+        Of a new CSV file only the header is read.
+        """
+        entries = literal_rows(self.spark, [("", None)], _ENTRIES.toDDL())
+        tasks = self.spark.sparkContext.defaultParallelism
+        for _ in range(_LEVELS_DEALT_OUT):
+            entries = entries.mapInArrow(self._tree.children, _ENTRIES)
+            entries = entries.repartition(tasks, "source_file")
+        files = entries.mapInArrow(partial(self._tree.files, feeds=feeds), _ENTRIES)
+        return files.join(known, "source_file", "left_anti").mapInArrow(self._tree.describe, FILES)
+
+    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """The records of those ``files`` that are the feed's, with their ``source_file``."""
+        files = files.where(F.col("feed") == feed.name)
+        return self._read_json(files) if feed.is_json else self._read_csv(files)
+
+    def _read_csv(self, files: DataFrame) -> DataFrame:
+        """One pass serves all headers, and a large file is read in parts by many tasks."""
+        names = _column_names(files, F.col("header"))
+        last_start = F.greatest("body_start", F.col("size") - 1)
+        parts = files.withColumn(
+            "start", F.explode(F.sequence("body_start", last_start, F.lit(CSV_BYTES_PER_PART)))
+        ).withColumn("size", F.least(F.col("size") - F.col("start"), F.lit(CSV_BYTES_PER_PART)))
+        schema = StructType([StructField(name, StringType()) for name in (*names, "source_file")])
+        return _dealt(parts, "start").mapInArrow(partial(self._tree.csv_rows, names=names), schema)
+
+    def _read_json(self, files: DataFrame) -> DataFrame:
+        """A JSON value cannot be split, so one task streams through each file, once."""
+        parsed = checkpoint(_dealt(files).mapInArrow(self._tree.json_rows, _RECORDS))
+        malformed = parsed.where("record IS NULL")
+        records = parsed.join(malformed, "source_file", "left_anti").union(malformed)
+        names = _column_names(records, F.map_keys("record"))
+        values = {name: F.try_element_at("record", F.lit(name)) for name in names}
+        if OTHER_FIELDS in names:
+            others = F.map_filter("record", lambda key, text: ~key.isin(names) & F.isnotnull(text))
+            values[OTHER_FIELDS] = F.nullif(F.to_json(others), F.lit("{}"))
+        return records.select(*(value.alias(name) for name, value in values.items()), "source_file")
+
+
+def _column_names(rows: DataFrame, names: Column) -> list[str]:
+    counts = rows.select(F.explode(names).alias("name")).groupBy("name").count()
+    commonest = [name for name, _ in counts.orderBy(F.desc("count"), "name").take(MAX_COLUMNS + 1)]
+    return sorted(commonest[:MAX_COLUMNS]) + [OTHER_FIELDS] * (len(commonest) > MAX_COLUMNS)
+
+
+def _dealt(files: DataFrame, *within_file: str) -> DataFrame:
+    """Rows of files spread over as many tasks as their bytes or their number call for."""
+    size, count = files.agg(F.sum("size"), F.count("*")).first()
+    tasks = max((size or 0) // CSV_BYTES_PER_PART, count // _FILES_PER_TASK) + 1
+    return files.repartition(tasks, "source_file", *within_file)
+
+
+def _column_name(name: str) -> str:
+    """No field may pose as one of the columns that ingest adds."""
+    return f"{name}_as_sent" if name in (*LINEAGE, OTHER_FIELDS) else name or "unnamed"
+
+
+class _Tree:
+    """What tasks do in a folder tree. Paths are relative to its root, and a folder has no size."""
+
+    def __init__(self, uri: str):
+        self._uri = uri
+
+    def children(self, batches: Batches) -> Batches:
+        """Each folder replaced by what lies directly in it."""
+        return _as_batches(self._entries(batches, recursive=False), _ENTRIES)
+
+    def files(self, batches: Batches, feeds: Collection[Feed]) -> Batches:
+        """The feeds' files among the entries and anywhere below them."""
+        entries = self._entries(batches, recursive=True)
+        found = (entry for entry in entries if entry[1] is not None and feed_of(entry[0]) in feeds)
+        return _as_batches(found, _ENTRIES)
+
+    def describe(self, batches: Batches) -> Batches:
+        """Each file's feed and, for CSV, its header."""
+        storage, root = self._open()
+
+        def described(path: str, size: int) -> tuple:
+            feed, header, body_start = feed_of(path), [], 0
+            if not feed.is_json:
+                with storage.open_input_file(root + path) as file:
+                    header, body_start = csv_records.header_of(file)
+            return path, feed.name, size, [*map(_column_name, header)], body_start
+
+        return _as_batches((described(*row) for row in _rows(batches, "size")), FILES)
+
+    def csv_rows(self, batches: Batches, names: Sequence[str]) -> Batches:
+        """The records in parts of files, under the given columns."""
+        storage, root = self._open()
+        for path, header, start, size in _rows(batches, "header", "start", "size"):
+            if not header:
+                continue
+            with storage.open_input_file(root + path) as file:
+                lines = csv_records.lines_between(file, start, start + size)
+            candidates = defaultdict(list)
+            for name, column in zip(header, csv_records.columns_of(lines, header)):
+                candidates[name].append(column)
+            values = {name: pc.coalesce(*columns) for name, columns in candidates.items()}
+            if others := sorted(values.keys() - set(names)):
+                values[OTHER_FIELDS] = _as_json(pa.table(values).select(others))
+            missing = pa.nulls(len(lines), pa.string())
+            columns = {name: values.get(name, missing) for name in names}
+            yield pa.record_batch(columns | {"source_file": pa.repeat(path, len(lines))})
+
+    def json_rows(self, batches: Batches) -> Batches:
+        """The records of files as maps, followed by a null one if a file is malformed."""
+        storage, root = self._open()
+
+        def records() -> Iterator[tuple]:
+            for (path,) in _rows(batches):
+                stream = storage.open_input_stream(root + path, compression=None)
+                with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as file:
+                    for record in read_records(file):
+                        yield path, record and dict(zip(map(_column_name, record), record.values()))
+
+        return _as_batches(records(), _RECORDS)
+
+    def _entries(self, batches: Batches, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        storage, root = self._open()
+        for path, size in _rows(batches, "size"):
+            if size is not None:
+                yield path, size
+                continue
+            for entry in storage.get_file_info(fs.FileSelector(root + path, recursive=recursive)):
+                if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                    yield entry.path.removeprefix(root), entry.size if entry.is_file else None
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        storage, root = fs.FileSystem.from_uri(self._uri)
+        return storage, root.rstrip("/") + "/"
+
+
+def _rows(batches: Batches, *names: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch[name].to_pylist() for name in ("source_file", *names)))
+
+
+def _as_batches(rows: Iterator[tuple], schema: StructType) -> Batches:
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(schema))
+
+
+def _as_json(fields: pa.Table) -> pa.Array:
+    given = ({name: text for name, text in row.items() if text} for row in fields.to_pylist())
+    texts = (json.dumps(row, ensure_ascii=False, separators=(",", ":")) for row in given)
+    return pa.array([None if text == "{}" else text for text in texts], pa.string())

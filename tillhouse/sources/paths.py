@@ -11,10 +11,10 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, without scheme or host."""
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with its scheme."""
     location, file_system = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -28,8 +28,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     location, file_system = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    address = file_system.makeQualified(location)
-    return address.toUri().toString()
+    return address(spark, path)
 
 
 def _locate(spark: SparkSession, path: str):

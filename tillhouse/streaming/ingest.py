@@ -6,13 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import run_together
+from tillhouse.operators.frames import literal_rows
+from tillhouse.session import checkpoint, run_together
+from tillhouse.sources import paths
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.landing import FILES, LandingFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.trigger import run_available
 
-FILES_PER_BATCH = 20_000
+LANDED_FILES = "landed_files"
+FILES_PER_BATCH = 1_000_000
 
 
 def ingest(
@@ -24,24 +27,35 @@ def ingest(
 ) -> None:
     """Append every feed file that has not been ingested yet, with its path and the time.
 
-    One stream serves all feeds, so the folder tree is listed once per run, and its checkpoint
-    remembers each path whichever ``feeds`` a run asks for. ``after_write`` is told of each feed
-    and batch id as its rows are stored, for monitoring.
+    New files are first added to the table ``landed_files``, which thus remembers each path
+    whichever ``feeds`` a run asks for. One stream over that table then reads them, and resumes
+    where an earlier run stopped. ``after_write`` is told of each feed and batch id as its rows are
+    stored, for monitoring.
     """
-    landing = LandingFolder(warehouse.spark, landing_root)
+    spark, register = warehouse.spark, warehouse.folder(LANDED_FILES)
+    landing = LandingFolder(spark, landing_root)
 
-    def store_batch(lines: DataFrame, batch_id: int) -> None:
-        files = landing.files_in(lines)
+    def store_batch(files: DataFrame, batch_id: int) -> None:
         ingested_at = F.lit(datetime.now(UTC))
 
         def store_feed(feed: Feed) -> None:
-            records = landing.read(feed, files[feed]).withColumn("ingested_at", ingested_at)
-            # Deliveries vary wildly in size, and bronze is written once but read on every refresh.
-            evenly_sized = records.hint("rebalance", "source_file")
-            warehouse.batches(feed.bronze_table).append(evenly_sized, batch_id)
+            records = landing.read(feed, files).withColumn("ingested_at", ingested_at)
+            warehouse.batches(feed.bronze_table).append(records, batch_id)
             if after_write:
                 after_write(feed, batch_id)
 
-        run_together(warehouse.spark, store_feed, files)
-
-    run_available(landing.stream_lines(feeds, files_per_batch), warehouse, "ingest", store_batch)
+        delivered = files.select("feed").distinct().collect()
+        run_together(spark, store_feed, [FEEDS[name] for (name,) in delivered])
+
+    is_first_run = not paths.matching(spark, register, "*.parquet")
+    if is_first_run and paths.matching(spark, warehouse.checkpoint_folder("ingest"), "*"):
+        raise RuntimeError(f"{register} is missing, so files would be ingested a second time.")
+    known = literal_rows(spark, [], "source_file string")
+    if not is_first_run:
+        known = spark.read.schema(FILES).parquet(paths.literal(register))
+    new = checkpoint(landing.new_files(set(feeds), known).hint("rebalance"))
+    if is_first_run or not new.isEmpty():
+        new.write.option("maxRecordsPerFile", files_per_batch).parquet(register, "append")
+
+    reader = spark.readStream.schema(FILES).option("maxFilesPerTrigger", 1)
+    run_available(reader.parquet(paths.literal(register)), warehouse, "ingest", store_batch)
