@@ -2,9 +2,10 @@
 
 A plain sum of doubles depends on the order of the rows, so ties, thresholds and rounding could
 change from run to run. Casting each value to a decimal cures that at several times the cost.
-These functions count in whole millionths instead, which doubles add without error, and return
-the double nearest to the exact result. Such results compare, round and sum again as the
-decimals they stand for. Values with more than six decimals get ordinary double accuracy.
+These functions count in whole millionths instead, which doubles add without error, and use
+decimals only for the rare values that have finer digits. They return the double nearest to the
+result that is exact to 18 decimals. Such results compare, round and sum again as the decimals they
+stand for.
 """
 
 from functools import cache
@@ -12,26 +13,39 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLION = "1E6"
 
+def _is_whole_in(value: str, parts: str) -> str:
+    return f"rint(({value}) * {parts}) / {parts} = ({value})"
 
-def _millionths(value: str) -> str:
-    scaled = f"({value}) * {_MILLION}"
-    return f"if(rint({scaled}) / {_MILLION} = ({value}), rint({scaled}), {scaled})"
+
+def _counted_in(value: str, parts: str) -> str:
+    """The value times ``parts``, without the rounding error where that is a whole number."""
+    return f"if({_is_whole_in(value, parts)}, rint(({value}) * {parts}), ({value}) * {parts})"
 
 
 @cache
 def total(value: str, where: str | None = None) -> Column:
     """Aggregate: the sum of ``value`` over the rows that satisfy ``where``; null if none has one.
 
-    Whole units and their fractions are added apart, so neither outgrows the 53 bits in which a
-    double counts exactly. Both arguments are column names or SQL expressions.
+    Whole units, millionths and finer parts are added apart, so none outgrows the 53 bits in which
+    a double counts exactly. Both arguments are column names or SQL expressions.
     """
-    if where:
-        value = f"if({where}, {value}, NULL)"
-    units = f"sum(rint({value}))"
-    fractions = f"sum({_millionths(value)} - rint({value}) * {_MILLION})"
-    return F.expr(f"nanvl(({units} * {_MILLION} + {fractions}) / {_MILLION}, {units})")
+    value = f"if({where}, {value}, NULL)" if where else f"({value})"
+    millionths = f"rint(({value} - rint({value})) * 1E6)"
+    fraction = f"try_cast({value} AS decimal(37, 21)) - try_cast(rint({value}) AS decimal(16, 0))"
+    fraction = f"try_cast({fraction} AS decimal(22, 21))"
+    remainder = f"double(({fraction} * 1000000 - try_cast({millionths} AS int)) * 1000000000000)"
+    is_plain = f"abs({value}) < 1E9 AND {_is_whole_in(value, '1E6')}"
+    units, fractions = f"sum(rint({value}))", f"sum({millionths})"
+    finer = f"sum(if({is_plain}, 0E0, if(abs({value}) < 1E-18, {value} * 1E18, {remainder})))"
+    coarse = f"try_cast({units} AS bigint) + try_cast({fractions} AS bigint) * 1E-6BD"
+    fine = f"try_cast({finer} AS decimal(19, 0)) * 1E-18BD"
+    as_decimal = f"try_cast({coarse} AS decimal(25, 6)) + try_cast({fine} AS decimal(19, 18))"
+    return F.expr(
+        f"CASE WHEN {finer} = 0 AND abs({units}) < 1E9 THEN ({units} * 1E6 + {fractions}) / 1E6"
+        f" WHEN {units} * 1E6 + {fractions} = 0 THEN {finer} / 1E18"
+        f" ELSE coalesce(double({as_decimal}), {units} + nanvl({fractions}, 0E0) / 1E6) END"
+    )
 
 
 def total_or_zero(value: str, where: str | None = None) -> Column:
@@ -41,12 +55,18 @@ def total_or_zero(value: str, where: str | None = None) -> Column:
 
 def times(value: str, count: str) -> Column:
     """``value`` added up ``count`` times."""
-    return F.expr(f"{_millionths(value)} * ({count}) / {_MILLION}")
+    quick = f"{_counted_in(value, '1E6')} * ({count}) / 1E6"
+    as_decimal = f"try_cast({value} AS decimal(27, 18)) * try_cast({count} AS decimal(10, 0))"
+    is_plain = _is_whole_in(value, "1E6")
+    return F.expr(f"coalesce(if({is_plain}, NULL, double({as_decimal})), {quick})")
 
 
 def ratio(numerator: str, denominator: str, factor: int = 1) -> Column:
     """``factor * numerator / denominator``; null unless the denominator is positive."""
-    quotient = f"{_millionths(numerator)} * {factor} / {_millionths(denominator)}"
+    # Both are counted in the finest parts that leave the larger of them thirteen digits.
+    digits = f"ceil(least(log10(greatest(abs({numerator}), {denominator})), 7))"
+    parts = f"pow(10, least(13 - {digits}, 18))"
+    quotient = f"{_counted_in(numerator, parts)} * {factor} / {_counted_in(denominator, parts)}"
     return F.expr(f"if(({denominator}) > 0, {quotient}, NULL)")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # A cast alone would also take "NaN", "5d" and hexadecimal forms.
 NUMBER_PATTERN = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 WHOLE_NUMBER_PATTERN = r"\A\s*+[+-]?+\d++\s*+\z"
+_PARTS = r"\A\s*+[+-]?+(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?"
 
 
 def number(text: Column) -> Column:
@@ -22,14 +23,50 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast("bigint"))
 
 
-def decimal(text: Column) -> Column:
-    """A number of up to 21 digits before the point and 17 after it, with all of those kept.
+def significand(text: Column) -> tuple[Column, Column]:
+    """A number's digits without zeros at either end, and how many of them precede its point.
 
-    A value like ``1e-99999999`` is zero at once; rounding it as a decimal would take minutes.
+    ``120`` gives ``12`` and 3, ``0.05`` gives ``5`` and -1, and zero gives no digits and 0.
+    """
+    whole, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
+    unpadded = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
+    point = F.length(unpadded) - F.length(fraction) + shift
+    return F.rtrim(unpadded, F.lit("0")), F.when(unpadded == "", 0.0).otherwise(point)
+
+
+def decimal(text: Column, scale: int) -> Column:
+    """A number as a decimal of 38 digits, ``scale`` of them after the point.
+
+    A value like ``0e-99999999`` is zero at once; rounding it as a decimal would take minutes.
     """
     value = number(text)
     digits = F.when(value == 0, "0").when(value.isNotNull(), text)
-    return digits.try_cast("decimal(38,17)")
+    return digits.try_cast(f"decimal(38,{scale})")
+
+
+def unrounded_decimal(text: Column) -> Column:
+    """A number below 1e21 as a decimal that floors and compares as the number itself does.
+
+    Digits beyond the 16th decimal are never rounded into those before; a final 1 stands for them.
+    """
+    digits, point = significand(text)
+    room = (point + 16).try_cast("int")
+    sign = F.when(number(text) < 0, "-0.").when(number(text) >= 0, "0.")
+    last = F.when(F.length(digits) > room, "1E").otherwise("E")
+    return decimal(F.concat(sign, F.left(digits, room), last, (room - 16).cast("string")), 17)
+
+
+def shortest_text(value: Column) -> Column:
+    """A double in the fewest digits that identify it, such as ``12.5``, ``1.0E-4`` or ``2.0E23``.
+
+    Java before version 19 prints surplus digits for some very large and very small values.
+    """
+    trials = [F.format_string(f"%.{decimals}e", value) for decimals in (14, 15)]
+    exact = F.coalesce(*(F.when(trial.cast("double") == value, trial) for trial in trials))
+    shortened = F.regexp_replace(exact, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
+    is_extreme = (value != 0) & ~F.abs(value).between(1e-3, 1e15)
+    return F.coalesce(F.when(is_extreme, shortened), value.cast("string"))
 
 
 def money(text: Column) -> Column:

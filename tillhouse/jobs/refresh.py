@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exact
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.rules import expectation_counts
-from tillhouse.plans import gold, silver
+from tillhouse.plans import gold, silver, star
 from tillhouse.plans.silver import Entity
 from tillhouse.session import run_together
 from tillhouse.sources.bronze import Bronze
@@ -131,6 +131,10 @@ def refresh_gold(
         return stored[name].rows if name in stored else silver_tables.read(name)
 
     def rebuild(name: str) -> Stored:
+        if name == gold.ORDER_CONTEXT:
+            context = star.customer_orders(read("silver_orders"), read("silver_customers"))
+            scratch = Warehouse.scratch(warehouse.spark)
+            return Stored(scratch.replace(name, context.drop("context_arrival")), {})
         control_total = exact.total(CONTROL_COLUMNS.get(name, "double(NULL)"))
         figures = [F.count("*").alias("row_count"), control_total.alias("control_total")]
         plan, *inputs = gold.GOLD_TABLES[name]
@@ -139,8 +143,11 @@ def refresh_gold(
         table.rows.createOrReplaceTempView(name)
         return table
 
-    for layer in (gold.STAR_TABLES, gold.KPI_TABLES):
+    facts = [name for name, recipe in gold.STAR_TABLES.items() if gold.ORDER_CONTEXT in recipe]
+    dimensions = [name for name in gold.STAR_TABLES if name not in facts]
+    for layer in ([gold.ORDER_CONTEXT, *dimensions], facts, gold.KPI_TABLES):
         stored.update(run_together(warehouse.spark, rebuild, layer))
+    del stored[gold.ORDER_CONTEXT]
     return literal_rows(
         warehouse.spark,
         [

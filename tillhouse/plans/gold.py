@@ -10,10 +10,13 @@ from tillhouse.plans.silver import Entity
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Tables, Warehouse
 
+# Orders joined to their customers: not a gold table itself, but a step that both facts share.
+ORDER_CONTEXT = "customer_orders"
+
 # Each table's plan, followed by the tables that the plan takes as arguments.
 STAR_TABLES = {
-    "fact_sales": (star.fact_sales, "silver_transactions", "silver_orders", "silver_customers"),
-    "fact_return": (star.fact_return, "silver_returns", "silver_orders", "silver_customers"),
+    "fact_sales": (star.fact_sales, "silver_transactions", ORDER_CONTEXT),
+    "fact_return": (star.fact_return, "silver_returns", ORDER_CONTEXT),
     "dim_region": (star.dim_region, "silver_customers"),
     "dim_date": (star.dim_date, "silver_orders", "silver_returns"),
     "dim_customer": (star.dim_customer, "silver_customers"),
@@ -31,7 +34,8 @@ GOLD_TABLES = {**STAR_TABLES, **KPI_TABLES}
 # Where no fact is stored, the tables that ignore products are cheaper to build from order totals.
 _LIVE_TABLES = {
     **GOLD_TABLES,
-    "order_sales": (star.order_sales, "silver_transactions", "silver_orders", "silver_customers"),
+    ORDER_CONTEXT: (star.customer_orders, "silver_orders", "silver_customers"),
+    "order_sales": (star.order_sales, "silver_transactions", ORDER_CONTEXT),
     "agg_monthly_revenue_by_region": (kpis.monthly_revenue_by_region, "order_sales", "dim_region"),
     "agg_vendor_return_rate": (kpis.vendor_return_rate, "order_sales", "fact_return", "dim_vendor"),
 }

@@ -7,7 +7,7 @@ a key; ``tillhouse.plans.reconciliation`` shows how much that matters.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import codes, exact, times
+from tillhouse.functions import codes, exact, numbers, times
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.feeds import LINEAGE
 
@@ -101,13 +101,12 @@ def sales_lines(transactions: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per order line that has an accepted order and customer."""
+def fact_sales(transactions: DataFrame, context: DataFrame) -> DataFrame:
+    """One row per order line and match in ``customer_orders``."""
     zero = F.lit(0.0)
-    key = content_key(
-        "order_id", "product_id", "sales_amount", "quantity", F.coalesce("profit", zero)
-    )
-    return sales_lines(transactions, customer_orders(orders, customers)).select(
+    amounts = (F.col("sales_amount"), F.col("quantity"), F.coalesce("profit", zero))
+    key = content_key("order_id", "product_id", *map(numbers.shortest_text, amounts))
+    return sales_lines(transactions, context).select(
         key.alias("sales_line_key"),
         "order_id",
         "order_date",
@@ -127,7 +126,7 @@ def fact_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame)
     )
 
 
-def order_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_sales(transactions: DataFrame, context: DataFrame) -> DataFrame:
     """The sales fact with each order's lines added up, for plans that ignore products.
 
     It has the same sums and the same distinct orders. Lines are added up before they are
@@ -136,16 +135,17 @@ def order_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame
     totals = transactions.groupBy("order_id").agg(
         *[exact.total(name).alias(name) for name in ("sales_amount", "quantity", "profit")]
     )
-    matched = lookup_join(customer_orders(orders, customers), totals, ["order_id"], "inner")
+    matched = lookup_join(context, totals, ["order_id"], "inner")
     return matched.drop("context_arrival").withColumn(
         "year_month", times.year_month(F.col("order_date"))
     )
 
 
-def fact_return(returns: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per return that has an accepted order and customer."""
-    key = content_key("order_id", "refund_amount", "return_date", "return_status")
-    return returns.join(customer_orders(orders, customers), "order_id").select(
+def fact_return(returns: DataFrame, context: DataFrame) -> DataFrame:
+    """One row per return and match in ``customer_orders``."""
+    amount = numbers.shortest_text(F.col("refund_amount"))
+    key = content_key("order_id", amount, "return_date", "return_status")
+    return returns.join(context, "order_id").select(
         key.alias("return_key"),
         "order_id",
         "return_reason",
