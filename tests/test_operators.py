@@ -37,7 +37,8 @@ def test_rules_name_every_failure_and_let_null_conditions_pass(spark):
 @pytest.mark.parametrize("bound, is_broadcast", [(1 << 20, True), (100, False)])
 def test_keys_are_broadcast_only_within_their_bound(spark, bound, is_broadcast):
     keys = literal_rows(spark, [(3,), (3,), (5,), (None,), (500,)], "id bigint")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = [f"spark.sql.{stage}autoBroadcastJoinThreshold" for stage in ("", "adaptive.")]
+    with settings(spark, dict.fromkeys(limits, "-1")):
         kept = KeySet(keys, bound).rows_of(spark.range(100))
         assert ("Broadcast" in final_plan(kept)) == is_broadcast
     assert tuples(kept) == [(3,), (5,)]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import final_plan
+from tillhouse.operators import ranking
 from tillhouse.plans import dashboard, kpis, risk, star
 from tillhouse.plans.dashboard import Selection, StarSlice
 from tillhouse.queries import assistant, executive, quality
@@ -19,6 +20,7 @@ def as_if_large(spark):
     """Scales Spark's size thresholds down until small tables are treated like large ones."""
     thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "64",
@@ -118,6 +120,7 @@ def test_search_shuffles_hits_but_no_vectors(spark, data_dirs):
     assert "Join" not in plan
 
 
-def test_no_task_ranks_a_whole_region(spark, data_dirs):
+def test_no_task_ranks_a_whole_region(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(ranking, "checkpoint", lambda frame: frame)
     plan = final_plan(executive.slow_moving_products(spark, data_dirs["small"]))
-    assert "percent_rank" not in plan
+    assert "rangepartitioning" in plan and not re.search("percent_rank|row_number", plan)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tillhouse.operators.frames import literal_rows
-from tillhouse.session import run_together, shared_folder
+from tillhouse.session import run_together, settings, shared_folder
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.warehouse import CatalogTables, MissingTableError, Warehouse, read_first
+from tillhouse.streaming.arrivals import with_history
 
 
 def test_an_empty_result_replaces_rows_and_columns(spark, tmp_path):
@@ -22,6 +23,30 @@ def test_an_empty_result_replaces_rows_and_columns(spark, tmp_path):
     assert warehouse.read("numbers").count() == 0
 
 
+def test_a_failed_replacement_leaves_the_last_table_readable(spark, warehouse):
+    first = warehouse.replace("numbers", spark.range(3))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('refused')) AS id")
+    with pytest.raises(Exception, match="refused"):
+        warehouse.replace("numbers", failing)
+    assert warehouse.read("numbers").count() == 3
+    warehouse.replace("numbers", first.where("id > 0"))
+    assert (first.count(), warehouse.read("numbers").count()) == (3, 2)
+
+
+def test_a_small_batch_reads_little_of_a_long_history(spark, warehouse):
+    def orders(first, last):
+        return spark.range(first, last, 1, 1).selectExpr("format_string('SO-%07d', id) AS order_id")
+
+    log = warehouse.batches("arrivals")
+    with_history(orders(0, 1_500_000).orderBy(F.hash("order_id")).coalesce(1), log, 0, "order_id")
+    late_and_recent = orders(400_000, 400_010).union(orders(1_499_000, 1_501_000))
+    earlier = with_history(late_and_recent, log, 1, "order_id").where("NOT is_new")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(earlier.collect()) == 1_010
+    scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 1_010 <= scan.metrics().apply("numOutputRows").value() < 75_000
+
+
 def test_a_log_is_created_typed_and_keeps_earlier_rows(spark, warehouse):
     schema = "id int COMMENT 'a number'"
     warehouse.append("log", spark.range(1), schema)

@@ -12,7 +12,7 @@ from tillhouse.jobs import product_monthly
 from tillhouse.operators.frames import stack
 from tillhouse.plans import quality, silver, star
 from tillhouse.queries.inputs import open_tables
-from tillhouse.streaming import customers, returns, revenue
+from tillhouse.streaming import customers, orders, returns, revenue
 from tillhouse.streaming.quality import DAILY_QUALITY, conform_stream, live_tables, monitor_quality
 
 
@@ -59,7 +59,8 @@ def test_monthly_revenue_counts_an_order_once(
     tables, warehouse, stream, run_with_stop, after_write
 ):
     lines, known = stream("transactions"), tables.read_all("silver_orders", "silver_customers")
-    run_with_stop(lambda: revenue.track_monthly_revenue(lines, *known, warehouse), after_write)
+    inputs = lines, orders.fixed_customer_orders(*known, warehouse), known[1]
+    run_with_stop(lambda: revenue.track_monthly_revenue(*inputs, warehouse), after_write)
     expected = tables.read("agg_monthly_revenue_by_region")
     assert tuples(revenue.monthly_revenue(warehouse)) == tuples(expected)
 
@@ -77,7 +78,8 @@ def test_returns_meet_orders_whichever_is_first(
 
 def test_high_risk_begins_at_the_fifth_earliest_return(tables, warehouse, stream, run_with_stop):
     arrivals, known = stream("returns"), tables.read_all("silver_orders", "silver_customers")
-    run_with_stop(lambda: returns.track_returners(arrivals, *known, warehouse), after_write=2)
+    placed = orders.track_customer_orders(stream("orders"), stream("customers"), warehouse)
+    run_with_stop(lambda: returns.track_returners(arrivals, placed, warehouse), after_write=2)
 
     by_customer = defaultdict(list)
     matched = tables.read("silver_returns").join(star.customer_orders(*known), "order_id")

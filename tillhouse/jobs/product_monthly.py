@@ -41,6 +41,8 @@ def update_product_monthly(bronze: Tables, warehouse: Warehouse, up_to: datetime
     )
     customers = silver.conform(silver.CUSTOMERS, registrations).withColumn("is_new", is_new)
     if done is not None:
+        if all(rows.where(is_new).isEmpty() for rows in (lines, orders, registrations)):
+            return
         new_customers = KeySet(customers.where(is_new).select("customer_id"))
         touching = (lines.where(is_new), orders.where(is_new), new_customers.rows_of(orders))
         touched = KeySet(checkpoint(stack(rows.select("order_id") for rows in touching).distinct()))

@@ -1,12 +1,18 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import heapq
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASHED_ROW = 64
+_MAX_KEY_RANGES = 16
 _NO_PARTITION_LIMIT = 1 << 24
 
 
@@ -24,7 +30,8 @@ class KeySet:
     """Some keys, by which to pick the matching rows out of large tables.
 
     The keys are measured first, so they should be cheap to read again. If they fit the bound
-    they are broadcast, and a table is scanned but not shuffled. Otherwise both are shuffled.
+    they are broadcast, so a table is not shuffled, and the ranges that they span reach its scan,
+    so one that is stored in key order is mostly skipped. Otherwise both are shuffled.
     """
 
     def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -35,5 +42,18 @@ class KeySet:
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows whose values in the key columns are among the keys."""
         if self._is_small:
-            return table.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
+            nearby = table.where(self._within_ranges)
+            return nearby.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
         return lookup_join(table, self._keys.distinct(), self._keys.columns, "left_semi")
+
+    @cached_property
+    def _within_ranges(self) -> Column:
+        """A few ranges of the first key column, parted where neighbours have least in common."""
+        key = F.col(self._keys.columns[0])
+        column = self._keys.select(key).dropna().toArrow().column(0)
+        values = column.unique().sort().to_numpy(zero_copy_only=False).tolist()
+        likeness = [len(commonprefix(pair)) for pair in pairwise(map(str, values))]
+        gaps = heapq.nsmallest(_MAX_KEY_RANGES - 1, range(len(likeness)), likeness.__getitem__)
+        lasts = sorted({-1, *gaps, len(values) - 1})
+        ranges = (key.between(values[before + 1], values[last]) for before, last in pairwise(lasts))
+        return reduce(or_, ranges, F.lit(False))

@@ -95,7 +95,8 @@ class UpsertTable:
             return
 
         def stamped(rows: DataFrame) -> DataFrame:
-            return rows.select(*arrivals.columns, F.lit(batch_id).cast("bigint").alias("_batch"))
+            stamp = F.lit(batch_id).cast("bigint").alias("_batch")
+            return rows.select(*arrivals.columns, stamp).sortWithinPartitions(*self.keys)
 
         if not batches:
             self._snapshots.append(stamped(combine(arrivals)), batch_id)

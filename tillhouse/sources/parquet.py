@@ -24,5 +24,5 @@ def write(
     stored = rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(folder))
     if partition_by and not paths.matching(rows.sparkSession, folder, f"{partition_by}=*"):
         # No rows means no partitions, and so no file from which to learn the columns.
-        return write(stored.limit(0), folder, mode)
+        return write(stored.limit(0), folder, "append")
     return stored

@@ -1,6 +1,6 @@
 """Tables by name: stored under one folder, or looked up in the session's catalog."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,11 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream_name}"
 
     def exists(self, name: str) -> bool:
-        return self._is_whole(name) or bool(self.batches(name).batch_ids())
+        return bool(self._current(name) or self.batches(name).batch_ids())
 
     def read(self, name: str) -> DataFrame:
-        if self._is_whole(name):
-            return self.spark.read.parquet(paths.literal(self.folder(name)))
+        if current := self._current(name):
+            return self.spark.read.parquet(paths.literal(current))
         table = self.batches(name)
         batch_ids = table.batch_ids()
         if not batch_ids:
@@ -66,25 +66,36 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table's rows and columns, even with no rows, and return the stored table.
 
-        With a DDL ``schema``, the rows are stored under its columns, types and comments.
+        The rows go into a new version beside the old one, which is read until they are complete
+        and is never deleted. With a DDL ``schema``, the rows are stored under its columns, types
+        and comments.
         """
         if schema is not None:
             rows = rows.to(StructType.fromDDL(schema))
-        return parquet.write(rows, self.folder(name), partition_by=partition_by)
+        version = max(self._versions(name, ""), default=0) + 1
+        return parquet.write(rows, f"{self.folder(name)}/version={version}", "error", partition_by)
 
     def append(self, name: str, rows: DataFrame, schema: str) -> DataFrame:
         """Add rows to a log table, creating it under the DDL ``schema`` if it is absent."""
         declared = StructType.fromDDL(schema)
         if self.exists(name) and self.read(name).schema.simpleString() != declared.simpleString():
             raise ValueError(f"Table {name} exists with columns other than {declared.names}.")
-        return parquet.write(rows.to(declared), self.folder(name), mode="append")
+        return parquet.write(rows.to(declared), self._current(name) or self.folder(name), "append")
 
     def batches(self, name: str) -> AppendTable:
         """A table that a stream appends to."""
         return AppendTable(self.spark, self.folder(name))
 
-    def _is_whole(self, name: str) -> bool:
-        return bool(paths.matching(self.spark, self.folder(name), parquet.COMPLETE_MARKER))
+    def _current(self, name: str) -> str | None:
+        """The folder of a table's newest complete version, or of a log; None if there is none."""
+        if versions := self._versions(name, f"/{parquet.COMPLETE_MARKER}"):
+            return f"{self.folder(name)}/version={max(versions)}"
+        is_log = paths.matching(self.spark, self.folder(name), parquet.COMPLETE_MARKER)
+        return self.folder(name) if is_log else None
+
+    def _versions(self, name: str, holding: str) -> list[int]:
+        found = paths.matching(self.spark, self.folder(name), f"version=*{holding}")
+        return [int(path.removesuffix(holding).rpartition("=")[2]) for path in found]
 
 
 class CatalogTables:
@@ -111,6 +122,21 @@ def read_first(tables: Tables, candidates: Sequence[str]) -> DataFrame:
     raise MissingTableError(f"Build one of these tables first: {', '.join(candidates)}.")
 
 
+class CandidateTables:
+    """Tables that may go by other names: ``candidates`` lists, for some, those to try in order."""
+
+    def __init__(self, tables: Tables, candidates: Mapping[str, Sequence[str]] | None):
+        self.spark = tables.spark
+        self._tables = tables
+        self._candidates = candidates or {}
+
+    def exists(self, name: str) -> bool:
+        return any(map(self._tables.exists, self._candidates.get(name, [name])))
+
+    def read(self, name: str) -> DataFrame:
+        return read_first(self._tables, self._candidates.get(name, [name]))
+
+
 def publish(tables: Tables, names: Iterable[str]) -> None:
     """Make tables available to this session's SQL statements under their own names."""
     run_together(tables.spark, lambda name: tables.read(name).createOrReplaceTempView(name), names)

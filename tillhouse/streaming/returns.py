@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, times
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import KeySet
-from tillhouse.plans import silver, star
+from tillhouse.plans import silver
 from tillhouse.plans.dashboard import HIGH_RISK_RETURNS
 from tillhouse.session import checkpoint
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.arrivals import new_pairs, with_history
 from tillhouse.streaming.trigger import run_available
 
 MATCHES = "return_order_matches"
@@ -24,25 +24,14 @@ _RETURNER_KEYS = ("customer_id", "region_key")
 def match_returns_with_orders(
     bronze_returns: DataFrame, bronze_orders: DataFrame, warehouse: Warehouse
 ) -> None:
-    """Append each pair of an accepted return and its order once, when both have arrived.
-
-    Either side may be any time late, so nothing can be forgotten. A stream-stream join would
-    hold every order ever placed in executor state, with a hot order's rows in one task. Here
-    the arrivals are kept in Parquet instead, and each batch fetches those with its own order ids
-    for an ordinary join, whose skew Spark can split.
-    """
+    """Append each pair of an accepted return and its order once, when both have arrived."""
     log = warehouse.batches(f"{MATCHES}_arrivals")
 
-    def pairs(return_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
-        returns = return_rows.where("is_return").select("order_id", *_RETURN_COLUMNS)
-        orders = order_rows.where("NOT is_return").select("order_id", *_ORDER_COLUMNS)
-        return orders.join(returns, "order_id")
-
     def store_batch(rows: DataFrame, batch_id: int) -> None:
-        new = log.append(rows, batch_id)
-        earlier = KeySet(new.select("order_id")).rows_of(log.read_before(batch_id, like=new))
-        completed = pairs(new, new.unionByName(earlier)).union(pairs(earlier, new))
-        warehouse.batches(MATCHES).append(completed, batch_id)
+        known = with_history(rows, log, batch_id, "order_id")
+        orders = known.where("NOT is_return").select("order_id", *_ORDER_COLUMNS, "is_new")
+        returns = known.where("is_return").select("order_id", *_RETURN_COLUMNS, "is_new")
+        warehouse.batches(MATCHES).append(new_pairs(orders, returns, "order_id"), batch_id)
 
     sides = [
         silver.conform(silver.RETURNS, bronze_returns).select(
@@ -56,16 +45,15 @@ def match_returns_with_orders(
 
 
 def track_returners(
-    bronze_returns: DataFrame, orders: DataFrame, customers: DataFrame, warehouse: Warehouse
+    bronze_returns: DataFrame, customer_orders: DataFrame, warehouse: Warehouse
 ) -> None:
     """Keep each customer's return count, refunds and first few return times current, per region.
 
+    ``customer_orders`` is the stream from ``streaming.orders``; a return waits for its match there.
     Only as many of the earliest times are stored as make a customer high-risk. That is enough to
     tell when they became so, even if old returns arrive late, and it keeps every row small.
     """
-    context = checkpoint(
-        star.customer_orders(orders, customers).select("order_id", *_RETURNER_KEYS)
-    )
+    log = warehouse.batches(f"{RETURNERS}_arrivals")
     earliest_first = Window.partitionBy(*_RETURNER_KEYS).orderBy("ingested_at")
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -77,9 +65,10 @@ def track_returners(
         )
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
-        returns = checkpoint(rows)
-        their_orders = KeySet(returns.select("order_id")).rows_of(context)
-        matched = checkpoint(returns.join(their_orders, "order_id").drop("order_id"))
+        known = with_history(rows, log, batch_id, "order_id")
+        returns = known.where("customer_id IS NULL").drop(*_RETURNER_KEYS)
+        orders = known.where("customer_id IS NOT NULL").drop("refund_amount", "ingested_at")
+        matched = checkpoint(new_pairs(returns, orders, "order_id").drop("order_id"))
         totals = matched.groupBy(*_RETURNER_KEYS).agg(
             F.count("*").alias("return_count"),
             exact.total("refund_amount").alias("total_refund_amount"),
@@ -93,8 +82,11 @@ def track_returners(
         _returners(warehouse).merge(stack([totals, earliest]), batch_id, combine)
 
     accepted = silver.conform(silver.RETURNS, bronze_returns)
-    narrow = accepted.select("order_id", "refund_amount", "ingested_at")
-    run_available(narrow, warehouse, RETURNERS, store_batch)
+    sides = [
+        accepted.select("order_id", "refund_amount", "ingested_at"),
+        customer_orders.select("order_id", *_RETURNER_KEYS),
+    ]
+    run_available(stack(sides), warehouse, RETURNERS, store_batch)
 
 
 def high_risk_returners(warehouse: Warehouse) -> DataFrame:

@@ -1,14 +1,17 @@
 """Monthly revenue by region, kept current while order lines stream in."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, times
-from tillhouse.operators.joins import KeySet
+from tillhouse.operators.frames import stack
 from tillhouse.plans import kpis, silver, star
 from tillhouse.session import checkpoint
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.arrivals import with_history
 from tillhouse.streaming.trigger import run_available
 
 NAME = "monthly_revenue_live"
@@ -18,46 +21,50 @@ _AMOUNTS = ("total_sales", "total_profit", "total_quantity")
 
 
 def track_monthly_revenue(
-    bronze_lines: DataFrame, orders: DataFrame, customers: DataFrame, warehouse: Warehouse
+    bronze_lines: DataFrame, customer_orders: DataFrame, customers: DataFrame, warehouse: Warehouse
 ) -> None:
-    """Add a stream of order lines to the month of their order, however late they come.
+    """Add a stream of order lines to the month of their order, whichever of the two comes first.
 
-    The accepted ``orders`` and ``customers`` must be known before their lines. To count orders
-    exactly, each batch's totals per order go into a ledger table, and an order counts in the
-    batch that first has it. Unlike streaming state, the ledger costs executors no memory.
+    ``customer_orders`` is the stream from ``streaming.orders``, and the accepted ``customers`` only
+    name the regions. Both streams go into a ledger table, added up per order, and an order counts
+    in the batch that first completes it. Unlike streaming state, the ledger costs executors no
+    memory. A run without new rows reads nothing.
     """
-    placements = checkpoint(
-        star.customer_orders(orders, customers)
-        .withColumn("year_month", times.year_month(F.col("order_date")))
-        .groupBy("order_id", *_KEYS)
-        .agg(F.count("*").alias("copies"))
-    )
-    regions = checkpoint(star.dim_region(customers))
     ledger = warehouse.batches(f"{NAME}_orders")
+    regions = cache(lambda: checkpoint(star.dim_region(customers)))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return star.with_region_name(rows.groupBy(*_KEYS).agg(*kpis.summed_totals()), regions)
+        return star.with_region_name(rows.groupBy(*_KEYS).agg(*kpis.summed_totals()), regions())
 
-    def store_batch(lines: DataFrame, batch_id: int) -> None:
-        per_order = ledger.append(lines.groupBy("order_id").agg(*kpis.sales_totals()), batch_id)
-        order_ids = KeySet(per_order.select("order_id"))
-        earlier = order_ids.rows_of(ledger.read_before(batch_id, like=per_order))
-        seen = earlier.select("order_id").distinct()
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        per_order = rows.groupBy("order_id", *_KEYS).agg(
+            *kpis.sales_totals(), F.count("*").alias("copies")
+        )
+        known = with_history(per_order, ledger, batch_id, "order_id")
+        lines = known.where("year_month IS NULL").select("order_id", *_AMOUNTS, "is_new")
+        placements = known.where("year_month IS NOT NULL").selectExpr(
+            "order_id", *_KEYS, "copies", "is_new AS is_newly_placed"
+        )
         arrivals = (
-            per_order.join(seen.withColumn("was_seen", F.lit(True)), "order_id", "left")
-            .join(order_ids.rows_of(placements), "order_id")
-            .select(
-                *_KEYS,
-                F.expr("string(NULL) AS region_name"),
-                *[exact.times(name, "copies").alias(name) for name in _AMOUNTS],
-                F.expr("if(was_seen, 0L, 1L) AS order_count"),
+            lines.join(placements, "order_id")
+            .withColumns({name: exact.times(name, "copies") for name in _AMOUNTS})
+            .withColumn("is_new", F.expr("is_new OR is_newly_placed"))
+            .groupBy("order_id", *_KEYS)
+            .agg(
+                *[exact.total(name, where="is_new").alias(name) for name in _AMOUNTS],
+                F.expr("bigint(every(is_new)) AS order_count"),
             )
+            .select(*_KEYS, F.expr("string(NULL) AS region_name"), *_AMOUNTS, "order_count")
         )
         _table(warehouse).merge(arrivals, batch_id, combine, rewrite_all=True)
 
     accepted = silver.conform(silver.TRANSACTIONS, bronze_lines)
-    narrow = accepted.select("order_id", "sales_amount", "profit", "quantity")
-    run_available(narrow, warehouse, NAME, store_batch)
+    month = times.year_month(F.col("order_date")).alias("year_month")
+    sides = [
+        accepted.select("order_id", "sales_amount", "profit", "quantity"),
+        customer_orders.select("order_id", month, "region_key"),
+    ]
+    run_available(stack(sides), warehouse, NAME, store_batch)
 
 
 def monthly_revenue(warehouse: Warehouse) -> DataFrame:
