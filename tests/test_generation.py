@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,30 @@ def test_each_prompt_is_sent_once_however_often_the_result_is_read(spark, data_d
     assert replies.count() == requests.value == 60
 
 
+def test_a_restart_asks_only_for_missing_replies(spark, data_dirs, warehouse, tmp_path):
+    log = tmp_path / "requests"
+
+    def run(reply, most_requests=1_000):
+        def complete(prompt, temperature, max_tokens):
+            if log.stat().st_size >= most_requests:
+                raise ConnectionError("quota used up")
+            with log.open("a") as file:
+                file.write(".")
+            return reply
+
+        log.write_text("")
+        model = TextModel(complete, 0, max_concurrency=32, attempts=1, requests_per_batch=15)
+        replies = assistant.batch_text_generation(spark, data_dirs["awkward"], warehouse, model)
+        return Counter(text for (text,) in tuples(replies, "response_text")), log.stat().st_size
+
+    assert run("first") == ({"first": 60}, 60)
+    with pytest.raises(Exception, match="quota"):
+        run("second", most_requests=40)
+    assert set(tuples(warehouse.read("note_replies"), "response_text")) == {("first",)}
+    replies, requests = run("third")
+    assert replies["second"] >= 15 and replies["third"] == requests == 60 - replies["second"]
+
+
 def test_a_null_prompt_causes_no_request(spark):
     model = TextModel.in_process(lambda prompt, temperature, max_tokens: prompt.upper())
     prompts = literal_rows(spark, [("a",), (None,)], "prompt string")

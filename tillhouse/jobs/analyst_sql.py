@@ -1,16 +1,15 @@
 """SQL over the gold tables, written by an analyst or by a text model from a plain question."""
 
-import re
+from dataclasses import replace
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.templates import as_json
 from tillhouse.functions.text import null_if_empty
-from tillhouse.models import prompts
+from tillhouse.jobs.sql_guard import RefusedStatementError, checked_query, is_fault_of_statement
 from tillhouse.models.generation import Sampling, TextModel, with_replies
 from tillhouse.models.stand_ins import DRAFT_SQL
 from tillhouse.operators.frames import literal_rows
@@ -30,7 +29,6 @@ _OUTCOME = "statement_id string, error string, row_order bigint, result_row stri
 _STATEMENTS_IN_FLIGHT = 256
 
 _CODE_FENCE_OR_SEMICOLON = r"\A```\w*\s*|[\s;]*(?:```)?\z"
-_RUNS_CODE = re.compile(r"\b(?:try_reflect|reflect|java_method|identifier)\W*\(", re.IGNORECASE)
 
 
 def run_statement(gold: Tables, statement: str, parameters: dict | None = None) -> DataFrame:
@@ -39,32 +37,15 @@ def run_statement(gold: Tables, statement: str, parameters: dict | None = None)
     return gold.spark.sql(statement, parameters)
 
 
-def checked_query(spark: SparkSession, statement: str) -> DataFrame:
-    """A model's statement as a DataFrame, provided that it only reads the gold tables.
-
-    It is parsed as a subquery, where no command can stand. This guards against a model's
-    mistakes; against a hostile one, run the job with read-only credentials as well.
-    """
-    query = f"SELECT * FROM (\n{statement}\n)"
-    rows = spark.sql(query)
-    parsed = spark.sql(f"EXPLAIN EXTENDED {query}").first()[0].partition("== Analyzed")[0]
-    own_names = ", ".join(re.findall(r"CTE \[(.*?)\]", parsed)).lower().split(", ")
-    for name in re.findall(r"'UnresolvedRelation \[(.*?)\]", parsed):
-        if name.lower() not in (*GOLD_TABLES, *own_names):
-            raise ValueError(f"The statement reads {name}, which is not a gold table.")
-    if _RUNS_CODE.search(statement + parsed) or "ScriptTransformation" in parsed:
-        raise ValueError("The statement runs code of its own.")
-    return rows
-
-
 def answer_with_sql(
     questions: DataFrame, gold: Tables, warehouse: Warehouse, model: TextModel = DRAFT_SQL
 ) -> DataFrame:
     """Have the model write a query for each question, run it, and replace the answers table.
 
     There is one row per question and result row, with the row as JSON in ``result_row`` and its
-    position in ``row_order``. A question without result rows has one row whose ``status`` says
-    why. Equal statements run once, and one that fails does not stop the others.
+    position from 1 in ``row_order``. A question without result rows has one row whose ``status``
+    says why. Equal statements run once. A faulty statement does not stop the others, but a failure
+    of the cluster fails the job.
     """
     spark = gold.spark
     publish(gold, GOLD_TABLES)
@@ -75,13 +56,15 @@ def answer_with_sql(
     def run(numbered: tuple[int, tuple[str, str]]) -> None:
         number, (statement_id, statement) = numbered
         try:
-            result = checked_query(spark, statement).select(
+            result = checked_query(spark, statement, GOLD_TABLES).select(
                 F.lit(statement_id).alias("statement_id"),
                 F.monotonically_increasing_id().alias("row_order"),
                 as_json(F.struct("*")).alias("result_row"),
             )
             outcomes.append(result, number)
-        except (ValueError, PySparkException, Py4JJavaError) as error:
+        except (RefusedStatementError, PySparkException) as error:
+            if not is_fault_of_statement(error):
+                raise
             failure = (statement_id, str(error).strip().partition("\n")[0], None, None)
             outcomes.append(literal_rows(spark, [failure], _OUTCOME), number)
 
@@ -95,7 +78,11 @@ def answer_with_sql(
         .when(F.expr("result_row IS NULL"), "no_rows")
         .otherwise("answered")
     )
-    answers = drafts.join(outcomes.read(outcomes.batch_ids(), layout), "statement_id", "left")
+    results = outcomes.read(outcomes.batch_ids(), layout)
+    answers = _with_results(drafts, results).unionByName(
+        drafts.join(results.select("statement_id").distinct(), "statement_id", "left_anti"),
+        allowMissingColumns=True,
+    )
     return warehouse.replace(
         ANSWERS,
         answers.select(
@@ -110,14 +97,32 @@ def answer_with_sql(
     )
 
 
+def _with_results(drafts: DataFrame, results: DataFrame) -> DataFrame:
+    """Each draft with its statement's rows, counted from 1.
+
+    A row's id holds the number of the partition that wrote it. Joining by that number too spreads a
+    large answer over as many tasks as computed it.
+    """
+    partition = F.coalesce(F.shiftright("row_order", 33), F.lit(0))
+    placed = results.withColumn("partition", partition)
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("statement_id").orderBy("partition"))
+    shifts = placed.groupBy("statement_id", "partition").agg(
+        (so_far - F.max("row_order")).alias("shift")
+    )
+    parts = drafts.join(shifts, "statement_id")
+    return placed.join(parts, ["statement_id", "partition"]).withColumn(
+        "row_order", F.col("row_order") + F.col("shift")
+    )
+
+
 def _draft_statements(questions: DataFrame, model: TextModel) -> DataFrame:
     spark = questions.sparkSession
     tables = [
         f"{name}({', '.join(map(' '.join, spark.table(name).dtypes))})" for name in GOLD_TABLES
     ]
-    prompt = F.concat(F.lit(prompts.template(INSTRUCTIONS + "\n".join(tables), "")), "question")
+    sampling = replace(SAMPLING, system=INSTRUCTIONS + "\n".join(tables))
     statement = null_if_empty(F.regexp_replace("reply", _CODE_FENCE_OR_SEMICOLON, ""))
-    return with_replies(questions, prompt, model, SAMPLING, "reply").select(
+    return with_replies(questions, F.col("question"), model, sampling, "reply").select(
         "question_id",
         "question",
         statement.alias("statement"),

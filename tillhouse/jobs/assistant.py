@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.templates import as_json, render
-from tillhouse.models import prompts
 from tillhouse.models.encoding import Encoder, embedding, hashed_words, unit_vectors
 from tillhouse.models.generation import Sampling, TextModel, with_replies
+from tillhouse.models.journal import ReplyJournal
 from tillhouse.models.stand_ins import QUOTE_BEST_DOCUMENT
 from tillhouse.operators.similarity import Search, nearest
 from tillhouse.plans import documents
-from tillhouse.sources.warehouse import Tables, Warehouse, read_first
+from tillhouse.session import checkpoint
+from tillhouse.sources.batches import AppendTable
+from tillhouse.sources.warehouse import CandidateTables, Tables, Warehouse
 
 HITS_PER_QUESTION = 12
 NO_ANSWER = "The retrieved documents do not hold enough to answer this question."
@@ -32,12 +35,12 @@ HISTORY_SCHEMA = """
     asked_at timestamp
 """
 
-SAMPLING = Sampling(temperature=0.0, max_tokens=700)
-PROMPT = prompts.template(
+INSTRUCTIONS = (
     "The facts below are all you know about this retailer, most relevant first. Use them to answer "
-    "the question that follows them, giving the figures you rely on. If they fall short, say so.",
-    "{context}\n\nQuestion: {question}",
+    "the question that follows them, giving the figures you rely on. If they fall short, say so."
 )
+SAMPLING = Sampling(temperature=0.0, max_tokens=700, system=INSTRUCTIONS)
+PROMPT = "{context}\n\nQuestion: {question}"
 
 
 def gold_corpus(gold: Tables, candidates: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -45,17 +48,16 @@ def gold_corpus(gold: Tables, candidates: Mapping[str, Sequence[str]] | None = N
 
     ``candidates`` may list, for a gold table, the names to try in its place, in order.
     """
-
-    def read(name: str) -> DataFrame:
-        return read_first(gold, (candidates or {}).get(name, [name]))
-
+    read = CandidateTables(gold, candidates).read
     return documents.corpus(
         documents.product_documents(read("dim_product"), read("agg_product_region_monthly")),
         documents.vendor_documents(read("dim_vendor"), read("agg_vendor_return_rate")),
     )
 
 
-def grounded_answers(questions: DataFrame, hits: DataFrame, model: TextModel) -> DataFrame:
+def grounded_answers(
+    questions: DataFrame, hits: DataFrame, model: TextModel, journal: ReplyJournal | None = None
+) -> DataFrame:
     """Each question with its ``hits`` in rank order, their ``context`` and the model's ``answer``.
 
     ``hits`` has a few rows per ``question_id``, with ``hit_rank`` and ``text``. A question
@@ -69,7 +71,7 @@ def grounded_answers(questions: DataFrame, hits: DataFrame, model: TextModel) ->
         .withColumn("context", F.array_join("hits.text", "\n\n"))
     )
     prompt = F.when(F.array_size("hits") > 0, render(PROMPT))
-    return with_replies(contexts, prompt, model, SAMPLING, "answer", if_empty=NO_ANSWER)
+    return with_replies(contexts, prompt, model, SAMPLING, "answer", NO_ANSWER, journal)
 
 
 def answer_and_log(
@@ -79,22 +81,46 @@ def answer_and_log(
     model: TextModel = QUOTE_BEST_DOCUMENT,
     encoder: Encoder = hashed_words,
     now: datetime | None = None,
+    encoder_name: str | None = None,
 ) -> DataFrame:
-    """Answer each question from the corpus, append it to the history, and return the new rows."""
+    """Answer each question from the corpus, append it to the history, and return the new rows.
+
+    Given an ``encoder_name``, vectors are kept under it and only new texts are encoded. Without
+    one the corpus is encoded on the fly, which is faster for an encoder as cheap as the stand-in.
+    """
     questions = questions.select("question_id", "question")
-    search = Search(HITS_PER_QUESTION, ("doc_id", "text"), encode=partial(unit_vectors, encoder))
+    search = Search(HITS_PER_QUESTION, ("doc_id", "text"))
+    if encoder_name:
+        corpus = _with_stored_vectors(corpus, encoder, warehouse.batches(f"vectors_{encoder_name}"))
+    else:
+        search = replace(search, encode=partial(unit_vectors, encoder))
     vectors = questions.select("question_id", embedding("question", encoder).alias("embedding"))
-    answers = grounded_answers(questions, nearest(vectors, corpus, search), model)
 
     run_id = uuid.uuid4().hex
     retrieved = F.transform("hits", lambda hit: hit.dropFields("hit_rank"))
-    logged = answers.withColumns(
-        {
-            "query_id": render(run_id + "-{question_id}"),
-            "run_id": F.lit(run_id),
-            "hit_count": F.array_size("hits"),
-            "retrieved_documents": as_json(retrieved),
-            "asked_at": F.lit(now or datetime.now(UTC)),
-        }
-    )
-    return warehouse.append(HISTORY, logged, HISTORY_SCHEMA).where(F.col("run_id") == run_id)
+    with ReplyJournal(warehouse, HISTORY) as journal:
+        answers = grounded_answers(questions, nearest(vectors, corpus, search), model, journal)
+        logged = answers.withColumns(
+            {
+                "query_id": render(run_id + "-{question_id}"),
+                "run_id": F.lit(run_id),
+                "hit_count": F.array_size("hits"),
+                "retrieved_documents": as_json(retrieved),
+                "asked_at": F.lit(now or datetime.now(UTC)),
+            }
+        )
+        return warehouse.append(HISTORY, logged, HISTORY_SCHEMA).where(F.col("run_id") == run_id)
+
+
+def _with_stored_vectors(corpus: DataFrame, encoder: Encoder, table: AppendTable) -> DataFrame:
+    """The corpus with each text's ``embedding``, after adding those that the table lacks."""
+    keyed = checkpoint(corpus.withColumn("text_hash", F.sha2(F.concat_ws("", "text"), 256)))
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        texts = rows.dropDuplicates(["text_hash"])
+        return texts.select("text_hash", embedding("text", encoder).alias("embedding"))
+
+    batch_id = max(table.batch_ids(), default=-1) + 1
+    known = table.read_before(batch_id, like=encoded(keyed))
+    added = table.append(encoded(keyed.join(known, "text_hash", "left_anti")), batch_id)
+    return keyed.join(known.union(added), "text_hash").drop("text_hash")

@@ -9,6 +9,7 @@ from tillhouse.functions.codes import lookup
 from tillhouse.functions.templates import MISSING, render
 from tillhouse.models import prompts
 from tillhouse.models.generation import Sampling, TextModel, with_replies
+from tillhouse.models.journal import ReplyJournal
 from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import quality, silver
@@ -25,12 +26,15 @@ REPORT_SCHEMA = """
     generated_at timestamp
 """
 
-SAMPLING = Sampling(temperature=0.2, max_tokens=600)
-PROMPT = prompts.template(
+NO_EXPLANATION = "The model wrote no explanation. These rows are missing from all reports."
+INSTRUCTIONS = (
     "Some records were kept out of this retailer's reporting because they failed a check. In three "
     "or four sentences, tell a finance reader which figures may be off as a result and what the "
-    "sending system should correct. Name the count, the field and the issue type exactly as given.",
-    prompts.fact_lines(["entity_name", "field_affected", "issue_type", "rejected_record_count"]),
+    "sending system should correct. Name the count, the field and the issue type exactly as given."
+)
+SAMPLING = Sampling(temperature=0.2, max_tokens=600, system=INSTRUCTIONS)
+PROMPT = prompts.fact_lines(
+    ["entity_name", "field_affected", "issue_type", "rejected_record_count"]
 )
 
 _FIELD_OF_TOKEN = {
@@ -63,8 +67,10 @@ def publish_audit_report(
     now: datetime | None = None,
 ) -> DataFrame:
     """Replace the audit report, with one model request per issue, and return it as stored."""
-    explained = with_replies(
-        quarantine_issues(tables), render(PROMPT), model, SAMPLING, "ai_business_impact_explanation"
-    )
-    report = explained.withColumn("generated_at", F.lit(now or datetime.now(UTC)))
-    return warehouse.replace(REPORT, report, REPORT_SCHEMA)
+    issues, column = quarantine_issues(tables), "ai_business_impact_explanation"
+    with ReplyJournal(warehouse, REPORT) as journal:
+        explained = with_replies(
+            issues, render(PROMPT), model, SAMPLING, column, NO_EXPLANATION, journal
+        )
+        report = explained.withColumn("generated_at", F.lit(now or datetime.now(UTC)))
+        return warehouse.replace(REPORT, report, REPORT_SCHEMA)

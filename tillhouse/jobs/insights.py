@@ -1,13 +1,13 @@
 """Executive insights: KPI payloads summarised by a text model, which sees aggregates only."""
 
 import uuid
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.templates import render
-from tillhouse.models import prompts
 from tillhouse.models.generation import Sampling, TextModel, with_raw_replies, with_replies
 from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.operators.frames import stack
@@ -45,14 +45,17 @@ INSIGHTS = {
 }
 
 NO_SUMMARY = "The model wrote no summary. The figures are in the payload."
-SAMPLING = Sampling(temperature=0.25, max_tokens=650)
-SUMMARY_PROMPT = prompts.template(
-    "The board meets tomorrow and the topic is {insight_type}. In four to six sentences, say what "
+SAMPLING = Sampling(
+    temperature=0.25,
+    max_tokens=650,
+    system="The board meets tomorrow on the topic named last. In four to six sentences, say what "
     "stands out, what is at risk and what to decide. Quote no figure that is not in the facts.",
-    "{kpi_payload_json}",
 )
-ASSESSMENT_PROMPT = prompts.template(
-    "Say in two or three sentences whether these retail figures look healthy, and why.", "{payload}"
+SUMMARY_PROMPT = "{kpi_payload_json}\n\nTopic: {insight_type}"
+ASSESSMENT = replace(
+    SAMPLING,
+    system="Say in two or three sentences whether these retail figures look healthy, and why.",
+    is_required=True,
 )
 
 
@@ -84,6 +87,9 @@ def log_insights(
 
 
 def assess(snapshot: DataFrame, model: TextModel = RESTATE_FACTS) -> DataFrame:
-    """A snapshot with the model's unparsed assessment of its ``payload``, requested once."""
-    prompt = render(ASSESSMENT_PROMPT)
-    return checkpoint(with_raw_replies(snapshot, prompt, model, SAMPLING, "raw_ai_response"))
+    """A snapshot with the model's unparsed assessment of its ``payload``, requested once.
+
+    An empty reply is asked for again, and fails the job when the model's attempts are used up.
+    """
+    payload = F.col("payload")
+    return checkpoint(with_raw_replies(snapshot, payload, model, ASSESSMENT, "raw_ai_response"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.templates import render
 from tillhouse.models import prompts
 from tillhouse.models.generation import Sampling, TextModel, with_replies
+from tillhouse.models.journal import ReplyJournal
 from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.plans import risk
 from tillhouse.sources.warehouse import Tables, Warehouse
@@ -55,13 +56,12 @@ PROFILE_LINES = prompts.fact_lines(
 )
 
 NO_BRIEF = "The model wrote no brief. Start from the rules that this customer broke."
-SAMPLING = Sampling(temperature=0.1, max_tokens=700)
-PROMPT = prompts.template(
+INSTRUCTIONS = (
     "An investigator is about to open this customer's case and has two minutes to prepare. Point "
     "out what looks suspicious, quoting the values. Then give the innocent readings of the same "
-    "values, and end with the one thing to verify first. A score is a lead, not proof.",
-    PROFILE_LINES,
+    "values, and end with the one thing to verify first. A score is a lead, not proof."
 )
+SAMPLING = Sampling(temperature=0.1, max_tokens=700, system=INSTRUCTIONS)
 
 
 def flagged_customers(gold: Tables) -> DataFrame:
@@ -77,8 +77,10 @@ def publish_investigation_queue(
     now: datetime | None = None,
 ) -> DataFrame:
     """Replace the queue, with one paced model request per flagged row, and return it as stored."""
-    briefed = with_replies(
-        flagged_customers(gold), render(PROMPT), model, SAMPLING, "ai_investigation_brief", NO_BRIEF
-    )
-    queue = briefed.withColumn("generated_at", F.lit(now or datetime.now(UTC)))
-    return warehouse.replace(QUEUE, queue, QUEUE_SCHEMA)
+    flagged, prompt = flagged_customers(gold), render(PROFILE_LINES)
+    with ReplyJournal(warehouse, QUEUE) as journal:
+        briefed = with_replies(
+            flagged, prompt, model, SAMPLING, "ai_investigation_brief", NO_BRIEF, journal
+        )
+        queue = briefed.withColumn("generated_at", F.lit(now or datetime.now(UTC)))
+        return warehouse.replace(QUEUE, queue, QUEUE_SCHEMA)

@@ -1,9 +1,11 @@
 """Sending a column of prompts to a text model, from the executors."""
 
+import inspect
 import json
 import sys
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,44 +13,58 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.models.journal import ReplyJournal
+from tillhouse.models.prompts import FACTS_HEADING
 from tillhouse.models.replies import with_reply_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class EmptyReplyError(RuntimeError):
+    """The model returned nothing where a reply is required."""
+
+
 @dataclass(frozen=True)
 class Sampling:
-    """The settings of a request."""
+    """The settings of a job's requests, with its standing instructions as the ``system`` message.
+
+    Where a reply ``is_required``, an empty one counts as a failed attempt.
+    """
 
     temperature: float
     max_tokens: int
+    system: str = ""
+    is_required: bool = False
 
 
 @dataclass(frozen=True)
 class TextModel:
     """A caller's model, and how gently to treat it. The defaults suit a hosted service.
 
-    ``complete(prompt, temperature, max_tokens)`` runs on the executors and returns text, or
-    content blocks as a list or dict. At most ``max_concurrency`` tasks call it, or all if that
-    is None, each pausing ``pause_seconds`` after a request. A request that raises is tried
-    ``attempts`` times before its task fails.
+    ``complete(prompt, temperature, max_tokens, system)`` runs on the executors and returns text,
+    or content blocks as a list or dict. A function without the parameter ``system`` finds those
+    instructions at the start of its prompt. At most ``max_concurrency`` requests are under way, or
+    one per task if that is None, each followed by a pause of ``pause_seconds``. A request that
+    raises is tried ``attempts`` times before its task fails. Jobs that keep a journal commit their
+    replies in batches of about ``requests_per_batch``.
     """
 
-    complete: Callable[[str, float, int], str | list | dict | None]
+    complete: Callable[..., str | list | dict | None]
     pause_seconds: float = 0.3
     max_concurrency: int | None = 8
     attempts: int = 3
+    requests_per_batch: int = 2_000
 
     @classmethod
     def in_process(cls, complete: Callable) -> "TextModel":
-        """A model that runs inside the tasks and so needs no pacing."""
+        """A model that runs inside the tasks and so needs neither pacing nor a journal."""
         return cls(complete, pause_seconds=0.0, max_concurrency=None, attempts=1)
 
     def ask(self, prompt: str, sampling: Sampling) -> str | None:
         """One raw reply, with content blocks written as JSON."""
         for attempt in range(1, self.attempts + 1):
             try:
-                reply = self.complete(prompt, sampling.temperature, sampling.max_tokens)
+                reply = self._request(prompt, sampling)
                 break
             except Exception:
                 if attempt == self.attempts:
@@ -60,17 +76,45 @@ class TextModel:
             return reply
         return json.dumps(reply, ensure_ascii=False)
 
+    def _request(self, prompt: str, sampling: Sampling) -> str | list | dict | None:
+        apart = {}
+        if "system" in inspect.signature(self.complete).parameters:
+            apart = {"system": sampling.system}
+        elif sampling.system:
+            prompt = sampling.system + FACTS_HEADING + prompt
+        reply = self.complete(prompt, sampling.temperature, sampling.max_tokens, **apart)
+        if sampling.is_required and not (reply.strip() if isinstance(reply, str) else reply):
+            raise EmptyReplyError("The model returned an empty reply.")
+        return reply
+
 
 def with_raw_replies(
-    rows: DataFrame, prompt: Column, model: TextModel, sampling: Sampling, name: str
+    rows: DataFrame,
+    prompt: Column,
+    model: TextModel,
+    sampling: Sampling,
+    name: str,
+    journal: ReplyJournal | None = None,
 ) -> DataFrame:
     """Add the model's unparsed reply to each row's prompt. A null prompt causes no request.
 
-    Every action on the result asks the model again, so store it once and read it back.
+    With a ``journal``, a paced model is asked now, and only for the replies that it lacks.
+    Otherwise every action on the result asks the model again, so store it once and read it back.
     """
-    if model.max_concurrency:
-        rows = rows.repartition(model.max_concurrency)
-    return rows.withColumn(name, _reply_function(model, sampling)(prompt))
+    if not model.max_concurrency:
+        return rows.withColumn(name, _reply_function(model, sampling)(prompt))
+
+    # Requests mostly wait, so a few tasks with several threads each can use a high limit.
+    tasks = min(model.max_concurrency, rows.sparkSession.sparkContext.defaultParallelism)
+    reply = _reply_function(model, sampling, threads=model.max_concurrency // tasks)
+    if journal is None:
+        return rows.repartition(tasks).withColumn(name, reply(prompt))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return requests.repartition(tasks).withColumn("reply", reply("prompt"))
+
+    asked = F.struct(prompt.alias("prompt"), F.lit(repr(sampling)), F.struct("*"))
+    return journal.with_replies(rows, asked, answer, model.requests_per_batch, name)
 
 
 def with_replies(
@@ -80,9 +124,10 @@ def with_replies(
     sampling: Sampling,
     name: str,
     if_empty: str = "",
+    journal: ReplyJournal | None = None,
 ) -> DataFrame:
     """As ``with_raw_replies``, but with each reply's plain text, or ``if_empty`` if it has none."""
-    replied = with_raw_replies(rows, prompt, model, sampling, "_raw_reply")
+    replied = with_raw_replies(rows, prompt, model, sampling, "_raw_reply", journal)
     texts = with_reply_text(replied, "_raw_reply", name).drop("_raw_reply")
     return texts.replace("", if_empty, subset=name) if if_empty else texts
 
@@ -92,14 +137,17 @@ def register_model(spark: SparkSession, name: str, model: TextModel, sampling: S
     spark.udf.register(name, _reply_function(model, sampling))
 
 
-def _reply_function(model: TextModel, sampling: Sampling) -> Callable[[Column], Column]:
+def _reply_function(
+    model: TextModel, sampling: Sampling, threads: int = 1
+) -> Callable[[Column | str], Column]:
     """Marked nondeterministic, so that the optimizer neither repeats nor moves a request."""
 
+    def ask(prompt: str | None) -> str | None:
+        return None if prompt is None else model.ask(prompt, sampling)
+
     def model_reply(prompts: pa.Array) -> pa.Array:
-        replies = [
-            None if prompt is None else model.ask(prompt, sampling)
-            for prompt in prompts.to_pylist()
-        ]
-        return pa.array(replies, pa.string())
+        with ThreadPoolExecutor(threads) as pool:
+            replies = (pool.map if threads > 1 else map)(ask, prompts.to_pylist())
+            return pa.array(list(replies), pa.string())
 
     return F.arrow_udf(model_reply, "string").asNondeterministic()

@@ -2,14 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 
+# Parts the instructions from the facts for a model that takes no system message.
 FACTS_HEADING = "\n\nFacts:\n"
 
 
-def template(instructions: str, facts: str) -> str:
-    """A prompt template. Only ``facts`` may carry data, which keeps it apart from instructions."""
-    return instructions + FACTS_HEADING + facts
-
-
 def fact_lines(columns: Iterable[str], decimals: Mapping[str, int] | None = None) -> str:
     """Template lines of the form ``name: {name}``, some with a fixed number of decimals."""
     specs = {name: f":.{count}f" for name, count in (decimals or {}).items()}

@@ -15,7 +15,12 @@ def with_reply_text(rows: DataFrame, raw_reply: str, name: str) -> DataFrame:
     A JSON array gives its strings and text blocks, joined by blank lines, but not its reasoning.
     A JSON object gives its ``text`` or else its ``content``. Broken JSON gives its first complete
     text block. Whatever yields nothing that way is returned as it is, stripped.
+
+    Spark's parser takes JSON as broken beyond 1,000 levels of nesting, 1,000 digits in a number or
+    20 million characters in a string. It accepts a repeated key only under a session setting, which
+    is therefore switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     content, parsed, found = F.col("_content"), F.col("_parsed"), F.col("_found")
     readings = (
         _joined_blocks(parsed),

@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 
 from tillhouse.functions.codes import REGIONS
 from tillhouse.models.generation import TextModel
-from tillhouse.models.prompts import FACTS_HEADING
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,6 +32,27 @@ FROM agg_vendor_return_rate
 WHERE contains('{words}', trim(regexp_replace(lower(vendor_name), r'(?U)\\W+', ' ')))
 ORDER BY vendor_id, vendor_name"""
 
+_WORST_VENDOR = """
+SELECT vendor_id, vendor_name, refund_to_sales_ratio
+FROM agg_vendor_return_rate
+ORDER BY refund_to_sales_ratio DESC, vendor_id, vendor_name LIMIT 1"""
+
+_SLOW_MOVERS = """
+SELECT region_name, product_id, sales, quantity FROM (
+  SELECT *, percent_rank() OVER (PARTITION BY region_name ORDER BY sales, quantity) AS place
+  FROM (SELECT region_name, product_id, round(sum(total_sales), 6) AS sales,
+               round(sum(total_quantity), 6) AS quantity
+        FROM agg_product_region_monthly WHERE {filters} GROUP BY region_name, product_id))
+WHERE place <= 0.2 ORDER BY region_name, sales, product_id"""
+
+_TOP_CATEGORIES = """
+SELECT category, round(sum(total_sales), 2) AS sales
+FROM agg_product_region_monthly
+JOIN (SELECT product_id, min(coalesce({columns})) AS category FROM dim_product GROUP BY product_id)
+USING (product_id)
+WHERE {filters}
+GROUP BY category ORDER BY sales DESC, category LIMIT 10"""
+
 # Phrases in a question about products, with the grouping and ending of the statement for it.
 _PRODUCT_QUESTIONS = {
     "barely moving|slow": ("product_id", "ORDER BY sales, product_id LIMIT 10"),
@@ -47,19 +67,14 @@ def _blocks(text: str) -> list[dict]:
     return [reasoning, {"type": "text", "text": text}]
 
 
-def _facts(prompt: str) -> str:
-    return prompt.partition(FACTS_HEADING)[2] or prompt
-
-
 def _in_words(column_name: str) -> str:
     """Without the parts that hold digits, which a reader would take for figures."""
     return " ".join(filter(str.isalpha, column_name.split("_")))
 
 
-def _restate(prompt: str, temperature: float, max_tokens: int) -> list[dict]:
-    facts = _facts(prompt)
+def _restate(facts: str, temperature: float, max_tokens: int, system: str) -> list[dict]:
     if facts.startswith("{"):
-        values = json.loads(facts, parse_int=str, parse_float=str)
+        values, _ = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode(facts)
         pairs = [(name, value) for name, value in values.items() if isinstance(value, str)]
     else:
         pairs = re.findall(r"^(\w+): (.*)$", facts, re.MULTILINE)
@@ -67,8 +82,8 @@ def _restate(prompt: str, temperature: float, max_tokens: int) -> list[dict]:
     return _blocks(" ".join(sentences) or "There are no figures to report.")
 
 
-def _quote(prompt: str, temperature: float, max_tokens: int) -> list[dict] | str:
-    best_document = _facts(prompt).partition("\n\n")[0].strip()
+def _quote(facts: str, temperature: float, max_tokens: int, system: str) -> list[dict] | str:
+    best_document = facts.partition("\n\n")[0].strip()
     return best_document and _blocks(f"The closest document says: {best_document}")
 
 
@@ -76,17 +91,25 @@ def _fingerprint(prompt: str, temperature: float, max_tokens: int) -> list[dict]
     return _blocks(f"{len(prompt)}:{hashlib.sha256(prompt.encode()).hexdigest()}")
 
 
-def _draft_sql(prompt: str, temperature: float, max_tokens: int) -> list[dict] | str:
-    instructions, _, question = prompt.partition(FACTS_HEADING)
+def _draft_sql(question: str, temperature: float, max_tokens: int, system: str) -> list[dict] | str:
     words = " ".join(re.findall(r"\w+", question.lower()))
+    if re.search("vendor.* highest (return|refund) rate", words):
+        return _blocks(_WORST_VENDOR)
     if re.search("refund|keep buying", words):
         return _blocks(_NAMED_VENDORS.format(words=words))
-    columns = re.findall(r"\b(product_name|categories|category|sub_category) string", instructions)
-    filters = [_NAMED_PRODUCTS.format(columns=", ".join(columns), words=words)]
+    filters = ["true"]
     if regions := [f"'{region}'" for region in REGIONS if region.lower() in words.split()]:
         filters.append(f"region_name IN ({', '.join(regions)})")
     if month := re.search(r"\d{4}-\d\d", question):
         filters.append(f"year_month = '{month[0]}'")
+    categories = sorted(re.findall(r"\b(categories|category|sub_category) string", system))
+    if "products are slow" in words:
+        return _blocks(_SLOW_MOVERS.format(filters=" AND ".join(filters)))
+    if re.search("(top|best).* categories", words):
+        columns = ", ".join([*categories, "'unknown'"])
+        return _blocks(_TOP_CATEGORIES.format(columns=columns, filters=" AND ".join(filters)))
+    columns = ", ".join(["product_name", *categories])
+    filters.append(_NAMED_PRODUCTS.format(columns=columns, words=words))
     for phrases, (group, ending) in _PRODUCT_QUESTIONS.items():
         if re.search(phrases, words):
             where = " AND ".join(filters)
@@ -103,5 +126,5 @@ QUOTE_BEST_DOCUMENT = TextModel.in_process(_quote)
 # Gives the prompt's length and SHA-256, which shows that each prompt arrived whole.
 FINGERPRINT = TextModel.in_process(_fingerprint)
 
-# Fills one of two SQL statements by keywords, and has no reply to other questions.
+# Fills one of a few SQL statements by keywords, and has no reply to other questions.
 DRAFT_SQL = TextModel.in_process(_draft_sql)
