@@ -72,11 +72,11 @@ def test_documents_can_be_encoded_while_they_are_searched(spark, questions_per_b
 def test_the_index_visits_as_many_cells_as_recall_needs(spark, spread, most_visited):
     rng = np.random.default_rng(1)
     topics = rng.normal(size=(40, 32))
-    vectors = topics[rng.integers(40, size=6040)] + spread * rng.normal(size=(6040, 32))
+    vectors = topics[rng.integers(40, size=6300)] + spread * rng.normal(size=(6300, 32))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    documents = vector_table(spark, "doc_id", vectors[80:])
+    documents = vector_table(spark, "doc_id", vectors[340:])
     examples = vector_table(spark, "question_id", vectors[:40])
-    unseen = vector_table(spark, "question_id", vectors[40:80])
+    unseen = vector_table(spark, "question_id", vectors[40:340])
 
     index = build_index(documents, examples, k=12, dimensions=32)
 
@@ -93,6 +93,15 @@ def test_approximate_retrieval_is_close_to_exact_and_repeatable(spark, data_dirs
     assert tuples(first) == tuples(second)
 
 
+def test_a_second_search_reuses_the_stored_index(spark, data_dirs, warehouse, monkeypatch):
+    first = assistant.approx_top_k_retrieval(spark, data_dirs["small"], warehouse=warehouse)
+    monkeypatch.setattr(assistant, "build_index", lambda *_: 1 / 0)
+    second = assistant.approx_top_k_retrieval(spark, data_dirs["small"], warehouse=warehouse)
+    assert tuples(first) == tuples(second)
+    with pytest.raises(ZeroDivisionError):
+        assistant.approx_top_k_retrieval(spark, data_dirs["awkward"], warehouse=warehouse)
+
+
 def test_an_empty_index_finds_nothing(spark, data_dirs):
     assert assistant.approx_top_k_retrieval(spark, data_dirs["empty"]).count() == 0
 

@@ -1,14 +1,16 @@
 """Approximate top-k search: documents are filed under cells, and questions visit only some.
 
-This is an inverted-file index. The cells are k-means clusters of a bounded training sample. How
-many of them a question must visit depends on how clustered the vectors are, so that number is
-measured on the sample rather than fixed. Unclustered vectors simply end up searched in full.
+This is an inverted-file index. The cells are k-means clusters of all documents, fitted from sums
+that each task makes of its own. How many cells a question must visit depends on how clustered the
+vectors are, so that number is measured against an exact search rather than fixed. Unclustered
+vectors simply end up searched in full.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +24,22 @@ from tillhouse.session import checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CELLS = 2048
 TARGET_RECALL = 0.98
 
-_TRAINING_VECTORS_PER_CELL = 32
-_TRAINING_STEPS = 6
-_CALIBRATION_QUESTIONS = 256
+_TRAINING_STEPS = 3
+_SCORES_AT_ONCE = 1 << 22
+# Coordinates are summed as whole numbers of this unit, which no order of addition can change.
+_COORDINATE_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells' centres, the training vectors in each, and how many cells a question visits."""
+    """The cells' centres, the number of documents in each, and how many cells a question visits."""
 
     centres: np.ndarray
     sizes: np.ndarray
     probes: int
 
-    def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each usable document its nearest ``cell``."""
-        for rows, vectors in map(finite_vectors, batches):
-            if len(rows):
-                yield rows.append_column("cell", _nearest_centre(vectors, self.centres))
-
     def plan_visits(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
         """Give each usable question its nearest ``cells``, and more until they hold k documents."""
         for rows, vectors in map(finite_vectors, batches):
@@ -69,33 +65,28 @@ def build_index(
     k: int,
     dimensions: int,
     target_recall: float = TARGET_RECALL,
+    cell_count: int | None = None,
 ) -> CellIndex:
-    """File every document, with probes set so that the examples reach the target recall.
+    """File every document, with probes set so that all the examples reach the target recall.
 
-    The documents come out grouped by cell, a large cell spread over several partitions, so that
-    once they are stored a search skips the row groups of cells that nobody visits.
+    There are ``cell_count`` cells, by default the square root of the number of documents, and only
+    their centres are ever collected. The documents come out grouped by cell, a large cell spread
+    over several partitions, so that once they are stored a search skips those that nobody visits.
     """
-    corpus_size = documents.count()
-    cell_count = min(MAX_CELLS, math.isqrt(corpus_size) + 1)
-    sample = _training_sample(documents, corpus_size, cell_count * _TRAINING_VECTORS_PER_CELL)
-    examples = example_questions.orderBy(F.xxhash64("question_id"), "question_id")
-    _, asked = finite_vectors(examples.limit(_CALIBRATION_QUESTIONS).toArrow())
-
-    if len(sample):
-        centres = _cluster(sample, cell_count)
-        homes = _nearest_centre(sample, centres)
-        sizes = np.bincount(homes, minlength=len(centres))
-        cells = Cells(centres, sizes, _probes(asked, sample, homes, centres, k, target_recall))
-    else:
-        cells = Cells(np.zeros((1, dimensions)), np.zeros(1, np.int64), probes=1)
-
+    cell_count = cell_count or math.isqrt(documents.count()) + 1
+    centres = _fit_centres(documents, cell_count, dimensions)
     schema = documents.withColumn("cell", F.lit(None).cast("bigint")).schema
-    filed = documents.mapInArrow(cells.file, schema)
+    filed = checkpoint(documents.mapInArrow(partial(_file, centres), schema))
+
+    sizes = np.zeros(len(centres), np.int64)
+    cells, counts = filed.groupBy("cell").count().toArrow().columns
+    sizes[cells.to_numpy()] = counts
+    probes = _probes(example_questions, filed, centres, k, target_recall)
     described = {
-        "cell": np.arange(len(cells.centres)),
-        "centre": list(cells.centres),
-        "size": cells.sizes,
-        "probes": np.full(len(cells.centres), cells.probes),
+        "cell": np.arange(len(centres)),
+        "centre": list(centres),
+        "size": sizes,
+        "probes": np.full(len(centres), probes),
     }
     return CellIndex(
         filed.hint("rebalance", "cell").sortWithinPartitions("cell"),
@@ -118,43 +109,54 @@ def search_index(index: CellIndex, questions: DataFrame, k: int) -> DataFrame:
     return nearest(visits, documents, Search(k, pairing=_by_cell)).drop("cell")
 
 
-def _training_sample(documents: DataFrame, corpus_size: int, size: int) -> np.ndarray:
-    """The vectors whose ids have the lowest hashes, which are the same on every run."""
-    id_hash = F.xxhash64("doc_id")
-    share = 2 * size / max(corpus_size, 1)
-    candidates = documents.where(id_hash / 2.0**64 + 0.5 <= share)
-    return finite_vectors(candidates.orderBy(id_hash, "doc_id").limit(size).toArrow())[1]
+def _fit_centres(documents: DataFrame, cell_count: int, dimensions: int) -> np.ndarray:
+    """Spherical k-means from the documents with the lowest hashes. Empty cells are dropped."""
+    seeds = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(cell_count).toArrow()
+    centres = _unit(finite_vectors(seeds)[1]).reshape(-1, dimensions)
+    for _ in range(_TRAINING_STEPS if len(centres) else 0):
+        task_sums = documents.select("embedding").mapInArrow(
+            partial(_sum_by_cell, centres), "coordinate bigint, total bigint"
+        )
+        coordinates, totals = task_sums.groupBy("coordinate").sum("total").toArrow().columns
+        sums = np.zeros(centres.shape)
+        sums.flat[coordinates.to_numpy()] = totals
+        if sums.any():
+            centres = _unit(sums[sums.any(axis=1)])
+    return centres if len(centres) else np.zeros((1, dimensions))
+
+
+def _sum_by_cell(
+    centres: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(centres.shape, np.int64)
+    for rows, vectors in map(finite_vectors, batches):
+        if len(rows):
+            counted = np.rint(_unit(vectors) / _COORDINATE_UNIT).astype(np.int64)
+            np.add.at(sums, _nearest_centre(vectors, centres), counted)
+    yield pa.record_batch({"coordinate": np.flatnonzero(sums), "total": sums[sums != 0]})
 
 
-def _cluster(sample: np.ndarray, cell_count: int) -> np.ndarray:
-    """Spherical k-means. Cells that run empty are dropped."""
-    centres = _unit(sample[:cell_count])
-    for _ in range(_TRAINING_STEPS):
-        homes = _nearest_centre(sample, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, homes, sample)
-        centres = _unit(sums[np.unique(homes)])
-    return centres
+def _file(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, vectors in map(finite_vectors, batches):
+        if len(rows):
+            yield rows.append_column("cell", _nearest_centre(vectors, centres))
 
 
 def _probes(
-    asked: np.ndarray,
-    sample: np.ndarray,
-    homes: np.ndarray,
-    centres: np.ndarray,
-    k: int,
-    target_recall: float,
+    questions: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, target_recall: float
 ) -> int:
-    """How many nearest cells hold the target share of the questions' true hits in the sample.
+    """How many nearest cells hold the target share of the questions' exact hits."""
 
-    Hits in a sample lie further off than hits in the whole corpus, so this errs on the safe side.
-    """
-    if not len(asked):
-        return len(centres)
-    true_hits = np.argsort(-asked @ sample.T, axis=1, kind="stable")[:, :k]
-    cell_places = np.argsort(_centres_by_closeness(asked, centres), axis=1)
-    needed = np.take_along_axis(cell_places, homes[true_hits], axis=1) + 1
-    return int(np.quantile(needed, target_recall, method="higher"))
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, vectors in map(finite_vectors, batches):
+            for part in _parts(len(rows), centres):
+                closeness = vectors[part] @ centres.T
+                own = np.take_along_axis(closeness, rows["cell"].to_numpy()[part, None], axis=1)
+                yield pa.record_batch({"place": (closeness >= own).sum(axis=1)})
+
+    hits = nearest(questions, filed, Search(k)).join(questions, "question_id")
+    needed = hits.select("cell", "embedding").mapInArrow(places, "place bigint")
+    return math.ceil(needed.agg(F.percentile("place", target_recall)).first()[0] or len(centres))
 
 
 def _by_cell(questions: pa.Table, documents: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
@@ -171,8 +173,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(vectors, len(vectors) // 4096 + 1)
-    return np.concatenate([np.argmax(chunk @ centres.T, axis=1) for chunk in chunks])
+    parts = _parts(len(vectors), centres)
+    return np.concatenate([np.argmax(vectors[part] @ centres.T, axis=1) for part in parts])
+
+
+def _parts(rows: int, centres: np.ndarray) -> list[slice]:
+    step = _SCORES_AT_ONCE // len(centres) + 1
+    return [slice(start, start + step) for start in range(0, rows, step)]
 
 
 def _centres_by_closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The product assistant and its parts: documents, embeddings, retrieval and text generation."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,14 @@ from tillhouse.jobs.assistant import HITS_PER_QUESTION
 from tillhouse.jobs.refresh import refresh_gold
 from tillhouse.models.encoding import Encoder, embedding, hashed_words
 from tillhouse.models.generation import Sampling, TextModel, register_model, with_replies
+from tillhouse.models.journal import ReplyJournal
 from tillhouse.models.replies import with_reply_text
 from tillhouse.models.stand_ins import DRAFT_SQL, FINGERPRINT, QUOTE_BEST_DOCUMENT
 from tillhouse.operators.cell_index import CellIndex, build_index, search_index
 from tillhouse.operators.similarity import Search, nearest, with_dimensions
 from tillhouse.plans import documents
-from tillhouse.queries.inputs import open_tables
+from tillhouse.queries.inputs import gold_tables, open_tables
+from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
 # The size of the vectors that are stored with the questions and notes.
@@ -52,15 +56,19 @@ def approx_top_k_retrieval(
     k: int = HITS_PER_QUESTION,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Store an index of the notes, and find nearly the k closest to each question through it."""
+    """Find nearly the k closest notes to each question, through an index kept in the warehouse.
+
+    The index is built again only when the notes' files or ``k`` have changed.
+    """
     questions, notes = _stored_vectors(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
-    index = build_index(notes.drop("text"), questions, k, STORED_DIMENSIONS)
-    stored = CellIndex(
-        warehouse.replace("note_index", index.documents),
-        warehouse.replace("note_index_cells", index.cells),
-    )
-    return search_index(stored, questions, k)
+    built_from = f"{Dataset(spark, data_dir).fingerprint('indexed_notes')}_{k}"
+    tables = [f"note_index_{built_from}", f"note_index_cells_{built_from}"]
+    if not all(map(warehouse.exists, tables)):
+        index = build_index(notes.drop("text"), questions, k, STORED_DIMENSIONS)
+        for name, rows in zip(tables, (index.documents, index.cells)):
+            warehouse.replace(name, rows)
+    return search_index(CellIndex(*map(warehouse.read, tables)), questions, k)
 
 
 def grounded_answers(
@@ -72,10 +80,12 @@ def grounded_answers(
     """Store and return each question's answer from the text of its closest notes alone."""
     hits = nearest(*_stored_vectors(spark, data_dir), Search(HITS_PER_QUESTION))
     questions = open_tables(spark, data_dir).read("analyst_questions")
-    answers = assistant.grounded_answers(questions, hits, model).select(
-        "question_id", "question", F.col("hits.doc_id").alias("doc_ids"), "context", "answer"
-    )
-    return (warehouse or Warehouse.scratch(spark)).replace("grounded_answers", answers)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    with ReplyJournal(warehouse, "grounded_answers") as journal:
+        answers = assistant.grounded_answers(questions, hits, model, journal).select(
+            "question_id", "question", F.col("hits.doc_id").alias("doc_ids"), "context", "answer"
+        )
+        return warehouse.replace("grounded_answers", answers)
 
 
 def product_qa_history(
@@ -84,12 +94,12 @@ def product_qa_history(
     warehouse: Warehouse | None = None,
     model: TextModel = QUOTE_BEST_DOCUMENT,
     encoder: Encoder = hashed_words,
+    candidates: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Answer every question from the gold tables' documents, and return what was logged."""
-    tables = open_tables(spark, data_dir)
     logged = assistant.answer_and_log(
-        tables.read("analyst_questions"),
-        assistant.gold_corpus(tables),
+        open_tables(spark, data_dir).read("analyst_questions"),
+        assistant.gold_corpus(gold_tables(spark, data_dir, warehouse, candidates)),
         warehouse or Warehouse.scratch(spark),
         model,
         encoder,
@@ -119,10 +129,11 @@ def batch_text_generation(
 ) -> DataFrame:
     """Store and return the model's reply to every note. SQL can then call it as ``text_model``."""
     register_model(spark, "text_model", model, sampling)
-    notes = open_tables(spark, data_dir).read("indexed_notes")
-    replies = with_replies(notes, F.col("doc_text"), model, sampling, "response_text")
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace("note_replies", replies.select("doc_id", "response_text"))
+    notes = open_tables(spark, data_dir).read("indexed_notes").select("doc_id", "doc_text")
+    warehouse, prompt = warehouse or Warehouse.scratch(spark), F.col("doc_text")
+    with ReplyJournal(warehouse, "note_replies") as journal:
+        replies = with_replies(notes, prompt, model, sampling, "response_text", journal=journal)
+        return warehouse.replace("note_replies", replies.select("doc_id", "response_text"))
 
 
 def extract_response_text(spark: SparkSession, data_dir: str) -> DataFrame:

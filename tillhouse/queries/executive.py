@@ -6,20 +6,9 @@ from tillhouse.jobs import insights
 from tillhouse.models.generation import TextModel
 from tillhouse.models.stand_ins import RESTATE_FACTS
 from tillhouse.plans import executive
-from tillhouse.queries.inputs import open_tables
+from tillhouse.queries.inputs import gold_tables, open_tables
 from tillhouse.sources.warehouse import Warehouse
 
-_SALES_FOR_KPI_TABLES = (
-    "order_id",
-    "year_month",
-    "product_id",
-    "vendor_id",
-    "region_key",
-    "sales_amount",
-    "quantity",
-    "profit",
-)
-
 
 def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions by sales, profit, orders and margin, with the best seller and weakest margin."""
@@ -86,9 +75,7 @@ def executive_insight_log(
     model: TextModel = RESTATE_FACTS,
 ) -> DataFrame:
     """Append the three payloads and their summaries to the insight log, and return those rows."""
-    gold = open_tables(spark, data_dir)
-    gold.pin(fact_sales=gold.read("fact_sales").select(*_SALES_FOR_KPI_TABLES))
-    gold.substitute(order_sales=gold.read("fact_sales"))
+    gold = gold_tables(spark, data_dir, warehouse)
     logged = insights.log_insights(gold, warehouse or Warehouse.scratch(spark), model)
     return logged.drop("run_id", "generated_at")
 

@@ -1,11 +1,44 @@
 """Opening a folder of inputs."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import SparkSession
 
-from tillhouse.plans.gold import LiveTables
+from tillhouse.plans.gold import KPI_TABLES, LiveTables
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import CandidateTables, Tables, Warehouse
+
+_SALES_FOR_KPI_TABLES = (
+    "order_id",
+    "year_month",
+    "product_id",
+    "vendor_id",
+    "region_key",
+    "sales_amount",
+    "quantity",
+    "profit",
+)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> LiveTables:
     """The folder's own tables, and the silver and gold tables that follow from them."""
     return LiveTables(Dataset(spark, data_dir))
+
+
+def gold_tables(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    candidates: Mapping[str, Sequence[str]] | None = None,
+) -> Tables:
+    """For a job that reads several KPI tables: the warehouse's own if it has them.
+
+    Otherwise they follow from the folder through one narrow stored fact, so that its order lines
+    are scanned and joined once.
+    """
+    stored = warehouse and CandidateTables(warehouse, candidates)
+    if stored and all(map(stored.exists, KPI_TABLES)):
+        return stored
+    gold = open_tables(spark, data_dir)
+    gold.pin(fact_sales=gold.read("fact_sales").select(*_SALES_FOR_KPI_TABLES))
+    return gold.substitute(order_sales=gold.read("fact_sales"))

@@ -1,6 +1,7 @@
 """A read-only folder of Parquet inputs, such as an extract of bronze handed over for analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources import paths
 from tillhouse.sources.warehouse import MissingTableError
@@ -21,6 +22,12 @@ class Dataset:
             raise MissingTableError(f"There is no {self._file_name(name)} in {self.folder}.")
         return self.spark.read.parquet(paths.literal(f"{self.folder}/{self._file_name(name)}"))
 
+    def fingerprint(self, name: str) -> str:
+        """Hexadecimal digits that change whenever one of the table's files does."""
+        described = (f"_metadata.file_{field}" for field in ("path", "size", "modification_time"))
+        files = self.read(name).select(F.xxhash64(*described).alias("file")).distinct()
+        return files.agg(F.hex(F.bit_xor("file"))).first()[0] or "0"
+
     @staticmethod
     def _file_name(name: str) -> str:
         layer, _, feed = name.partition("_")
