@@ -110,3 +110,26 @@ def test_scenarios_move_each_metric_by_their_levers(spark, data_dirs):
         if row["scenario"] == "boom":
             expected = in_a_boom[row["metric"]](expected)
         assert row["scenario_value"] == pytest.approx(expected)
+
+
+def test_each_requested_scenario_is_projected_over_its_own_horizon(spark, data_dirs):
+    asked = records(open_tables(spark, data_dirs["small"]).read("planning_scenarios"))
+    horizons = {row["scenario_id"]: row["horizon_months"] for row in asked}
+    projected = forecasts.forecast_scenarios(spark, data_dirs["small"])
+    months = projected.select("scenario_id", "year_month").distinct().groupBy("scenario_id").count()
+    expected = {key: ahead or 12 for key, ahead in horizons.items() if ahead != 0}
+    assert dict(tuples(months)) == expected
+    assert projected.where("metric IN ('sales', 'refunds') AND scenario_value < 0").isEmpty()
+
+
+def test_a_backtest_for_a_chosen_region_and_horizon_shows_the_facts(spark, data_dirs):
+    rows = records(forecasts.regional_sales_forecast(spark, data_dirs["medium"], 2, ["West"]))
+    revenue = open_tables(spark, data_dirs["medium"]).read("agg_monthly_revenue_by_region")
+    west = dict(tuples(revenue.where("region_key = 2"), "year_month", "total_sales"))
+    backtest = [row for row in rows if row["row_kind"] == "backtest"]
+    first_tested = min(row["year_month"] for row in backtest)
+    before = [sold for month, sold in west.items() if month < first_tested]
+    assert [row["region_key"] for row in rows] == [2] * 4
+    for row in backtest:
+        assert row["actual_sales"] == west[row["year_month"]]
+        assert row["baseline_sales"] == pytest.approx(sum(before) / len(before))

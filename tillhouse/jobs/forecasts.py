@@ -1,19 +1,30 @@
 """Publishing the forecasts and scenario projections as tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import stack
 from tillhouse.plans import forecasts, silver
-from tillhouse.plans.forecasts import SCENARIOS, Scenario
 from tillhouse.sources.warehouse import Tables, Warehouse
 
 
 def publish_forecasts(
-    tables: Tables, warehouse: Warehouse, scenarios: Sequence[Scenario] = SCENARIOS
+    tables: Tables,
+    warehouse: Warehouse,
+    scenarios: DataFrame | None = None,
+    horizon: int | None = None,
+    regions: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Replace the three forecast tables from the silver and gold ones, and return them by name."""
+    """Replace the three forecast tables from the silver and gold ones, and return them by name.
+
+    ``horizon`` and ``regions`` apply to the sales and return forecasts; scenarios have their own.
+    """
+    chosen = {"horizon": horizon} if horizon else {}
+
+    def regional(plan: Callable, facts: DataFrame, month: int | None) -> DataFrame:
+        rows = plan(facts, month, **chosen)
+        return forecasts.in_regions(rows, tables.read("dim_region"), regions)
 
     def last_month(entity: silver.Entity) -> int | None:
         names = (entity.silver_table, entity.quarantine_table)
@@ -21,17 +32,17 @@ def publish_forecasts(
         return forecasts.last_complete_month(deliveries)
 
     sales, returns = tables.read("fact_sales"), tables.read("fact_return")
-    sales_month = last_month(silver.TRANSACTIONS)
+    sales_month, returns_month = last_month(silver.TRANSACTIONS), last_month(silver.RETURNS)
     results = {
-        "regional_sales_forecast": forecasts.regional_sales(sales, sales_month),
-        "return_volume_forecast": forecasts.return_volume(returns, last_month(silver.RETURNS)),
+        "regional_sales_forecast": regional(forecasts.regional_sales, sales, sales_month),
+        "return_volume_forecast": regional(forecasts.return_volume, returns, returns_month),
         "forecast_scenarios": forecasts.scenario_projections(
             sales,
             returns,
             tables.read("dim_region"),
             tables.read("dim_vendor"),
             sales_month,
-            scenarios,
+            forecasts.scenario_table(tables.spark) if scenarios is None else scenarios,
         ),
     }
     return {name: warehouse.replace(name, rows) for name, rows in results.items()}

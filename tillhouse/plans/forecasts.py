@@ -1,16 +1,20 @@
 """Forecasts of sales and returns, and projections under an analyst's what-if scenarios."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, times
 from tillhouse.operators.forecasting import forecast
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.plans.star import with_region_name
 
+DEFAULT_HORIZON = 12
+
+_LEVERS = ("customers", "basket", "price", "unit_cost", "return_rate")
+
 
 @dataclass(frozen=True)
 class Scenario:
@@ -18,22 +22,17 @@ class Scenario:
 
     ``customers`` is the number who buy and ``basket`` how much each buys. ``price`` and
     ``unit_cost`` are per item sold, and ``return_rate`` is refunds as a share of sales.
+    The changes hold in each of the next ``horizon_months``, without compounding.
     """
 
-    name: str
+    name: str | None
     customers: float = 0.0
     basket: float = 0.0
     price: float = 0.0
     unit_cost: float = 0.0
     return_rate: float = 0.0
-
-    def as_factors(self) -> Column:
-        """A struct of the scenario's name and a multiplier for each change."""
-        changes = {lever: change for lever, change in asdict(self).items() if lever != "name"}
-        if min(changes.values()) < -1:
-            raise ValueError(f"Scenario {self.name} lowers something by more than all of it.")
-        factors = [F.lit(1.0 + change).alias(lever) for lever, change in changes.items()]
-        return F.struct(F.lit(self.name).alias("scenario"), *factors)
+    horizon_months: int = DEFAULT_HORIZON
+    scenario_id: int | None = None
 
 
 SCENARIOS = (
@@ -44,6 +43,24 @@ SCENARIOS = (
 )
 
 
+def scenario_table(spark: SparkSession, scenarios: Sequence[Scenario] = SCENARIOS) -> DataFrame:
+    """Scenarios under the columns in which analysts hand them in."""
+    changes = ", ".join(f"{lever}_change double" for lever in _LEVERS)
+    schema = f"scenario_name string, {changes}, horizon_months int, scenario_id bigint"
+    return literal_rows(spark, map(astuple, scenarios), schema)
+
+
+def in_regions(forecast_rows: DataFrame, regions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of the named regions, or all if none is named.
+
+    Regions borrow their yearly pattern from each other, so they are picked after forecasting.
+    """
+    if not names:
+        return forecast_rows
+    chosen = regions.where(F.col("region_name").isin(*names))
+    return forecast_rows.join(F.broadcast(chosen), "region_key", "left_semi")
+
+
 def last_complete_month(bronze: DataFrame) -> int | None:
     """The month before that of a feed's latest delivery; None if nothing was delivered."""
     return bronze.agg(times.month_number(times.utc_date(F.max("ingested_at"))) - 1).first()[0]
@@ -69,15 +86,29 @@ def scenario_projections(
     regions: DataFrame,
     vendors: DataFrame,
     last_month: int | None,
-    scenarios: Sequence[Scenario] = SCENARIOS,
-    horizon: int = 12,
+    scenarios: DataFrame,
 ) -> DataFrame:
     """Monthly projections for each scenario, beside the forecast that they start from.
 
     Segments get sales, profit and margin; vendors get sales, refunds and refund rate; regions
     get their number of buying customers. Cost is sales less recorded profit, so margins compare
     with those of the dashboard.
+
+    ``scenarios`` is a short table like that of ``scenario_table``. A null change is no change, none
+    takes away more than everything, and a null horizon is a year.
     """
+    factors = [
+        F.expr(f"greatest(1 + coalesce({lever}_change, 0), 0) AS {lever}") for lever in _LEVERS
+    ]
+    months_ahead = F.coalesce("horizon_months", F.lit(DEFAULT_HORIZON))
+    horizon = max(scenarios.agg(F.max(months_ahead)).first()[0] or 0, 1)
+    first_month = F.lit((last_month or 0) + 1)
+    by_month = scenarios.where(months_ahead > 0).select(
+        "scenario_id",
+        F.col("scenario_name").alias("scenario"),
+        *factors,
+        F.explode(F.sequence(first_month, first_month + months_ahead - 1)).alias("month"),
+    )
     series = ["subject", "subject_key", "measure"]
     history = _scenario_history(sales, returns, regions)
     expected = (
@@ -108,8 +139,9 @@ def scenario_projections(
     ).agg(F.min("vendor_name").alias("vendor_name"))
     return (
         expected.join(vendor_names, ["subject", "subject_key"], "left")
-        .select("*", F.inline(F.array(*[scenario.as_factors() for scenario in scenarios])))
+        .join(by_month, "month")
         .select(
+            "scenario_id",
             "scenario",
             "subject",
             "subject_key",

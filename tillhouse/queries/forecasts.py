@@ -5,28 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import forecasts
-from tillhouse.plans.forecasts import SCENARIOS, Scenario, last_complete_month
+from tillhouse.plans.forecasts import Scenario, last_complete_month
 from tillhouse.queries.inputs import open_tables
 
 
-def regional_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's sales for the next six months, with a backtest on the last six."""
+def regional_sales_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 6, regions: Sequence[str] = ()
+) -> DataFrame:
+    """The sales of all or some regions in the next months, with a backtest on as many."""
     read = open_tables(spark, data_dir).read
     last_month = last_complete_month(read("bronze_transactions"))
-    return forecasts.regional_sales(read("order_sales"), last_month)
+    rows = forecasts.regional_sales(read("order_sales"), last_month, horizon)
+    return forecasts.in_regions(rows, read("dim_region"), regions)
 
 
-def return_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's number of returns for the next quarter, with a backtest on the last one."""
+def return_volume_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 3, regions: Sequence[str] = ()
+) -> DataFrame:
+    """The returns of all or some regions in the next months, with a backtest on as many."""
     read = open_tables(spark, data_dir).read
-    return forecasts.return_volume(read("fact_return"), last_complete_month(read("bronze_returns")))
+    last_month = last_complete_month(read("bronze_returns"))
+    rows = forecasts.return_volume(read("fact_return"), last_month, horizon)
+    return forecasts.in_regions(rows, read("dim_region"), regions)
 
 
 def forecast_scenarios(
-    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS
+    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = ()
 ) -> DataFrame:
-    """Next year's segment margins, vendor sales and buying customers under each scenario."""
+    """Segment margins, vendor sales and buying customers under each scenario, month by month.
+
+    Without ``scenarios``, those in the folder's ``planning_scenarios`` are projected, or the
+    standard ones if it has no such table.
+    """
     gold = open_tables(spark, data_dir)
+    if not scenarios and gold.exists("planning_scenarios"):
+        asked = gold.read("planning_scenarios")
+    else:
+        asked = forecasts.scenario_table(spark, scenarios or forecasts.SCENARIOS)
     read = gold.pin(order_sales=gold.read("order_sales").drop("order_id")).read
     return forecasts.scenario_projections(
         read("order_sales"),
@@ -34,5 +49,5 @@ def forecast_scenarios(
         read("dim_region"),
         read("dim_vendor"),
         last_complete_month(read("bronze_transactions")),
-        scenarios,
+        asked,
     )
