@@ -1,15 +1,20 @@
 """The command line from landed files to reports. All files are made up for the test."""
 
 import csv
+import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests import samples
 from tests.support import tuples
 from tillhouse.cli import main
 from tillhouse.jobs.product_monthly import product_monthly
+from tillhouse.sources import parquet
+from tillhouse.streaming.returns import high_risk_returners
 from tillhouse.streaming.revenue import monthly_revenue
 
+CUSTOMER = "customer_id,segment,region\nC1,Consumer,"
 LINE_HEADER = "order_id,product_id,sales,quantity,payment_type\n"
 FILES = {
     "orders_1.csv": "order_id,customer_id,vendor_id,ship_mode,order_purchase_date\n"
@@ -54,3 +59,26 @@ def test_every_job_runs_on_a_new_warehouse(warehouse, tmp_path, capsys):
     assert "reject_rate" in run("update", landing)
     for table in (monthly_revenue(warehouse), product_monthly(warehouse)):
         assert tuples(table, "total_sales", "order_count") == [(15.0, 1)]
+
+
+def test_updates_wait_for_late_orders_and_customers(warehouse, tmp_path, monkeypatch):
+    refunds = [{"order_id": "O1", "amount": "2", "return_date": "2024-03-09", "reason": "Torn"}] * 5
+    deliveries = [
+        {"transactions_1.csv": FILES["transactions_1.csv"], "returns_1.json": json.dumps(refunds)},
+        {"orders_1.csv": FILES["orders_1.csv"], "customers_1.csv": CUSTOMER + "East"},
+        {"customers_2.csv": CUSTOMER + "West", "transactions_2.csv": LINE_HEADER + "O1,P,5,1,card"},
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for files in deliveries:
+        for name, text in files.items():
+            (landing / name).write_text(text)
+        main(["--warehouse", warehouse.root, "update", str(landing)])
+
+    revenue = tuples(monthly_revenue(warehouse), "region_name", "total_sales", "order_count")
+    assert revenue == [("East", 15.0, 1), ("West", 15.0, 1)]
+    returners = tuples(high_risk_returners(warehouse), "region_key", "total_refund_amount")
+    assert returners == [(1, 10.0), (2, 10.0)]
+
+    monkeypatch.setattr(parquet, "write", lambda *_: pytest.fail("An idle run stored something."))
+    main(["--warehouse", warehouse.root, "update", str(landing)])

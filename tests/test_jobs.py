@@ -12,12 +12,15 @@ from tests.support import records, tuples
 from tillhouse.jobs import analyst_sql, assistant, audit, insights, investigations
 from tillhouse.jobs.dashboard import refresh_dashboard
 from tillhouse.jobs.refresh import refresh_gold, refresh_silver
+from tillhouse.jobs.reports import refresh_reports
 from tillhouse.models.generation import TextModel
 from tillhouse.operators.frames import literal_rows, stack
-from tillhouse.plans import quality, silver
+from tillhouse.plans import executive, quality, silver
 from tillhouse.plans.dashboard import Selection, StarSlice
 from tillhouse.queries import assistant as assistant_queries
+from tillhouse.queries import executive as executive_queries
 from tillhouse.queries.inputs import open_tables
+from tillhouse.session import settings
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.feeds import LINEAGE
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
@@ -88,7 +91,7 @@ def test_partitioning_by_month_keeps_all_rows_and_columns(spark, data_dirs, ware
     expected = live.read("fact_sales")
     assert tuples(warehouse.read("fact_sales"), *expected.columns) == tuples(expected)
     assert counts["fact_sales"] == expected.count()
-    months = Path(warehouse.folder("fact_sales")).glob("year_month=*")
+    months = Path(warehouse.folder("fact_sales")).glob("version=1/year_month=*")
     assert len(list(months)) == expected.select("year_month").distinct().count()
 
 
@@ -230,6 +233,10 @@ def test_a_models_statements_run_apart_and_only_on_gold(spark, stored, warehouse
         "SELECT raise_error(region_name) FROM dim_region": "failed",
         "SELECT (SELECT max(id) FROM payroll) FROM dim_region": "failed",
         f"SELECT * FROM parquet.`{stored.folder('silver_customers')}`": "failed",
+        "WITH payroll AS (SELECT * FROM payroll) SELECT * FROM payroll": "failed",
+        "SELECT * FROM range(9) CROSS JOIN range(9)": "failed",
+        "SELECT count(*) FROM fact_sales, fact_return": "failed",
+        "SELECT region_key / n FROM dim_region, (SELECT count(*) n FROM dim_date)": "answered",
         "SELECT reflect/* hidden */('java.lang.System', 'nanoTime')": "failed",
         "SELECT TRANSFORM(region_key) USING 'cat' FROM dim_region": "failed",
     }
@@ -242,9 +249,128 @@ def test_a_models_statements_run_apart_and_only_on_gold(spark, stored, warehouse
     assert dict(tuples(answers, "question", "status")) == outcomes
     rows = tuples(answers.where("question_id = 0"), "row_order", "result_row")
     assert [json.loads(row)["region_key"] for _, row in rows] == [99, 5, 4, 3, 2, 1]
+    assert [position for position, _ in rows] == [1, 2, 3, 4, 5, 6]
     assert spark.catalog.tableExists("dim_region")
 
 
+def ask_by_sql(stored, warehouse, *questions, **model):
+    table = literal_rows(stored.spark, enumerate(questions), "question_id bigint, question string")
+    return analyst_sql.answer_with_sql(table, stored, warehouse, **model)
+
+
+def test_a_large_answer_is_numbered_through_and_written_by_many_tasks(spark, stored, warehouse):
+    statement = (
+        "SELECT region_key * 10000 + n AS n FROM dim_region "
+        "LATERAL VIEW explode(sequence(0, 9999)) AS n ORDER BY 1"
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, as_if_large):
+        model = TextModel.in_process(lambda *_: statement)
+        answers = ask_by_sql(stored, warehouse, "Count.", model=model)
+    positions, rows = zip(*tuples(answers, "row_order", "result_row"))
+    numbers = [json.loads(row)["n"] for row in rows]
+    assert positions == tuple(range(1, 60_001)) and numbers == sorted(numbers)
+    assert answers.groupBy("_metadata.file_name").count().where("count > 30000").isEmpty()
+
+
+def test_a_failure_of_the_storage_is_not_blamed_on_the_statement(stored, warehouse):
+    class Vanishing(Warehouse):
+        def read(self, name):
+            return regions if name == "dim_region" else stored.read(name)
+
+    regions = warehouse.replace("dim_region", stored.read("dim_region"))
+    for file in Path(warehouse.folder("dim_region")).rglob("*.parquet"):
+        file.unlink()
+    model = TextModel.in_process(lambda *_: "SELECT * FROM dim_region")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ask_by_sql(Vanishing(stored.spark, stored.root), warehouse, "Regions?", model=model)
+
+
+def test_the_stand_in_answers_the_usual_questions_as_the_gold_tables_do(stored, warehouse):
+    answers = ask_by_sql(
+        stored,
+        warehouse,
+        "What products are slow-moving in the West?",
+        "Name the vendor with the highest return rate.",
+        "List the East's top-selling categories.",
+    )
+    slow, (vendor,), categories = (
+        [json.loads(row) for (row,) in tuples(answers.where(f"question_id = {n}"), "result_row")]
+        for n in range(3)
+    )
+    monthly = stored.read("agg_product_region_monthly")
+    ranked = executive.slow_moving_products(executive.product_totals(monthly))
+    flagged = ranked.where("region_name = 'West' AND slow_moving_flag")
+    assert sorted((row["product_id"],) for row in slow) == tuples(flagged, "product_id")
+    ratios = tuples(stored.read("agg_vendor_return_rate"), "refund_to_sales_ratio")
+    assert (vendor["refund_to_sales_ratio"],) == ratios[-1]
+    listed = monthly.join(stored.read("dim_product"), "product_id", "semi")
+    east = listed.where("region_name = 'East'")
+    sold = sum(sales for (sales,) in tuples(east, "total_sales"))
+    assert sum(row["sales"] for row in categories) == pytest.approx(sold, abs=0.1)
+
+
+def test_all_reports_run_with_system_messages_and_fallback_names(spark, stored, warehouse):
+    def complete(prompt, temperature, max_tokens, system):
+        return system[:12] if system and system not in prompt else None
+
+    questions = literal_rows(spark, [(1, "Tea?"), (2, "")], "question_id bigint, question string")
+    options = {
+        "model": TextModel.in_process(complete),
+        "candidates": {"fact_return": ["returns_fact", "fact_return"]},
+    }
+    first, second = (
+        tuples(refresh_reports(stored, questions, warehouse, **options)) for _ in range(2)
+    )
+    issues, flagged = audit.quarantine_issues(stored), investigations.flagged_customers(stored)
+    issue_counts = [count for (count,) in tuples(issues, "rejected_record_count")]
+    scores = [score for (score,) in tuples(flagged, "anomaly_score")]
+    assert first == second and first[1:] == [
+        (audit.REPORT, len(issue_counts), sum(issue_counts), len(issue_counts)),
+        (investigations.QUEUE, len(scores), sum(scores), len(scores)),
+        (assistant.HISTORY, 2, 24, 2),
+    ]
+    assert tuples(warehouse.read(insights.LOG), "executive_summary") == [("The board me",)] * 6
+    assert warehouse.read(audit.REPORT).count() == len(issue_counts)
+    with pytest.raises(MissingTableError, match="returns_fact"):
+        refresh_reports(stored, questions, warehouse, candidates={"fact_return": ["returns_fact"]})
+
+
+def test_a_named_encoder_sees_each_text_once(spark, warehouse):
+    encoded = spark.sparkContext.accumulator(0)
+
+    def encoder(texts):
+        encoded.add(sum(text.startswith("note") for text in texts))
+        return [[len(text), 1] for text in texts]
+
+    questions = literal_rows(spark, [(1, "Why?")], "question_id bigint, question string")
+    for size in (20, 25):
+        corpus = spark.range(size).selectExpr("string(id) AS doc_id", "'note ' || id AS text")
+        logged = assistant.answer_and_log(
+            questions, corpus, warehouse, encoder=encoder, encoder_name="lengths"
+        )
+        assert tuples(logged, "hit_count") == [(12,)] and encoded.value == size
+
+
+def test_insights_from_raw_tables_equal_those_from_stored_ones(spark, stored, data_dirs):
+    from_raw = executive_queries.executive_insight_log(spark, data_dirs["awkward"])
+    from_stored = executive_queries.executive_insight_log(spark, data_dirs["empty"], stored)
+    assert tuples(from_raw) == tuples(from_stored)
+
+
+def test_an_assessment_is_never_empty(stored):
+    snapshot = executive.revenue_snapshot(stored.read("agg_monthly_revenue_by_region"))
+    (row,) = records(insights.assess(snapshot))
+    assert json.loads(row["payload"])["top_region"] in row["raw_ai_response"]
+    with pytest.raises(Exception, match="empty reply"):
+        insights.assess(snapshot, TextModel.in_process(lambda *_: " "))
+
+
 def test_the_stand_in_writes_valid_sql_for_realistic_questions(spark, data_dirs):
     answers = records(assistant_queries.natural_language_sql_answers(spark, data_dirs["small"]))
     statuses = {row["question_id"]: row["status"] for row in answers}

@@ -12,6 +12,7 @@ from tillhouse.jobs import analyst_sql, assistant, audit, insights, investigatio
 from tillhouse.jobs.dashboard import refresh_dashboard
 from tillhouse.jobs.forecasts import publish_forecasts
 from tillhouse.jobs.refresh import refresh
+from tillhouse.jobs.reports import refresh_reports
 from tillhouse.models.encoding import hashed_words
 from tillhouse.models.generation import TextModel
 from tillhouse.plans import quality, silver
@@ -22,8 +23,8 @@ from tillhouse.sources.bronze import Bronze, import_history, stream_bronze
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.export import export_csv
 from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import customers, returns, revenue
+from tillhouse.sources.warehouse import CandidateTables, Warehouse
+from tillhouse.streaming import customers, orders, returns, revenue
 from tillhouse.streaming.ingest import ingest
 from tillhouse.streaming.quality import DAILY_QUALITY, conform_stream, monitor_quality
 
@@ -62,12 +63,13 @@ def _update(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     ingest(arguments.landing, warehouse)
     tables = LiveTables(Bronze(warehouse))
     streams = {name: stream_bronze(warehouse, feed) for name, feed in FEEDS.items()}
-    known = tables.read("silver_orders"), tables.read("silver_customers")
     monitor_quality(streams, warehouse)
     conform_stream(silver.TRANSACTIONS, streams["transactions"], warehouse)
     customers.upsert_customers(streams["customers"], warehouse)
-    revenue.track_monthly_revenue(streams["transactions"], *known, warehouse)
-    returns.track_returners(streams["returns"], *known, warehouse)
+    placed = orders.track_customer_orders(streams["orders"], streams["customers"], warehouse)
+    registrations = tables.read("silver_customers")
+    revenue.track_monthly_revenue(streams["transactions"], placed, registrations, warehouse)
+    returns.track_returners(streams["returns"], placed, warehouse)
     returns.match_returns_with_orders(streams["returns"], streams["orders"], warehouse)
     product_monthly.update_product_monthly(tables, warehouse, datetime.now(UTC))
     return warehouse.read(DAILY_QUALITY).orderBy(F.desc("ingest_date"), "entity")
@@ -81,32 +83,47 @@ def _audit(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
 
 def _investigate(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """publish the return-fraud investigation queue"""
-    queue = investigations.publish_investigation_queue(warehouse, warehouse, **_model(arguments))
+    gold = _gold(warehouse, arguments)
+    queue = investigations.publish_investigation_queue(gold, warehouse, **_model(arguments))
     shown = queue.select("customer_id", "anomaly_score", "rules_violated")
     return shown.orderBy(F.desc("anomaly_score"))
 
 
 def _insights(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """append three executive summaries to the insight log"""
-    logged = insights.log_insights(warehouse, warehouse, **_model(arguments))
+    logged = insights.log_insights(_gold(warehouse, arguments), warehouse, **_model(arguments))
     return logged.select("insight_type", "headline_value", "executive_summary")
 
 
 def _ask(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """answer a table of questions from retrieved documents, or by generated SQL"""
     questions = warehouse.spark.read.parquet(arguments.questions)
+    gold = _gold(warehouse, arguments)
     if arguments.by_sql:
-        return analyst_sql.answer_with_sql(questions, warehouse, warehouse, **_model(arguments))
+        return analyst_sql.answer_with_sql(questions, gold, warehouse, **_model(arguments))
     logged = assistant.answer_and_log(
         questions,
-        assistant.gold_corpus(warehouse),
+        assistant.gold_corpus(gold),
         warehouse,
         encoder=arguments.encoder,
+        encoder_name=arguments.encoder_name,
         **_model(arguments),
     )
     return logged.select("question", "answer")
 
 
+def _reports(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    """run audit, investigate, ask and insights in turn"""
+    return refresh_reports(
+        _gold(warehouse, arguments),
+        warehouse.spark.read.parquet(arguments.questions),
+        warehouse,
+        encoder=arguments.encoder,
+        encoder_name=arguments.encoder_name,
+        **_model(arguments),
+    )
+
+
 def _dashboard(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """store the dashboard's headline and panels"""
     selection = Selection(arguments.regions, arguments.segments)
@@ -115,8 +132,11 @@ def _dashboard(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame
 
 def _forecast(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """store the sales and return forecasts and the scenario projections"""
-    sales = publish_forecasts(warehouse, warehouse)["regional_sales_forecast"]
-    return sales.orderBy("region_key", "year_month")
+    scenarios = warehouse.spark.read.parquet(arguments.scenarios) if arguments.scenarios else None
+    stored = publish_forecasts(
+        warehouse, warehouse, scenarios, arguments.horizon, arguments.regions
+    )
+    return stored["regional_sales_forecast"].orderBy("region_key", "year_month")
 
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
@@ -127,6 +147,10 @@ def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
+def _gold(warehouse: Warehouse, arguments: argparse.Namespace) -> CandidateTables:
+    return CandidateTables(warehouse, {names[0]: names for names in arguments.fallback})
+
+
 def _model(arguments: argparse.Namespace) -> dict[str, TextModel]:
     """The ``model`` argument for a job, or none so that the job uses its stand-in."""
     if arguments.model is None:
@@ -145,6 +169,18 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--model", type=pkgutil.resolve_name, help="a text model as module:function")
     model.add_argument("--pause", type=float, default=TextModel.pause_seconds, metavar="SECONDS")
     model.add_argument("--concurrency", type=int, default=TextModel.max_concurrency)
+    model.add_argument(
+        "--fallback",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar="TABLE",
+        help="a gold table, then the names to try if it is missing",
+    )
+    questions = argparse.ArgumentParser(add_help=False)
+    questions.add_argument("questions", help="a Parquet table with question_id and question")
+    questions.add_argument("--encoder", type=pkgutil.resolve_name, default=hashed_words)
+    questions.add_argument("--encoder-name", help="keep the documents' vectors under this name")
 
     def command(job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.strip("_"), help=job.__doc__, parents=parents)
@@ -159,14 +195,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_update, landing)
     for job in (_audit, _investigate, _insights):
         command(job, model)
-    options = command(_ask, model)
-    options.add_argument("questions", help="a Parquet table with question_id and question")
-    options.add_argument("--encoder", type=pkgutil.resolve_name, default=hashed_words)
-    options.add_argument("--by-sql", action="store_true")
+    command(_ask, model, questions).add_argument("--by-sql", action="store_true")
+    command(_reports, model, questions)
     options = command(_dashboard)
     options.add_argument("--regions", nargs="+", default=())
     options.add_argument("--segments", nargs="+", default=())
-    command(_forecast)
+    options = command(_forecast)
+    options.add_argument("--horizon", type=int, metavar="MONTHS")
+    options.add_argument("--regions", nargs="+", default=())
+    options.add_argument("--scenarios", help="a Parquet table of what-if scenarios")
     options = command(_sql)
     options.add_argument("statement")
     options.add_argument("--export", metavar="FOLDER", help="also write the result as CSV")
