@@ -31,8 +31,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Only this encoding has the statistics that let a filter on ingest time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A model's reply may repeat a key, which is valid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # What is merely convenient or faster, for sessions that this package starts itself.
