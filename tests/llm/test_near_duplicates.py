@@ -8,7 +8,6 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_ROWS,
@@ -21,7 +20,7 @@ from tests.llm.support import (
 )
 from tests.support import records, tuples
 from tillhouse.llm import minhash
-from tillhouse.llm.buckets import shared_buckets
+from tillhouse.llm.buckets import shared_buckets, star_edges
 from tillhouse.llm.frames import digest_of
 from tillhouse.llm.jaccard import is_similar, linked_groups
 from tillhouse.llm.linking import verified_components
@@ -99,24 +98,30 @@ def test_a_crowded_bucket_loses_no_link_although_its_centre_is_unlike_all(spark)
         *(reworded(generator, originals[20], 1) for _ in range(30)),
     ]
     rows = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "handle")
-    one_bucket = rows.select(F.lit(-1).alias("bucket"), "handle")
+    one_bucket = rows.selectExpr("-1 AS bucket", "handle", "0L AS centre", "false AS is_copy")
     found = verified_components(one_bucket, rows, WordShingles(4), 0.8, block_bytes=6_000)
 
     groups = groups_by_brute_force({digest_of(t.encode()): shingle_set(t, 4) for t in texts})
-    assert dict(tuples(found)) == {key: min(keys) for key, keys in groups.items() if len(keys) > 1}
+    followers = {key: min(keys) for key, keys in groups.items() if key > min(keys)}
+    assert dict(tuples(found)) == followers
 
 
 def test_only_shared_buckets_and_copied_texts_become_rows(spark):
     def keys_of(batch):
         handles = batch["id"].to_numpy() % 2_990 + 1
-        hot = np.where(handles % 3 == 0, -1, -handles << 20)
+        hot = np.where(handles % 3 == 0, 2**62, -handles << 20)
         yield handles, np.column_stack([hot, -(handles // 2 + 2), handles << 40])
 
-    found = set(tuples(shared_buckets(spark.range(3_000).repartition(5), keys_of, 9_000)))
-    assert found == {
-        *((-1, handle) for handle in range(3, 2_991, 3)),
-        *((-(handle // 2 + 2), handle) for handle in range(2, 2_990)),
-        *((handle, handle) for handle in range(1, 11)),
+    buckets = shared_buckets(spark.range(3_000).repartition(5), keys_of, 9_000)
+    assert set(tuples(buckets, "bucket", "handle", "is_copy")) == {
+        *((2**62, handle, False) for handle in range(3, 2_991, 3)),
+        *((-(handle // 2 + 2), handle, False) for handle in range(2, 2_990)),
+        *((handle, handle, True) for handle in range(1, 11)),
+    }
+    assert buckets.where(f"bucket = {2**62} AND centre IS NOT NULL").count() < 50
+    assert set(tuples(star_edges(buckets))) == {
+        *((handle, 3) for handle in range(3, 2_991, 3)),
+        *((handle, handle // 2 * 2) for handle in range(2, 2_990)),
     }
 
 

@@ -5,9 +5,12 @@ A key sets one bit in each of the eight words of a single block, so a probe touc
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.shipping import ship_package
+
 _WORDS = 8
 _BLOCK_BYTES = 4 * _WORDS
 # A hash gives five bits to each word, and its remaining 24 choose the block.
@@ -22,7 +25,8 @@ class BlockedBloomFilter:
     """
 
     def __init__(self, hashes: DataFrame, bits_per_key: int = 16, max_bytes: int = 64 << 20):
-        size = min(hashes.count() * bits_per_key // 8, max_bytes)
+        count = hashes.agg(F.approx_count_distinct("hash")).first()[0]
+        size = min(count * bits_per_key // 8, max_bytes)
         self._blocks = np.zeros((max(size // _BLOCK_BYTES, 1), _WORDS), np.int32)
         block = F.shiftrightunsigned("hash", _BLOCK_SHIFT) % len(self._blocks)
         words = [
@@ -41,3 +45,14 @@ class BlockedBloomFilter:
         blocks = self._blocks[(hashes.view(np.uint64) >> _BLOCK_SHIFT) % len(self._blocks)]
         bits = hashes[:, None] >> (5 * np.arange(_WORDS)) & 31
         return (blocks >> bits & 1).all(axis=1)
+
+    def passing(self, rows: DataFrame, hash_column: str) -> DataFrame:
+        """The rows whose hash, which is never null, may be in the filter."""
+        ship_package(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("boolean")
+        def passes(hashes: pa.Array) -> pa.Array:
+            return pa.array(shared.value.may_contain(hashes.to_numpy()))
+
+        return rows.where(passes(hash_column))

@@ -1,4 +1,4 @@
-"""From band keys to the buckets that several texts share.
+"""From band keys to the buckets that several texts share, and to their star-shaped edges.
 
 A corpus has dozens of band keys per text, and nearly all occur once. They are therefore shuffled
 as packed arrays, and only shared buckets ever become rows.
@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.frames import Batches, map_batches, store
@@ -19,6 +20,7 @@ Keyed = tuple[np.ndarray, np.ndarray]
 _ENTRY_BYTES = 16
 _ENTRIES_PER_SLOT = 1_000_000
 _SLOTS_PER_PARTITION = 4
+_ENTRIES_FOR_OWNER = 8
 
 
 def shared_buckets(
@@ -26,8 +28,9 @@ def shared_buckets(
 ) -> DataFrame:
     """The ``bucket`` and ``handle`` of every text that shares a bucket with a different one.
 
-    A text that occurs more than once also gets a row whose bucket is its own handle. ``keys_of``
-    describes the texts in a batch of ``rows``, which have about ``key_count`` band keys in all.
+    One handle of each bucket is its ``centre``, which the overflow of a hot bucket does not know.
+    A text that occurs more than once also gets a row that ``is_copy``. ``keys_of`` describes the
+    texts in a batch of ``rows``, which have about ``key_count`` band keys in all.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = max(key_count // _ENTRIES_PER_SLOT, partitions * _SLOTS_PER_PARTITION)
@@ -38,44 +41,63 @@ def shared_buckets(
                 yield _packets(handles, keys, slots)
 
     packets = map_batches(rows, deal, "slot long, entries binary")
-    members = packets.groupBy("slot").applyInArrow(_shared_in_slot, "bucket long, handle long")
-    return store(members, "buckets")
+    schema = "bucket long, handle long, centre long"
+    members = store(packets.groupBy("slot").applyInArrow(_shared_in_slot, schema), "buckets")
+    return members.withColumn("is_copy", F.col("bucket") == F.col("handle"))
+
+
+def star_edges(buckets: DataFrame) -> DataFrame:
+    """An edge from the ``centre`` of each shared bucket to every ``handle`` in it, its own too."""
+    told = buckets.where("centre IS NOT NULL AND NOT is_copy")
+    centres = told.where("handle = centre").select("bucket", "centre")
+    overflow = buckets.where("centre IS NULL").select("bucket", "handle").join(centres, "bucket")
+    return told.select("handle", "centre").union(overflow.select("handle", "centre"))
 
 
 def _packets(handles: np.ndarray, keys: np.ndarray, slots: int) -> tuple[np.ndarray, pa.Array]:
     """Entries of a bucket and a handle, packed by the slot that owns their range of buckets.
 
-    The owner gets one entry per bucket, however hot that is. Buckets that these texts alone show to
-    be shared also go whole to a slot picked at random, which finds them shared too.
+    The owner gets only a few entries of a bucket, however hot that is. The overflow goes to a
+    negative slot picked at random. Each handle is also a bucket, in which its copies meet.
     """
     handles, firsts, copies = np.unique(handles, return_index=True, return_counts=True)
     keys = np.column_stack([keys[firsts], handles])
-    order, _ = _rough_order(keys.ravel())
-    entries = np.column_stack([keys.take(order), handles.take(order // keys.shape[1])])
-    repeats = np.flatnonzero(entries[1:, 0] == entries[:-1, 0])
-    copied = np.repeat(handles[copies > 1], 4).reshape(-1, 2)
-    shared = np.concatenate([entries[np.union1d(repeats, repeats + 1)], copied])
-    owned = entries.take(np.delete(np.arange(len(entries)), repeats), axis=0)
+    holders = np.append(np.repeat(handles, keys.shape[1]), handles[copies > 1])
+    keys = np.append(keys, handles[copies > 1])
+    order, _ = _rough_order(keys)
+    entries = np.column_stack([keys.take(order), holders.take(order)])
+
+    repeats = np.flatnonzero(entries[1:, 0] == entries[:-1, 0]) + 1
+    runs = arrays.run_bounds(repeats - np.arange(len(repeats)))
+    entries_before = arrays.ranges(np.ones(len(runs) - 1, int), np.diff(runs))
+    surplus = repeats[entries_before >= _ENTRIES_FOR_OWNER]
+    owned = entries.take(np.delete(np.arange(len(entries)), surplus), axis=0)
 
     owners = ((owned[:, 0].view(np.uint64) >> 32) * slots >> 32).view(np.int64)
     cuts = arrays.run_bounds(owners)
-    bounds = np.append(cuts, len(owned) + len(shared)) * _ENTRY_BYTES
-    packed = arrays.binary_array(np.concatenate([owned, shared]).ravel().view(np.uint8), bounds)
-    return np.append(owners[cuts[:-1]], np.bitwise_xor.reduce(handles) % slots), packed
+    packed = np.concatenate([owned, entries[surplus]]).ravel().view(np.uint8)
+    return (
+        np.append(owners[cuts[:-1]], -1 - np.bitwise_xor.reduce(handles) % slots),
+        arrays.binary_array(packed, np.append(cuts, len(entries)) * _ENTRY_BYTES),
+    )
 
 
 def _shared_in_slot(packets: pa.Table) -> pa.Table:
     entries = arrays.text_bytes(packets["entries"].combine_chunks())[0].view("<i8").reshape(-1, 2)
+    if packets["slot"][0].as_py() < 0:
+        centres = pa.nulls(len(entries), pa.int64())
+        return pa.table({"bucket": entries[:, 0], "handle": entries[:, 1], "centre": centres})
+
     order, tops = _rough_order(entries[:, 0])
-    repeats = np.flatnonzero(tops[1:] == tops[:-1])
-    entries = entries[order[np.union1d(repeats, repeats + 1)]]
+    sizes = np.diff(arrays.run_bounds(tops))
+    entries = entries[order[np.repeat(sizes > 1, sizes)]]
     buckets, handles = entries[np.lexsort(entries.T[::-1])].T
     runs = arrays.run_bounds(buckets)
-    sizes = np.diff(runs)
-    is_again = np.append(False, (np.diff(buckets) == 0) & (np.diff(handles) == 0))[: len(buckets)]
-    is_mixed = np.repeat(handles[runs[:-1]] != handles[runs[1:] - 1], sizes)
-    kept = np.where(is_again, buckets == handles, is_mixed)
-    return pa.table({"bucket": buckets[kept], "handle": handles[kept]})
+    centres, largest = (np.repeat(handles[at], np.diff(runs)) for at in (runs[:-1], runs[1:] - 1))
+    is_again = np.zeros(len(buckets), bool)
+    is_again[1:] = (buckets[1:] == buckets[:-1]) & (handles[1:] == handles[:-1])
+    kept = np.where(is_again, buckets == handles, centres != largest)
+    return pa.table({"bucket": buckets[kept], "handle": handles[kept], "centre": centres[kept]})
 
 
 def _rough_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

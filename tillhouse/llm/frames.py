@@ -16,6 +16,8 @@ from tillhouse.sources import parquet
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_BROADCAST_ROWS = 500_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -29,6 +31,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return parquet.write(rows, scratch_folder(rows.sparkSession, label), mode="error")
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A stored table of short rows, broadcast if it has few enough and else joined by a shuffle."""
+    return lookup.hint("broadcast" if lookup.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def digest(text: Column | str) -> Column:
     """128 bits of SHA-256, which stand for a text wherever only equality matters."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -7,13 +7,10 @@ guidelines describe, and the rest is hashed and joined to the digests of known l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import digest, pack, store, unpack
+from tillhouse.llm.frames import digest, measured, pack, store, unpack
 from tillhouse.llm.license_catalogue import common_licenses
 from tillhouse.operators.joins import lookup_join
 
-# At about 100 bytes each, this many known digests are still broadcast.
-MAX_BROADCAST_DIGESTS = 500_000
-
 # Spellings that mean the same in a licence, as they stand once spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -65,14 +62,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     whole, and the lookup moves only their digests.
     """
     known = common_licenses(docs.sparkSession) if known is None else known
-    lookup = store(_known_digests(known), "license-digests")
-    strategy = "broadcast" if lookup.count() <= MAX_BROADCAST_DIGESTS else "shuffle_hash"
+    lookup = measured(store(_known_digests(known), "license-digests"))
 
     text = F.coalesce("text", F.lit(""))
     is_entire = F.col("position") == 0
     found = (
         _unit_digests(docs.select(text.alias("text")))
-        .join(lookup.hint(strategy), "sha256", "left")
+        .join(lookup, "sha256", "left")
         .where(is_entire | F.isnotnull("license_id"))
         .groupBy("digest")
         .agg(

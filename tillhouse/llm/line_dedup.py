@@ -61,8 +61,9 @@ def drop_repeated_lines(
     shingling = CharacterShingles(similarity.shingle_characters)
     buckets = _buckets(docs, shingling, similarity)
     suspects = store(_suspects(docs, buckets), "lines")
+    similar = suspects.dropna(subset="text")
     components = verified_components(
-        buckets, suspects.dropna(subset="text"), shingling, similarity.threshold, similarity.block_bytes
+        buckets, similar, shingling, similarity.threshold, similarity.block_bytes
     )
     removals = store(_removals(suspects, components), "removals")
 
@@ -90,7 +91,9 @@ class _Lines:
         self.positions = np.array(filled, np.int64) - bounds[self.rows]
 
 
-def _buckets(docs: DataFrame, shingling: CharacterShingles, similarity: LineSimilarity) -> DataFrame:
+def _buckets(
+    docs: DataFrame, shingling: CharacterShingles, similarity: LineSimilarity
+) -> DataFrame:
     def band_keys(texts: pa.Array) -> Iterator[np.ndarray]:
         for part in arrays.slices(texts, _SIGNED_AT_ONCE_BYTES):
             size = similarity.bands * similarity.rows_per_band
@@ -113,21 +116,19 @@ def _buckets(docs: DataFrame, shingling: CharacterShingles, similarity: LineSimi
 def _suspects(docs: DataFrame, buckets: DataFrame) -> DataFrame:
     """Every occurrence of a line that may repeat, with its ``text`` if that needs verifying.
 
-    Bloom filters of bounded size clear the other lines, which are then never shuffled. A line that
-    passes by mistake turns out to repeat nothing.
+    A Bloom filter of bounded size clears the other lines, which are then never shuffled. A line
+    that passes by mistake turns out to repeat nothing.
     """
-    context = docs.sparkSession.sparkContext
-    handles = buckets.selectExpr("handle AS hash", "bucket = handle AS is_copy").distinct()
-    handles = store(handles, "handles")
-    copied = context.broadcast(BlockedBloomFilter(handles.where("is_copy")))
-    similar = context.broadcast(BlockedBloomFilter(handles.where("NOT is_copy")))
+    # One filter holds both kinds: copied lines go by the complement of their handle.
+    hashes = buckets.selectExpr("if(is_copy, ~handle, handle) AS hash")
+    wanted = docs.sparkSession.sparkContext.broadcast(BlockedBloomFilter(hashes))
 
     def pick(batches: Batches) -> Iterator[list]:
         for batch in batches:
             for rows in arrays.slices(batch["text"], _SPLIT_AT_ONCE_BYTES):
                 lines = _Lines(batch["text"][rows])
-                is_similar = similar.value.may_contain(lines.handles)
-                picked = np.flatnonzero(is_similar | copied.value.may_contain(lines.handles))
+                is_similar = wanted.value.may_contain(lines.handles)
+                picked = np.flatnonzero(is_similar | wanted.value.may_contain(~lines.handles))
                 yield [
                     *batch[rows].select(["doc_id", "document"]).take(lines.rows[picked]).columns,
                     lines.positions[picked],
@@ -144,7 +145,7 @@ def _suspects(docs: DataFrame, buckets: DataFrame) -> DataFrame:
 def _removals(suspects: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``document`` that loses lines, their ``removed`` positions."""
     place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "document", "line")
-    classed = lookup_join(suspects, components, ["digest"], "left").select(
+    classed = suspects.join(components, "digest", "left").select(
         place.alias("place"), F.coalesce("component", "digest").alias("component")
     )
     firsts = classed.groupBy("component").agg(F.min("place").alias("first"))

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import Batches, digest, map_batches, store
+from tillhouse.llm.buckets import star_edges
+from tillhouse.llm.frames import Batches, digest, map_batches, measured, store
 from tillhouse.llm.jaccard import linked_groups
 from tillhouse.llm.shingles import Shingling, as_sets
-from tillhouse.operators.components import connected_components
+from tillhouse.operators.components import component_followers
 from tillhouse.operators.joins import lookup_join
 
 # What a text counts for in a block beyond its own bytes, so that tiny texts fill one too.
@@ -32,71 +33,68 @@ _TILE = ("centre", "block", "lane")
 def verified_components(
     buckets: DataFrame, texts: DataFrame, shingling: Shingling, threshold: float, block_bytes: int
 ) -> DataFrame:
-    """The ``digest`` of every text that is linked to a different one, with its ``component``.
+    """The ``digest`` of every text linked to a smaller one, and the smallest: its ``component``.
 
-    ``buckets`` has the ``bucket`` and ``handle`` of candidates, and ``texts`` any number of rows
-    with their ``handle`` and ``text``. Texts with equal handles merely become candidates together.
+    ``buckets`` are the shared ones, and ``texts`` has any number of rows with the ``handle`` and
+    ``text`` of their members. Texts with equal handles merely become candidates together.
     A task holds the shingle sets of about ``block_bytes`` of text, twice that when strays visit.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold))
-    stars = store(_star_edges(buckets), "stars")
-    candidates = store(_candidates(stars, texts), "candidates")
-    seats = store(_seats(stars, candidates, block_bytes), "seats")
-    links = _links(seats.withColumn("lane", F.lit(0)), candidates, shingling, least)
-    components = connected_components(links).toDF("digest", "component")
-
-    crowded = seats.where("blocks > 1 AND NOT is_centre")
+    candidates = store(_candidates(star_edges(buckets), texts), "candidates")
+    members = candidates.withColumn("centre", F.explode("centres"))
+    crowded = store(_part_counts(members, "blocks", block_bytes).where("blocks > 1"), "crowded")
+    seats = _seats(members, measured(crowded))
+    components = _components(_links(seats.withColumn("lane", F.lit(0)), shingling, least))
     if crowded.isEmpty():
         return components
-    strays = store(_strays(crowded, components), "strays")
-    if _exceed_one_block(strays, block_bytes):
-        loners = _loners(crowded, candidates, shingling, least)
+
+    seats = seats.where("blocks > 1 AND NOT is_centre")
+    strays = store(_strays(seats, components), "strays")
+    lanes = store(_part_counts(strays, "lanes", block_bytes), "lanes")
+    if not lanes.where("lanes > 1").isEmpty():
+        loners = _loners(seats, shingling, least)
         strays = store(strays.join(loners, ["handle", "tag"], "left_anti"), "strays")
-    if strays.isEmpty():
+        lanes = store(_part_counts(strays, "lanes", block_bytes), "lanes")
+    if lanes.isEmpty():
         return components
-    links = _links(_visits(crowded, strays, block_bytes), candidates, shingling, least)
-    return connected_components(components.union(links)).toDF("digest", "component")
+    guests = strays.join(candidates.select("digest", "text"), "digest")
+    visits = _visits(seats, guests, measured(lanes))
+    return _components(components.union(_links(visits, shingling, least)))
+
 
+def _components(links: DataFrame) -> DataFrame:
+    return component_followers(links).toDF("digest", "component")
 
-def _star_edges(buckets: DataFrame) -> DataFrame:
-    """The distinct edges from each bucket's smallest handle, its ``centre``, to every ``handle``."""
-    members = buckets.where("bucket != handle")
-    centres = members.groupBy("bucket").agg(F.min("handle").alias("centre"))
-    return lookup_join(members, centres, ["bucket"], "inner").select("centre", "handle").distinct()
 
+def _candidates(edges: DataFrame, texts: DataFrame) -> DataFrame:
+    """One copy of each text with the ``centres`` of its stars, at most one per band.
 
-def _candidates(stars: DataFrame, texts: DataFrame) -> DataFrame:
-    """One copy of each text that is in a star. ``tag`` is a second hash beside its handle."""
-    wanted = lookup_join(texts, stars.select("handle").distinct(), ["handle"], "left_semi")
+    ``tag`` is a second hash beside the handle.
+    """
+    both = edges.unionByName(
+        texts.select("handle", F.col("text").cast("binary")), allowMissingColumns=True
+    )
     return (
-        wanted.groupBy("text")
-        .agg(F.min("handle").alias("handle"))
+        both.groupBy("handle")
+        .agg(F.collect_set("centre").alias("centres"), F.collect_set("text").alias("texts"))
+        .where("size(centres) > 0")
+        .select("handle", "centres", F.explode("texts").alias("text"))
         .withColumn("digest", digest("text"))
-        .select(
-            "handle",
-            "digest",
-            F.xxhash64("digest").alias("tag"),
-            (F.octet_length("text") + _BYTES_PER_TEXT).alias("weight"),
-            F.col("text").cast("binary"),
-        )
+        .withColumns({"tag": F.xxhash64("digest"), "weight": F.length("text") + _BYTES_PER_TEXT})
     )
 
 
-def _seats(stars: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
+def _seats(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each star's texts dealt over as many ``blocks`` as they need, its centre into all."""
-    members = stars.join(candidates.drop("text"), "handle")
-    several = _part_counts(members, "blocks", block_bytes).where("blocks > 1")
-    sized = lookup_join(members, several, ["centre"], "left").fillna({"blocks": 1})
+    sized = members.drop("centres").join(crowded, "centre", "left").fillna({"blocks": 1})
     is_centre = F.col("handle") == F.col("centre")
     blocks = F.when(is_centre, _all_of("blocks")).otherwise(F.array(F.pmod("tag", "blocks")))
     return sized.withColumn("is_centre", is_centre).withColumn("block", F.explode(blocks))
 
 
-def _links(
-    seats: DataFrame, candidates: DataFrame, shingling: Shingling, threshold: Fraction
-) -> DataFrame:
+def _links(seats: DataFrame, shingling: Shingling, threshold: Fraction) -> DataFrame:
     """Each text's link to the ``root`` of its group among the texts seated with it."""
 
     def verify(batches: Batches) -> Iterator[tuple]:
@@ -112,8 +110,7 @@ def _links(
             yield seated["digest"].take(linked), seated["digest"].take(roots).take(linked)
 
     seated = (
-        seats.join(candidates.select("digest", "text"), "digest")
-        .repartition(*_TILE)
+        seats.repartition(*_TILE)
         .sortWithinPartitions(*_TILE, F.desc("is_centre"), "digest")
         .select(*_TILE, "digest", "text")
     )
@@ -138,24 +135,15 @@ def _tile_bounds(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _strays(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """The seats whose texts are outside the largest component of their star."""
-    classed = lookup_join(seats, components, ["digest"], "left")
-    classed = classed.withColumn("component", F.coalesce("component", "digest"))
-    shares = classed.groupBy("centre", "component").count()
-    largest = shares.groupBy("centre").agg(
-        F.max(F.struct("count", "component"))["component"].alias("component")
-    )
+    """The seats, without texts, outside the commonest component of their star's first block."""
+    classed = seats.drop("text").join(components, "digest", "left")
+    classed = store(classed.withColumn("component", F.coalesce("component", "digest")), "seats")
+    commonest = F.unhex(F.mode(F.hex("component"), deterministic=True)).alias("component")
+    largest = classed.where("block = 0").groupBy("centre").agg(commonest)
     return lookup_join(classed, largest, ["centre", "component"], "left_anti").drop("component")
 
 
-def _exceed_one_block(strays: DataFrame, block_bytes: int) -> bool:
-    """Whether some star has so many strays that their visits cost more than a second pass."""
-    return not _part_counts(strays, "lanes", block_bytes).where("lanes > 1").isEmpty()
-
-
-def _loners(
-    seats: DataFrame, candidates: DataFrame, shingling: Shingling, threshold: Fraction
-) -> DataFrame:
+def _loners(seats: DataFrame, shingling: Shingling, threshold: Fraction) -> DataFrame:
     """The seated texts with so many shingles of their very own that they link to none of them.
 
     Texts that meet only through a common passage are such loners. Sparing them their visits
@@ -169,10 +157,10 @@ def _loners(
                 hashes, bounds = as_sets(*shingling.hashes(texts))
                 sizes = np.diff(as_sets(*shingling.codes(texts))[1])
                 holder = arrays.owners(bounds)
-                yield handles.take(holder), tags.take(holder), sizes[holder], hashes.astype(np.int64)
+                yield handles.take(holder), tags.take(holder), sizes[holder], hashes.astype(int)
 
     holder = ["handle", "tag", "size"]
-    texts = candidates.join(seats, "digest", "left_semi").select("handle", "tag", "text")
+    texts = seats.select("handle", "tag", "text").distinct()
     private = (
         map_batches(texts, shingle_rows, "handle long, tag long, size long, shingle long")
         .groupBy("shingle")
@@ -184,15 +172,13 @@ def _loners(
     return private.where(F.col("count") > F.ceil(F.col("size") * float(1 - threshold)))
 
 
-def _visits(seats: DataFrame, strays: DataFrame, block_bytes: int) -> DataFrame:
+def _visits(hosts: DataFrame, guests: DataFrame, lanes: DataFrame) -> DataFrame:
     """Seats under which each ``lane`` of a star's strays meets each of its blocks."""
-    lanes = _part_counts(strays, "lanes", block_bytes)
-    guests = lookup_join(strays, lanes, ["centre"], "inner")
-    hosts = lookup_join(seats, lanes, ["centre"], "inner")
     return (
-        guests.withColumn("lane", F.pmod("handle", "lanes"))
+        guests.join(lanes, "centre")
+        .withColumn("lane", F.pmod("handle", "lanes"))
         .withColumn("block", F.explode(_all_of("blocks")))
-        .unionByName(hosts.withColumn("lane", F.explode(_all_of("lanes"))))
+        .unionByName(hosts.join(lanes, "centre").withColumn("lane", F.explode(_all_of("lanes"))))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash
+from tillhouse.llm.bloom import BlockedBloomFilter
 from tillhouse.llm.buckets import Keyed, shared_buckets
 from tillhouse.llm.frames import digest, document_key, pack, store, unpack, with_computed
 from tillhouse.llm.linking import verified_components
@@ -72,18 +73,20 @@ def _grouped(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     key_count = signed.count() * similarity.bands
     buckets = shared_buckets(worded.select("handle", "keys"), keys_of, key_count)
     texts = docs.select(F.xxhash64("text").alias("handle"), "text")
+    texts = BlockedBloomFilter(buckets.where("NOT is_copy").selectExpr("handle AS hash")).passing(
+        texts, "handle"
+    )
     components = verified_components(
         buckets, texts, shingling, similarity.threshold, similarity.block_bytes
     )
 
-    copies = worded.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classes = copies.join(components, "digest", "left").select(
-        "digest", "first_id", F.coalesce("component", "digest").alias("component")
+    classed = signed.join(components, "digest", "left").withColumn(
+        "component", F.coalesce("component", "digest")
     )
-    firsts = classes.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    smallest = lookup_join(classes, firsts, ["component"], "inner").select("digest", "smallest_id")
+    smallest = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("smallest_id")
+    firsts = classed.groupBy("component").agg(smallest)
     component_id = F.coalesce("smallest_id", "doc_id")
-    return signed.join(smallest, "digest", "left").select(
+    return lookup_join(classed, firsts, ["component"], "left").select(
         "document",
         "doc_id",
         "n_shingles",
