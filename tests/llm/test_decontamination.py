@@ -85,5 +85,6 @@ def test_either_table_may_be_empty(spark):
 
 def test_filtering_searches_once_and_shuffles_nothing(spark):
     docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
-    plan = final_plan(find_contamination(docs, items_table(spark, [(1, "3")])).where("contaminated"))
+    found = find_contamination(docs, items_table(spark, [(1, "3")]))
+    plan = final_plan(found.where("contaminated"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -24,7 +24,7 @@ def scanned(spark, texts, known=None):
 def reformatted(text):
     """The same licence as it might be found elsewhere; the holders are made up."""
     yield text.upper().replace("\n", "\r\n")
-    yield f"The Example License (EX)\n\nCopyright (c) 2020 Ann Example\nAll rights reserved.\n\n{text}"
+    yield f"The Example License (EX)\n\nCopyright (c) 2020 Example\nAll rights reserved.\n\n{text}"
     yield textwrap.indent(f"© 1999 Example\nCopyright Example Ltd, 2001.\n{text}", " * ")
     yield text.replace("icense", "icence").replace(" and ", " & ").replace("http:", "https:")
     yield text.replace('"', "“").replace("\n1. ", "\n* ").replace("\n2. ", "\n(b) ")

@@ -49,7 +49,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-infinity, 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (1, [0.0, 1.0])]
     rows += [(4, [-1.0, 0.0]), (4, [-1.0, 0.0]), (1, [3.0, 4.0]), (None, [1.0, 0.0])]
-    vectors = with_extras(table(spark, [*rows, *enumerate(unusable, 10)], "double"), "list", "score")
+    rows += enumerate(unusable, 10)
+    vectors = with_extras(table(spark, rows, "double"), "list", "score")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
     assert tuples(found) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.6), (0, 4, 4, -1.0)]
 
@@ -59,7 +60,8 @@ def test_no_candidates_or_no_queries_give_no_rows(spark, rows):
     vectors = table(spark, rows)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0"))
     assert found.collect() == []
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    types = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert found.dtypes == list(types.items())
 
 
 def test_lists_are_balanced_and_the_graph_finds_the_nearest_among_few():

@@ -53,7 +53,8 @@ def test_neighbours_reach_their_recall(spark, data_dirs):
 
 def test_held_out_labels_are_predicted(spark, data_dirs):
     labels = run_sql(data_dirs["large"], "SELECT doc_id, quality FROM labels")
-    scores = {row["doc_id"]: row for row in records(queries.quality_scores(spark, data_dirs["large"]))}
+    found = records(queries.quality_scores(spark, data_dirs["large"]))
+    scores = {row["doc_id"]: row for row in found}
     for doc_id, row in scores.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
     for quality in (0, 1):

@@ -38,7 +38,8 @@ def test_strong_spans_are_the_leftmost_matches_in_code_points(spark):
         *(" ", "  ", "\n", "\n\n", "0123456789ab", "token=", "secret: ", ACCESS, ACCESS[:-1]),
     ]
     texts = ["".join(generator.choices(pieces, k=40)) for _ in range(300)]
-    texts += [texts[0], "token=token=abcdef", "😀" * 200_000 + f" {ACCESS}", "token=abcdef " * 20_000]
+    texts += [texts[0], "token=token=abcdef", "😀" * 200_000 + f" {ACCESS}"]
+    texts.append("token=abcdef " * 20_000)
     rows = [*enumerate(texts), *ODD_ROWS]
     found = records(find_secrets(with_extras(documents(spark, rows), "spans", "Secrets")))
     assert len(found) == len(rows)
@@ -69,9 +70,10 @@ def test_weak_parts_need_a_complement_nearby_in_their_paragraph(spark):
             ("url_host", "db.test:5432"),
         ],
     }
+    scanned = find_secrets(documents(spark, enumerate(cases)))
     found = {
         text: [(span["kind"], text[span["start"] : span["end"]]) for span in spans]
-        for text, spans in tuples(find_secrets(documents(spark, enumerate(cases))), "text", "secrets")
+        for text, spans in tuples(scanned, "text", "secrets")
     }
     assert found == cases
 

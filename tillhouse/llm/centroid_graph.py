@@ -59,7 +59,8 @@ class CentroidGraph:
         self.centroids = centroids
         count = len(centroids)
         nearest = [
-            self._nearest(centroids[rows], _GRAPH_DEGREE + 1)[0] for rows in row_blocks(count, count)
+            self._nearest(centroids[rows], _GRAPH_DEGREE + 1)[0]
+            for rows in row_blocks(count, count)
         ]
         self._links = np.column_stack([np.concatenate(nearest), np.roll(np.arange(count), -1)])
         self._entries = np.arange(0, count, max(int(count**0.5), 1))

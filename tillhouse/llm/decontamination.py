@@ -102,7 +102,10 @@ class _Windows:
             self._tables.append((table, holders, arrays.bounds_of(np.bincount(table.pattern_of))))
 
     def findings(
-        self, texts: pa.Array, known_spans: pa.Array | None = None, known_ids: pa.Array | None = None
+        self,
+        texts: pa.Array,
+        known_spans: pa.Array | None = None,
+        known_ids: pa.Array | None = None,
     ) -> tuple:
         words = Words(texts, _BY_PUNCTUATION)
         # Positions leave a gap of one after each text, so that no stretch joins two of them.

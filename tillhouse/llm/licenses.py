@@ -91,7 +91,8 @@ def _unit_digests(texts: DataFrame) -> DataFrame:
     """The ``sha256`` of each entire text, at ``position`` 0, and of its paragraphs and lines."""
     bare = texts.select(digest("text").alias("digest"), _bare_lines("text").alias("bare"))
     units = F.concat(F.array("bare"), F.split("bare", "\n\n"), F.split("bare", "\n"))
-    numbered = bare.select("digest", F.posexplode(F.array_distinct(units)).alias("position", "unit"))
+    distinct = F.posexplode(F.array_distinct(units)).alias("position", "unit")
+    numbered = bare.select("digest", distinct)
     return numbered.select("digest", "position", F.sha2(_canonical("unit"), 256).alias("sha256"))
 
 

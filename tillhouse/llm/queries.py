@@ -111,7 +111,8 @@ def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "token-files")
     write_token_files(_documents(spark, data_dir), folder, vocabulary_file(BYTE_BPE))
     stored = read_token_files(spark, folder)
-    return with_computed(stored, checksums, [F.col("ids")], "ids_crc32 long", _SLICE_IDS).drop("ids")
+    summed = with_computed(stored, checksums, [F.col("ids")], "ids_crc32 long", _SLICE_IDS)
+    return summed.drop("ids")
 
 
 def sampled_sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,13 @@ class Part:
     is_weak: bool = False
 
 
+def _value_of(*names: str) -> str:
+    """The pattern of a value assigned to one of the names, sought from the rarer ``:`` or ``=``."""
+    name = rf"""(?i:{"|".join(names)})["']?\x20{{0,8}}"""
+    return rf"""[:=](?<={name}.)\x20*["']?([^\s"',;]+)"""
+
+
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = r"""([^\s"',;]+)"""
 
 # Where several spans start at one place, they are listed in this order.
 PARTS = (
@@ -50,7 +55,7 @@ PARTS = (
     Part(
         "passphrase",
         "secret",
-        rf"""[:=](?<=(?i:pass|passwd|password|passphrase|pwd|key)["']?\x20{{0,8}}.)\x20*["']?{_VALUE}""",
+        _value_of("pass", "passwd", "password", "passphrase", "pwd", "key"),
         group=1,
         min_length=3,
         is_weak=True,
@@ -59,7 +64,7 @@ PARTS = (
     Part(
         "user",
         "identifier",
-        rf"""[:=](?<=(?i:user|username|login|account|_id)["']?\x20{{0,8}}.)\x20*["']?{_VALUE}""",
+        _value_of("user", "username", "login", "account", "_id"),
         group=1,
         is_weak=True,
     ),
@@ -67,7 +72,7 @@ PARTS = (
     Part(
         "host",
         "endpoint",
-        rf"""[:=](?<=(?i:host|hostname|server|endpoint)["']?\x20{{0,8}}.)\x20*["']?{_VALUE}""",
+        _value_of("host", "hostname", "server", "endpoint"),
         group=1,
         is_weak=True,
     ),

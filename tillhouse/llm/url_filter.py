@@ -24,7 +24,7 @@ _SLICE_KEYS = 1 << 18
 def canonical_url(url: Column | str) -> Column:
     """Host, path and sorted query, without scheme, fragment and tracking; null without a host."""
     parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
-    telling = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
+    telling = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     path = F.coalesce(F.nullif(_path(url), F.lit("")), F.lit("/"))
     query = F.array_join(F.sort_array(telling), "&")
     return F.when(_host(url) != "", F.concat(_host(url), path, F.lit("?"), query))
@@ -49,7 +49,8 @@ def judge_urls(
     replaced, and any table may be empty. ``max_filter_bytes`` bounds what is broadcast.
     """
     listed = store(_listed(rules, blocked_urls), "listed-urls")
-    bloom = BlockedBloomFilter(listed.selectExpr("xxhash64(key) AS hash"), max_bytes=max_filter_bytes)
+    listed_hashes = listed.selectExpr("xxhash64(key) AS hash")
+    bloom = BlockedBloomFilter(listed_hashes, max_bytes=max_filter_bytes)
     shared_bloom = pages.sparkSession.sparkContext.broadcast(bloom)
 
     def probe(hash_lists: pa.Array) -> tuple[pa.Array]:
@@ -99,13 +100,14 @@ def _listed(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
         "verdict",
     )
     if blocked_urls is not None:
-        whole = blocked_urls.select(canonical_url("url").alias("key"), F.lit("block").alias("verdict"))
-        entries = entries.unionByName(whole.dropna(), allowMissingColumns=True)
+        whole = blocked_urls.select(canonical_url("url").alias("key")).dropna()
+        blocked = whole.withColumn("verdict", F.lit("block"))
+        entries = entries.unionByName(blocked, allowMissingColumns=True)
     return entries.groupBy("key", "labels", "path_length").agg(F.max("verdict").alias("verdict"))
 
 
 def _rule_keys(listed: DataFrame) -> Column:
-    """A page's host cut to each depth that rules have, with its path cut to each of their lengths."""
+    """A page's host cut to each depth that rules have, and its path to each of their lengths."""
     depths, lengths = listed.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     depths, lengths = (F.lit(sorted(numbers)).cast("array<int>") for numbers in (depths, lengths))
 
