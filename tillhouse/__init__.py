@@ -1,3 +1,3 @@
 """Retail analytics on Apache Spark: from messy regional feeds to a star schema and its reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
