@@ -6,7 +6,10 @@ not seen, and the ids of all others are looked up. The result is the library's,
 """
 
 import json
+import os
+from array import array
 from functools import lru_cache
+from itertools import batched, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from tillhouse.llm import arrays
 
 _MAX_REMEMBERED_FRAGMENTS = 1_500_000
 _MAX_REMEMBERED_BYTES = 32 << 20
-_ENCODED_AT_ONCE_BYTES = 1 << 16
+_ENCODED_AT_ONCE = 512
 
 # Kinds of bytes. Every non-ASCII white space character starts with one of the doubtful bytes.
 _ALPHANUMERIC, _SYMBOL, _NON_ASCII, _WHITE, _DOUBTFUL = range(5)
@@ -48,6 +51,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -60,26 +65,27 @@ class Encoder:
             and not splitter["add_prefix_space"]
             and not settings["normalizer"]
         )
-        self._fragments = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, np.int32)
-        self._bounds = np.zeros(1, np.int64)
+        self._places: dict[bytes, int] = {}
+        self._remembered_bytes = 0
+        self._ids, self._bounds = array("i"), array("q", [0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts without special tokens, and each text's bounds. Null is empty."""
         data, byte_bounds = arrays.text_bytes(texts)
         cuts = self._cuts(data, byte_bounds)
-        numbers = self._numbers_of(arrays.binary_array(data, cuts))
-        encoded = pa.LargeListArray.from_arrays(self._bounds, self._ids).take(numbers)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, byte_bounds)]
+        fragments = arrays.binary_array(data, cuts).dictionary_encode()
+        encoded = self._ids_of(fragments.dictionary.to_numpy(False)).take(fragments.indices)
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, byte_bounds)].astype(np.int64)
         return encoded.values.to_numpy(), bounds
 
     def _cuts(self, data: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
-        """Where fragments start: at the last white space before a word, and after its letters."""
+        """Where fragments start: at a word, with its space if it has one, and after its letters."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
             kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
             this, following = kinds[:-1], kinds[1:]
-            is_cut[:-2] = (this == _WHITE) & (following < _WHITE)
+            is_cut[:-2] = leads_word = (this == _WHITE) & (following < _WHITE)
+            is_cut[1:-1] |= leads_word & (data[:-1] != ord(" "))
             is_cut[1:-1] |= (this == _ALPHANUMERIC) & (following == _SYMBOL)
             texts = arrays.binary_array(data, byte_bounds)
             for token in self._added_tokens:
@@ -88,28 +94,31 @@ class Encoder:
         is_cut[byte_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _numbers_of(self, fragments: pa.Array) -> pa.Array:
-        """Each fragment's place in the memory, after the library has encoded the new ones."""
+    def _ids_of(self, fragments: np.ndarray) -> pa.Array:
+        """The ids of distinct fragments, from the memory once the library has added new ones."""
+        self._make_room()
+        places = np.fromiter(map(self._places.get, fragments, repeat(-1)), np.int64, len(fragments))
+        unseen = fragments[places < 0].tolist()
+        places[places < 0] = len(self._places) + np.arange(len(unseen))
+        for some in batched(unseen, _ENCODED_AT_ONCE):
+            strings = [fragment.decode(errors="replace") for fragment in some]
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                self._ids.fromlist(encoding.ids)
+                self._bounds.append(len(self._ids))
+            self._places.update(zip(some, count(len(self._places))))
+            self._remembered_bytes += sum(map(len, some))
+
+        bounds = np.frombuffer(self._bounds, np.int64)
+        starts, lengths = bounds[places], bounds[places + 1] - bounds[places]
+        ids = np.frombuffer(self._ids, np.int32)[arrays.ranges(starts, lengths)]
+        return arrays.list_array(ids, arrays.bounds_of(lengths))
+
+    def _make_room(self) -> None:
+        """Frequent words turn up early, so the latest fragments are the ones to give up."""
         while (
-            len(self._fragments) > _MAX_REMEMBERED_FRAGMENTS
-            or self._fragments.nbytes > _MAX_REMEMBERED_BYTES
+            len(self._places) > _MAX_REMEMBERED_FRAGMENTS
+            or self._remembered_bytes > _MAX_REMEMBERED_BYTES
         ):
-            self._keep_earliest(len(self._fragments) // 2)
-        known = len(self._fragments)
-        numbered = pa.concat_arrays([self._fragments, fragments]).dictionary_encode()
-        unseen = numbered.dictionary[known:]
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for rows in arrays.slices(unseen, _ENCODED_AT_ONCE_BYTES):
-            strings = [fragment.decode(errors="replace") for fragment in unseen[rows].to_numpy(False)]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-            ids.append(lists.values.to_numpy())
-            lengths.append(np.diff(lists.offsets))
-        self._fragments = numbered.dictionary
-        self._ids, self._bounds = np.concatenate(ids), arrays.bounds_of(np.concatenate(lengths))
-        return numbered.indices[known:]
-
-    def _keep_earliest(self, count: int) -> None:
-        """Frequent words turn up early, so the later part of the memory is the one to give up."""
-        self._fragments, self._bounds = self._fragments[:count], self._bounds[: count + 1]
-        self._ids = self._ids[: self._bounds[-1]]
+            self._remembered_bytes -= len(self._places.popitem()[0])
+        del self._bounds[len(self._places) + 1 :]
+        del self._ids[self._bounds[-1] :]

@@ -19,7 +19,7 @@ from tillhouse.llm.byte_bpe import encoder_for
 from tillhouse.llm.frames import Batches, map_batches
 from tillhouse.sources import paths
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
