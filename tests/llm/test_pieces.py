@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_ROWS, assert_extras_survive, documents, prose, with_extras
@@ -48,6 +48,7 @@ def test_draws_follow_the_weights_of_all_segmentations(alpha):
 
 
 @settings(max_examples=200, deadline=None, database=None)
+@example(["é"])
 @given(strategies.lists(strategies.text() | strategies.text(" ▁\n\ra<s>é"), min_size=1))
 def test_the_library_decodes_any_sample_to_its_text(texts):
     assert [LIBRARY.decode(ids) for ids in sampled(texts)] == texts

@@ -46,7 +46,7 @@ class Vocabulary:
             if not any(is_special(number) for is_special in special)
         }
         spellings = pieces | {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
-        self._spellings = pa.array([spellings.get(number, b"") for number in ids], pa.large_binary())
+        self._spellings = pa.array(map(spellings.get, ids), pa.large_binary())
         self.sizes = np.diff(arrays.text_bytes(self._spellings)[1])
 
         scores = np.array(library.get_score(list(pieces)))
@@ -119,7 +119,8 @@ class _Lattice:
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, alpha: float):
         lengths = np.diff(bounds)
         distances = arrays.ranges(np.zeros_like(lengths), lengths)
-        order = np.argsort(distances.astype(np.min_scalar_type(lengths.max(initial=0))), stable=True)
+        narrow = distances.astype(np.min_scalar_type(lengths.max(initial=0)))
+        order = np.argsort(narrow, stable=True)
         node_after = np.empty(len(data), np.int64)
         node_after[order] = np.arange(len(data))
         # Before a word's first byte lies one common start node, numbered -1.
@@ -190,5 +191,6 @@ def _matches(
             has_piece[single[:, None] + np.arange(size)] = True
         going_on = np.flatnonzero((nodes != _DEAD_END) & (room[starts] > size))
         starts, nodes = starts[going_on], nodes[going_on]
-    spelled_out = np.flatnonzero(~has_piece)
+    # Every node needs an edge. Inside a character that has a piece, these lead nowhere.
+    spelled_out = np.flatnonzero(~(has_piece & starts_character[1:]))
     return [*reversed(matches), (1, spelled_out, vocabulary.byte_ids[data[spelled_out]])]
