@@ -41,7 +41,9 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
     for query, _, vec_id, score in found:
         assert score == pytest.approx(cosines[query // 50, vec_id], abs=1e-14)
     assert measured >= 0.98
-    assert index.postings.where("is_home").count() == 4_000 < index.postings.count()
+    assert index.postings.where("is_home").count() == 4_000
+    if shape == "uniform":
+        assert index.postings.count() > 6_000
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):

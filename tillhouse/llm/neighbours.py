@@ -5,11 +5,13 @@ finds its lists through a graph of the centroids and keeps those within a distan
 calibrated against brute force. Lists and queries then meet in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ from tillhouse.llm.centroid_graph import CentroidGraph, balanced_centroids, row_
 from tillhouse.llm.frames import Batches, map_batches, store
 from tillhouse.operators.frames import literal_rows
 
+# The ids of queries, those of their neighbours, and the scores.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _SAMPLES_PER_LIST = 8
+_HITS_MERGED_AT_ONCE = 1_000_000
 _HITS = "query_id long, vec_id long, score double"
 _RATIOS = (*(1 + 0.01 * 1.15**step for step in range(40)), np.inf)
 
@@ -78,16 +84,18 @@ class PostingIndex:
         sample = self._vectors.where(likely).orderBy(draw).limit(settings.sample_size).toArrow()
         if not len(sample):
             sample = self._vectors.limit(1).toArrow()
-        directions = _directions(sample["embedding"].combine_chunks())
+        sample = pa.concat_batches(sample.to_batches())
+        directions = _directions(sample["embedding"])
         distinct = np.sort(np.unique(_row_bytes(directions), return_index=True)[1])
-        self._trials = sample.take(distinct[: settings.calibration_size]).combine_chunks()
+        self._trials = sample.take(distinct[: settings.calibration_size])
         lists = min(count // settings.list_size, len(distinct) // _SAMPLES_PER_LIST)
         self.graph = CentroidGraph(balanced_centroids(directions[distinct], max(lists, 1)))
         self._shared_graph = vectors.sparkSession.sparkContext.broadcast(self.graph)
 
         self.postings = store(self._filed(), "postings")
         homes = F.count_distinct(F.when(F.col("is_home"), F.col("vec_id"))).alias("homes")
-        self._sizes = self.postings.groupBy("list").agg(F.count("*").alias("count"), homes).toArrow()
+        sizes = self.postings.groupBy("list").agg(F.count("*").alias("count"), homes)
+        self._sizes = sizes.toArrow()
 
     def calibrate(self, k: int, target_recall: float) -> tuple[float, float]:
         """The least distance ratio that reaches the target, and the recall measured with it.
@@ -95,19 +103,17 @@ class PostingIndex:
         Sampled vectors are searched by brute force over all rows. A true neighbour is found if one
         of its lists is selected, since selected lists are searched exactly.
         """
-        trials = self._trials
+        trials, min_lists = self._trials, self._min_lists(k)
 
-        def scan(batches: Batches) -> Iterator[list]:
-            for batch in batches:
-                hits = _nearest_in_tile(trials, pa.table(batch), k)
-                yield [column.combine_chunks() for column in hits.columns]
+        def scan(batches: Batches) -> Iterator[Hits]:
+            return _merged((_nearest_in_tile(trials, batch, k) for batch in batches), k)
 
         truth = _ranked(map_batches(self._vectors, scan, _HITS), k)
         located = self.postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
         wanted = located.agg(F.collect_set("list")).collect()
         for ratio in _RATIOS:
             probed = set()
-            for rows, lists in _probes(self.graph, trials.to_batches()[0], ratio, self._min_lists(k)):
+            for rows, lists in _probes(self.graph, trials, ratio, min_lists):
                 probed.update(zip(trials["vec_id"].to_numpy()[rows].tolist(), lists.tolist()))
             found = [any((query, at) in probed for at in lists) for query, _, lists in wanted]
             recall = sum(found) / len(found) if found else 1.0
@@ -125,19 +131,24 @@ class PostingIndex:
                     for part in row_blocks(len(rows), graph.value.centroids.shape[1]):
                         yield *batch.take(rows[part]).columns, lists[part]
 
-        def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return _nearest_in_tile(asked, held, k)
+        def search_tiles(batches: Batches) -> Iterator[Hits]:
+            sides = (
+                (tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])))
+                for tile in _tiles(batches)
+            )
+            return _merged((_nearest_in_tile(asked, held, k) for asked, held in sides), k)
 
         queries = self._fitting(queries)
-        probes = store(map_batches(queries, route, f"{queries.schema.toDDL()}, list long"), "probes")
+        routed = map_batches(queries, route, f"{queries.schema.toDDL()}, list long")
+        probes = store(routed, "probes")
         parts = self._split(queries.sparkSession.createDataFrame(self._sizes), "parts")
         lanes = self._split(probes.groupBy("list").count(), "lanes")
         # One row per list, and the sample bounds their number.
         layout = F.broadcast(lanes.join(parts, "list"))
         asked = _tiled(probes.join(layout, "list"), dealt="lane", copied="part")
         held = _tiled(self.postings.join(layout, "list"), dealt="part", copied="lane")
-        tiles = asked.groupBy("list", "part", "lane").cogroup(held.groupBy("list", "part", "lane"))
-        return _ranked(tiles.applyInArrow(search_tile, _HITS), k)
+        tiles = asked.union(held).repartition("tile").sortWithinPartitions("tile")
+        return _ranked(map_batches(tiles, search_tiles, _HITS), k)
 
     def _fitting(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("embedding") == self._length)
@@ -179,13 +190,49 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
     """Rows dealt along one axis of their list's tiles and copied along the other."""
-    return rows.select(
-        "vec_id",
-        "embedding",
-        F.col("list").alias("list"),
-        F.pmod(F.xxhash64("vec_id", "embedding"), f"{dealt}s").alias(dealt),
-        F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)).alias(copied),
+    placed = rows.withColumn(dealt, F.pmod(F.xxhash64("vec_id", "embedding"), f"{dealt}s"))
+    placed = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)))
+    tile = F.xxhash64("list", "part", "lane").alias("tile")
+    return placed.select(tile, F.lit(dealt == "lane").alias("is_query"), "vec_id", "embedding")
+
+
+def _tiles(batches: Batches) -> Batches:
+    """Rows that are sorted by ``tile``, one tile at a time."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(arrays.run_bounds(batch["tile"].to_numpy()).tolist())
     )
+    for _, tile in groupby(pieces, lambda piece: piece["tile"][0].as_py()):
+        yield pa.concat_batches(list(tile))
+
+
+def _merged(found: Iterable[Hits], k: int) -> Iterator[Hits]:
+    """Only the best ``k`` per query of many tiles' hits, so that few leave the task."""
+    waiting, count = [], 0
+    for hits in found:
+        waiting.append(hits)
+        count += len(hits[0])
+        if count > _HITS_MERGED_AT_ONCE:
+            yield _best(waiting, k)
+            waiting, count = [], 0
+    yield _best(waiting, k)
+
+
+def _best(found: Sequence[Hits], k: int) -> Hits:
+    """Each query's best ``k`` distinct ids."""
+    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    query_ids, ids, scores = map(np.concatenate, zip(nothing, *found))
+    order = np.lexsort((-scores, ids, query_ids))
+    order = order[np.union1d(*(arrays.run_bounds(keys[order])[:-1] for keys in (query_ids, ids)))]
+    order = order[np.lexsort((-scores[order], query_ids[order]))]
+    kept = order[_firsts_of_runs(query_ids[order], k)]
+    return query_ids[kept], ids[kept], scores[kept]
+
+
+def _firsts_of_runs(values: np.ndarray, count: int) -> np.ndarray:
+    runs = arrays.run_bounds(values)
+    return arrays.ranges(runs[:-1], np.minimum(np.diff(runs), count))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -216,11 +263,11 @@ def _row_bytes(matrix: np.ndarray) -> np.ndarray:
     return matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
 
 
-def _nearest_in_tile(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` ids, and any that tie with them, among the held vectors."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+def _nearest_in_tile(asked: pa.RecordBatch, held: pa.RecordBatch, k: int) -> Hits:
+    """Each query's best ``k`` ids among the held vectors."""
+    found = []
     if len(asked) and len(held):
-        query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"].combine_chunks())
+        query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"])
         ids, vectors = _first_copies(held, k + 1)
         directions = unit(vectors)
         depth = min(k + len(ids) - len(np.unique(ids)), len(ids))
@@ -235,14 +282,13 @@ def _nearest_in_tile(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
                 lengths = np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1)
                 scores = (one * other).sum(axis=1) / lengths
                 found.append((query_ids[part][rows[pairs]], ids[columns[pairs]], scores))
-    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+    return _best(found, k)
 
 
-def _first_copies(held: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_copies(held: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors, but of equal vectors only the ``count`` smallest ids, which win all ties."""
-    ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"].combine_chunks())
+    ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"])
     kinds = np.unique(_row_bytes(vectors), return_inverse=True)[1]
     order = np.unique(np.column_stack([kinds, ids]), axis=0, return_index=True)[1]
-    runs = arrays.run_bounds(kinds[order])
-    kept = order[arrays.ranges(runs[:-1], np.minimum(np.diff(runs), count))]
+    kept = order[_firsts_of_runs(kinds[order], count)]
     return ids[kept], vectors[kept]
