@@ -266,8 +266,7 @@ def test_a_large_answer_is_numbered_through_and_written_by_many_tasks(spark, sto
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     with settings(spark, as_if_large):
         model = TextModel.in_process(lambda *_: statement)
