@@ -89,7 +89,7 @@ def map_batches(
 
 def with_computed(
     frame: DataFrame,
-    compute: Callable[..., Sequence],
+    compute: Callable[..., Iterable],
     inputs: Sequence[Column],
     schema: str,
     slice_size: int,

@@ -1,5 +1,7 @@
 """SentencePiece encoding with sampled, reproducible segmentations, and lossless decoding."""
 
+from collections.abc import Iterator
+from operator import eq
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +17,12 @@ _SLICE_IDS = 1 << 19
 
 
 def sample_pieces(
-    docs: DataFrame, model_file: str | Path, alpha: float = 0.2, seed: int = 0, key: str = "doc_id"
+    docs: DataFrame,
+    model_file: str | Path,
+    alpha: float = 0.2,
+    seed: int = 0,
+    key: str = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Every row with ``piece_ids``, one segmentation of its whole ``text`` drawn from all of them.
 
@@ -27,15 +34,22 @@ def sample_pieces(
     Texts are not normalised, and a character without a piece is spelled in byte pieces. An empty
     text gives no ids and a null one gives null. A column named ``piece_ids`` is replaced, others
     pass through, and nothing is shuffled. An empty table gives an empty result.
+
+    With ``verify``, each task also decodes its ids, and ``round_trip`` says if that gave the text.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
-    def encode(texts: pa.Array, seeds: pa.Array) -> tuple[pa.Array]:
-        ids, bounds = vocabulary_for(model.value).sample(texts, seeds.to_numpy(), alpha)
-        return (arrays.list_array(ids, bounds, texts.is_null()),)
+    def encode(texts: pa.Array, seeds: pa.Array) -> Iterator[pa.Array | list[bool]]:
+        vocabulary = vocabulary_for(model.value)
+        ids, bounds = vocabulary.sample(texts, seeds.to_numpy(), alpha)
+        id_lists = arrays.list_array(ids, bounds, texts.is_null())
+        yield id_lists
+        if verify:
+            yield list(map(eq, vocabulary.decode(id_lists), texts.to_pylist()))
 
     inputs = [F.col("text"), F.xxhash64(F.col(key).cast("string"), F.lit(str(seed)))]
-    return with_computed(docs, encode, inputs, "piece_ids array<int>", _SLICE_BYTES)
+    schema = "piece_ids array<int>, round_trip boolean" if verify else "piece_ids array<int>"
+    return with_computed(docs, encode, inputs, schema, _SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:

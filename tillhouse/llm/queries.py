@@ -14,7 +14,7 @@ from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import DocumentSimilarity, near_duplicate_groups
 from tillhouse.llm.neighbours import nearest_neighbours
-from tillhouse.llm.pieces import decode_pieces, sample_pieces
+from tillhouse.llm.pieces import sample_pieces
 from tillhouse.llm.secrets import find_secrets
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.url_filter import judge_urls
@@ -117,12 +117,9 @@ def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives the text back."""
-    model = vocabulary_file(SENTENCEPIECE)
-    return decode_pieces(sample_pieces(_documents(spark, data_dir), model), model).select(
-        "doc_id",
-        F.array_size("piece_ids").alias("n_pieces"),
-        "piece_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    docs, model = _documents(spark, data_dir), vocabulary_file(SENTENCEPIECE)
+    return sample_pieces(docs, model, verify=True).select(
+        "doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip"
     )
 
 
