@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import Batches, map_batches, store
+from tillhouse.llm.frames import Batches, map_batches, shuffle_partitions, sorted_groups, store
 
 # Some texts' 64-bit handles, which are equal for equal texts, and a row of band keys for each.
 Keyed = tuple[np.ndarray, np.ndarray]
 
 _ENTRY_BYTES = 16
 _ENTRIES_PER_SLOT = 1_000_000
-_SLOTS_PER_PARTITION = 4
+_MIN_ENTRIES_PER_TASK = 20_000
 _ENTRIES_FOR_OWNER = 8
 
 
@@ -32,17 +32,21 @@ def shared_buckets(
     A text that occurs more than once also gets a row that ``is_copy``. ``keys_of`` describes the
     texts in a batch of ``rows``, which have about ``key_count`` band keys in all.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = max(key_count // _ENTRIES_PER_SLOT, partitions * _SLOTS_PER_PARTITION)
+    tasks = min(key_count // _MIN_ENTRIES_PER_TASK + 1, shuffle_partitions(rows))
+    slots = tasks * (key_count // (tasks * _ENTRIES_PER_SLOT) + 1)
 
     def deal(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for handles, keys in keys_of(batch):
                 yield _packets(handles, keys, slots)
 
-    packets = map_batches(rows, deal, "slot long, entries binary")
+    def gather(batches: Batches) -> Iterator[tuple]:
+        return map(_shared_in_slot, sorted_groups(batches, "slot"))
+
+    packets = map_batches(rows, deal, "slot int, entries binary")
+    by_slot = packets.repartitionById(tasks, "slot").sortWithinPartitions("slot")
     schema = "bucket long, handle long, centre long"
-    members = store(packets.groupBy("slot").applyInArrow(_shared_in_slot, schema), "buckets")
+    members = store(map_batches(by_slot, gather, schema), "buckets")
     return members.withColumn("is_copy", F.col("bucket") == F.col("handle"))
 
 
@@ -82,11 +86,11 @@ def _packets(handles: np.ndarray, keys: np.ndarray, slots: int) -> tuple[np.ndar
     )
 
 
-def _shared_in_slot(packets: pa.Table) -> pa.Table:
-    entries = arrays.text_bytes(packets["entries"].combine_chunks())[0].view("<i8").reshape(-1, 2)
+def _shared_in_slot(packets: pa.RecordBatch) -> tuple:
+    """The buckets, handles and centres of the entries that meet others in one slot."""
+    entries = arrays.text_bytes(packets["entries"])[0].view("<i8").reshape(-1, 2)
     if packets["slot"][0].as_py() < 0:
-        centres = pa.nulls(len(entries), pa.int64())
-        return pa.table({"bucket": entries[:, 0], "handle": entries[:, 1], "centre": centres})
+        return *entries.T, pa.nulls(len(entries), pa.int64())
 
     order, tops = _rough_order(entries[:, 0])
     sizes = np.diff(arrays.run_bounds(tops))
@@ -97,7 +101,7 @@ def _shared_in_slot(packets: pa.Table) -> pa.Table:
     is_again = np.zeros(len(buckets), bool)
     is_again[1:] = (buckets[1:] == buckets[:-1]) & (handles[1:] == handles[:-1])
     kept = np.where(is_again, buckets == handles, centres != largest)
-    return pa.table({"bucket": buckets[kept], "handle": handles[kept], "centre": centres[kept]})
+    return buckets[kept], handles[kept], centres[kept]
 
 
 def _rough_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,22 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def sorted_groups(batches: Batches, key: str) -> Batches:
+    """Rows that are sorted by a numeric ``key``, one group at a time."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(arrays.run_bounds(batch[key].to_numpy()).tolist())
+    )
+    for _, group in groupby(pieces, lambda piece: piece[key][0].as_py()):
+        yield pa.concat_batches(list(group))
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_computed(
     frame: DataFrame,
     compute: Callable[..., Iterable],

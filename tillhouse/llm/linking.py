@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.buckets import star_edges
-from tillhouse.llm.frames import Batches, digest, map_batches, measured, store
+from tillhouse.llm.frames import Batches, digest, map_batches, measured, shuffle_partitions, store
 from tillhouse.llm.jaccard import linked_groups
 from tillhouse.llm.shingles import Shingling, as_sets
 from tillhouse.operators.components import component_followers
@@ -38,12 +38,15 @@ def verified_components(
     ``buckets`` are the shared ones, and ``texts`` has any number of rows with the ``handle`` and
     ``text`` of their members. Texts with equal handles merely become candidates together.
     A task holds the shingle sets of about ``block_bytes`` of text, twice that when strays visit.
+    Blocks are smaller where one would exceed a task's even share of all candidates.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold))
     candidates = store(_candidates(star_edges(buckets), texts), "candidates")
     members = candidates.withColumn("centre", F.explode("centres"))
+    even_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(members)
+    block_bytes = min(block_bytes, max(even_share, _SLICE_BYTES))
     crowded = store(_part_counts(members, "blocks", block_bytes).where("blocks > 1"), "crowded")
     seats = _seats(members, measured(crowded))
     components = _components(_links(seats.withColumn("lane", F.lit(0)), shingling, least))

@@ -7,7 +7,6 @@ calibrated against brute force. Lists and queries then meet in tiles of bounded
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.centroid_graph import CentroidGraph, balanced_centroids, row_blocks, unit
-from tillhouse.llm.frames import Batches, map_batches, store
+from tillhouse.llm.frames import Batches, map_batches, sorted_groups, store
 from tillhouse.operators.frames import literal_rows
 
 # The ids of queries, those of their neighbours, and the scores.
@@ -134,7 +133,7 @@ class PostingIndex:
         def search_tiles(batches: Batches) -> Iterator[Hits]:
             sides = (
                 (tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])))
-                for tile in _tiles(batches)
+                for tile in sorted_groups(batches, "tile")
             )
             return _merged((_nearest_in_tile(asked, held, k) for asked, held in sides), k)
 
@@ -196,17 +195,6 @@ def _tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
     return placed.select(tile, F.lit(dealt == "lane").alias("is_query"), "vec_id", "embedding")
 
 
-def _tiles(batches: Batches) -> Batches:
-    """Rows that are sorted by ``tile``, one tile at a time."""
-    pieces = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise(arrays.run_bounds(batch["tile"].to_numpy()).tolist())
-    )
-    for _, tile in groupby(pieces, lambda piece: piece["tile"][0].as_py()):
-        yield pa.concat_batches(list(tile))
-
-
 def _merged(found: Iterable[Hits], k: int) -> Iterator[Hits]:
     """Only the best ``k`` per query of many tiles' hits, so that few leave the task."""
     waiting, count = [], 0
