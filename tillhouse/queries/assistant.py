@@ -125,7 +125,7 @@ def batch_text_generation(
     data_dir: str,
     warehouse: Warehouse | None = None,
     model: TextModel = FINGERPRINT,
-    sampling: Sampling = assistant.SAMPLING,
+    sampling: Sampling = Sampling(temperature=0.0, max_tokens=700),
 ) -> DataFrame:
     """Store and return the model's reply to every note. SQL can then call it as ``text_model``."""
     register_model(spark, "text_model", model, sampling)
