@@ -127,7 +127,7 @@ def test_a_column_is_promoted_only_if_every_value_converts(spark):
     )
     typed = profiling.promote(table, profiling.column_statistics(table).collect())
     kinds = [kind for _, kind in typed.dtypes]
-    assert kinds == ["bigint", "double", "decimal(38,17)", "string", "double"]
+    assert kinds == ["bigint", "double", "decimal(38,1)", "string", "double"]
     assert tuples(typed) == [
         (None, 2.0, Decimal("0.5"), "$2", None),
         (9007199254740993, 1.5, Decimal(9007199254740993), "1", None),

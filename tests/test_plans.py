@@ -58,7 +58,7 @@ def test_hot_keys_are_split_unless_added_up_first(spark, as_if_large, build_sale
         "false AS profit_missing_flag",
         *[f"sqrt(id) AS {name}" for name in ("sales_amount", "quantity", "profit", "discount")],
     )
-    sales = build_sales(lines, orders, customers)
+    sales = build_sales(lines, star.customer_orders(orders, customers))
     plan = final_plan(kpis.monthly_revenue_by_region(sales, star.dim_region(customers)))
     assert set(re.findall(r"Join\(skew=true\) \[(\w+)", plan)) == split_keys
 

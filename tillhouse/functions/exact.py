@@ -32,20 +32,21 @@ def total(value: str, where: str | None = None) -> Column:
     """
     value = f"if({where}, {value}, NULL)" if where else f"({value})"
     millionths = f"rint(({value} - rint({value})) * 1E6)"
-    fraction = f"try_cast({value} AS decimal(37, 21)) - try_cast(rint({value}) AS decimal(16, 0))"
-    fraction = f"try_cast({fraction} AS decimal(22, 21))"
-    remainder = f"double(({fraction} * 1000000 - try_cast({millionths} AS int)) * 1000000000000)"
-    is_plain = f"abs({value}) < 1E9 AND {_is_whole_in(value, '1E6')}"
-    units, fractions = f"sum(rint({value}))", f"sum({millionths})"
-    finer = f"sum(if({is_plain}, 0E0, if(abs({value}) < 1E-18, {value} * 1E18, {remainder})))"
-    coarse = f"try_cast({units} AS bigint) + try_cast({fractions} AS bigint) * 1E-6BD"
-    fine = f"try_cast({finer} AS decimal(19, 0)) * 1E-18BD"
-    as_decimal = f"try_cast({coarse} AS decimal(25, 6)) + try_cast({fine} AS decimal(19, 18))"
-    return F.expr(
-        f"CASE WHEN {finer} = 0 AND abs({units}) < 1E9 THEN ({units} * 1E6 + {fractions}) / 1E6"
-        f" WHEN {units} * 1E6 + {fractions} = 0 THEN {finer} / 1E18"
-        f" ELSE coalesce(double({as_decimal}), {units} + nanvl({fractions}, 0E0) / 1E6) END"
+    is_tiny = f"abs({value}) < 1E-18"
+    is_plain = f"{is_tiny} OR abs({value}) < 1E9 AND {_is_whole_in(value, '1E6')}"
+    remainder = (
+        f"try_cast({value} AS decimal(34, 18)) - try_cast(rint({value}) AS decimal(16, 0))"
+        f" - try_cast({millionths} / 1E6 AS decimal(6, 6))"
     )
+    units = f"sum(rint({value}))"
+    fractions = f"sum(if({is_tiny}, {value} * 1E6, {millionths}))"
+    finer = f"sum(if({is_plain}, NULL, rint(double({remainder}) * 1E18)))"
+    as_decimal = (
+        f"try_cast(try_cast({finer} AS decimal(19, 0)) * 1E-18BD AS decimal(19, 18))"
+        f" + try_cast({fractions} AS decimal(17, 0)) * 1E-6BD + try_cast({units} AS decimal(19, 0))"
+    )
+    quick = f"if(abs({units}) < 1E19, ({units} * 1E6 + {fractions}) / 1E6, {units})"
+    return F.expr(f"coalesce(double({as_decimal}), {quick})")
 
 
 def total_or_zero(value: str, where: str | None = None) -> Column:
