@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
-from tillhouse.operators.frames import literal_rows
 from tillhouse.session import checkpoint
 from tillhouse.shipping import ship_package
 from tillhouse.sources import csv_records, paths
-from tillhouse.sources.feeds import LINEAGE, Feed, feed_of
+from tillhouse.sources.feeds import FEEDS, LINEAGE, Feed, feed_of
 from tillhouse.sources.json_records import read_records
 
 FILES = (
@@ -45,11 +44,13 @@ CSV_BYTES_PER_PART = 32 << 20
 
 _ENTRIES = StructType([FILES["source_file"], FILES["size"]])
 _RECORDS = StructType([FILES["source_file"]]).add("record", MapType(StringType(), StringType()))
-_LEVELS_DEALT_OUT = 2
+_FOLDERS_PER_TASK = 4
 _FILES_PER_TASK = 200
 _ROWS_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]
+# A path relative to the root, and the size of its file, or None for a folder.
+Entry = tuple[str, int | None]
 
 
 class LandingFolder:
@@ -67,23 +68,31 @@ class LandingFolder:
     def new_files(self, feeds: Collection[Feed], known: DataFrame) -> DataFrame:
         """The feeds' files at any depth that are not ``known``, under the columns ``FILES``.
 
-        The top levels of folders are dealt out among tasks, which then walk their subtrees.
-        Of a new CSV file only the header is read.
+        One task opens the top levels until there are folders enough to deal out, and many then
+        walk those subtrees. Of a new CSV file only the header is read.
         """
-        entries = literal_rows(self.spark, [("", None)], _ENTRIES.toDDL())
         tasks = self.spark.sparkContext.defaultParallelism
-        for _ in range(_LEVELS_DEALT_OUT):
-            entries = entries.mapInArrow(self._tree.children, _ENTRIES)
-            entries = entries.repartition(tasks, "source_file")
-        files = entries.mapInArrow(partial(self._tree.files, feeds=feeds), _ENTRIES)
+        top = partial(self._tree.top_entries, folders_wanted=_FOLDERS_PER_TASK * tasks)
+        entries = self.spark.range(0, 1, 1, 1).mapInArrow(top, _ENTRIES)
+        walk = partial(self._tree.files, feeds=feeds)
+        files = entries.repartition(tasks, "source_file").mapInArrow(walk, _ENTRIES)
         return files.join(known, "source_file", "left_anti").mapInArrow(self._tree.describe, FILES)
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
+    @staticmethod
+    def tasks_by_feed(files: DataFrame) -> dict[Feed, int]:
+        """The feeds among some files, each with as many tasks as its bytes or files call for."""
+        totals = files.groupBy("feed").agg(F.sum("size"), F.count("*")).collect()
+        return {
+            FEEDS[name]: max(size // CSV_BYTES_PER_PART, count // _FILES_PER_TASK) + 1
+            for name, size, count in totals
+        }
+
+    def read(self, feed: Feed, files: DataFrame, tasks: int) -> DataFrame:
         """The records of those ``files`` that are the feed's, with their ``source_file``."""
-        files = files.where(F.col("feed") == feed.name)
-        return self._read_json(files) if feed.is_json else self._read_csv(files)
+        read = self._read_json if feed.is_json else self._read_csv
+        return read(files.where(F.col("feed") == feed.name), tasks)
 
-    def _read_csv(self, files: DataFrame) -> DataFrame:
+    def _read_csv(self, files: DataFrame, tasks: int) -> DataFrame:
         """One pass serves all headers, and a large file is read in parts by many tasks."""
         names = _column_names(files, F.col("header"))
         last_start = F.greatest("body_start", F.col("size") - 1)
@@ -91,11 +100,13 @@ class LandingFolder:
             "start", F.explode(F.sequence("body_start", last_start, F.lit(CSV_BYTES_PER_PART)))
         ).withColumn("size", F.least(F.col("size") - F.col("start"), F.lit(CSV_BYTES_PER_PART)))
         schema = StructType([StructField(name, StringType()) for name in (*names, "source_file")])
-        return _dealt(parts, "start").mapInArrow(partial(self._tree.csv_rows, names=names), schema)
+        dealt = parts.repartition(tasks, "source_file", "start")
+        return dealt.mapInArrow(partial(self._tree.csv_rows, names=names), schema)
 
-    def _read_json(self, files: DataFrame) -> DataFrame:
+    def _read_json(self, files: DataFrame, tasks: int) -> DataFrame:
         """A JSON value cannot be split, so one task streams through each file, once."""
-        parsed = checkpoint(_dealt(files).mapInArrow(self._tree.json_rows, _RECORDS))
+        dealt = files.repartition(tasks, "source_file")
+        parsed = checkpoint(dealt.mapInArrow(self._tree.json_rows, _RECORDS))
         malformed = parsed.where("record IS NULL")
         records = parsed.join(malformed, "source_file", "left_anti").union(malformed)
         names = _column_names(records, F.map_keys("record"))
@@ -112,31 +123,42 @@ def _column_names(rows: DataFrame, names: Column) -> list[str]:
     return sorted(commonest[:MAX_COLUMNS]) + [OTHER_FIELDS] * (len(commonest) > MAX_COLUMNS)
 
 
-def _dealt(files: DataFrame, *within_file: str) -> DataFrame:
-    """Rows of files spread over as many tasks as their bytes or their number call for."""
-    size, count = files.agg(F.sum("size"), F.count("*")).first()
-    tasks = max((size or 0) // CSV_BYTES_PER_PART, count // _FILES_PER_TASK) + 1
-    return files.repartition(tasks, "source_file", *within_file)
-
-
 def _column_name(name: str) -> str:
     """No field may pose as one of the columns that ingest adds."""
     return f"{name}_as_sent" if name in (*LINEAGE, OTHER_FIELDS) else name or "unnamed"
 
 
 class _Tree:
-    """What tasks do in a folder tree. Paths are relative to its root, and a folder has no size."""
+    """What tasks do in a folder tree."""
 
     def __init__(self, uri: str):
         self._uri = uri
 
-    def children(self, batches: Batches) -> Batches:
-        """Each folder replaced by what lies directly in it."""
-        return _as_batches(self._entries(batches, recursive=False), _ENTRIES)
+    def top_entries(self, _: Batches, folders_wanted: int) -> Batches:
+        """The files of the top levels, and the folders of the first level that has enough."""
+        storage, root = self._open()
+
+        def entries() -> Iterator[Entry]:
+            folders = [""]
+            while 0 < len(folders) < folders_wanted:
+                opened, folders = folders, []
+                for folder in opened:
+                    for path, size in _listing(storage, root, folder, recursive=False):
+                        if size is None:
+                            folders.append(path)
+                        else:
+                            yield path, size
+            yield from ((folder, None) for folder in folders)
+
+        return _as_batches(entries(), _ENTRIES)
 
     def files(self, batches: Batches, feeds: Collection[Feed]) -> Batches:
         """The feeds' files among the entries and anywhere below them."""
-        entries = self._entries(batches, recursive=True)
+        storage, root = self._open()
+        entries = chain.from_iterable(
+            _listing(storage, root, path, recursive=True) if size is None else [(path, size)]
+            for path, size in _rows(batches, "size")
+        )
         found = (entry for entry in entries if entry[1] is not None and feed_of(entry[0]) in feeds)
         return _as_batches(found, _ENTRIES)
 
@@ -184,21 +206,17 @@ class _Tree:
 
         return _as_batches(records(), _RECORDS)
 
-    def _entries(self, batches: Batches, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        storage, root = self._open()
-        for path, size in _rows(batches, "size"):
-            if size is not None:
-                yield path, size
-                continue
-            for entry in storage.get_file_info(fs.FileSelector(root + path, recursive=recursive)):
-                if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                    yield entry.path.removeprefix(root), entry.size if entry.is_file else None
-
     def _open(self) -> tuple[fs.FileSystem, str]:
         storage, root = fs.FileSystem.from_uri(self._uri)
         return storage, root.rstrip("/") + "/"
 
 
+def _listing(storage: fs.FileSystem, root: str, folder: str, recursive: bool) -> Iterator[Entry]:
+    for entry in storage.get_file_info(fs.FileSelector(root + folder, recursive=recursive)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield entry.path.removeprefix(root), entry.size if entry.is_file else None
+
+
 def _rows(batches: Batches, *names: str) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in ("source_file", *names)))

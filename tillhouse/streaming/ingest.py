@@ -36,16 +36,16 @@ def ingest(
     landing = LandingFolder(spark, landing_root)
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
+        tasks = landing.tasks_by_feed(files)
         ingested_at = F.lit(datetime.now(UTC))
 
         def store_feed(feed: Feed) -> None:
-            records = landing.read(feed, files).withColumn("ingested_at", ingested_at)
+            records = landing.read(feed, files, tasks[feed]).withColumn("ingested_at", ingested_at)
             warehouse.batches(feed.bronze_table).append(records, batch_id)
             if after_write:
                 after_write(feed, batch_id)
 
-        delivered = files.select("feed").distinct().collect()
-        run_together(spark, store_feed, [FEEDS[name] for (name,) in delivered])
+        run_together(spark, store_feed, tasks)
 
     is_first_run = not paths.matching(spark, register, "*.parquet")
     if is_first_run and paths.matching(spark, warehouse.checkpoint_folder("ingest"), "*"):
