@@ -24,7 +24,7 @@ ODD_ROWS = [
     (9006, "and with quite another too"),
     (None, "the row that has no id"),
     (None, None),
-    (-7, "İstanbul ÉCOLE \x00 😀😀 ▁  wide　space   K ſ"),
+    (-7, "İstanbul ÉCOLE \x00 😀😀 ▁ \u00a0wide\u3000space \u2028 K ſ"),
 ]
 
 

@@ -80,7 +80,7 @@ def test_only_key_and_seed_change_a_sample(spark):
 def test_ids_that_spell_nothing_are_skipped(spark):
     ids = [1, *LIBRARY.encode("some words"), None, 2, -5, 10**6, LIBRARY.piece_to_id("<0xFF>")]
     rows = literal_rows(spark, [(ids,)], "piece_ids array<int>")
-    assert tuples(decode_pieces(rows, MODEL), "decoded") == [("some words�",)]
+    assert tuples(decode_pieces(rows, MODEL), "decoded") == [("some words\ufffd",)]
 
 
 def test_an_empty_table_has_no_rows(spark):

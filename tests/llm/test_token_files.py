@@ -20,8 +20,8 @@ from tillhouse.llm.vocabularies import BYTE_BPE, vocabulary_file
 VOCABULARY = vocabulary_file(BYTE_BPE)
 LIBRARY = Tokenizer.from_file(str(VOCABULARY))
 TRICKY = [
-    *"a Z 1 ² é 日 😀 ' 's 'll . ! < | <|endoftext|> — ́".split(" "),
-    *" \n\t\r\x00\x0b\x1c\x85\xa0   　",
+    *"a Z 1 ² é 日 😀 ' 's 'll . ! < | <|endoftext|> — \u0301".split(" "),
+    *" \n\t\r\x00\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000",
     "  ",
 ]
 
