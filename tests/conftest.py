@@ -11,6 +11,8 @@ from tillhouse.session import build_session
 from tillhouse.sources import parquet
 from tillhouse.sources.warehouse import Warehouse
 
+FOR_MANY_SMALL_JOBS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": FOR_MANY_SMALL_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
