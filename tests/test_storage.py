@@ -1,6 +1,7 @@
 """Warehouse tables, batch tables, exports and scratch space."""
 
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.warehouse import CatalogTables, MissingTableError, Warehouse, read_first
 from tillhouse.streaming.arrivals import with_history
+from tillhouse.streaming.trigger import run_available
 
 
 def test_an_empty_result_replaces_rows_and_columns(spark, tmp_path):
@@ -82,6 +84,30 @@ def test_a_batch_counts_once_and_only_when_complete(spark, warehouse):
     assert tuples(warehouse.read("events")) == [(0, None), (1, "x")]
 
 
+def test_a_stream_skips_an_unfinished_batch_and_its_replay_deletes_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    table, seen = warehouse.batches("events"), []
+
+    def follow():
+        stream = table.stream("id long")
+        run_available(stream, warehouse, "follower", lambda rows, _: seen.extend(tuples(rows)))
+        return sorted(seen)
+
+    assert follow() == []
+    table.append(spark.range(1), -1)
+    table.append(spark.range(10, 11), 10)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(5).write.options(**unmarked).parquet(f"{table.folder}/batch=1")
+    left_behind = set(Path(table.folder, "batch=1").iterdir())
+    assert follow() == [(0,), (10,)]
+
+    for _ in range(2):
+        assert tuples(table.append(spark.range(1, 2), 1)) == [(1,)]
+        assert follow() == [(0,), (1,), (10,)]
+    assert table.batch_ids() == [-1, 1, 10]
+    assert set(Path(table.folder, "batch=1").iterdir()) == left_behind
+
+
 def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("seen").alias("seen"))
@@ -103,21 +129,35 @@ def test_an_export_is_read_back_without_loss_by_spark_and_by_other_tools(spark,
     texts += ["back\\", '\\"', "#靴", "\ttab\t", "nul\x00", "\u2028", " ", "\n", "x" * 100_000]
     rows = literal_rows(spark, [(text, 0.1 + 0.2) for text in texts], "text string, value double")
     export_csv(spark.range(50), str(tmp_path))
-    export_csv(rows.repartition(2), str(tmp_path))
+    written = export_csv(rows.repartition(2), str(tmp_path))
 
     assert tuples(read_export(spark, str(tmp_path), rows.schema)) == tuples(rows)
     read_by_python = []
-    for path in tmp_path.glob("part-*.csv"):
+    for path in Path(written).glob("part-*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             read_by_python += [(row["text"], float(row["value"])) for row in csv.DictReader(file)]
     assert sorted(read_by_python) == tuples(rows)
 
 
 def test_an_export_does_not_destroy_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        export_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    others = [tmp_path / "notes.txt", tmp_path / "part-numbers.csv"]
+    for path in others:
+        path.write_text("keep me")
+    rows = spark.range(1)
+    export_csv(rows, str(tmp_path))
+    assert [path.read_text() for path in others] == ["keep me"] * 2
+    assert tuples(read_export(spark, str(tmp_path), rows.schema)) == [(0,)]
+
+
+def test_a_failed_export_leaves_the_last_one_readable(spark, tmp_path):
+    rows = spark.range(3)
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, str(tmp_path), rows.schema)
+    export_csv(rows, str(tmp_path))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('refused')) AS id")
+    with pytest.raises(Exception, match="refused"):
+        export_csv(failing, str(tmp_path))
+    assert tuples(read_export(spark, str(tmp_path), rows.schema)) == tuples(rows)
 
 
 def test_a_cluster_must_name_its_shared_folder():

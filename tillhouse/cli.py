@@ -143,7 +143,7 @@ def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """run a statement against the gold tables"""
     result = analyst_sql.run_statement(warehouse, arguments.statement)
     if arguments.export:
-        export_csv(result, arguments.export)
+        print(f"Exported to {export_csv(result, arguments.export)}")
     return result
 
 

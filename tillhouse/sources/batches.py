@@ -1,13 +1,16 @@
 """Parquet tables that grow batch by batch, where applying a batch twice changes nothing.
 
 Each batch has its own folder, which counts only once Spark has marked it complete. A run that
-stops midway therefore leaves nothing that readers see, and its replay writes the folder again.
+stops midway therefore leaves nothing that readers see. Its replay deletes nothing: beside an
+unfinished ``batch=7`` it writes ``batch=7.<random suffix>``.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import KeySet
@@ -24,32 +27,47 @@ class AppendTable:
 
     def batch_ids(self) -> list[int]:
         """The complete batches, in order."""
-        markers = paths.matching(self.spark, self.folder, f"batch=*/{parquet.COMPLETE_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return sorted(self._complete())
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
-        folder = self._batch_folder(batch_id)
-        if paths.matching(self.spark, folder, parquet.COMPLETE_MARKER):
-            return self.read([batch_id], like=rows)
-        return parquet.write(rows, folder)
+        attempts = f"batch={batch_id}{{,.*}}"
+        if stored := self._complete(attempts):
+            return self._scan(stored.values(), like=rows)
+        is_replay = paths.matching(self.spark, self.folder, attempts)
+        suffix = f".{uuid.uuid4().hex}" if is_replay else ""
+        return parquet.write(rows, f"{self.folder}/batch={batch_id}{suffix}")
 
     def read(self, batch_ids: Sequence[int], like: DataFrame | None = None) -> DataFrame:
         """The rows of some batches, under the columns of ``like`` or else the union of theirs."""
-        folders = [paths.literal(self._batch_folder(batch_id)) for batch_id in batch_ids]
+        complete = self._complete()
+        return self._scan([complete[batch_id] for batch_id in batch_ids], like)
+
+    def read_before(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The rows of all earlier batches, under the columns of ``like``."""
+        complete = self._complete().items()
+        return self._scan([name for earlier, name in complete if earlier < batch_id], like)
+
+    def stream(self, schema: StructType | str, **options: str | int) -> DataFrame:
+        """The batches that are complete by now, for one triggered run of a stream."""
+        complete = ",".join(name.removeprefix("batch=") for name in self._complete().values())
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+        return reader.parquet(f"{paths.literal(self.folder)}/batch={{{complete}}}")
+
+    def _complete(self, pattern: str = "batch=*") -> dict[int, str]:
+        """The name of each complete batch's folder."""
+        markers = paths.matching(self.spark, self.folder, f"{pattern}/{parquet.COMPLETE_MARKER}")
+        names = (marker.split("/")[-2] for marker in markers)
+        return {int(name.removeprefix("batch=").partition(".")[0]): name for name in names}
+
+    def _scan(self, names: Iterable[str], like: DataFrame | None) -> DataFrame:
+        folders = [paths.literal(f"{self.folder}/{name}") for name in names]
         if like is None:
             return self.spark.read.parquet(*folders, mergeSchema=True)
         if not folders:
             return like.limit(0)
         return like.sparkSession.read.schema(like.schema).parquet(*folders)
 
-    def read_before(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The rows of all earlier batches, under the columns of ``like``."""
-        return self.read([earlier for earlier in self.batch_ids() if earlier < batch_id], like)
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.folder}/batch={batch_id}"
-
 
 class UpsertTable:
     """A table with one row per key, of which each batch inserts or overwrites some.

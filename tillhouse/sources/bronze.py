@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.session import run_together
-from tillhouse.sources import paths
 from tillhouse.sources.feeds import FEEDS, Feed, with_columns
 from tillhouse.sources.warehouse import MissingTableError, Tables, Warehouse
 
@@ -58,10 +57,6 @@ def import_history(history: Tables, warehouse: Warehouse) -> None:
 
 
 def stream_bronze(warehouse: Warehouse, feed: Feed, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """A feed's stored rows as a stream. Read it between ingest runs that have finished."""
+    """A feed's completely stored batches as a stream. Open it anew after each ingest."""
     schema = with_columns(Bronze(warehouse).read(feed.bronze_table), feed.columns).schema
-    return (
-        warehouse.spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-        .parquet(paths.literal(warehouse.folder(feed.bronze_table)) + "/batch=*")
-    )
+    return warehouse.batches(feed.bronze_table).stream(schema, maxBytesPerTrigger=bytes_per_batch)

@@ -1,11 +1,10 @@
 """Exporting a result of any size as CSV files that other tools read without loss."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources import paths
+from tillhouse.sources import paths, versions
+from tillhouse.sources.parquet import MARK_COMPLETE
 
 # RFC 4180 quoting, with surrounding spaces kept.
 _DIALECT = {
@@ -18,21 +17,23 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_EXPORTED_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file per partition, each with a header, in place of an earlier export.
+def export_csv(rows: DataFrame, folder: str) -> str:
+    """Write one file per partition, each with a header, and return the folder that holds them.
 
-    Empty text and null are both written as an empty field. A folder that holds anything but an
-    earlier export is refused, since writing would destroy its contents.
+    That is a new ``version=N`` inside ``folder``. Once complete, it replaces an earlier export for
+    ``read_export``; nothing is deleted, so a failed export leaves the last one readable.
+    Empty text and null are both written as an empty field.
     """
-    for path in paths.matching(rows.sparkSession, folder, "*"):
-        if not _EXPORTED_FILE.fullmatch(path.rpartition("/")[2]):
-            raise FileExistsError(f"{path} is not part of an export; choose another folder.")
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite", emptyValue="")
+    version = versions.unused(rows.sparkSession, folder)
+    rows.write.options(**_DIALECT, **MARK_COMPLETE).csv(version, emptyValue="")
+    return version
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export back under the schema that it was written from."""
-    return spark.read.options(**_DIALECT).csv(paths.literal(folder), schema, multiLine=True)
+    """Read the newest complete export to ``folder``, under the schema that it was written from."""
+    version = versions.current(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"There is no complete export in {folder}.")
+    return spark.read.options(**_DIALECT).csv(paths.literal(version), schema, multiLine=True)

@@ -6,10 +6,11 @@ from tillhouse.sources import paths
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Writes the marker whatever the cluster's defaults.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _WRITE_OPTIONS = {
-    # Whatever the cluster's defaults, write the marker and let an overwrite replace all partitions.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "partitionOverwriteMode": "static",
+    **MARK_COMPLETE,
     # About as fast as Snappy, which cannot shrink the facts' hexadecimal keys at all.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -17,7 +18,7 @@ _WRITE_OPTIONS = {
 
 
 def write(
-    rows: DataFrame, folder: str, mode: str = "overwrite", partition_by: str | None = None
+    rows: DataFrame, folder: str, mode: str = "error", partition_by: str | None = None
 ) -> DataFrame:
     """Write the rows, mark the folder complete, and return what it now holds."""
     rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode, partition_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import run_together, scratch_folder
-from tillhouse.sources import parquet, paths
+from tillhouse.sources import parquet, paths, versions
 from tillhouse.sources.batches import AppendTable
 
 
@@ -72,8 +72,8 @@ class Warehouse:
         """
         if schema is not None:
             rows = rows.to(StructType.fromDDL(schema))
-        version = max(self._versions(name, ""), default=0) + 1
-        return parquet.write(rows, f"{self.folder(name)}/version={version}", "error", partition_by)
+        folder = versions.unused(self.spark, self.folder(name))
+        return parquet.write(rows, folder, partition_by=partition_by)
 
     def append(self, name: str, rows: DataFrame, schema: str) -> DataFrame:
         """Add rows to a log table, creating it under the DDL ``schema`` if it is absent."""
@@ -88,15 +88,11 @@ class Warehouse:
 
     def _current(self, name: str) -> str | None:
         """The folder of a table's newest complete version, or of a log; None if there is none."""
-        if versions := self._versions(name, f"/{parquet.COMPLETE_MARKER}"):
-            return f"{self.folder(name)}/version={max(versions)}"
+        if version := versions.current(self.spark, self.folder(name)):
+            return version
         is_log = paths.matching(self.spark, self.folder(name), parquet.COMPLETE_MARKER)
         return self.folder(name) if is_log else None
 
-    def _versions(self, name: str, holding: str) -> list[int]:
-        found = paths.matching(self.spark, self.folder(name), f"version=*{holding}")
-        return [int(path.removesuffix(holding).rpartition("=")[2]) for path in found]
-
 
 class CatalogTables:
     """Tables and views of the session's catalog, for data that another system maintains."""

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import codes, times
 from tillhouse.operators.frames import stack
 from tillhouse.plans import silver, star
-from tillhouse.sources import paths
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import new_pairs, with_history
 from tillhouse.streaming.trigger import run_available
@@ -55,6 +54,4 @@ def fixed_customer_orders(
 
 
 def _stream(warehouse: Warehouse) -> DataFrame:
-    reader = warehouse.spark.readStream.schema(", ".join(map(" ".join, _COLUMNS.items())))
-    folders = paths.literal(warehouse.folder(NAME)) + "/batch=*"
-    return reader.option("recursiveFileLookup", True).parquet(folders)
+    return warehouse.batches(NAME).stream(", ".join(map(" ".join, _COLUMNS.items())))
