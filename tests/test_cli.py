@@ -49,8 +49,10 @@ def test_every_job_runs_on_a_new_warehouse(warehouse, tmp_path, capsys):
     assert "East" in run("dashboard", "--regions", "East", "West")
     assert "backtest" in run("forecast")
 
-    run("sql", "SELECT order_id, sales_amount FROM fact_sales", "--export", tmp_path / "export")
-    [exported] = (tmp_path / "export").glob("*.csv")
+    statement = "SELECT order_id, sales_amount FROM fact_sales"
+    printed = run("sql", statement, "--export", tmp_path / "export")
+    [exported] = (tmp_path / "export").rglob("*.csv")
+    assert str(exported.parent) in printed
     rows = list(csv.reader(exported.read_text().splitlines()))
     assert rows == [["order_id", "sales_amount"], ["O1", "10.0"]]
 
