@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import Batches, map_batches, shuffle_partitions, sorted_groups, store
+from tillhouse.llm.frames import (
+    Batches,
+    map_batches,
+    shuffle_partitions,
+    sorted_groups,
+    store_order_dependent,
+)
 
 # Some texts' 64-bit handles, which are equal for equal texts, and a row of band keys for each.
 Keyed = tuple[np.ndarray, np.ndarray]
@@ -46,7 +52,7 @@ def shared_buckets(
     packets = map_batches(rows, deal, "slot int, entries binary")
     by_slot = packets.repartitionById(tasks, "slot").sortWithinPartitions("slot")
     schema = "bucket long, handle long, centre long"
-    members = store(map_batches(by_slot, gather, schema), "buckets")
+    members = store_order_dependent(map_batches(by_slot, gather, schema), "buckets")
     return members.withColumn("is_copy", F.col("bucket") == F.col("handle"))
 
 

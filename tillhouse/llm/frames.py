@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import groupby, pairwise
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,10 @@ Batches = Iterator[pa.RecordBatch]
 MAX_BROADCAST_ROWS = 500_000
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_COMPARE_ATTEMPTS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -32,6 +37,23 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return parquet.write(rows, scratch_folder(rows.sparkSession, label), mode="error")
 
 
+def store_order_dependent(rows: DataFrame, label: str, restarts: int = 3) -> DataFrame:
+    """As ``store``, for a step whose tasks route rows by the order in which they arrive.
+
+    Behind a shuffle, a lost task gets its rows back in another order. Readers of its two attempts
+    would then miss some between them. Spark notices by a checksum, and where it cannot take back
+    what those readers have written, the step starts again in a new folder.
+    """
+    with settings(rows.sparkSession, _COMPARE_ATTEMPTS):
+        for _ in range(restarts):
+            try:
+                return store(rows, label)
+            except Py4JJavaError as error:
+                if "indeterminate" not in str(error):
+                    raise
+        return store(rows, label)
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """A stored table of short rows, broadcast if it has few enough and else joined by a shuffle."""
     return lookup.hint("broadcast" if lookup.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
