@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact, times
@@ -41,22 +41,7 @@ def track_monthly_revenue(
             *kpis.sales_totals(), F.count("*").alias("copies")
         )
         known = with_history(per_order, ledger, batch_id, "order_id")
-        lines = known.where("year_month IS NULL").select("order_id", *_AMOUNTS, "is_new")
-        placements = known.where("year_month IS NOT NULL").selectExpr(
-            "order_id", *_KEYS, "copies", "is_new AS is_newly_placed"
-        )
-        arrivals = (
-            lines.join(placements, "order_id")
-            .withColumns({name: exact.times(name, "copies") for name in _AMOUNTS})
-            .withColumn("is_new", F.expr("is_new OR is_newly_placed"))
-            .groupBy("order_id", *_KEYS)
-            .agg(
-                *[exact.total(name, where="is_new").alias(name) for name in _AMOUNTS],
-                F.expr("bigint(every(is_new)) AS order_count"),
-            )
-            .select(*_KEYS, F.expr("string(NULL) AS region_name"), *_AMOUNTS, "order_count")
-        )
-        _table(warehouse).merge(arrivals, batch_id, combine, rewrite_all=True)
+        _table(warehouse).merge(_increments(known), batch_id, combine, rewrite_all=True)
 
     accepted = silver.conform(silver.TRANSACTIONS, bronze_lines)
     month = times.year_month(F.col("order_date")).alias("year_month")
@@ -72,5 +57,25 @@ def monthly_revenue(warehouse: Warehouse) -> DataFrame:
     return _table(warehouse).read().select(*kpis.MONTHLY_REVENUE_COLUMNS)
 
 
+def _increments(ledger: DataFrame) -> DataFrame:
+    """What each new pair of ledger rows adds. An order counts where it had no pair before.
+
+    The ledger has one row of lines per order and batch, so a hot order is no hot window.
+    """
+    lines = ledger.where("year_month IS NULL").select("order_id", *_AMOUNTS, "is_new")
+    placements = ledger.where("year_month IS NOT NULL").selectExpr(
+        "order_id", *_KEYS, "copies", "is_new AS is_newly_placed"
+    )
+    oldest_first = Window.partitionBy("order_id", *_KEYS).orderBy("is_new")
+    amounts = [exact.times(name, "copies").alias(name) for name in _AMOUNTS]
+    return (
+        lines.join(placements, "order_id")
+        .withColumn("is_new", F.expr("is_new OR is_newly_placed"))
+        .withColumn("order_count", (F.row_number().over(oldest_first) == 1).cast("long"))
+        .where("is_new")
+        .select(*_KEYS, F.expr("string(NULL) AS region_name"), *amounts, "order_count")
+    )
+
+
 def _table(warehouse: Warehouse) -> UpsertTable:
     return UpsertTable(warehouse.spark, warehouse.folder(NAME), _KEYS)
