@@ -7,8 +7,9 @@ from importlib.resources import files
 import numpy as np
 import pytest
 
+from tests.llm.support import documents
 from tests.llm.test_near_duplicates import expected_groups
-from tests.llm.test_secrets import expected_strong
+from tests.llm.test_secrets import ACCESS, expected_strong
 from tests.llm.test_token_files import library_ids
 from tests.support import assert_same_rows, records, run_sql, tuples
 from tillhouse.llm import queries
@@ -66,7 +67,7 @@ def test_secret_digests_list_the_strong_spans(spark, folder, texts):
     found = records(queries.secret_scan(spark, folder))
     assert len(found) == len(texts)
     for row in found:
-        spans = expected_strong(texts[row["doc_id"]])
+        spans = expected_strong(texts[row["doc_id"]], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
@@ -74,6 +75,27 @@ def test_secret_digests_list_the_strong_spans(spark, folder, texts):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
 
 
+def test_an_assigned_secret_is_listed_from_its_name_on(spark, tmp_path):
+    # Every credential here is made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password = abcde", (0, 0, 0), ""),
+        ("token=abcdef", (1, 0, 0), "assign:0:12"),
+        ("token=token=abcdef", (1, 0, 0), "assign:0:18"),
+        ("😀 'API_Key' : 'abcdef' token=abc secret:abcdef", (2, 0, 0), "assign:3:21,assign:33:46"),
+        (f'token = "{"0f" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"{ACCESS}TOKEN={ACCESS}", (1, 2, 0), "access:0:25,assign:20:46,access:26:46"),
+        ("login=ann password=long-enough", (1, 0, 0), "user:6:9,assign:10:30"),
+    ]
+    rows = enumerate(text for text, _, _ in cases)
+    parquet.write(documents(spark, rows), str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, (_, counts, spans) in enumerate(cases):
+        strong = ",".join(span for span in spans.split(",") if not span.startswith("user"))
+        expected.append((doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), spans))
+    assert tuples(queries.secret_scan(spark, str(tmp_path))) == expected
+
+
 def test_token_checksums_are_those_of_the_library(spark, folder, texts):
     expected, start = [], 0
     for doc_id, text in texts.items():

@@ -21,9 +21,9 @@ STRONG = {
 }
 
 
-def expected_strong(text):
+def expected_strong(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -78,6 +78,24 @@ def test_weak_parts_need_a_complement_nearby_in_their_paragraph(spark):
     assert found == cases
 
 
+def test_whole_matches_widen_strong_spans_and_leave_weak_ones_alone(spark):
+    cases = {
+        f"user=ann{' ' * 194}token=abcdef": [("user", "ann"), ("assign", "token=abcdef")],
+        f"user=ann{' ' * 195}token=abcdef": [("assign", "token=abcdef")],
+        "password=abcdef!g host=db.test": [
+            ("assign", "password=abcdef"),
+            ("passphrase", "abcdef!g"),
+            ("host", "db.test"),
+        ],
+    }
+    scanned = find_secrets(documents(spark, enumerate(cases)), whole_matches=True)
+    found = {
+        text: [(span["kind"], text[span["start"] : span["end"]]) for span in spans]
+        for text, spans in tuples(scanned, "text", "secrets")
+    }
+    assert found == cases
+
+
 def test_a_paragraph_full_of_parts_is_linked_whole(spark):
     (row,) = records(find_secrets(documents(spark, [(1, "user=ann pwd=abc " * 10_000)])))
     assert len(row["secrets"]) == 20_000

@@ -81,7 +81,10 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials: counts and a digest of the strong spans, and all spans."""
+    """Each document's credentials: counts and a digest of the strong spans, and all spans.
+
+    A strong span is a whole match, so that of an assignment includes the name before the value.
+    """
 
     def count_of(kind: str) -> Column:
         spans = F.filter("secrets", lambda span: span["kind"] == kind)
@@ -92,7 +95,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     strong = F.filter("secrets", lambda span: ~span["is_weak"])
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *map(count_of, ("assign", "access", "hex")),
         F.sha2(listed(strong), 256).alias("base_sha256"),

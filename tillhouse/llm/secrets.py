@@ -83,7 +83,9 @@ _BLANK_LINE = Part("blank_line", "boundary", r"\n[\x20\t\r]*+\n")
 _SPANS = "array<struct<kind:string,start:long,end:long,is_weak:boolean>>"
 
 
-def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 200) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 200, whole_matches: bool = False
+) -> DataFrame:
     """Every row with ``secrets``: the ``kind``, ``start``, ``end`` and ``is_weak`` of each span.
 
     Positions count code points from 0 in the whole ``text``, ends are exclusive, and spans are
@@ -91,12 +93,18 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     those need a secret, at most ``reach`` characters away with no blank line between. A weak span
     that a strong one covers is left out.
 
+    With ``whole_matches``, a strong span is reported as all that its pattern matched, so that of an
+    assignment starts at the name and not at the value. The weak spans are the same either way.
+
     Null and empty texts have no spans. Copies of a text are linked once, and they and repeated rows
     get equal results. A column named ``secrets`` is replaced and others pass through. An empty
     table gives an empty result.
     """
     located = store(_located(docs, parts), "secret-parts")
-    reported = located.where("NOT is_weak").unionByName(_linked(located, reach))
+    strong = located.where("NOT is_weak")
+    if whole_matches:
+        strong = strong.withColumn("start", F.col("match_start"))
+    reported = strong.unionByName(_linked(located, reach))
     ordered = F.sort_array(F.collect_list(F.struct("start", "part", "end", "is_weak")))
     kinds = F.lit([part.kind for part in parts])
 
@@ -136,13 +144,14 @@ def _located(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     part = F.get(F.array(*map(_properties, parts)), "part")
     in_order = Window.partitionBy("digest", "part").orderBy("ordinal")
     in_text = Window.partitionBy("digest").orderBy("start")
+    positions = ("start", "end", (F.col("end") - F.col("match_length")).alias("match_start"))
     return (
         steps.repartition("digest")
         .withColumn("end", F.sum("advance").over(in_order))
         .withColumns({"start": F.col("end") - F.col("length"), "properties": part})
         .withColumn("scope", F.count_if(F.col("properties.role") == "boundary").over(in_text))
         .where("properties.role != 'boundary' AND length >= properties.min_length")
-        .select("digest", "scope", "part", "start", "end", "properties.role", "properties.is_weak")
+        .select("digest", "scope", "part", *positions, "properties.role", "properties.is_weak")
     )
 
 
@@ -153,7 +162,7 @@ def _properties(part: Part) -> Column:
 
 
 def _steps(part: Part, number: int) -> Column:
-    """For each match, how far its end lies beyond the last one's, and the length of its span."""
+    """For each match, how far its end lies beyond the last one's, its length and its span's."""
     pattern = F.lit(part.pattern)
     pieces = F.arrays_zip(
         F.split("text", part.pattern).alias("gap"),
@@ -166,6 +175,7 @@ def _steps(part: Part, number: int) -> Column:
             F.lit(number).alias("part"),
             ordinal.alias("ordinal"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            F.length(piece["match"]).alias("match_length"),
             F.length(piece["span"]).alias("length"),
         )
 
