@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import run_together, settings, shared_folder
 from tillhouse.sources.batches import UpsertTable
@@ -124,6 +124,21 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "changes" / "batch=4")).count() == 1
 
 
+def test_a_snapshot_does_not_shuffle_grouped_arrivals_again(spark, tmp_path):
+    combined = []
+
+    def add_up(rows):
+        combined.append(rows.groupBy("key").agg(F.sum("count").alias("count")))
+        return combined[-1]
+
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    for batch_id, keys in enumerate(["aab", "", "bcc"]):
+        rows = literal_rows(spark, [(key,) for key in keys], "key string")
+        table.merge(rows.groupBy("key").count(), batch_id, add_up, rewrite_all=True)
+    assert tuples(table.read()) == [("a", 2), ("b", 2), ("c", 2)]
+    assert "Exchange" not in final_plan(combined[-1]).partition("Union")[0]
+
+
 def test_an_export_is_read_back_without_loss_by_spark_and_by_other_tools(spark, tmp_path):
     texts = ["a,b", 'say "hi"', '"', " padded ", "l1\nl2", "l1\r\nl2", "cr\r"]
     texts += ["back\\", '\\"', "#靴", "\ttab\t", "nul\x00", "\u2028", " ", "\n", "x" * 100_000]

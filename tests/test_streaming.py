@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, final_plan, records, tuples
 from tillhouse.jobs import product_monthly
 from tillhouse.operators.frames import stack
 from tillhouse.plans import quality, silver, star
@@ -127,6 +127,35 @@ def test_the_product_table_is_right_after_each_run(
         assert tuples(product_monthly.product_monthly(warehouse)) == tuples(expected)
 
 
+def test_a_large_run_leaves_a_snapshot_and_a_small_one_only_its_changes(spark, warehouse, tmp_path):
+    days = [samples.START + timedelta(days=number) for number in range(3)]
+    products = [["P1", "P2", None], ["P2", "P2", "P3", " "], ["P3"]]
+    folder = samples.write_dataset(
+        tmp_path / "inputs",
+        raw_customers=[samples.customer(), samples.customer(None)],
+        raw_orders=[samples.order(), samples.order(None), samples.order(ingested_at=days[1])],
+        raw_transactions=[
+            samples.line(order_id, product_id=product_id, ingested_at=day)
+            for day, sold in zip(days, products)
+            for product_id in sold
+            for order_id in ("O1", None)
+        ],
+    )
+
+    def table_after(up_to):
+        product_monthly.update_product_monthly(open_tables(spark, folder), warehouse, up_to)
+        stored = product_monthly.product_monthly(warehouse)
+        return stored.select("product_id", "total_sales", "order_count")
+
+    assert tuples(table_after(days[0])) == [("P1", 10.0, 1), ("P2", 10.0, 1)]
+    after_large_run = table_after(days[1])
+    assert tuples(after_large_run) == [("P1", 20.0, 1), ("P2", 60.0, 1), ("P3", 20.0, 1)]
+    assert "Exchange" not in final_plan(after_large_run)
+    assert tuples(table_after(days[2])) == [("P1", 20.0, 1), ("P2", 60.0, 1), ("P3", 40.0, 1)]
+    changes = spark.read.parquet(f"{warehouse.folder(product_monthly.NAME)}/changes")
+    assert tuples(changes, "product_id") == [("P3",)]
+
+
 def test_a_new_name_for_unlisted_regions_reaches_untouched_rows(spark, warehouse, tmp_path):
     later = samples.START + timedelta(days=1)
     folder = samples.write_dataset(

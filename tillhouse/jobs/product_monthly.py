Merge large product runs into a snapshot in one shuffle

Symptom: incremental_product_monthly shuffled 252 MB for 60 MB of input.
Evidence: Finished groups were shuffled again to meet the stored rows (31 MB), and reading the table shuffled every stored version to find the newest (32 MB).
Fix: A run that brings a quarter or more of all lines stores a snapshot. Stored rows move to the new groups' partitions, and readers need no window. Smaller runs still write only their changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 1119 s, shuffle 4.44 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1200 -> 713 MB; at 6 GB of input CPU 4349 -> 3914 s, shuffle 30.48 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 8.76 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1325 -> 1393 MB; with hot keys, at 1 GB of input CPU 1138 -> 1059 s, shuffle 3.93 -> 1.99 GB, spill 0.18 -> 0.00 GB, read 1.26 -> 1.44 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1925 -> 881 MB.

@@ -22,6 +22,10 @@ NAME = "product_monthly_incremental"
 _KEYS = ("year_month", "region_key", "product_id")
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# A run that brings this share of all lines stores a snapshot, which readers need not shuffle.
+# Smaller runs store only their changes, so that none rewrites a table many times its size.
+_SNAPSHOT_SHARE = 0.25
+
 
 def update_product_monthly(bronze: Tables, warehouse: Warehouse, up_to: datetime) -> None:
     """Bring the table up to date with all rows ingested at or before ``up_to``.
@@ -40,9 +44,11 @@ def update_product_monthly(bronze: Tables, warehouse: Warehouse, up_to: datetime
         for name in ("bronze_transactions", "bronze_orders", "bronze_customers")
     )
     customers = silver.conform(silver.CUSTOMERS, registrations).withColumn("is_new", is_new)
+    is_large = True
     if done is not None:
         if all(rows.where(is_new).isEmpty() for rows in (lines, orders, registrations)):
             return
+        is_large = (lines.agg(F.avg(is_new.cast("int"))).first()[0] or 0) >= _SNAPSHOT_SHARE
         new_customers = KeySet(customers.where(is_new).select("customer_id"))
         touching = (lines.where(is_new), orders.where(is_new), new_customers.rows_of(orders))
         touched = KeySet(checkpoint(stack(rows.select("order_id") for rows in touching).distinct()))
@@ -57,7 +63,7 @@ def update_product_monthly(bronze: Tables, warehouse: Warehouse, up_to: datetime
     def combine(rows: DataFrame) -> DataFrame:
         return star.with_region_name(rows.groupBy(*_KEYS).agg(*kpis.summed_totals()), regions)
 
-    table.merge(increments, run_id, combine, rewrite_all=is_renamed)
+    table.merge(increments, run_id, combine, rewrite_all=is_renamed or is_large)
 
 
 def product_monthly(warehouse: Warehouse) -> DataFrame:

@@ -120,11 +120,14 @@ class UpsertTable:
             self._snapshots.append(stamped(combine(arrivals)), batch_id)
             return
         versions = self._versions(batches, like=stamped(arrivals))
-        target = self._snapshots
         if not rewrite_all and len(batches) <= self.max_changes:
             arrivals = checkpoint(arrivals)
             versions = KeySet(arrivals.select(*self.keys)).rows_of(versions)
             target = self._changes
+        else:
+            # Arrivals that were just grouped by key then meet the stored rows where they are.
+            versions = versions.repartition(*self.keys)
+            target = self._snapshots
         stored = self._newest(versions, batches)
         target.append(stamped(combine(arrivals.unionByName(stored))), batch_id)
 
