@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import final_plan, tuples
 from tillhouse.operators import ranking
+from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.joins import hot_keys
 from tillhouse.plans import dashboard, kpis, risk, star
 from tillhouse.plans.dashboard import Selection, StarSlice
 from tillhouse.queries import assistant, executive, quality
@@ -113,6 +115,42 @@ def test_no_cross_joins_and_no_python(spark, data_dirs, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
 
 
+def test_product_figures_meet_the_catalogue_where_they_are_added_up(spark, as_if_large, data_dirs):
+    plan = final_plan(assistant.product_documents(spark, data_dirs["medium"]))
+    above_figures = plan.partition("HashAggregate")[0]
+    assert above_figures.count("Exchange") == 1 and "product_name" in above_figures
+    assert re.search(r"Exchange hashpartitioning\(year_month.*\n.*partial_count\(distinct", plan)
+
+
+def test_a_hot_key_is_found_among_few_others(spark):
+    lines = spark.range(0, 30_000, 1, 4).selectExpr(
+        f"if(id % 3 = 1, NULL, {hot_key('P', 5_000)}) AS product_id"
+    )
+    found = hot_keys(lines, "product_id")
+    assert "P0" in found and None not in found and len(found) <= 16
+    assert hot_keys(lines.limit(0), "product_id") == []
+
+
+@pytest.mark.parametrize("best_sellers", [None, [], ["P1", "never sold"]])
+def test_product_figures_do_not_depend_on_the_best_sellers(spark, best_sellers):
+    lines = [("O1", 1), ("O1", 1), ("O2", 1), (None, 1), ("O1", 2), (None, 3)]
+    rows = [(*line, product_id) for line in lines for product_id in (None, "P1", "P2")]
+    sales = literal_rows(spark, rows, "order_id string, region_key int, product_id string")
+    amounts = ("0.1D AS sales_amount", "1D AS quantity", "double(NULL) AS profit")
+    sales = sales.selectExpr("*", "'2024-03' AS year_month", *amounts)
+    regions = literal_rows(spark, [(1, "East")], "region_key int, region_name string")
+    figures = {
+        1: ("East", 0.4, 4.0, None, 2),
+        2: (None, 0.1, 1.0, None, 1),
+        3: (None, 0.1, 1.0, None, 0),
+    }
+    assert tuples(kpis.product_region_monthly(sales, regions, best_sellers)) == [
+        ("2024-03", region_key, product_id, *figures[region_key])
+        for region_key in figures
+        for product_id in (None, "P1", "P2")
+    ]
+
+
 def test_search_shuffles_hits_but_no_vectors(spark, data_dirs):
     plan = final_plan(assistant.top_k_retrieval(spark, data_dirs["small"]))
     above_search, _, below_search = plan.partition("MapInArrow")

@@ -14,6 +14,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASHED_ROW = 64
 _MAX_KEY_RANGES = 16
 _NO_PARTITION_LIMIT = 1 << 24
+# The least share of rows for which Spark finds frequent items.
+_MIN_SUPPORT = 1e-4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -26,6 +28,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return rows.join(lookup.coalesce(_NO_PARTITION_LIMIT), list(on), how)
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Every value of ``key`` but null that alone would fill half a shuffle partition.
+
+    Rarer ones may be among them, but there are never more than two values per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.freqItems([key], max(0.5 / partitions, _MIN_SUPPORT)).first()[0]
+    return [value for value in frequent if value is not None]
+
+
 class KeySet:
     """Some keys, by which to pick the matching rows out of large tables.
 

@@ -38,6 +38,13 @@ _LIVE_TABLES = {
     "order_sales": (star.order_sales, "silver_transactions", ORDER_CONTEXT),
     "agg_monthly_revenue_by_region": (kpis.monthly_revenue_by_region, "order_sales", "dim_region"),
     "agg_vendor_return_rate": (kpis.vendor_return_rate, "order_sales", "fact_return", "dim_vendor"),
+    # The rows of agg_product_region_monthly, laid out for a join with the catalogue.
+    "monthly_by_product": (
+        kpis.monthly_by_product,
+        "fact_sales",
+        "dim_region",
+        "bronze_transactions",
+    ),
 }
 
 

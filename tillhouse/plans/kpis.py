@@ -1,16 +1,18 @@
 """The KPI tables of the gold layer, and other aggregates of the facts.
 
 Each aggregates before it joins. Spark sums within every task first and spreads a distinct count
-by order id, so a hot product, customer or vendor never piles up in one task.
+by order id, so a hot product, customer or vendor never piles up in one task. Where sales are
+shuffled by product instead, the hot products are set apart first.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exact
 from tillhouse.functions.templates import MISSING
 from tillhouse.functions.text import null_if_empty
 from tillhouse.operators import ranking
+from tillhouse.operators.joins import hot_keys
 from tillhouse.plans.star import with_region_name
 from tillhouse.sources.feeds import with_columns
 
@@ -66,14 +68,42 @@ def monthly_revenue_by_region(sales: DataFrame, regions: DataFrame) -> DataFrame
     return with_region_name(totals, regions).select(*MONTHLY_REVENUE_COLUMNS)
 
 
-def product_region_monthly(sales: DataFrame, regions: DataFrame) -> DataFrame:
-    """Sales, quantity, profit and distinct orders per month, region and product."""
+def product_region_monthly(
+    sales: DataFrame, regions: DataFrame, best_sellers: list[str] | None = None
+) -> DataFrame:
+    """Sales, quantity, profit and distinct orders per month, region and product.
+
+    With ``best_sellers`` the same rows come partitioned by product, so a join on it does not
+    shuffle them again. Those products would swamp their task, and are added up before they move.
+    """
     totals = sales.groupBy("year_month", "region_key", "product_id").agg(
         *sales_totals(), F.count_distinct("order_id").alias("order_count")
     )
+    if best_sellers is not None:
+        is_hot = F.col("product_id").isin(best_sellers) & F.isnotnull("product_id")
+        hot = totals.where(is_hot).repartition("product_id")
+        totals = _totals_by_product(sales.where(~is_hot)).unionByName(hot)
     return with_region_name(totals, regions).select(*PRODUCT_MONTHLY_COLUMNS)
 
 
+def monthly_by_product(sales: DataFrame, regions: DataFrame, lines: DataFrame) -> DataFrame:
+    """``product_region_monthly`` by product. Bronze ``lines`` are scanned now for best sellers."""
+    best_sellers = hot_keys(with_columns(lines, ("product_id",)), "product_id")
+    return product_region_monthly(sales, regions, best_sellers)
+
+
+def _totals_by_product(sales: DataFrame) -> DataFrame:
+    """An order's first line in a group is marked where lines met orders, so its id stays behind."""
+    group = ("product_id", "year_month", "region_key")
+    place = F.row_number().over(Window.partitionBy("order_id", *group).orderBy("order_id"))
+    return (
+        sales.withColumn("is_first", (place == 1) & F.isnotnull("order_id"))
+        .repartition("product_id")
+        .groupBy(*group)
+        .agg(*sales_totals(), F.count_if("is_first").alias("order_count"))
+    )
+
+
 def customer_return_summary(returns: DataFrame, regions: DataFrame) -> DataFrame:
     """The number, total and mean of each customer's refunds per region, whatever their status."""
     totals = returns.groupBy("customer_id", "region_key").agg(

@@ -27,7 +27,7 @@ STORED_DIMENSIONS = 64
 def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly figures per region as a short text."""
     read = open_tables(spark, data_dir).read
-    return documents.product_documents(read("dim_product"), read("agg_product_region_monthly"))
+    return documents.product_documents(read("dim_product"), read("monthly_by_product"))
 
 
 def vendor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
