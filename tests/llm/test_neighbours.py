@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import with_extras
 from tests.support import tuples
+from tillhouse.llm import frames, neighbours
 from tillhouse.llm.centroid_graph import CentroidGraph, balanced_centroids, unit
 from tillhouse.llm.neighbours import IndexSettings, PostingIndex, nearest_neighbours
 from tillhouse.operators.frames import literal_rows
@@ -46,6 +47,24 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
         assert index.postings.count() > 6_000
 
 
+def test_vectors_are_not_stored_again_for_every_list(spark, monkeypatch):
+    stored = {}
+
+    def store(rows, label):
+        stored[label] = frames.store(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(neighbours, "store", store)
+    rows = list(enumerate(made_up_vectors("uniform")[:1_000].tolist()))
+    vectors = table(spark, [*rows, rows[7], (None, rows[8][1]), (1_000, None), (1_001, [])])
+    index = PostingIndex(vectors, IndexSettings(list_size=20))
+    index.search(vectors.where("vec_id = 0"), 5, np.inf)
+
+    assert stored["postings"].count() == index.postings.where("is_home").count() == 1_001
+    assert index.postings.count() > 1_001
+    assert tuples(stored["probes"], "lists") == [(list(range(32)),), (list(range(32, 50)),)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-infinity, 1.0], [1.0, 0.0, 0.0]]

Store each vector once with its lists in neighbour search

Symptom: approximate_neighbours took 751 CPU seconds per GB, 426 of them in the JVM.
Evidence: The two stages with the most JVM time wrote a full vector to Parquet for every posting and probe: 454,317 rows for 51,282 vectors.
Fix: A vector is stored once beside the lists it joins, and a query once per 32 lists it probes. Both are exploded as they are read, so postings, probes and neighbours are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 212 -> 192 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3805 -> 2441 s, shuffle 9.36 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.69 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 197 -> 177 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -23,6 +23,8 @@ from tillhouse.operators.frames import literal_rows
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _SAMPLES_PER_LIST = 8
+# A query may probe thousands of lists. Its stored rows name so many each, and so stay short.
+_PROBES_PER_ROW = 32
 _HITS_MERGED_AT_ONCE = 1_000_000
 _HITS = "query_id long, vec_id long, score double"
 _RATIOS = (*(1 + 0.01 * 1.15**step for step in range(40)), np.inf)
@@ -91,7 +93,12 @@ class PostingIndex:
         self.graph = CentroidGraph(balanced_centroids(directions[distinct], max(lists, 1)))
         self._shared_graph = vectors.sparkSession.sparkContext.broadcast(self.graph)
 
-        self.postings = store(self._filed(), "postings")
+        # A vector is stored once, and copied to its lists only as it is read.
+        self.postings = (
+            store(self._filed(), "postings")
+            .select("*", F.posexplode("lists").alias("place", "list"))
+            .select("vec_id", "embedding", "list", (F.col("place") == 0).alias("is_home"))
+        )
         homes = F.count_distinct(F.when(F.col("is_home"), F.col("vec_id"))).alias("homes")
         sizes = self.postings.groupBy("list").agg(F.count("*").alias("count"), homes)
         self._sizes = sizes.toArrow()
@@ -128,7 +135,7 @@ class PostingIndex:
             for batch in batches:
                 for rows, lists in _probes(graph.value, batch, ratio, min_lists):
                     for part in row_blocks(len(rows), graph.value.centroids.shape[1]):
-                        yield *batch.take(rows[part]).columns, lists[part]
+                        yield _with_lists(batch, rows[part], lists[part], _PROBES_PER_ROW)
 
         def search_tiles(batches: Batches) -> Iterator[Hits]:
             sides = (
@@ -138,8 +145,8 @@ class PostingIndex:
             return _merged((_nearest_in_tile(asked, held, k) for asked, held in sides), k)
 
         queries = self._fitting(queries)
-        routed = map_batches(queries, route, f"{queries.schema.toDDL()}, list long")
-        probes = store(routed, "probes")
+        routed = map_batches(queries, route, f"{queries.schema.toDDL()}, lists array<long>")
+        probes = store(routed, "probes").withColumn("list", F.explode("lists")).drop("lists")
         parts = self._split(queries.sparkSession.createDataFrame(self._sizes), "parts")
         lanes = self._split(probes.groupBy("list").count(), "lanes")
         # One row per list, and the sample bounds their number.
@@ -153,20 +160,21 @@ class PostingIndex:
         return _usable(vectors).where(F.size("embedding") == self._length)
 
     def _filed(self) -> DataFrame:
+        """Every vector with the lists that it joins, the nearest first."""
         graph, settings = self._shared_graph, self._settings
 
         def file(batches: Batches) -> Iterator[tuple]:
             cells = len(graph.value) + settings.max_replicas * graph.value.centroids.shape[1]
             for batch in batches:
                 for part in row_blocks(len(batch), cells):
-                    rows, lists, is_home = graph.value.assign(
+                    rows, lists, _ = graph.value.assign(
                         _directions(batch["embedding"][part]),
                         settings.max_replicas,
                         settings.replica_ratio,
                     )
-                    yield *batch[part].take(rows).columns, lists, is_home
+                    yield _with_lists(batch[part], rows, lists, settings.max_replicas)
 
-        schema = f"{self._vectors.schema.toDDL()}, list long, is_home boolean"
+        schema = f"{self._vectors.schema.toDDL()}, lists array<long>"
         return map_batches(self._vectors, file, schema)
 
     def _min_lists(self, k: int) -> int:
@@ -187,6 +195,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & F.forall("embedding", is_finite) & ~is_zero)
 
 
+def _with_lists(vectors: pa.RecordBatch, rows: np.ndarray, lists: np.ndarray, width: int) -> tuple:
+    """Pairs of row and list, sorted by row, as vectors with up to ``width`` of their lists each."""
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    starts = np.flatnonzero(places % width == 0)
+    grouped = arrays.list_array(lists, np.append(starts, len(rows)))
+    return *vectors.take(rows[starts]).columns, grouped
+
+
 def _tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
     """Rows dealt along one axis of their list's tiles and copied along the other."""
     placed = rows.withColumn(dealt, F.pmod(F.xxhash64("vec_id", "embedding"), f"{dealt}s"))
