@@ -1,6 +1,7 @@
 """Neighbour search against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import with_extras
@@ -65,6 +66,41 @@ def test_vectors_are_not_stored_again_for_every_list(spark, monkeypatch):
     assert tuples(stored["probes"], "lists") == [(list(range(32)),), (list(range(32, 50)),)]
 
 
+def tile(ids, vectors, element):
+    embeddings = pa.array(vectors.tolist(), pa.list_(element))
+    return pa.record_batch({"vec_id": pa.array(ids, pa.int64()), "embedding": embeddings})
+
+
+def test_a_tile_without_copies_or_ties_is_not_sorted(monkeypatch):
+    held = tile(range(200), made_up_vectors("uniform")[:200], pa.float32())
+    for name in ("_best", "_row_bytes"):
+        monkeypatch.setattr(neighbours, name, lambda *_: pytest.fail("The tile was sorted."))
+    query_ids, _, _ = neighbours._nearest_in_tile(held[:10], held, 5)
+    assert np.bincount(query_ids).tolist() == [5] * 10
+
+
+def test_merged_tiles_give_the_best_distinct_ids_for_floats_as_for_doubles():
+    vectors = made_up_vectors("hot")[:300]
+    vectors[1::3] *= np.float32(1e37)
+    vectors[2::3] *= np.float32(1e-40)
+    ids = np.arange(300) % 280
+
+    def search(element):
+        held = tile(ids, vectors, element)
+        parts = (held[:0], held[:3], held[:100], held)
+        found = (neighbours._nearest_in_tile(held[:30], part, 5) for part in parts)
+        (hits,) = neighbours._merged(found, 5)
+        return list(zip(*hits))
+
+    directions = unit(vectors.astype(np.float64))
+    expected = []
+    for query in range(30):
+        ranked = ids[np.lexsort((ids, -(directions * directions[query]).sum(axis=1)))]
+        expected += [(query, vec_id) for vec_id in dict.fromkeys(ranked) if vec_id != query][:5]
+    assert [hit[:2] for hit in search(pa.float32())] == expected
+    assert search(pa.float32()) == search(pa.float64())
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-infinity, 1.0], [1.0, 0.0, 0.0]]

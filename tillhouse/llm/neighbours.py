Cut the bookkeeping around each neighbour tile's product

Symptom: approximate_neighbours spent 253 Python CPU seconds per GB, most of it searching tiles.
Evidence: In a profile, sorting whole vectors to look for copies, ranking hits both per tile and per task, and rescaling rows took longer than the matrix products.
Fix: A tile does that work only where it has copies, ties or double-precision input, and the task's merge sorts on fewer keys. Neighbours and scores are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 212 -> 192 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3805 -> 2441 s, shuffle 9.36 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.69 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 197 -> 177 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -227,9 +227,13 @@ def _best(found: Sequence[Hits], k: int) -> Hits:
     """Each query's best ``k`` distinct ids."""
     nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     query_ids, ids, scores = map(np.concatenate, zip(nothing, *found))
-    order = np.lexsort((-scores, ids, query_ids))
-    order = order[np.union1d(*(arrays.run_bounds(keys[order])[:-1] for keys in (query_ids, ids)))]
-    order = order[np.lexsort((-scores[order], query_ids[order]))]
+    order = np.lexsort((ids, query_ids))
+    query_ids, ids = query_ids[order], ids[order]
+    is_first = np.ones(len(ids), bool)
+    is_first[1:] = (query_ids[1:] != query_ids[:-1]) | (ids[1:] != ids[:-1])
+    query_ids, ids = query_ids[is_first], ids[is_first]
+    scores = np.maximum.reduceat(scores[order], np.flatnonzero(is_first))
+    order = np.lexsort((-scores, query_ids))
     kept = order[_firsts_of_runs(query_ids[order], k)]
     return query_ids[kept], ids[kept], scores[kept]
 
@@ -254,8 +258,13 @@ def _probes(
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Doubles, each row scaled by a power of two, which keeps cosines exact and squares finite."""
+    """Doubles, each row scaled by a power of two, which keeps cosines exact and squares finite.
+
+    The square of any float fits a double, so floats need no scaling.
+    """
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    if embeddings.type.value_type == pa.float32():
+        return matrix
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -268,7 +277,7 @@ def _row_bytes(matrix: np.ndarray) -> np.ndarray:
 
 
 def _nearest_in_tile(asked: pa.RecordBatch, held: pa.RecordBatch, k: int) -> Hits:
-    """Each query's best ``k`` ids among the held vectors."""
+    """Hits that include each query's best ``k`` held ids, at most ``k`` per query in all."""
     found = []
     if len(asked) and len(held):
         query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"])
@@ -280,18 +289,24 @@ def _nearest_in_tile(asked: pa.RecordBatch, held: pa.RecordBatch, k: int) -> Hit
             rough[query_ids[part, None] == ids] = -np.inf
             # A matrix product rounds differently by position, so it only draws up a shortlist.
             least = np.partition(rough, -depth, axis=1)[:, -depth, None] - 1e-12
-            rows, columns = np.nonzero(rough > least)
+            rows, columns = np.divmod(np.flatnonzero(rough > least), len(ids))
             for pairs in row_blocks(len(rows), vectors.shape[1]):
                 one, other = queries[part][rows[pairs]], vectors[columns[pairs]]
                 lengths = np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1)
                 scores = (one * other).sum(axis=1) / lengths
                 found.append((query_ids[part][rows[pairs]], ids[columns[pairs]], scores))
+    # Hits are ranked when tiles are merged. Only a shortlist that ties made long is cut here.
+    if len(found) == 1 and len(found[0][0]) <= k * len(asked):
+        return found[0]
     return _best(found, k)
 
 
 def _first_copies(held: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors, but of equal vectors only the ``count`` smallest ids, which win all ties."""
     ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"])
+    # Equal vectors have equal sums, which are far cheaper to sort.
+    if len(np.unique(vectors.sum(axis=1))) == len(ids):
+        return ids, vectors
     kinds = np.unique(_row_bytes(vectors), return_inverse=True)[1]
     order = np.unique(np.column_stack([kinds, ids]), axis=0, return_index=True)[1]
     kept = order[_firsts_of_runs(kinds[order], count)]
