@@ -10,8 +10,10 @@ from tests import samples
 from tests.support import assert_same_rows, final_plan, records, tuples
 from tillhouse.jobs import product_monthly
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import KeySet
 from tillhouse.plans import quality, silver, star
 from tillhouse.queries.inputs import open_tables
+from tillhouse.session import settings
 from tillhouse.streaming import customers, orders, returns, revenue
 from tillhouse.streaming.quality import DAILY_QUALITY, conform_stream, live_tables, monitor_quality
 
@@ -156,6 +158,46 @@ def test_a_large_run_leaves_a_snapshot_and_a_small_one_only_its_changes(spark, w
     assert tuples(changes, "product_id") == [("P3",)]
 
 
+@pytest.mark.parametrize("bound, is_shuffled", [(200, False), (0, True)])
+def test_many_new_orders_alone_do_not_shuffle_earlier_lines(
+    spark, warehouse, tmp_path, monkeypatch, bound, is_shuffled
+):
+    later = samples.START + timedelta(days=1)
+    new_ids = [None, *(f"N{number}" for number in range(20))]
+    folder = samples.write_dataset(
+        tmp_path / "inputs",
+        raw_customers=[samples.customer()],
+        raw_orders=[
+            *map(samples.order, ["closed", "late line", None]),
+            *(samples.order(name, ingested_at=later) for name in ["late order"] * 2 + new_ids),
+        ],
+        raw_transactions=[
+            *map(samples.line, ["closed", "late line", "late order", None]),
+            *(samples.line(name, ingested_at=later) for name in ["late line", *new_ids]),
+        ],
+    )
+    picked, rows_of = [], KeySet.rows_of
+
+    def pick(keys, table):
+        picked.append(rows_of(keys, table))
+        return picked[-1]
+
+    monkeypatch.setattr(KeySet, "rows_of", pick)
+    monkeypatch.setattr(product_monthly, "KeySet", lambda keys: KeySet(keys, bound))
+    for up_to in (samples.START, later):
+        product_monthly.update_product_monthly(open_tables(spark, folder), warehouse, up_to)
+
+    stored = product_monthly.product_monthly(warehouse)
+    assert tuples(stored, "total_sales", "order_count") == [(250.0, 23)]
+    (lines,) = (rows for rows in picked if "sales" in rows.columns)
+    only_hinted = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, only_hinted):
+        assert ("Exchange hashpartitioning" in final_plan(lines)) == is_shuffled
+
+
 def test_a_new_name_for_unlisted_regions_reaches_untouched_rows(spark, warehouse, tmp_path):
     later = samples.START + timedelta(days=1)
     folder = samples.write_dataset(

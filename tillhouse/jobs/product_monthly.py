Look up earlier rows only for orders that a run reopens

Symptom: When a run touched too many orders to broadcast, incremental_product_monthly shuffled every raw line and order ingested so far.
Evidence: The touched ids were joined to all rows, although new rows always match and most touched orders have no earlier row.
Fix: New rows skip that join. A key set over its bound is first narrowed to ids that have earlier rows, which shuffles ids only. The broadcast bound and the shuffle fallback stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 1119 s, shuffle 4.44 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1200 -> 713 MB; at 6 GB of input CPU 4349 -> 3914 s, shuffle 30.48 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 8.76 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1325 -> 1393 MB; with hot keys, at 1 GB of input CPU 1138 -> 1059 s, shuffle 3.93 -> 1.99 GB, spill 0.18 -> 0.00 GB, read 1.26 -> 1.44 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1925 -> 881 MB.

@@ -52,7 +52,13 @@ def update_product_monthly(bronze: Tables, warehouse: Warehouse, up_to: datetime
         new_customers = KeySet(customers.where(is_new).select("customer_id"))
         touching = (lines.where(is_new), orders.where(is_new), new_customers.rows_of(orders))
         touched = KeySet(checkpoint(stack(rows.select("order_id") for rows in touching).distinct()))
-        lines, orders = touched.rows_of(lines), touched.rows_of(orders)
+        # Every new row is touched, and most touched orders have no earlier row to look for.
+        earlier = stack(rows.where(~is_new).select("order_id") for rows in (lines, orders))
+        reopened = touched.narrowed_to(earlier)
+        lines, orders = (
+            rows.where(is_new).unionByName(reopened.rows_of(rows.where(~is_new)))
+            for rows in (lines, orders)
+        )
     increments = _increments(
         silver.conform(silver.TRANSACTIONS, lines).withColumn("is_new", is_new),
         silver.conform(silver.ORDERS, orders).withColumn("is_new", is_new),

@@ -10,6 +10,8 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import checkpoint
+
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASHED_ROW = 64
 _MAX_KEY_RANGES = 16
@@ -49,8 +51,21 @@ class KeySet:
     def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
         self._keys = keys
+        self._max_broadcast_bytes = max_broadcast_bytes
         self._is_small = (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes
 
+    def narrowed_to(self, table: DataFrame) -> "KeySet":
+        """A set that picks the same rows of ``table``, and is more likely to fit the bound.
+
+        If there are too many keys, those that the table lacks are dropped. That shuffles only its
+        distinct keys, and pays where most of the keys are new to it.
+        """
+        if self._is_small:
+            return self
+        held = table.select(*self._keys.columns).distinct()
+        shared = held.join(self._keys.distinct(), self._keys.columns, "left_semi")
+        return KeySet(checkpoint(shared), self._max_broadcast_bytes)
+
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows whose values in the key columns are among the keys."""
         if self._is_small:
